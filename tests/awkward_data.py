@@ -21,7 +21,10 @@ BRANDS = [
     *("ALPINE", "Alpine", "ALPINE®", "ALPINES", "ALPIN", "ALPONES", "OLPONES", "BRAND NOT KNOWN"),
     *("", "-", "&", "～", "😀", "ZESTY", "zesty", "BROOK & CO", "BROOKCO", "O'MALLEY", "NA"),
 ]
-STORES = ["MART", "mart", "MART #2", "", 'THE "BEST", INC.', "A\\", '\\"', "two\nlines", "a\r\nb", "a\rb", "#1", "店" * 2000]
+STORES = [
+    *("MART", "mart", "MART #2", "", "#1", "店" * 2000),
+    *('THE "BEST", INC.', "A\\", '\\"', "two\nlines", "a\r\nb", "a\rb"),
+]
 CATEGORIES = [
     *(("Snacks", "Dips & Salsa", third) for third in ("Salsa", "Guacamole", "Hummus", "Bean Dip", "Queso", None)),
     ("Health & Wellness", "Remedies", "Sleep"),
@@ -76,7 +79,7 @@ def awkward_tables(seed: int = 7, receipts: int = 400) -> dict[str, list]:
     product_export = maker.export(maker.products(150))
     return {
         "stored_transactions": maker.transactions(range(receipts)),
-        "stored_users": maker.users(70),
+        "stored_users": maker.users(70) + [{"id": f"default {n}", "birth_date": "1970-01-01"} for n in range(10)],
         "stored_products": maker.products(90),
         "transaction_export": maker.export(maker.transactions(range(receipts * 4 // 5, receipts * 9 // 5))),
         "user_export": maker.export(maker.users(90)),
@@ -87,7 +90,7 @@ def awkward_tables(seed: int = 7, receipts: int = 400) -> dict[str, list]:
 
 
 def skewed_tables() -> dict[str, list]:
-    """Awkward tables in which one receipt, one user, one barcode and one repeated row each hold a third of the lines."""
+    """Awkward tables in which a receipt, a user, a barcode and a repeated row each hold a third of the lines."""
     tables, maker = awkward_tables(seed=11, receipts=700), _Maker(13)
     lines = len(tables["stored_transactions"])
     scan = (_receipt_id(600), MOMENTS[0], MOMENTS[0], STORES[0], USER_IDS[0])
@@ -131,7 +134,7 @@ class _Maker:
                 (receipt, self.pick(MOMENTS), self.moment(), self.pick(STORES), self.pick(USER_IDS)) for _ in range(2)
             )
             if self.chance(0.15):
-                lines = [(receipt, line[1], scan[2], line[3], self.pick([line[4], scan[4]]), *line[5:]) for line in lines]
+                lines = [self.rescanned(line, scan) for line in lines]
             else:
                 lines = []
                 for _ in range(self.random.choice((1, 1, 2, 5))):
@@ -142,6 +145,10 @@ class _Maker:
         self.random.shuffle(rows)
         return rows
 
+    def rescanned(self, line: tuple, scan: tuple) -> tuple:
+        """The line's purchase under the receipt id and time of `scan`, by the user of either."""
+        return scan[0], line[1], scan[2], line[3], self.pick([line[4], scan[4]]), *line[5:]
+
     def users(self, count: int) -> list[tuple]:
         def user() -> tuple:
             created = self.random.choice(MOMENTS) - timedelta(days=self.random.choice((0, 183, 183, 183, 2000)))
@@ -170,7 +177,8 @@ class _Maker:
             zone = self.random.choice(("", "Z", " Z", " UTC", "+02:00", " -05:30"))
             text = self.pick(BAD_TIMES) if self.chance(0.07) else value.isoformat(self.random.choice(" T")) + zone
         elif isinstance(value, int):
-            text = self.pick(BAD_NUMBERS) if self.chance(0.07) else self.random.choice(("{}", "{:05}", "{}.0")).format(value)
+            spellings = (f"{value}", f"{value:05}", f"{value}.0")
+            text = self.pick(BAD_NUMBERS) if self.chance(0.07) else self.random.choice(spellings)
         else:
             text = self.pick(BAD_NUMBERS) if value in AMOUNTS and self.chance(0.15) else value
         return text and self.padding() + text + self.padding()

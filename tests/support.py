@@ -7,12 +7,14 @@ import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.table import Table
 from tillroll.specs import PRODUCTS, TRANSACTIONS, USERS
 
 TABLE_SCHEMAS = {
@@ -103,6 +105,30 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job that dies."""
+
+
+@contextmanager
+def stopping_at_commit(table: Table, after: bool = False) -> Iterator[None]:
+    """Make the job die just before, or just after, it commits to `table`."""
+    commit = Table.commit
+
+    def commit_or_stop(self: Table, *arguments) -> None:
+        if after or self.location != table.location:
+            commit(self, *arguments)
+        if self.location == table.location:
+            raise Stopped
+
+    with patch.object(Table, "commit", commit_or_stop):
+        yield
+
+
+def files_below(folder: Path) -> dict[Path, int]:
+    """Every file and when it was last changed."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = tuple("" if isinstance(value, float) else repr(value) for value in row)
     return exact, [value for value in row if isinstance(value, float)]

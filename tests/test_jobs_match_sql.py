@@ -2,30 +2,42 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same_rows, query
+from tests.support import assert_same_rows, query, settings, tuples
 from tillroll.jobs import all_jobs
 from tillroll.statements import has_statement, statement
 
 JOBS = all_jobs()
-EXACT_JOBS = [name for name in JOBS if has_statement(name)]
-
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-@pytest.mark.parametrize("folder", ["medium", "awkward", "empty"])
-def test_job_matches_its_statement(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    expected = query(data_dir, statement(name))
-    assert expected or folder == "empty"
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
 
+@pytest.fixture(scope="module", params=["medium", "awkward", "skewed", "empty"])
+def folder(request):
+    return request.param
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_statement_with_hot_keys(spark, without_broadcast, skewed, name):
-    assert_same_rows(JOBS[name](spark, skewed), query(skewed, statement(name)))
 
+@pytest.fixture(scope="module")
+def results(spark, request, folder):
+    """The selected jobs' rows. On small tables a job mostly waits, so several run at a time.
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in EXACT_JOBS])
-def test_job_without_a_statement_gives_nothing_for_empty_tables(spark, empty, name):
-    assert JOBS[name](spark, empty).isEmpty()
+    The skewed tables count as too large to broadcast, as on a cluster.
+    """
+    data_dir = request.getfixturevalue(folder)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [test["name"] for test in selected if test["folder"] == folder]
+    overrides = {"spark.sql.autoBroadcastJoinThreshold": "-1"} if folder == "skewed" else {}
+    with settings(spark, overrides), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda job: tuples(job(spark, data_dir)), JOBS[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job(request, folder, results, name):
+    rows = results[name].result()
+    assert rows or folder == "empty"
+    if has_statement(name):
+        assert_same_rows(rows, query(request.getfixturevalue(folder), statement(name)))
+    elif folder == "empty":
+        assert not rows

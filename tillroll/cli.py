@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillroll.jobs import all_jobs
-from tillroll.plans.loading.store import Store, ensure_store
+from tillroll.plans.loading.store import Store
 from tillroll.plans.reports.publishing import digest, publish_all
 from tillroll.plans.reports.self_service import run_sql
 from tillroll.session import build_session
-from tillroll.sources.csv_delivery import CSV_OPTIONS
+from tillroll.sources.csv_delivery import CSV_OPTIONS, CsvDelivery
 from tillroll.sources.results import ResultFolder
 from tillroll.specs import TABLES
 
@@ -51,8 +51,9 @@ def _run(arguments: argparse.Namespace) -> DataFrame:
 
 
 def _load(arguments: argparse.Namespace) -> DataFrame:
-    layout = {"numbered": arguments.numbered, "multiline": not arguments.no_line_breaks}
-    return ensure_store(build_session(), arguments.source, arguments.store, arguments.strict, **layout).audit()
+    store = Store(build_session(), arguments.store, arguments.strict, arguments.keep_items)
+    store.load_missing(CsvDelivery(store.spark, arguments.source, arguments.numbered, not arguments.no_line_breaks))
+    return store.audit()
 
 
 def _report(arguments: argparse.Namespace) -> DataFrame:
@@ -89,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--numbered", action="store_true", help="each row starts with its line number")
     load.add_argument("--no-line-breaks", action="store_true", help="values hold none, so large files can be split")
     load.add_argument("--strict", action="store_true", help="refuse a table with any invalid cell")
+    load.add_argument("--keep-items", action="store_true", help="keep every item of a duplicated receipt")
     load.set_defaults(command=_load)
 
     report = commands.add_parser("report", parents=[output], help="publish the headline reports of a store")

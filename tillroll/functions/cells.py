@@ -40,9 +40,9 @@ MISSING_TOKENS = (
     "null",
 )
 
-# The forms that a well-formed id contains somewhere.
-RECEIPT_ID_FORM = "[A-Za-z0-9]{8}(-[A-Za-z0-9]{4}){3}-[A-Za-z0-9]{12}"
-USER_ID_FORM = "[A-Za-z0-9]{24}"
+# The runs of ASCII letters and digits that a well-formed id contains somewhere.
+RECEIPT_ID_FORM = r"\p{Alnum}{8}(?:-\p{Alnum}{4}){3}-\p{Alnum}{12}"
+USER_ID_FORM = r"\p{Alnum}{24}"
 
 # Gender spellings and the label that each is folded into; the first match wins.
 GENDER_SPELLINGS = (
@@ -60,8 +60,14 @@ _WHOLE_NUMBER = r"\A[+-]?(?:\d++(?:\.0*+)?|\.0++)\z"
 
 
 def trim_padding(cell: ColumnOrName) -> Column:
-    """Remove Unicode white space from both ends. Spark's `trim` removes only plain spaces."""
-    return F.btrim(cell, F.lit(WHITE_SPACE))
+    """Remove Unicode white space from both ends. Spark's `trim` removes only plain spaces.
+
+    Trimming by a list of characters is slow, so it is skipped where both ends are visible ASCII.
+    """
+    cell = as_column(cell)
+    last_byte = F.substring(cell.cast("binary"), -1, 1)
+    is_bare = cell.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_bare, cell).otherwise(F.btrim(cell, F.lit(WHITE_SPACE)))
 
 
 def null_if_missing(text: ColumnOrName, tokens: Sequence[str] = MISSING_TOKENS) -> Column:

@@ -7,6 +7,8 @@ aggregated to one row per context before the lookup, so a common description nev
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +23,8 @@ CONTEXT = ("level", "context")
 
 def with_contexts(rows: DataFrame, levels: Levels) -> DataFrame:
     """One row per `level`, counted from 0, at which the row has a `context` without nulls."""
-    contexts = [F.array(*[F.col(name).cast("string") for name in level]).cast("array<string>") for level in levels]
-    complete = [F.when(F.array_compact(context) == context, context) for context in contexts]
-    return rows.select("*", F.posexplode(F.array(*complete)).alias(*CONTEXT)).where(F.col("context").isNotNull())
+    contexts = F.array(*map(_context, levels))
+    return rows.select("*", F.posexplode(contexts).alias(*CONTEXT)).where(F.col("context").isNotNull())
 
 
 def best_answers(
@@ -40,3 +41,8 @@ def best_answers(
     offers = attach(with_contexts(questions, levels).select(key, *CONTEXT), answers, CONTEXT)
     best = offers.groupBy(key).agg(F.min_by(answer, order).alias("_answer"))
     return questions.join(best, key, "left").select(*questions.columns, "_answer.*")
+
+
+def _context(level: Sequence[str]) -> Column:
+    is_complete = reduce(and_, map(F.isnotnull, level), F.lit(True))
+    return F.when(is_complete, F.array(*[F.col(name).cast("string") for name in level]).cast("array<string>"))

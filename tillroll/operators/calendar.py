@@ -11,7 +11,6 @@ def fill_gaps(counts: DataFrame, period: str, step: Column) -> DataFrame:
     start = F.col(period)
     until = F.coalesce(F.lead(period).over(Window.orderBy(period)) - step, start).cast(counts.schema[period].dataType)
     spans = counts.withColumn("_until", until).withColumn("_filled", F.explode(F.sequence(start, "_until", step)))
-    return spans.select(
-        F.col("_filled").alias(period),
-        *[F.when(F.col("_filled") == start, F.col(name)).otherwise(0).alias(name) for name in counts.drop(period).columns],
-    )
+    is_gap = F.col("_filled") != start
+    measures = [F.when(is_gap, 0).otherwise(F.col(name)).alias(name) for name in counts.columns if name != period]
+    return spans.select(F.col("_filled").alias(period), *measures)

@@ -52,7 +52,8 @@ def _solve_in_tasks(edges: DataFrame, damping: float) -> DataFrame:
         while arriving.max() > _IN_MEMORY_TOLERANCE:
             arriving = np.bincount(target, arriving[source] * chance, len(nodes))
             visits = visits + arriving
-        return pa.table({"graph": pa.repeat(graph["graph"][0], len(nodes)), "node": nodes, "score": visits / visits.sum()})
+        name = pa.repeat(graph["graph"][0], len(nodes))
+        return pa.table({"graph": name, "node": nodes, "score": visits / visits.sum()})
 
     schema = edges.select("graph", F.col("source").alias("node"), F.lit(0.0).alias("score")).schema
     return edges.withColumn("weight", F.col("weight").cast("double")).groupBy("graph").applyInArrow(solve, schema)

@@ -12,7 +12,7 @@ All functions take rows with a unique `line_no` and the columns of their specifi
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.labels import names_where
-from tillroll.functions.measures import named
+from tillroll.functions.measures import named, record
 from tillroll.operators.skew import AddTotals, per_key, with_group_totals
 from tillroll.specs import LINE_NO, TableSpec
 
@@ -51,17 +51,36 @@ def mark_duplicates(rows: DataFrame, spec: TableSpec) -> DataFrame:
     def mark(part: DataFrame, add_totals: AddTotals) -> DataFrame:
         return add_totals(part, [_ALONE, *spec.duplicate_key], group_size=F.count("*"), first_line_no=F.min(LINE_NO))
 
-    marked = per_key(_isolate_unkeyed(rows, spec), [spec.entity, _ALONE], mark)
+    marked = per_key(_single_copies(rows, spec), [spec.entity, _ALONE], mark)
     return marked.select(*rows.columns, "group_size", "first_line_no", (F.col("group_size") > 1).alias("is_duplicate"))
 
 
+def list_conflicts(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per item and column over which its copies disagree, with the least and greatest value as text."""
+    disagreements = [
+        F.when(
+            column_conflicts(name),
+            record(column_name=name, least_value=F.min(name).cast("string"), greatest_value=F.max(name).cast("string")),
+        )
+        for name in spec.columns
+        if name not in spec.item_key
+    ]
+    return (
+        rows.where(F.col(spec.entity).isNotNull())
+        .groupBy(spec.item_key)
+        .agg(F.count("*").alias("copies"), F.array(*disagreements).alias("_disagreements"))
+        .select(*spec.item_key, "copies", F.inline("_disagreements"))
+        .where(F.col("column_name").isNotNull())
+    )
+
+
 def reconcile_items(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One survivor per item, with its last `line_no`, its number of `copies` and whether they `conflicted`.
 
     This is a single aggregation, so it also works on a stream.
     """
-    copies = _isolate_unkeyed(rows, spec).withColumn("copies", F.lit(1))
-    return _reduce(copies, [*spec.item_key, _ALONE], spec).select(LINE_NO, *spec.columns, "copies", "conflicted")
+    items = _reduce(_single_copies(rows, spec), [*spec.item_key, _ALONE], spec)
+    return items.select(LINE_NO, *spec.columns, "copies", "conflicted")
 
 
 def reconcile_entities(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -75,22 +94,22 @@ def reconcile_entities(rows: DataFrame, spec: TableSpec) -> DataFrame:
         return reconcile_items(rows, spec).select(*spec.columns, (F.col("copies") > 1).alias("reconciled"))
 
     def replace_duplicates(part: DataFrame, add_totals: AddTotals) -> DataFrame:
-        flagged = _flag(_distinct_versions(part, spec), spec, add_totals)
-        kept = flagged.where(F.col("_flagged") | ~F.col("_reconciled"))
+        kept = _flag(part, spec, add_totals).where(F.col("_flagged") | ~F.col("_reconciled"))
         kept = kept.withColumn("_passing", F.when(~F.col("_flagged"), F.col(LINE_NO)))
         entity_key = [spec.entity, _ALONE, "_passing"]
         if spec.item_columns:
             kept = _reduce(kept, [*entity_key, *spec.item_columns], spec)
         return _reduce(kept, entity_key, spec).select(*spec.columns, (F.col("copies") > 1).alias("reconciled"))
 
-    return per_key(_isolate_unkeyed(rows, spec), [spec.entity, _ALONE], replace_duplicates)
+    collapse_copies = partial(_distinct_versions, spec=spec)
+    return per_key(_single_copies(rows, spec), [spec.entity, _ALONE], replace_duplicates, collapse_copies)
 
 
 def keep_conflicting_versions(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Like `reconcile_items`, but an item whose copies conflict keeps each distinct version of itself."""
     key = [*spec.item_key, _ALONE]
     in_conflict = reduce(or_, map(column_conflicts, spec.columns))
-    versions = _distinct_versions(_isolate_unkeyed(rows, spec), spec)
+    versions = _distinct_versions(_single_copies(rows, spec), spec)
     versions = with_group_totals(versions, key, _disputed=in_conflict)
     versions = versions.withColumn("_version", F.when(F.col("_disputed"), F.col(LINE_NO)))
     return _reduce(versions, [*key, "_version"], spec).select(
@@ -116,24 +135,25 @@ def trace_reconciliation(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
     def trace(part: DataFrame, add_totals: AddTotals) -> DataFrame:
-        part = _flag(part.withColumn("copies", F.lit(1)), spec, add_totals)
+        part = _flag(part, spec, add_totals)
         part = part.withColumn("_survivor", F.when(flagged, F.struct(LINE_NO, *values)))
         for item_columns in dict.fromkeys([spec.item_columns, ()]):
             part = add_totals(part, [spec.entity, _ALONE, *item_columns], **rule.aggregates)
             part = part.withColumn("_survivor", rule.survivor).drop(*rule.aggregates)
         return part.select(LINE_NO, spec.entity, "_flagged", "_reconciled", names_where(is_lost).alias("lost_columns"))
 
-    traced = per_key(_isolate_unkeyed(rows, spec), [spec.entity, _ALONE], trace)
+    traced = per_key(_single_copies(rows, spec), [spec.entity, _ALONE], trace)
     return traced.select(LINE_NO, spec.entity, fate.alias("fate"), "lost_columns")
 
 
-def _isolate_unkeyed(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    return rows.withColumn(_ALONE, F.when(F.col(spec.entity).isNull(), F.col(LINE_NO)))
+def _single_copies(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Count every row as one copy, and keep the rows without an entity apart from each other."""
+    return rows.withColumns({"copies": F.lit(1), _ALONE: F.when(F.isnull(spec.entity), F.col(LINE_NO))})
 
 
 def _distinct_versions(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Collapse equal rows into one with their number of `copies` and their last `line_no`."""
-    return rows.groupBy(_ALONE, *spec.columns).agg(F.max(LINE_NO).alias(LINE_NO), F.count("*").alias("copies"))
+    return rows.groupBy(_ALONE, *spec.columns).agg(F.max(LINE_NO).alias(LINE_NO), F.sum("copies").alias("copies"))
 
 
 def _flag(rows: DataFrame, spec: TableSpec, add_totals: AddTotals) -> DataFrame:
@@ -156,7 +176,7 @@ def _reduce(rows: DataFrame, keys: Sequence[str], spec: TableSpec) -> DataFrame:
 def _rule(values: tuple[str, ...], struct: str | None = None) -> _Rule:
     """The rule over `line_no` and `values`, which are columns or else the fields of a struct column."""
     field = {name: F.col(f"{struct}.{name}" if struct else name) for name in (LINE_NO, *values)}
-    aggregates = {"_last": F.max_by(F.struct(*named(field)), field[LINE_NO])}
+    aggregates = {"_last": F.max(F.struct(*named(field)))}
     for name in values:
         aggregates |= {f"_least_{name}": F.min(field[name]), f"_greatest_{name}": F.max(field[name])}
     differences = (~F.col(f"_least_{name}").eqNullSafe(F.col(f"_greatest_{name}")) for name in values)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Below this many compressed bytes, starting a task costs more than it saves.
 _MIN_BYTES_PER_TASK = 256 * 1024
+_ROWS_PER_RUN = 256
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -26,14 +28,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def use_all_cores(rows: DataFrame, spread_by: Column) -> DataFrame:
-    """Spread a scan that is too small for Spark to split over the cores. A large one is not shuffled."""
+def use_all_cores(rows: DataFrame, position: Column) -> DataFrame:
+    """Spread a scan that is too small for Spark to split over the cores. A large one is not shuffled.
+
+    Rows move in runs of neighbouring `position`. Copies mostly arrive next to each other, and so stay
+    in one task that can combine them before a shuffle.
+    """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     worthwhile_tasks = min(cores, size // _MIN_BYTES_PER_TASK)
     scan_tasks = 1 + size // max(1, _bytes_setting(spark, "spark.sql.files.openCostInBytes"))
-    return rows.repartition(worthwhile_tasks, spread_by) if worthwhile_tasks > 2 * scan_tasks else rows
+    if worthwhile_tasks <= 2 * scan_tasks:
+        return rows
+    return rows.repartition(worthwhile_tasks, F.floor(position / _ROWS_PER_RUN))
 
 
 def _bytes_setting(spark: SparkSession, name: str) -> int:

@@ -90,18 +90,25 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return attach(rows, rows.groupBy(*keys).agg(*named(aggregates)), keys, nulls_match=True)
 
 
-def per_key(rows: DataFrame, keys: Sequence[str], step: Callable[[DataFrame, AddTotals], DataFrame]) -> DataFrame:
+def per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    step: Callable[[DataFrame, AddTotals], DataFrame],
+    shrink: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Run `step(rows, add_totals)`, which never combines rows that differ in `keys`.
 
     Ordinary keys are shuffled once. All the step's totals and aggregations then run where the rows
-    lie. Hot keys are not brought together: their totals are pre-aggregated and joined back.
+    lie. Hot keys are not brought together: their totals are pre-aggregated and joined back. Before
+    that, `shrink` may collapse their rows in any way that leaves the step's result the same.
     """
     hot = find_hot_keys(rows, keys)
     if hot is None:
         return step(rows.repartition(*keys), _with_window_totals)
     is_hot = F.xxhash64(*keys) == F.col("_key_hash")
     ordinary = step(rows.join(hot, is_hot, "left_anti").repartition(*keys), _with_window_totals)
-    return ordinary.unionByName(step(rows.join(hot, is_hot, "left_semi"), with_group_totals))
+    crowded = rows.join(hot, is_hot, "left_semi")
+    return ordinary.unionByName(step(shrink(crowded) if shrink else crowded, with_group_totals))
 
 
 def _with_window_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

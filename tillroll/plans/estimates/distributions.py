@@ -41,13 +41,15 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], min_share: float =
     slots = F.lit(2 ** math.ceil(math.log2(4 * 3.5 / min_share)))
     most_that_can_qualify = F.lit(math.ceil(2 / min_share))
     cells = F.array(*[record(column_name=name, value=F.col(name).cast("string")) for name in columns])
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), slots)
+    merged_sketch = F.call_function("approx_top_k_combine", F.col("sketch"), slots)
     summaries = (
         star.having(rows.select(F.inline(cells)), "value")
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("column_name", "merge_group")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("value"), slots).alias("sketch"), F.count("*").alias("rows"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("column_name")
-        .agg(F.call_function("approx_top_k_combine", F.col("sketch"), slots).alias("sketch"), F.sum("rows").alias("rows"))
+        .agg(merged_sketch.alias("sketch"), F.sum("rows").alias("rows"))
     )
     estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), most_that_can_qualify)
     return (

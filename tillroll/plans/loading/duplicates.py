@@ -17,6 +17,12 @@ def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select(LINE_NO, "receipt_id", "group_size", "first_line_no", "is_duplicate")
 
 
+@job
+def detect_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values over which copies of a receipt item disagree, for the source system to settle."""
+    return reconcile.list_conflicts(DataFolder(spark, data_dir).cleaned(TRANSACTIONS), TRANSACTIONS)
+
+
 @job
 def reconcile_receipt_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered copies of each receipt item. Unlike the load, this keeps all of a receipt's items."""

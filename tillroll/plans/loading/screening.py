@@ -19,7 +19,7 @@ from tillroll.scratch import scratch_folder
 from tillroll.session import run_together
 from tillroll.sources.data_folder import DataFolder
 from tillroll.sources.table import Table
-from tillroll.specs import LINE_NO, TABLES, TIME, TRANSACTIONS, USERS, TableSpec
+from tillroll.specs import LINE_NO, PRODUCTS, TABLES, TIME, TRANSACTIONS, USERS, TableSpec
 
 
 class InvalidDelivery(ValueError):
@@ -43,7 +43,8 @@ def parse_csv_lines(lines: DataFrame, spec: TableSpec, rejects: Table) -> DataFr
 
     fields = records.withColumn("fields", F.when(~F.col("malformed"), split_fields("line_text")))
     bound = fields.withColumns({name: unquote(F.get("fields", index)) for index, name in enumerate(spec.columns)})
-    return bound.select(LINE_NO, "file_name", "malformed", *[null_if_missing(name).alias(name) for name in spec.columns])
+    values = [null_if_missing(name).alias(name) for name in spec.columns]
+    return bound.select(LINE_NO, "file_name", "malformed", *values)
 
 
 def clean_and_flag_ids(delivery: DataFrame, spec: TableSpec) -> DataFrame:
@@ -112,6 +113,18 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_and_flag_ids(DataFolder(spark, data_dir).delivery(TRANSACTIONS), TRANSACTIONS)
 
 
+@job
+def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type every delivered user row, unify its gender spelling and flag a malformed id."""
+    return clean_and_flag_ids(DataFolder(spark, data_dir).delivery(USERS), USERS)
+
+
+@job
+def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type every delivered product row, so that all spellings of a barcode become one number."""
+    return DataFolder(spark, data_dir).cleaned(PRODUCTS)
+
+
 @job
 def recover_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the delivered times that are not ISO 8601, and read those written in another known form."""

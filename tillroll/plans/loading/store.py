@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import record
 from tillroll.jobs import job
 from tillroll.operators.cleaning import column_checks, inspect_cells
-from tillroll.operators.reconcile import reconcile_entities
+from tillroll.operators.reconcile import reconcile_entities, reconcile_items
 from tillroll.plans.loading.screening import InvalidDelivery
-from tillroll.scratch import materialize, scratch_folder
+from tillroll.scratch import materialize, scratch_folder, scratch_scope
 from tillroll.session import run_together
 from tillroll.sources.csv_delivery import CsvDelivery
 from tillroll.sources.data_folder import DataFolder
@@ -27,10 +27,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Store:
-    """The loaded tables below `location`, each with the audit of the load that wrote it."""
+    """The loaded tables below `location`, each with the audit of the load that wrote it.
+
+    Attributes:
+        strict: Whether an invalid cell refuses a delivery, instead of being reported.
+        keep_items: Whether a load keeps one row per receipt item. By default a receipt id is taken
+            to be unique, and a duplicated receipt keeps only one of its items.
+    """
 
     spark: SparkSession
     location: str
+    strict: bool = False
+    keep_items: bool = False
 
     @property
     def transactions(self) -> DataFrame:
@@ -55,20 +63,20 @@ class Store:
         """The tables that have never been completely written."""
         return [spec for spec in specs if not self.table(spec).exists()]
 
-    def load(self, delivery: DataFrame, spec: TableSpec, strict: bool = False) -> None:
+    @scratch_scope()
+    def load(self, delivery: DataFrame, spec: TableSpec) -> None:
         """Clean, validate and reconcile delivered rows, and replace the table with them.
 
-        Failing cells are reported and their rows kept; with `strict` they refuse the delivery. Text
-        is parsed only once. Counts are taken by the tasks that write, so they need no pass of their
-        own and stay exact when tasks are retried.
+        Text is parsed only once. Counts are taken by the tasks that write, so they need no pass of
+        their own and stay exact when tasks are retried. They are logged and committed with the table.
         """
         validation, written = Observation(), Observation()
         inspected = inspect_cells(delivery, spec).observe(validation, column_checks(spec).alias("checks"))
         cleaned = materialize(inspected.select(LINE_NO, *spec.columns))
         checks = validation.get["checks"]
-        _report_failures(checks, strict)
+        _report_failures(checks, self.strict)
 
-        counted = reconcile_entities(cleaned, spec).observe(
+        counted = self._reconcile(cleaned, spec).observe(
             written, F.count("*").alias("kept"), F.count_if("reconciled").alias("reconciled")
         )
         rows, table = counted.select(spec.columns), self.table(spec)
@@ -82,10 +90,10 @@ class Store:
         table.commit(segments, rows.schema, {"audit": audit, "checks": [check.asDict() for check in checks]})
         log.info("Loaded %s: %s", spec.name, audit)
 
-    def load_missing(self, source: CsvDelivery, specs: Sequence[TableSpec] = TABLES, strict: bool = False) -> list[str]:
+    def load_missing(self, source: CsvDelivery, specs: Sequence[TableSpec] = TABLES) -> list[str]:
         """Load the missing tables side by side, and return their names."""
         missing = self.missing(specs)
-        run_together(self.spark, [partial(self.load, source.read(spec), spec, strict) for spec in missing])
+        run_together(self.spark, [partial(self.load, source.read(spec), spec) for spec in missing])
         return [spec.name for spec in missing]
 
     def audit(self, specs: Sequence[TableSpec] = TABLES) -> DataFrame:
@@ -94,6 +102,11 @@ class Store:
         rows = self.spark.tvf.inline(F.array(*audits))
         return rows.select("table_name", *[F.col(name).cast("bigint") for name in rows.columns[1:]])
 
+    def _reconcile(self, cleaned: DataFrame, spec: TableSpec) -> DataFrame:
+        if self.keep_items and spec.item_columns:
+            return reconcile_items(cleaned, spec).withColumn("reconciled", F.col("copies") > 1)
+        return reconcile_entities(cleaned, spec)
+
 
 def _report_failures(checks: Sequence[Row], strict: bool) -> None:
     failures = "; ".join(
@@ -107,14 +120,13 @@ def _report_failures(checks: Sequence[Row], strict: bool) -> None:
         log.warning("Invalid cells in %s: %s", checks[0].table_name, failures)
 
 
-def ensure_store(spark: SparkSession, source: str, location: str, strict: bool = False, **layout: bool) -> Store:
-    """The store at `location`, with whatever it lacks loaded from the CSV files at `source`.
+def ensure_store(spark: SparkSession, source: str, location: str) -> Store:
+    """The store at `location`, with whatever it lacks loaded from the numbered CSV files at `source`.
 
     This creates a store, finishes one whose load was stopped, and leaves a complete one untouched.
-    `layout` describes the files as in `CsvDelivery`.
     """
     store = Store(spark, location)
-    store.load_missing(CsvDelivery(spark, source, **layout), strict=strict)
+    store.load_missing(CsvDelivery(spark, source))
     return store
 
 

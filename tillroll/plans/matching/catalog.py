@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.identity import letters_and_digits, plain_form
 from tillroll.functions.labels import real_brand
-from tillroll.functions.measures import or_zero, ratio
+from tillroll.functions.measures import or_zero
 from tillroll.jobs import job
 from tillroll.operators.backoff import CONTEXT, best_answers, with_contexts
 from tillroll.operators.components import connected_components
@@ -60,26 +60,37 @@ def likely_barcodes(delivered: DataFrame, catalog: DataFrame) -> DataFrame:
 
     `matched_on` names the strongest level at which any entry agrees, ignoring case and punctuation;
     `description` there means all six columns. `candidate_count` counts the barcodes that agree, and
-    `confidence` is the chance that `barcode`, the least of them, is the right one among them.
+    `barcode` is the least of them.
+
+    Even a sole candidate can be wrong, since the product may be new or listed with other gaps. So
+    the rows that do have a barcode are matched as well, and `confidence` is how often they were
+    matched right at the same level with as many candidates, starting from an even chance among those.
     """
     entries = with_contexts(_comparable(having(catalog, "barcode"), "barcode"), MATCH_LEVELS)
     answers = entries.groupBy(*CONTEXT).agg(
         F.min("barcode").alias("barcode"), F.count_distinct("barcode").alias("candidate_count")
     )
-    questions = _comparable(delivered.where(F.col("barcode").isNull()), LINE_NO)
-    return best_answers(materialize(questions), LINE_NO, answers, MATCH_LEVELS).select(
+    questions = materialize(_comparable(delivered.withColumnRenamed("barcode", "own_barcode"), LINE_NO, "own_barcode"))
+    matches = best_answers(questions, LINE_NO, answers, MATCH_LEVELS)
+    matches = with_group_totals(
+        matches.select(LINE_NO, "own_barcode", "barcode", "level", "candidate_count"),
+        ["level", "candidate_count"],
+        checked=F.count("own_barcode"),
+        right=F.count_if(F.col("barcode") == F.col("own_barcode")),
+    )
+    return matches.where(F.isnull("own_barcode")).select(
         LINE_NO,
         "barcode",
         F.get(F.lit([",".join(level) for level in MATCH_LEVELS]), "level").alias("matched_on"),
         or_zero("candidate_count").alias("candidate_count"),
-        ratio(F.lit(1), "candidate_count").alias("confidence"),
+        ((F.col("right") + 1 / F.col("candidate_count")) / (F.col("checked") + 1)).alias("confidence"),
     )
 
 
-def _comparable(products: DataFrame, key: str) -> DataFrame:
+def _comparable(products: DataFrame, *keys: str) -> DataFrame:
     columns = [name for name in PRODUCTS.columns if name != "barcode"]
     forms = products.withColumn("brand", real_brand()).select(
-        key, *[F.nullif(letters_and_digits(name), F.lit("")).alias(name) for name in columns]
+        *keys, *[F.nullif(letters_and_digits(name), F.lit("")).alias(name) for name in columns]
     )
     return forms.withColumn("description", F.array_join(F.array(*columns), "|", ""))
 

@@ -11,7 +11,7 @@ from tillroll.operators.reconcile import reconcile_items
 from tillroll.operators.skew import attach
 from tillroll.plans.merging.ledger import Delivery, working_copy
 from tillroll.plans.star import having
-from tillroll.scratch import materialize
+from tillroll.scratch import materialize, scratch_scope
 from tillroll.sources.data_folder import DataFolder
 from tillroll.sources.table import Table
 from tillroll.specs import LINE_NO, PRODUCTS, USERS
@@ -29,9 +29,7 @@ def merged_catalog(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     earlier = attach(stored, barcodes, "barcode", "left_semi").withColumn(LINE_NO, F.lit(0))
     versions = reconcile_items(earlier.unionByName(delivered.withColumn(LINE_NO, F.lit(1))), PRODUCTS)
     outcome = F.when(F.col("copies") == 1, "inserted").when(F.col("conflicted"), "replaced").otherwise("merged")
-    return kept.unionByName(versions.select(*PRODUCTS.columns, outcome.alias("outcome"))).select(
-        *PRODUCTS.columns, "outcome"
-    )
+    return versions.select(*PRODUCTS.columns, outcome.alias("outcome")).unionByName(kept)
 
 
 def merged_accounts(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -57,6 +55,7 @@ def merged_accounts(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return accounts.select(*USERS.columns, outcome.alias("outcome"), "changed_columns")
 
 
+@scratch_scope()
 def apply_product_delivery(catalog: Table, delivery: Delivery, rejects: Table) -> None:
     """Merge a delivery into the catalog, once. Its rows without a barcode go to `rejects`."""
     delivery.reject(delivery.unkeyed(), rejects)
@@ -68,7 +67,7 @@ def apply_product_delivery(catalog: Table, delivery: Delivery, rejects: Table) -
 def apply_user_delivery(accounts: Table, delivery: Delivery, rejects: Table) -> None:
     """Merge a delivery into the accounts, once. Delivered and stored rows without an id go to `rejects`."""
     stored = accounts.read().select(USERS.columns)
-    stored_without_id = stored.where(F.col("id").isNull()).select([F.col(name).cast("string") for name in USERS.columns])
+    stored_without_id = stored.where(F.isnull("id")).select([F.col(name).cast("string") for name in USERS.columns])
     delivery.reject(delivery.unkeyed().unionByName(stored_without_id, allowMissingColumns=True), rejects)
     if not delivery.is_in(accounts):
         accounts.replace(merged_accounts(stored, delivery.keyed()), notes=delivery.entry_for(accounts))
@@ -77,7 +76,8 @@ def apply_user_delivery(accounts: Table, delivery: Delivery, rejects: Table) ->
 @job
 def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the product delivery into a copy of the catalog, the delivery winning conflicts."""
-    catalog, delivery, rejects = working_copy(DataFolder(spark, data_dir), PRODUCTS)
+    data = DataFolder(spark, data_dir)
+    catalog, delivery, rejects = working_copy(data.products, data, PRODUCTS)
     apply_product_delivery(catalog, delivery, rejects)
     return catalog.read()
 
@@ -85,6 +85,7 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the user delivery to a copy of the accounts field by field, and record what changed."""
-    accounts, delivery, rejects = working_copy(DataFolder(spark, data_dir), USERS)
+    data = DataFolder(spark, data_dir)
+    accounts, delivery, rejects = working_copy(data.users, data, USERS)
     apply_user_delivery(accounts, delivery, rejects)
     return accounts.read()

@@ -13,7 +13,7 @@ from tillroll.jobs import job
 from tillroll.operators.skew import attach
 from tillroll.plans import star
 from tillroll.plans.merging.ledger import Delivery, deliveries_of, working_copy
-from tillroll.scratch import materialize, scratch_folder
+from tillroll.scratch import materialize, scratch_scope
 from tillroll.session import run_together
 from tillroll.sources.data_folder import DataFolder
 from tillroll.sources.table import Table, month_partition, months_of
@@ -22,6 +22,7 @@ from tillroll.specs import TRANSACTIONS
 _SUMMARY_KEY = ["purchase_month", "brand"]
 
 
+@scratch_scope()
 def apply_transaction_delivery(history: Table, delivery: Delivery, rejects: Table) -> None:
     """Merge a delivery, once, into a history that is divided by scan month.
 
@@ -57,6 +58,7 @@ def monthly_brand_sales(transactions: DataFrame, products: DataFrame) -> DataFra
     return _signed_totals(transactions.withColumn("sign", F.lit(1)), products)
 
 
+@scratch_scope()
 def refresh_brand_sales(summary: Table, history: DataFrame, delivery: Delivery, products: DataFrame) -> None:
     """Bring a summary, divided by purchase month, up to date with a delivery, once.
 
@@ -103,22 +105,18 @@ def _signed_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
 @job
 def merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivery into a copy of the history: add new receipts and replace those sent again."""
-    history, delivery, rejects = working_copy(DataFolder(spark, data_dir), TRANSACTIONS, month_partition("scan_date"))
+    data = DataFolder(spark, data_dir)
+    history, delivery, rejects = working_copy(data.transactions, data, TRANSACTIONS, month_partition("scan_date"))
     apply_transaction_delivery(history, delivery, rejects)
     return with_latest_outcomes(history)
 
 
 @job
 def refresh_monthly_brand_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the history by month and brand, refresh that for the delivery, and show the sales before and after."""
-    data, summary = DataFolder(spark, data_dir), Table(spark, f"{scratch_folder(spark)}/monthly_brand_sales")
-    _, delivery = run_together(
-        spark,
-        [
-            partial(summary.replace, monthly_brand_sales(data.transactions, data.products), month_partition("purchase_month")),
-            partial(Delivery, data.delivery(TRANSACTIONS), TRANSACTIONS),
-        ],
-    )
+    """Summarise the history by month and brand, refresh that for the delivery, and show sales before and after."""
+    data = DataFolder(spark, data_dir)
+    stored_sales = monthly_brand_sales(data.transactions, data.products)
+    summary, delivery, _ = working_copy(stored_sales, data, TRANSACTIONS, month_partition("purchase_month"))
     before = summary.read().select(*_SUMMARY_KEY, as_double("total_sales").alias("previous_sales"))
     refresh_brand_sales(summary, data.transactions, delivery, data.products)
     return summary.read().withColumn("total_sales", as_double("total_sales")).join(before, _SUMMARY_KEY, "left")

@@ -7,7 +7,9 @@ what is already done.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +25,19 @@ from tillroll.sources.table import Notes, Table
 from tillroll.specs import TableSpec
 
 
+@dataclass(frozen=True)
 class Delivery:
-    """The delivered `rows` of one table, all text, under the fingerprint `id`."""
+    """The delivered `rows` of one table, all text, and the `id` that they are known by."""
 
-    def __init__(self, rows: DataFrame, spec: TableSpec) -> None:
-        self.rows, self.spec = rows, spec
+    rows: DataFrame
+    spec: TableSpec
+    id: str
+
+    @classmethod
+    def fingerprinted(cls, rows: DataFrame, spec: TableSpec) -> Delivery:
+        """The delivery under an id made from its content, so that it is recognised under any file name."""
         count, digest = rows.agg(F.count("*"), F.hex(or_zero(F.bit_xor(row_hash(rows.columns))))).first()
-        self.id = f"{count}-{digest}"
+        return cls(rows, spec, f"{count}-{digest}")
 
     def keyed(self) -> DataFrame:
         """The cleaned rows that name their entity."""
@@ -63,11 +71,18 @@ def deliveries_of(table: Table) -> list[str]:
     return table.notes().get("deliveries", [])
 
 
-def working_copy(data: DataFolder, spec: TableSpec, partition_by: Column | None = None) -> tuple[Table, Delivery, Table]:
-    """A scratch copy of a stored table, the delivery for it, and an empty reject table."""
+class WorkingCopy(NamedTuple):
+    """A scratch table, the delivery to apply to it, and a table for the rows that cannot be applied."""
+
+    table: Table
+    delivery: Delivery
+    rejects: Table
+
+
+def working_copy(rows: DataFrame, data: DataFolder, spec: TableSpec, partition_by: Column | None = None) -> WorkingCopy:
+    """Write `rows` as a scratch table, ready for the data folder's delivery of `spec`."""
     folder = scratch_folder(data.spark)
-    table = Table(data.spark, f"{folder}/{spec.name}")
-    _, delivery = run_together(
-        data.spark, [partial(table.replace, data.stored(spec), partition_by), partial(Delivery, data.delivery(spec), spec)]
-    )
-    return table, delivery, Table(data.spark, f"{folder}/rejects")
+    table = Table(data.spark, f"{folder}/table")
+    steps = [partial(table.replace, rows, partition_by), partial(Delivery.fingerprinted, data.delivery(spec), spec)]
+    _, delivery = run_together(data.spark, steps)
+    return WorkingCopy(table, delivery, Table(data.spark, f"{folder}/rejects"))

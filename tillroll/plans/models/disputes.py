@@ -106,7 +106,8 @@ def _described_candidates(products: DataFrame) -> DataFrame:
         .groupBy(LINE_NO)
         .agg(F.map_from_entries(F.collect_list(F.struct("level", "count"))).alias("rows_by_pairing"))
     )
-    features = [F.col(LINE_NO) == F.col("last_line"), F.col("brand") == PLACEHOLDER_BRAND, *map(F.isnull, _TEXT_COLUMNS)]
+    features = [F.col(LINE_NO) == F.col("last_line"), F.col("brand") == PLACEHOLDER_BRAND]
+    features += map(F.isnull, _TEXT_COLUMNS)
     for level in range(len(PAIRINGS)):
         rows_with_pairing = F.col("rows_by_pairing")[level]
         features += [F.log(rows_with_pairing), rows_with_pairing == 1]

@@ -62,7 +62,8 @@ def predict_brands(barcodes: DataFrame) -> DataFrame:
         .groupBy(*CONTEXT)
         .agg(_commonest_brand().alias("predicted_brand"), (F.max(votes) / (F.sum(votes) + 1)).alias("confidence"))
     )
-    predictions = best_answers(barcodes.where(~_is_training()), "barcode", proposals, NEIGHBOURHOODS, -F.col("confidence"))
+    wanted = barcodes.where(~_is_training())
+    predictions = best_answers(wanted, "barcode", proposals, NEIGHBOURHOODS, -F.col("confidence"))
     return predictions.select("barcode", "held_out", "known_brand", "predicted_brand", "confidence")
 
 

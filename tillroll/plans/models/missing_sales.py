@@ -53,7 +53,8 @@ def predict_sales(transactions: DataFrame, products: DataFrame) -> DataFrame:
         levels = levels.fillna(1.0, ["store_name_level", "month_level"])
         return levels.withColumn("price_level", F.col("store_name_level") * F.col("month_level"))
 
-    prices = with_price_level(training).groupBy("barcode").agg(_median(ratio("unit_price", "price_level")).alias("price"))
+    levelled_price = ratio("unit_price", "price_level")
+    prices = with_price_level(training).groupBy("barcode").agg(_median(levelled_price).alias("price"))
     prices = _with_stand_ins(materialize(prices), wanted.select("barcode").distinct(), products)
     predicted_sale = as_double("final_quantity") * F.col("price") * F.col("price_level")
     return attach(with_price_level(wanted), prices, "barcode", "left", probe=wanted).select(
@@ -98,7 +99,9 @@ def _price_levels(markups: DataFrame, key: str) -> DataFrame:
 
 def _with_stand_ins(prices: DataFrame, wanted: DataFrame, products: DataFrame) -> DataFrame:
     """The `prices`, and for `wanted` barcodes without one the median price of the most similar products."""
-    catalog = products.groupBy("barcode").agg(F.min(real_brand()).alias("brand"), F.min("category_2").alias("category_2"))
+    catalog = products.groupBy("barcode").agg(
+        F.min(real_brand()).alias("brand"), F.min("category_2").alias("category_2")
+    )
     similar = with_contexts(prices.join(catalog, "barcode", "left"), SIMILAR_PRODUCTS)
     similar = similar.groupBy(*CONTEXT).agg(_median("price").alias("price"))
     unpriced = materialize(wanted.join(prices, "barcode", "left_anti").join(catalog, "barcode", "left"))

@@ -40,7 +40,8 @@ def segment_shoppers(transactions: DataFrame, segments: int = 5, seed: int = 1)
         return users.withColumn("segment", F.lit(0))
 
     point = _standardized(users, [F.log1p(name) for name in ("receipts", "total_spend", "idle_days")])
-    model = KMeans(k=segments, seed=seed, tol=0.01).fit(users.select(array_to_vector(F.array(*point)).alias("features")))
+    points = users.select(array_to_vector(F.array(*point)).alias("features"))
+    model = KMeans(k=segments, seed=seed, tol=0.01).fit(points)
     distances = [
         record(distance=sum((axis - float(at)) ** 2 for axis, at in zip(point, centre, strict=True)), segment=number)
         for number, centre in enumerate(sorted(map(tuple, model.clusterCenters())))
@@ -85,7 +86,7 @@ def score_future_scanning(transactions: DataFrame, horizon_days: int = 183, min_
 
 
 def score_quality(scores: DataFrame) -> DataFrame:
-    """How often a heavy held-out user outscores another (the area under the ROC curve), and outranks by past receipts."""
+    """How often a heavy held-out user outranks a light one by score, and as a baseline by past receipts."""
     rankings = F.array(*[record(ranking=name, value=as_double(name)) for name in ("score", "past_receipts")])
     ties = (
         scores.where("held_out")

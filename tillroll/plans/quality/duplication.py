@@ -43,7 +43,9 @@ def group_classes(rows: DataFrame, spec: TableSpec) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     group_class = (
-        F.when(F.col("conflicting_columns") != "", "conflicting").when(F.col("same_gaps"), "exact").otherwise("mergeable")
+        F.when(F.col("conflicting_columns") != "", "conflicting")
+        .when(F.col("same_gaps"), "exact")
+        .otherwise("mergeable")
     )
     return groups.groupBy(
         F.lit(spec.name).alias("table_name"), group_class.alias("group_class"), "conflicting_columns"

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import birthday
+from tillroll.functions.dates import birthday, day_of
+from tillroll.functions.labels import generation_of
 from tillroll.functions.measures import as_double, ratio, record
 from tillroll.jobs import job
 from tillroll.operators.ranking import lower_medians
@@ -19,6 +20,8 @@ from tillroll.sources.data_folder import DataFolder
 
 CATEGORY_LEVELS = ("category_1", "category_2", "category_3", "category_4")
 
+_OTHER_DAYS_OF_A_YEAR = 364
+
 
 def categories_with_several_parents(products: DataFrame) -> DataFrame:
     """One row per parent of each category that has several, with its share and whether it is the main one."""
@@ -66,6 +69,18 @@ def timeline_violations(transactions: DataFrame, users: DataFrame, min_ages: Seq
     )
 
 
+def birth_date_heaps(users: DataFrame, factor: int = 10, min_accounts: int = 10) -> DataFrame:
+    """The birth days of at least `min_accounts` accounts and over `factor` times as many as the year's other days."""
+    days = star.having(star.accounts(users), "birth_date").groupBy(day_of("birth_date").alias("birth_day"))
+    days = days.agg(F.count("*").alias("accounts"))
+    accounts, days_of_year = F.col("accounts"), Window.partitionBy(F.year("birth_day"))
+    return (
+        days.withColumn("expected_accounts", (F.sum(accounts).over(days_of_year) - accounts) / _OTHER_DAYS_OF_A_YEAR)
+        .where((accounts >= min_accounts) & (accounts > factor * F.col("expected_accounts")))
+        .withColumn("generation", generation_of("birth_day"))
+    )
+
+
 def price_outliers(transactions: DataFrame, factor: int = 5, min_lines: int = 10) -> DataFrame:
     """The lines priced over `factor` times above or below the exact median of a barcode with enough lines."""
     price, median = F.col("unit_price"), F.col("median")
@@ -94,6 +109,12 @@ def account_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame
     return timeline_violations(data.transactions, data.users)
 
 
+@job
+def placeholder_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find birth dates too common to be real, such as a form's default, and the generation each one inflates."""
+    return birth_date_heaps(DataFolder(spark, data_dir).users)
+
+
 @job
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lines whose unit price is so far from the product's usual one that it was probably misread."""

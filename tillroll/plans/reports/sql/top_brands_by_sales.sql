@@ -1,2 +1,2 @@
 WITH transactions AS $ingest_transactions, users AS $ingest_users, products AS $ingest_products
-SELECT * FROM $ranked_brand_sales WHERE place <= 5
+SELECT place, brand, total_sales FROM $ranked_brand_sales WHERE place <= 5

@@ -83,7 +83,7 @@ def rolling_users(transactions: DataFrame, widths: Sequence[int] = (1, 7, 30)) -
 
 
 def cohort_retention(users: DataFrame, transactions: DataFrame) -> DataFrame:
-    """For each sign-up month and each later month with scans: the share of its accounts that scanned, and their sales."""
+    """Per sign-up month and later month with scans: the share of its accounts that scanned, and their sales."""
     members = star.having(star.accounts(users), "created_date").select(
         "user_id", month_of("created_date").alias("cohort_month")
     )

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from pathlib import Path
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import is_single_machine
-from tillroll.sources.folders import Folder
+from tillroll.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a single machine may go without one."""
@@ -21,12 +24,23 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    return Path(tempfile.gettempdir()).as_uri()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder in the shared folder. It lasts until the application ends."""
-    return Folder(spark, shared_root(spark)).make_temporary(f"tillroll-{uuid.uuid4().hex}")
+    """Make a new, empty folder in the shared folder. It lasts as long as its scope, or else the application."""
+    folder = TemporaryFolder(spark, shared_root(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch folders made inside this block when it ends. No frame may outlive them."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from tillroll.specs import LINE_NO, TableSpec
 
 # RFC 4180: quotes are escaped by doubling, and backslashes and padding belong to the value.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Left at its default, this makes the parser swallow NUL characters in quoted values.
+_READ_OPTIONS = {**CSV_OPTIONS, "charToEscapeQuoteEscaping": '"'}
 
 ROWS_PER_FILE = 1_000_000
 
@@ -42,7 +44,7 @@ class CsvDelivery:
     def read(self, spec: TableSpec) -> DataFrame:
         """`line_no` and the declared columns as text, bound by position whatever the header says."""
         schema = spec.delivery_schema if self.numbered else spec.text_schema
-        rows = self.spark.read.options(**CSV_OPTIONS, multiLine=self.multiline).csv(self._path(spec), schema)
+        rows = self.spark.read.options(**_READ_OPTIONS, multiLine=self.multiline).csv(self._path(spec), schema)
         return rows if self.numbered else _number_in_file_order(rows)
 
     def _path(self, spec: TableSpec) -> str:

@@ -13,10 +13,6 @@ from tillroll.specs import LINE_NO, PRODUCTS, TRANSACTIONS, USERS, TableSpec
 
 _EXPORT_NAMES = {PRODUCTS: "product_export", TRANSACTIONS: "transaction_export", USERS: "user_export"}
 
-# Copies mostly arrive next to each other. Moving lines in runs keeps them in one task, which can
-# then combine them before a shuffle.
-_LINES_PER_RUN = 256
-
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -60,7 +56,7 @@ class DataFolder:
 
     def delivery(self, spec: TableSpec) -> DataFrame:
         """A table's delivered rows, laid out for cleaning, which costs far more than reading them."""
-        return use_all_cores(self.export(spec), F.floor(F.col(LINE_NO) / _LINES_PER_RUN))
+        return use_all_cores(self.export(spec), F.col(LINE_NO))
 
     def cleaned(self, spec: TableSpec) -> DataFrame:
         """A table's delivered rows with typed values, before any reconciliation."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -53,14 +54,20 @@ class Folder:
         if not self._files.rename(self._child(name), target):
             raise OSError(f"Could not rename {name} to {new_name} in {self.location}")
 
-    def make_temporary(self, name: str) -> str:
-        """Create a subfolder that did not exist before and that goes when the application ends."""
-        if self.has(name):
-            raise FileExistsError(f"{self.location}/{name}")
-        made = self._child(name)
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
-        return f"{self.location}/{name}"
-
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._path(f"{self.location}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A folder that is created here under a new name, and that goes when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/tillroll-{uuid.uuid4().hex}")
+        self._made = self._path(self.location)
+        self._files.mkdirs(self._made)
+        self._files.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._made, True)
+        self._files.cancelDeleteOnExit(self._made)

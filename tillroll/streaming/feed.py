@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.sizing import use_all_cores
-from tillroll.scratch import scratch_folder
+from tillroll.operators.sizing import estimated_bytes, shuffle_partitions, use_all_cores
+from tillroll.scratch import scratch_folder, scratch_scope
 from tillroll.sources.folders import Folder
 from tillroll.sources.table import Notes, Table
 from tillroll.specs import LINE_NO
 
-# Spark's default state store keeps all state on the heap.
+# Used unless the session says otherwise. Spark's default state store keeps all state on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,6 +26,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_BYTES_PER_STATE_PARTITION = 32 * 1024**2
+
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -54,16 +59,19 @@ class Feed:
         poll_every: How often to look for new files, such as `"1 minute"`. Without it, a stream
             works off what has arrived and stops.
         max_files_per_batch: Bounds the size of a batch after a long pause.
+        partitions: How many partitions a stream's state has, if not the session's number for shuffles.
+            It is fixed at the stream's first start.
     """
 
     spark: SparkSession
     inbox: str
     poll_every: str | None = None
     max_files_per_batch: int = 10_000
+    partitions: int | None = None
 
     def read(self, schema: str) -> DataFrame:
         """The arriving rows as a stream."""
-        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self.max_files_per_batch).parquet(self.inbox)
+        return self.spark.readStream.load(self.inbox, "parquet", schema, maxFilesPerTrigger=self.max_files_per_batch)
 
     def start(self, rows: DataFrame, target: Table, apply: Callable[[Batch], None]) -> StreamingQuery:
         """Start or resume a stream that applies each batch of changed `rows` to `target` exactly once.
@@ -72,6 +80,7 @@ class Feed:
         table's folder, so that the two are never separated.
         """
 
+        @scratch_scope()
         def apply_once(changes: DataFrame, number: int) -> None:
             batch = Batch(changes, number)
             if batch.is_in(target):
@@ -82,9 +91,22 @@ class Feed:
 
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
-        with _defaults(self.spark, _STATE_ON_DISK):
+        with self._stream_settings():
             return writer.start(checkpointLocation=f"{target.location}/progress")
 
+    @contextmanager
+    def _stream_settings(self) -> Iterator[None]:
+        """A stream copies the session's settings as it starts, so they need changing only that long."""
+        conf = self.spark.conf
+        with _starting, ExitStack() as restore:
+            settings = {name: conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()}
+            settings["spark.sql.shuffle.partitions"] = self.partitions or shuffle_partitions(self.spark)
+            for name, value in settings.items():
+                before = conf.get(name, None)
+                restore.callback(partial(conf.unset, name) if before is None else partial(conf.set, name, before))
+                conf.set(name, value)
+            yield
+
 
 def await_all(streams: Iterable[StreamingQuery]) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
@@ -104,29 +126,19 @@ def replay(rows: DataFrame, arrivals: int = 3) -> Iterator[Feed]:
     resumes it between batches, as a scheduler does. This is how history is backfilled through a stream.
     """
     spark, position = rows.sparkSession, F.col("_position")
-    placed = rows.withColumn("_position", F.col(LINE_NO) if LINE_NO in rows.columns else F.monotonically_increasing_id())
+    order = F.col(LINE_NO) if LINE_NO in rows.columns else F.monotonically_increasing_id()
+    placed = rows.withColumn("_position", order)
     cuts = placed.approxQuantile("_position", [part / arrivals for part in range(1, arrivals)], 0.01)
-    placed = use_all_cores(placed, F.floor(position / 256))
+    placed = use_all_cores(placed, position)
     parts = placed.withColumn("arrival", sum(((position > cut).cast("int") for cut in cuts), F.lit(0)))
 
     folder = Folder(spark, scratch_folder(spark))
     parts.drop("_position").write.partitionBy("arrival").parquet(f"{folder.location}/waiting")
     # An empty file opens the inbox, so that even an empty table gives its stream a first batch.
     rows.where(F.lit(False)).write.parquet(f"{folder.location}/inbox/opening")
+    worthwhile = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _BYTES_PER_STATE_PARTITION)
+    feed = Feed(spark, f"{folder.location}/inbox/*", partitions=min(worthwhile, shuffle_partitions(spark)))
     for part in range(arrivals):
         if folder.has(f"waiting/arrival={part}"):
             folder.move(f"waiting/arrival={part}", f"inbox/{part}")
-        yield Feed(spark, f"{folder.location}/inbox/*")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session does not make itself. A stream copies them as it starts."""
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+        yield feed

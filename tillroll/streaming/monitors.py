@@ -68,7 +68,8 @@ def start_brand_ranking(
         sales = materialize(established_brand_sales(batch.rows, users, products, scan_month=month_of("scan_date")))
         months, month = months_of(sales, "scan_month"), month_partition("scan_month")
         if not batch.is_in(totals):
-            totals.replace_partitions(_added(sales, totals, ["scan_month", "brand"], months), month, months, batch.notes)
+            raised = _added(sales, totals, ["scan_month", "brand"], months)
+            totals.replace_partitions(raised, month, months, batch.notes)
         leaders = top_k(totals.read(months), [F.desc("total_sales"), "brand"], k, ["scan_month"])
         leaders = leaders.select("scan_month", "place", "brand", as_double("total_sales"))
         if ranking.exists():

@@ -7,6 +7,7 @@ busiest user by the calendar, where Spark's session windows would sort all their
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,90 +29,103 @@ from tillroll.streaming.feed import Batch, Feed, replay
 MAX_PAUSE_SECONDS = 30 * 60
 
 
-def start_scan_sessions(
-    feed: Feed, scans: Table, sessions: Table, max_pause_seconds: int = MAX_PAUSE_SECONDS
-) -> StreamingQuery:
-    """Keep one row per session in `sessions`, divided by the month of its first scan.
+@dataclass(frozen=True)
+class SessionTracker:
+    """Keeps one row per session in `sessions`, divided by the month of its first scan.
 
     A late line may extend a session or join two. Their distinct receipts cannot be added up, so
     `scans` keeps totals per user, slot and receipt, from which only the changed sessions are recounted.
     """
 
-    def slot_of(time: str) -> Column:
-        seconds = elapsed_seconds(F.lit("1970-01-01").cast("timestamp_ntz"), time)
-        return F.floor(F.floor(seconds).cast("bigint") / max_pause_seconds)
+    scans: Table
+    sessions: Table
+    max_pause_seconds: int = MAX_PAUSE_SECONDS
 
-    def record_scans(batch: Batch, lines: DataFrame) -> None:
-        if not batch.is_in(scans):
-            totals = lines.groupBy("user_id", "slot", "receipt_id", month_of("scan_date").alias("month")).agg(
-                F.count("*").alias("line_count"), F.sum("final_sale").alias("total_sales")
-            )
-            scans.append(totals, month_partition("month"), batch.notes)
+    def start(self, feed: Feed) -> StreamingQuery:
+        """Start or resume tracking the transactions that arrive in `feed`."""
+        lines = having(feed.read(TRANSACTIONS.schema), "user_id", "scan_date")
+        lines = lines.select("user_id", "scan_date", "receipt_id", "final_sale", self._slot("scan_date").alias("slot"))
+        return feed.start(lines, self.sessions, self._add)
 
-    def add_batch(batch: Batch) -> None:
-        lines = having(batch.rows, "user_id", "scan_date").withColumn("slot", slot_of("scan_date"))
-        spans = _changed_spans(lines, sessions, max_pause_seconds)
-        _, spans = run_together(feed.spark, [partial(record_scans, batch, lines), partial(materialize, spans)])
+    def _add(self, batch: Batch) -> None:
+        steps = [partial(self._record_scans, batch), partial(materialize, self._changed_spans(batch.rows))]
+        _, spans = run_together(self.sessions.spark, steps)
 
         changed = spans.where("opens_session").select("user_id", "first_scan", "last_scan")
         every_month = F.sequence(month_of("first_scan"), month_of("last_scan"), F.expr("INTERVAL 1 MONTH"))
         months = months_of(changed.select(F.explode(every_month).alias("month")), "month")
-        slots = changed.withColumn("slot", F.explode(F.sequence(slot_of("first_scan"), slot_of("last_scan"))))
-        current = (
-            attach(scans.read(months), slots, ["user_id", "slot"])
-            .groupBy("user_id", "first_scan", "last_scan")
+        current = self._recount(changed, months)
+        if self.sessions.exists():
+            superseded = spans.where(~F.col("is_new")).select("user_id", F.col("start").alias("first_scan"))
+            current = current.unionByName(self.sessions.read(months).join(superseded, superseded.columns, "left_anti"))
+        self.sessions.replace_partitions(current, month_partition("first_scan"), months, batch.notes)
+
+    def _record_scans(self, batch: Batch) -> None:
+        if not batch.is_in(self.scans):
+            totals = batch.rows.groupBy("user_id", "slot", "receipt_id", month_of("scan_date").alias("month")).agg(
+                F.count("*").alias("line_count"), F.sum("final_sale").alias("total_sales")
+            )
+            self.scans.append(totals, month_partition("month"), batch.notes)
+
+    def _changed_spans(self, lines: DataFrame) -> DataFrame:
+        """The new slots and earlier sessions that make up each session which the lines change.
+
+        A row runs from `start` to `end`, says whether it `is_new` and whether it `opens_session`, and
+        carries the `first_scan` and `last_scan` of the session that it now belongs to.
+        """
+        spans = _time_spans(lines, "user_id", "slot").drop("slot").withColumn("is_new", F.lit(True))
+        if self.sessions.exists():
+            spans = spans.union(self._within_reach(lines).select("user_id", "first_scan", "last_scan", F.lit(False)))
+
+        in_order = Window.partitionBy("user_id").orderBy("start", "is_new")
+        reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + self._max_pause()
+        session = Window.partitionBy("user_id", "session_no")
+        return (
+            spans.withColumn("opens_session", F.coalesce(F.col("start") > reach, F.lit(True)))
+            .withColumn("session_no", F.count_if("opens_session").over(in_order))
+            .withColumn("first_scan", F.min("start").over(session))
+            .withColumn("last_scan", F.max("end").over(session))
+            .withColumn("is_changed", F.max("is_new").over(session))
+            .where("is_changed")
+            .drop("session_no", "is_changed")
+        )
+
+    def _within_reach(self, lines: DataFrame) -> DataFrame:
+        """The sessions close enough in time to their user's new lines for these to change them."""
+        earliest, latest = F.col("start") - self._max_pause(), F.col("end") + self._max_pause()
+        recent = self.sessions.read().where(F.col("last_scan") >= _time_spans(lines).select(earliest).scalar())
+        is_close = (F.col("last_scan") >= earliest) & (F.col("first_scan") <= latest)
+        return recent.join(_time_spans(lines, "user_id"), "user_id").where(is_close)
+
+    def _recount(self, sessions: DataFrame, months: list[str]) -> DataFrame:
+        slots = sessions.withColumn("slot", F.explode(F.sequence(self._slot("first_scan"), self._slot("last_scan"))))
+        return (
+            attach(self.scans.read(months), slots, ["user_id", "slot"])
+            .groupBy(sessions.columns)
             .agg(
                 F.sum("line_count").alias("line_count"),
                 F.count_distinct("receipt_id").alias("receipts"),
                 as_double(F.sum("total_sales")).alias("total_sales"),
             )
         )
-        if sessions.exists():
-            superseded = spans.where(~F.col("is_new")).select("user_id", F.col("start").alias("first_scan"))
-            current = current.unionByName(sessions.read(months).join(superseded, ["user_id", "first_scan"], "left_anti"))
-        sessions.replace_partitions(current, month_partition("first_scan"), months, batch.notes)
 
-    return feed.start(feed.read(TRANSACTIONS.schema).select("user_id", "scan_date", "receipt_id", "final_sale"), sessions, add_batch)
+    def _slot(self, time: str) -> Column:
+        seconds = F.floor(elapsed_seconds(F.lit("1970-01-01").cast("timestamp_ntz"), time)).cast("bigint")
+        return F.floor(seconds / self.max_pause_seconds)
 
+    def _max_pause(self) -> Column:
+        return F.make_dt_interval(secs=F.lit(self.max_pause_seconds))
 
-def _changed_spans(lines: DataFrame, sessions: Table, max_pause_seconds: int) -> DataFrame:
-    """The new slots and earlier sessions that make up each session which the lines change.
 
-    A row runs from `start` to `end`, says whether it `is_new` and whether it `opens_session`, and
-    carries the `first_scan` and `last_scan` of the session that it now belongs to.
-    """
-    spans = (
-        lines.groupBy("user_id", "slot")
-        .agg(F.min("scan_date").alias("start"), F.max("scan_date").alias("end"), F.lit(True).alias("is_new"))
-        .drop("slot")
-    )
-    if sessions.exists():
-        earlier = sessions.read().join(lines.select("user_id").distinct(), "user_id", "left_semi")
-        spans = spans.union(earlier.select("user_id", "first_scan", "last_scan", F.lit(False)))
-
-    in_order = Window.partitionBy("user_id").orderBy("start", "is_new")
-    pause = elapsed_seconds(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), "start")
-    session = Window.partitionBy("user_id", "session_no")
-    return (
-        spans.withColumn("opens_session", F.coalesce(pause > max_pause_seconds, F.lit(True)))
-        .withColumn("session_no", F.count_if("opens_session").over(in_order))
-        .withColumns(
-            {
-                "first_scan": F.min("start").over(session),
-                "last_scan": F.max("end").over(session),
-                "is_changed": F.max("is_new").over(session),
-            }
-        )
-        .where("is_changed")
-        .drop("session_no", "is_changed")
-    )
+def _time_spans(lines: DataFrame, *keys: str) -> DataFrame:
+    return lines.groupBy(*keys).agg(F.min("scan_date").alias("start"), F.max("scan_date").alias("end"))
 
 
 @job
 def stream_scan_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the history in, with restarts, and return every user's sittings. Large ones reveal bulk scanning."""
     folder = scratch_folder(spark)
-    scans, sessions = Table(spark, f"{folder}/scans"), Table(spark, f"{folder}/sessions")
+    tracker = SessionTracker(Table(spark, f"{folder}/scans"), Table(spark, f"{folder}/sessions"))
     for feed in replay(DataFolder(spark, data_dir).transactions):
-        start_scan_sessions(feed, scans, sessions).awaitTermination()
-    return sessions.read()
+        tracker.start(feed).awaitTermination()
+    return tracker.sessions.read()
