@@ -73,14 +73,14 @@ GENDERS = ["male", "Non-Binary", "non\nbinary", "binary non", "NOT_LISTED", "not
 CSV_FIELDS = ["a", "", " ", "NA", '"NA"', '""', '"a,b"', '"a""b"', 'a"b', '"open', '"a"b', ' "a"', '"\\"', '""""', "é😀"]
 
 
-def awkward_tables(seed: int = 7, receipts: int = 400) -> dict[str, list]:
+def awkward_tables(seed: int = 7, receipts: int = 400, null_share: float = 0.07) -> dict[str, list]:
     """All tables of a data folder, with nulls, repeats and conflicts everywhere."""
-    maker = _Maker(seed)
+    maker = _Maker(seed, null_share)
     product_export = maker.export(maker.products(150))
     return {
         "stored_transactions": maker.transactions(range(receipts)),
         "stored_users": maker.users(70) + [{"id": f"default {n}", "birth_date": "1970-01-01"} for n in range(10)],
-        "stored_products": maker.products(90),
+        "stored_products": maker.products(90) + [{"barcode": 999_999, "brand": brand} for brand in ("UNSOLD", None)],
         "transaction_export": maker.export(maker.transactions(range(receipts * 4 // 5, receipts * 9 // 5))),
         "user_export": maker.export(maker.users(90)),
         "product_export": product_export,
@@ -107,14 +107,14 @@ def _receipt_id(number: int) -> str:
 
 
 class _Maker:
-    def __init__(self, seed: int) -> None:
-        self.random = random.Random(seed)
+    def __init__(self, seed: int, null_share: float = 0.07) -> None:
+        self.random, self.null_share = random.Random(seed), null_share
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
 
     def pick(self, values):
-        return None if self.chance(0.07) else self.random.choice(values)
+        return None if self.chance(self.null_share) else self.random.choice(values)
 
     def moment(self) -> datetime | None:
         moment = self.pick(MOMENTS)

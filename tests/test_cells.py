@@ -13,16 +13,21 @@ from tillroll.functions.cells import MISSING_TOKENS, WHITE_SPACE, parse_time
 from tillroll.functions.csv_lines import is_well_formed, split_fields, unquote
 from tillroll.functions.time_formats import recognize_time
 from tillroll.operators.cleaning import inspect_cells
+from tillroll.scratch import materialize
 from tillroll.specs import AMOUNT, BARCODE, GENDER, RECEIPT_ID, TEXT, TIME, USER_ID, CellType, TableSpec
 
 MISSING, UNREADABLE = (None, False), (None, True)
 
 
 def read_cells(spark, cell_type: CellType, texts) -> dict:
-    """Each text's cleaned value and whether it failed."""
+    """Each text's cleaned value and whether it failed. Filters, which Spark rewrites, must agree with both."""
     spec = TableSpec("cells", {"cell": cell_type}, "cell", ("cell",))
-    rows = inspect_cells(frame(spark, spec.delivery_schema, enumerate(texts)).repartition(2), spec)
-    return {row["cell_raw"]: (row["cell"], row["cell_failed"]) for row in records(rows)}
+    rows = inspect_cells(materialize(frame(spark, spec.delivery_schema, enumerate(texts))), spec)
+    found = {row["cell_raw"]: (row["cell"], row["cell_failed"]) for row in records(rows)}
+    assert rows.where("cell IS NOT NULL").count() == sum(value is not None for value, _ in found.values())
+    assert rows.where("cell IS NULL").count() == sum(value is None for value, _ in found.values())
+    assert rows.where("cell_failed").count() == sum(failed for _, failed in found.values())
+    return found
 
 
 @pytest.fixture(params=["true", "false"], autouse=True)

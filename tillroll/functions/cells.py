@@ -56,7 +56,8 @@ _CLOCK = r"\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ZONE = r" ?(?:Z|UTC|[+-]\d\d:\d\d)"
 _ISO_TIME = rf"\A({_DAY}(?:\z|[ T]{_CLOCK}))(?:{_ZONE})?\z"
 _NUMBER = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)\z"
-_WHOLE_NUMBER = r"\A[+-]?(?:\d++(?:\.0*+)?|\.0++)\z"
+_WHOLE_NUMBER = r"\A([+-]?\d++)(?:\.0*+)?\z"
+_POINT_ZERO = r"\A[+-]?\.0++\z"
 
 
 def trim_padding(cell: ColumnOrName) -> Column:
@@ -76,15 +77,24 @@ def null_if_missing(text: ColumnOrName, tokens: Sequence[str] = MISSING_TOKENS)
     return F.when(~text.isin(*tokens), text)
 
 
+def captured(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
+    """What a group of the pattern captures, or null. Empty text would cost a `try_cast` an exception per row."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+
 def parse_time(text: ColumnOrName) -> Column:
     """The clock reading of an ISO 8601 date or date-time. A zone is accepted and ignored."""
-    return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    return captured(text, _ISO_TIME).try_cast("timestamp_ntz")
 
 
 def parse_whole_number(text: ColumnOrName) -> Column:
-    """A 64-bit whole number, also when written as `0012` or `12.0`."""
-    text = as_column(text)
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("decimal(19,0)").try_cast("bigint"))
+    """A 64-bit whole number, also when written as `0012` or `12.0`.
+
+    The digits are cast directly. Spark's optimizer assumes that a cast from a decimal gives no nulls,
+    and would let numbers that are too large pass a filter for non-null values.
+    """
+    with_digits = captured(text, _WHOLE_NUMBER).try_cast("bigint")
+    return F.coalesce(with_digits, F.when(as_column(text).rlike(_POINT_ZERO), 0))
 
 
 def parse_amount(text: ColumnOrName) -> Column:

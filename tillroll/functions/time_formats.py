@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName
+from tillroll.functions.cells import captured
 
 MONTH_NAMES = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 
@@ -25,7 +26,7 @@ def parse_formatted_time(text: ColumnOrName, form: str) -> Column:
     """The time that the whole text spells in `form`; null if it does not, or if no such time exists."""
     groups = re.compile(form).groupindex
     whole_text = r"\A(?:" + re.sub(r"\?P<\w+>", "", form) + r")\z"
-    parts = {name: F.regexp_extract(text, whole_text, index) for name, index in groups.items()}
+    parts = {name: captured(text, whole_text, index) for name, index in groups.items()}
     if "month_name" in parts:
         parts["month"] = F.find_in_set(parts["month_name"], F.lit(MONTH_NAMES))
     year, month, day, hour, minute, second = (

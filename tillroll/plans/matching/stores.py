@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.cells import trim_padding
+from tillroll.functions.cells import captured, trim_padding
 from tillroll.jobs import job
 from tillroll.operators.components import connected_components
 from tillroll.operators.near_matches import best_neighbours
@@ -68,7 +68,7 @@ def retailers_of(lines: DataFrame) -> DataFrame:
     return resolved.select(
         "store_name",
         "retailer",
-        F.regexp_extract("store_name", _BRANCH, 1).try_cast("bigint").alias("branch"),
+        captured("store_name", _BRANCH).try_cast("bigint").alias("branch"),
         F.coalesce("reason", unlinked_reason).alias("resolved_by"),
         "line_count",
         "receipts",

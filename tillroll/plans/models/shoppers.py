@@ -41,7 +41,8 @@ def segment_shoppers(transactions: DataFrame, segments: int = 5, seed: int = 1)
 
     point = _standardized(users, [F.log1p(name) for name in ("receipts", "total_spend", "idle_days")])
     points = users.select(array_to_vector(F.array(*point)).alias("features"))
-    model = KMeans(k=segments, seed=seed, tol=0.01).fit(points)
+    # The block solver fails when there are fewer distinct users than segments.
+    model = KMeans(k=segments, seed=seed, tol=0.01, solver="row").fit(points)
     distances = [
         record(distance=sum((axis - float(at)) ** 2 for axis, at in zip(point, centre, strict=True)), segment=number)
         for number, centre in enumerate(sorted(map(tuple, model.clusterCenters())))

@@ -71,7 +71,7 @@ def coverage_by_brand_status(transactions: DataFrame, products: DataFrame) -> Da
         .groupBy("coverage")
         .agg(
             star.weighted_sum("line_count").alias("row_count"),
-            F.count("barcode").alias("barcodes"),
+            F.count_distinct("barcode").alias("barcodes"),
             as_double(star.weighted_sum("total_sales")).alias("total_sales"),
         )
     )
