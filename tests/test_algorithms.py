@@ -108,6 +108,15 @@ def test_frequent_itemsets(spark):
     assert_same_rows(frequent_itemsets(contents, 4, Fraction(1, 40)), expected)
 
 
+def test_a_huge_basket_counts_without_listing_its_pairs(spark):
+    # Every one of the huge basket's items is frequent, so it holds over a billion pairs.
+    items = spark.range(50_000).toDF("item")
+    couples = items.select(F.floor(F.col("item") / 2).alias("basket"), "item")
+    huge = items.select(F.lit(-1).alias("basket"), "item")
+    found = frequent_itemsets(couples.union(huge), 3, Fraction(0), min_baskets=2)
+    assert_same_rows(found.select("items", "baskets"), [([n, n + 1], 2) for n in range(0, 50_000, 2)])
+
+
 def solved_shares(edges: list[tuple]) -> dict:
     """The long-run share of each graph and node, from the walk's matrix."""
     shares = {}

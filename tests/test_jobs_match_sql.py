@@ -28,7 +28,7 @@ def results(spark, request, folder):
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     names = [test["name"] for test in selected if test["folder"] == folder]
     overrides = {"spark.sql.autoBroadcastJoinThreshold": "-1"} if folder == "skewed" else {}
-    with settings(spark, overrides), ThreadPoolExecutor(4) as pool:
+    with settings(spark, overrides), ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(lambda job: tuples(job(spark, data_dir)), JOBS[name]) for name in names}
         pool.shutdown(cancel_futures=True)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, settings, tuples
 from tillroll.operators.ranking import with_place
 from tillroll.operators.reconcile import mark_duplicates, trace_reconciliation
-from tillroll.operators.sizing import fits_broadcast, use_all_cores
+from tillroll.operators.sizing import fits_broadcast, measured, use_all_cores
 from tillroll.operators.skew import attach, find_hot_keys, with_group_totals
 from tillroll.specs import TEXT, TableSpec
 
@@ -95,6 +95,13 @@ def test_the_broadcast_limit_is_the_sessions(spark):
             assert fits_broadcast(numbers) is fits
 
 
+def test_a_small_aggregate_of_a_large_table_is_measured_before_a_join(spark):
+    totals = spark.range(100_000).groupBy((F.col("id") % 3).alias("key")).count()
+    assert measured(totals) is totals
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert not fits_broadcast(totals) and fits_broadcast(measured(totals))
+
+
 def test_a_large_scan_is_not_shuffled_to_use_all_cores(spark):
     numbers = spark.range(10**12)
     assert use_all_cores(numbers, F.col("id")) is numbers

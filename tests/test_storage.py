@@ -13,6 +13,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, settings, tuples
+from tillroll.plans.loading.database_copy import database_load_and_read
 from tillroll.scratch import materialize, scratch_folder, scratch_scope, shared_root
 from tillroll.session import run_together
 from tillroll.sources.csv_delivery import CsvDelivery
@@ -154,6 +155,13 @@ def test_a_table_survives_being_loaded_twice_into_a_database(spark, awkward, spe
         assert database.read(spec).rdd.getNumPartitions() == database.connections
 
 
+def test_the_copy_goes_to_the_database_at_the_given_address(spark, small):
+    with scratch_database(spark) as database:
+        database_load_and_read(spark, small, database.url)
+        for spec in TABLES:
+            assert database.count(spec.name) == DataFolder(spark, small).stored(spec).count()
+
+
 def test_the_database_holds_typed_clock_readings(spark):
     with scratch_database(spark) as database:
         database.replace(USERS, frame(spark, USERS.schema, [{"created_date": "2024-03-10 02:30:00"}]))

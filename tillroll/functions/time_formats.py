@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName
 from tillroll.functions.cells import captured
+from tillroll.functions.measures import record
 
 MONTH_NAMES = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 
@@ -38,10 +39,5 @@ def parse_formatted_time(text: ColumnOrName, form: str) -> Column:
 
 def recognize_time(text: ColumnOrName, formats: Mapping[str, str] = TIME_FORMATS) -> Column:
     """A struct of `format_name` and `recovered` for the first form that fits, or null."""
-    readings = {name: parse_formatted_time(text, form) for name, form in formats.items()}
-    return F.coalesce(
-        *[
-            F.when(time.isNotNull(), F.struct(F.lit(name).alias("format_name"), time.alias("recovered")))
-            for name, time in readings.items()
-        ]
-    )
+    readings = [record(format_name=name, recovered=parse_formatted_time(text, form)) for name, form in formats.items()]
+    return F.get(F.filter(F.array(*readings), lambda reading: reading["recovered"].isNotNull()), 0)

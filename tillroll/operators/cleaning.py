@@ -23,7 +23,7 @@ class _Steps(NamedTuple):
     trim: list[Column]
     drop_missing: list[Column]
     parse: list[Column]
-    judge: list[Column]
+    check: list[Column]
 
 
 def inspect_cells(delivery: DataFrame, spec: TableSpec) -> DataFrame:
@@ -43,6 +43,20 @@ def clean(delivery: DataFrame, spec: TableSpec) -> DataFrame:
     return inspect_cells(delivery, spec).select(LINE_NO, *spec.columns)
 
 
+def where_cleaned(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter freshly cleaned rows without cleaning them again.
+
+    Spark would push a plain filter down to the scan with a copy of the parser for every use of a
+    value, which prunes nothing and can cost several times the cleaning. It cannot push one past `explode`.
+    """
+    return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
+
+
+def with_entity(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The cleaned rows that name their entity."""
+    return where_cleaned(rows, F.isnotnull(spec.entity))
+
+
 def as_delivered(spec: TableSpec) -> list[Column]:
     """The columns that turn inspected rows back into delivered ones."""
     return [F.col(LINE_NO), *[F.col(f"{name}_raw").alias(name) for name in spec.columns]]
@@ -89,5 +103,5 @@ def _steps(spec: TableSpec) -> _Steps:
         steps.trim.extend([value.alias(f"{name}_raw"), trim_padding(name).alias(name)])
         steps.drop_missing.extend([raw, null_if_missing(name, cell.missing_tokens).alias(f"{name}_text")])
         steps.parse.append(cell.parse(text).alias(name))
-        steps.judge.extend([cleaned.alias(name), raw, text, (text.isNotNull() & ~acceptable).alias(f"{name}_failed")])
+        steps.check.extend([cleaned.alias(name), raw, text, (text.isNotNull() & ~acceptable).alias(f"{name}_failed")])
     return steps

@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` that the two columns of `links` tie to another, with the least node of its `component`."""
     one, other = map(F.col, links.columns)
     edges = links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-    edges = materialize(_contract_within_tasks(edges.distinct()))
+    edges = materialize(_merge_within_tasks(edges.distinct()))
     while not _are_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     centres = edges.select(F.col("parent").alias("node"), "parent").distinct()
@@ -54,10 +54,10 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("is_child") == 1) & (F.col("degree") > 1)).isEmpty()
 
 
-def _contract_within_tasks(edges: DataFrame) -> DataFrame:
+def _merge_within_tasks(edges: DataFrame) -> DataFrame:
     """Turn each bounded chunk of edges into stars where it lies, which saves passes over all of them."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
             ends = pa.chunked_array([batch[side] for side in ("node", "parent") for batch in chunk])
             nodes = pc.unique(ends).sort()
@@ -70,4 +70,4 @@ def _contract_within_tasks(edges: DataFrame) -> DataFrame:
             children = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch([nodes.take(children), nodes.take(root[children])], ["node", "parent"])
 
-    return edges.mapInArrow(contract, edges.schema)
+    return edges.mapInArrow(merge, edges.schema)

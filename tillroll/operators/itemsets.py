@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import union_all
+from tillroll.operators.ranking import top_k
 from tillroll.operators.skew import attach
 from tillroll.scratch import materialize
 
+# A basket with more distinct items than this is huge.
+_MAX_PROPOSING_ITEMS = 200
+
 
 def frequent_itemsets(contents: DataFrame, max_size: int, min_support: Fraction, min_baskets: int = 1) -> DataFrame:
     """The sorted `items`, `baskets`, `support` and `lift` of every frequent set of two to `max_size` items.
@@ -24,13 +28,28 @@ def frequent_itemsets(contents: DataFrame, max_size: int, min_support: Fraction,
     `contents` holds `basket` and `item`; repeats do not count. A set is frequent if it is in at least
     `min_baskets` baskets and in the share `min_support` of all.
 
-    Only frequent items are ever listed per basket. There are at most (mean basket size / `min_support`)
-    of those, however much data there is, which bounds the work that one huge basket can cause.
+    Huge baskets do not propose sets. The others are mined with the threshold lowered by their number,
+    which misses nothing, and the huge ones are then only asked which of the sets found they hold.
     """
     contents = materialize(contents.select("basket", "item").distinct())
-    basket_count = contents.select("basket").distinct().count()
+    sizes = contents.groupBy("basket").count()
+    basket_count, huge_count = sizes.agg(F.count("*"), F.count_if(F.col("count") > _MAX_PROPOSING_ITEMS)).first()
     threshold = max(min_baskets, math.ceil(basket_count * min_support))
 
+    # The threshold must stay high enough to prune. Any further huge baskets are mined like the rest.
+    set_aside = min(huge_count, threshold // 2)
+    if set_aside:
+        huge = materialize(top_k(sizes, [F.desc("count"), "basket"], set_aside).select("basket"))
+        sets = _count_sets(attach(contents, huge, "basket", "left_anti"), max_size, threshold - set_aside)
+        sets = _add_holders(sets, attach(contents, huge, "basket", "left_semi"))
+        sets = materialize(sets.where(F.col("baskets") >= threshold))
+    else:
+        sets = _count_sets(contents, max_size, threshold)
+    return _with_lift(sets.withColumn("support", F.col("baskets") / basket_count))
+
+
+def _count_sets(contents: DataFrame, max_size: int, threshold: int) -> DataFrame:
+    """The `items` and `baskets` of all sets of one to `max_size` items that reach the threshold."""
     levels = []
     occurrences = contents.withColumn("stem", F.slice(F.array("item"), 1, 0))
     for size in range(1, max_size + 1):
@@ -38,15 +57,7 @@ def frequent_itemsets(contents: DataFrame, max_size: int, min_support: Fraction,
         levels.append(materialize(counts.where(F.col("baskets") >= threshold)))
         if size < max_size:
             occurrences = _grow(attach(occurrences, levels[-1], ["stem", "item"], "left_semi"))
-
-    support = F.col("baskets") / basket_count
-    singles = levels[0].select("item", support.alias("item_support"))
-    sets = union_all(levels[1:]).select(F.array_append("stem", F.col("item")).alias("items"), "baskets")
-    return (
-        attach(sets.withColumn("item", F.explode("items")), singles, "item")
-        .groupBy("items", "baskets")
-        .agg(support.alias("support"), (support / F.product("item_support")).alias("lift"))
-    )
+    return union_all(levels).select(F.array_append("stem", F.col("item")).alias("items"), "baskets")
 
 
 def _grow(occurrences: DataFrame) -> DataFrame:
@@ -57,3 +68,26 @@ def _grow(occurrences: DataFrame) -> DataFrame:
     return endings.select("*", F.posexplode("endings").alias("position", "ending")).select(
         "basket", F.array_append("stem", F.col("ending")).alias("stem"), F.explode(later_endings).alias("item")
     )
+
+
+def _add_holders(sets: DataFrame, contents: DataFrame) -> DataFrame:
+    """Raise each set's `baskets` by the baskets of `contents` that hold all its items."""
+    holders = (
+        attach(sets.select("items", F.explode("items").alias("item")), contents, "item")
+        .groupBy("items", "basket")
+        .count()
+        .where(F.col("count") == F.size("items"))
+        .select("items", F.lit(1).alias("baskets"))
+    )
+    return sets.unionByName(holders).groupBy("items").agg(F.sum("baskets").alias("baskets"))
+
+
+def _with_lift(sets: DataFrame) -> DataFrame:
+    """The sets of several items, with their support divided by the product of their items' supports."""
+    members = sets.withColumn("item", F.explode("items"))
+    singles = members.where(F.size("items") == 1).select("item", F.col("support").alias("item_support"))
+    return (
+        attach(members.where(F.size("items") > 1), singles, "item")
+        .groupBy(sets.columns)
+        .agg((F.col("support") / F.product("item_support")).alias("lift"))
+    )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.labels import names_where
 from tillroll.functions.measures import named, record
+from tillroll.operators.cleaning import with_entity
 from tillroll.operators.skew import AddTotals, per_key, with_group_totals
 from tillroll.specs import LINE_NO, TableSpec
 
@@ -66,7 +67,7 @@ def list_conflicts(rows: DataFrame, spec: TableSpec) -> DataFrame:
         if name not in spec.item_key
     ]
     return (
-        rows.where(F.col(spec.entity).isNotNull())
+        with_entity(rows, spec)
         .groupBy(spec.item_key)
         .agg(F.count("*").alias("copies"), F.array(*disagreements).alias("_disagreements"))
         .select(*spec.item_key, "copies", F.inline("_disagreements"))
@@ -137,7 +138,7 @@ def trace_reconciliation(rows: DataFrame, spec: TableSpec) -> DataFrame:
     def trace(part: DataFrame, add_totals: AddTotals) -> DataFrame:
         part = _flag(part, spec, add_totals)
         part = part.withColumn("_survivor", F.when(flagged, F.struct(LINE_NO, *values)))
-        for item_columns in dict.fromkeys([spec.item_columns, ()]):
+        for item_columns in [spec.item_columns, ()] if spec.item_columns else [()]:
             part = add_totals(part, [spec.entity, _ALONE, *item_columns], **rule.aggregates)
             part = part.withColumn("_survivor", rule.survivor).drop(*rule.aggregates)
         return part.select(LINE_NO, spec.entity, "_flagged", "_reconciled", names_where(is_lost).alias("lost_columns"))

@@ -7,6 +7,9 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.scratch import materialize
+
+_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 # Below this many compressed bytes, starting a task costs more than it saves.
 _MIN_BYTES_PER_TASK = 256 * 1024
 _ROWS_PER_RUN = 256
@@ -25,7 +28,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's size limit for broadcast joins."""
-    return estimated_bytes(rows) <= _bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return estimated_bytes(rows) <= _bytes_setting(rows.sparkSession, _BROADCAST_LIMIT)
+
+
+def measured(lookup: DataFrame) -> DataFrame:
+    """A lookup that may be far smaller than its inputs, in a form whose true size Spark knows.
+
+    Spark expects a filter or an aggregate to be about as large as its input. By the time adaptive
+    execution finds it small enough to broadcast, the other side of the join has been shuffled.
+    """
+    may_broadcast = _bytes_setting(lookup.sparkSession, _BROADCAST_LIMIT) > 0
+    return materialize(lookup) if may_broadcast and not fits_broadcast(lookup) else lookup
 
 
 def use_all_cores(rows: DataFrame, position: Column) -> DataFrame:

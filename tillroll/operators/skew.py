@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import named
-from tillroll.operators.sizing import fits_broadcast, shuffle_partitions
+from tillroll.operators.sizing import fits_broadcast, measured, shuffle_partitions
 from tillroll.scratch import materialize
 
 # Adds to every row the named aggregates of its group: (rows, keys, **aggregates) -> rows.
@@ -28,7 +28,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The `_key_hash` of each hot key and the number of `_lanes` to spread it over; None if none is hot.
 
     Fewer than two keys per shuffle partition can be hot, whatever the size of the data, and each
-    takes twelve bytes. That bound is what makes the list safe to fetch and to broadcast.
+    takes twelve bytes. That bound is what makes the list safe to collect and to broadcast.
     """
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
@@ -87,7 +87,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     Null is a key like any other. No task ever holds a whole group.
     """
     rows = materialize(rows)
-    return attach(rows, rows.groupBy(*keys).agg(*named(aggregates)), keys, nulls_match=True)
+    return attach(rows, measured(rows.groupBy(*keys).agg(*named(aggregates))), keys, nulls_match=True)
 
 
 def per_key(

@@ -15,6 +15,7 @@ from tillroll.functions.time_formats import TIME_FORMATS, recognize_time
 from tillroll.jobs import job
 from tillroll.operators import union_all
 from tillroll.operators.cleaning import as_delivered, failed_columns, inspect_cells, validate
+from tillroll.operators.sizing import measured
 from tillroll.scratch import scratch_folder
 from tillroll.session import run_together
 from tillroll.sources.data_folder import DataFolder
@@ -33,7 +34,7 @@ def parse_csv_lines(lines: DataFrame, spec: TableSpec, rejects: Table) -> DataFr
     dropped. A line with bad quoting or too many fields is `malformed`: it has no values, and its
     text goes to `rejects`. Missing tokens become null, but nothing is trimmed or typed.
     """
-    headers = lines.groupBy("file_name").agg(F.min(LINE_NO).alias(LINE_NO))
+    headers = measured(lines.groupBy("file_name").agg(F.min(LINE_NO).alias(LINE_NO)).select(LINE_NO))
     records = (
         lines.where(F.trim("line_text") != "")
         .join(headers, LINE_NO, "left_anti")

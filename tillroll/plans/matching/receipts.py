@@ -9,6 +9,7 @@ from tillroll.functions.dates import elapsed_seconds
 from tillroll.functions.identity import row_hash
 from tillroll.functions.measures import as_double
 from tillroll.jobs import job
+from tillroll.operators.sizing import measured
 from tillroll.operators.skew import attach
 from tillroll.plans.star import having
 from tillroll.scratch import materialize
@@ -46,7 +47,7 @@ def rescans(transactions: DataFrame) -> DataFrame:
     first_scanned = F.min(F.struct(F.isnull("scan_time").alias("undated"), "scan_time", "receipt_id"))
     originals = receipts.groupBy(_CONTENT).agg(first_scanned.alias("original"), F.count("*").alias("scans"))
     repeats = materialize(
-        attach(receipts, originals.where(F.col("scans") > 1), _CONTENT)
+        attach(receipts, measured(originals.where(F.col("scans") > 1)), _CONTENT)
         .where(F.col("receipt_id") != F.col("original.receipt_id"))
         .select(
             "receipt_id",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.identity import row_hash
 from tillroll.functions.measures import or_zero
-from tillroll.operators.cleaning import as_delivered, clean, inspect_cells
+from tillroll.operators.cleaning import as_delivered, clean, inspect_cells, where_cleaned, with_entity
 from tillroll.operators.reconcile import reconcile_items
 from tillroll.scratch import scratch_folder
 from tillroll.session import run_together
@@ -41,7 +41,7 @@ class Delivery:
 
     def keyed(self) -> DataFrame:
         """The cleaned rows that name their entity."""
-        return clean(self.rows, self.spec).where(F.col(self.spec.entity).isNotNull())
+        return with_entity(clean(self.rows, self.spec), self.spec)
 
     def items(self) -> DataFrame:
         """The keyed rows, reconciled to one per item."""
@@ -50,7 +50,7 @@ class Delivery:
     def unkeyed(self) -> DataFrame:
         """The rows that name no entity and so cannot be merged, as delivered."""
         rows = inspect_cells(self.rows, self.spec)
-        return rows.where(F.col(self.spec.entity).isNull()).select(as_delivered(self.spec))
+        return where_cleaned(rows, F.isnull(self.spec.entity)).select(as_delivered(self.spec))
 
     def is_in(self, table: Table) -> bool:
         """Whether the table has taken this delivery."""

@@ -44,7 +44,8 @@ _TEXT_COLUMNS = [name for name in PRODUCTS.columns if name != "barcode"]
 def settle_disputes(products: DataFrame, labels: DataFrame) -> DataFrame:
     """The `chosen_line_no` of each barcode whose cleaned rows conflict, and the `confidence` in it.
 
-    Verdicts on `held_out` barcodes are not learnt from, so that they can judge the choices.
+    Verdicts on `held_out` barcodes are not learnt from, so that they can test the choices.
+    `products` is read several times and should be cheap to read.
     """
     candidates = materialize(_described_candidates(products))
     examples = materialize(candidates.where(~_is_held_out()).join(labels, LINE_NO))
@@ -91,7 +92,7 @@ def _is_held_out() -> Column:
 
 def _described_candidates(products: DataFrame) -> DataFrame:
     """The `line_no`, `barcode` and `features` of every row of a disputed barcode."""
-    rows = materialize(products.withColumns({"company": company_code(), "real_brand": real_brand()}))
+    rows = products.withColumns({"company": company_code(), "real_brand": real_brand()})
     disputes = (
         having(rows, "barcode")
         .groupBy("barcode")
@@ -120,7 +121,7 @@ def _described_candidates(products: DataFrame) -> DataFrame:
 def learned_conflict_resolution(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Choose among conflicting product rows as the curators would, instead of always taking the last."""
     data = DataFolder(spark, data_dir)
-    products, labels = data.cleaned(PRODUCTS), data.conflict_labels
+    products, labels = materialize(data.cleaned(PRODUCTS)), data.conflict_labels
     choices = settle_disputes(products, labels)
     return publish_with_quality(
         "settled_disputes", choices, lambda saved: settlement_quality(saved, products, labels), work_dir

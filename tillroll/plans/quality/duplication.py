@@ -13,9 +13,9 @@ from tillroll.functions.labels import names_where
 from tillroll.functions.measures import as_double, or_zero, percent, ratio, sum_where
 from tillroll.jobs import job
 from tillroll.operators import union_all
+from tillroll.operators.cleaning import with_entity
 from tillroll.operators.reconcile import column_conflicts, reconcile_entities, reconcile_items
 from tillroll.operators.skew import with_group_totals
-from tillroll.plans.star import having
 from tillroll.scratch import materialize
 from tillroll.sources.data_folder import DataFolder
 from tillroll.specs import PRODUCTS, TABLES, TRANSACTIONS, TableSpec
@@ -23,7 +23,7 @@ from tillroll.specs import PRODUCTS, TABLES, TRANSACTIONS, TableSpec
 
 def group_sizes(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """How many of the table's entities have one cleaned row, how many two, and so on."""
-    sizes = having(rows, spec.entity).groupBy(spec.entity).agg(F.count("*").alias("group_size"))
+    sizes = with_entity(rows, spec).groupBy(spec.entity).agg(F.count("*").alias("group_size"))
     return sizes.groupBy(F.lit(spec.name).alias("table_name"), "group_size").agg(
         F.count("*").alias("key_count"), F.sum("group_size").alias("row_count")
     )
@@ -33,7 +33,7 @@ def group_classes(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """How many items have copies that are `exact`, `mergeable` or `conflicting`, and in which columns."""
     values = [name for name in spec.columns if name not in spec.item_key]
     groups = (
-        having(rows, spec.entity)
+        with_entity(rows, spec)
         .groupBy(spec.item_key)
         .agg(
             F.count("*").alias("copies"),
@@ -83,7 +83,7 @@ def surplus_by_store_and_week(transactions: DataFrame) -> DataFrame:
     """How many cleaned rows of each store and scan week are surplus copies, beside the week's overall share."""
     cell = ["store_name", "scan_week"]
     cells = (
-        having(transactions, "receipt_id")
+        with_entity(transactions, TRANSACTIONS)
         .withColumn("scan_week", week_of("scan_date"))
         .groupBy(*cell, "receipt_id", "barcode")
         .agg(F.count("*").alias("row_count"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName, as_column
 from tillroll.functions.dates import birthday, whole_days
+from tillroll.operators.sizing import measured
 from tillroll.operators.skew import attach
 
 WEIGHT = "weight"
@@ -90,6 +91,6 @@ def _listings(dimension: DataFrame, key: str, columns: tuple[ColumnOrName, ...],
 def _join_listings(
     lines: DataFrame, dimension: DataFrame, key: str, columns: tuple[ColumnOrName, ...], probe: DataFrame | None
 ) -> DataFrame:
-    joined = attach(lines, _listings(dimension, key, columns, "_listings"), key, probe=probe)
+    joined = attach(lines, measured(_listings(dimension, key, columns, "_listings")), key, probe=probe)
     weight = F.col("_listings") * F.col(WEIGHT) if WEIGHT in lines.columns else F.col("_listings")
     return joined.withColumn(WEIGHT, weight).drop("_listings")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.jobs import job
-from tillroll.operators.cleaning import as_delivered, clean, inspect_cells
+from tillroll.operators.cleaning import as_delivered, clean, inspect_cells, where_cleaned, with_entity
 from tillroll.operators.reconcile import reconcile_items
 from tillroll.scratch import scratch_folder
 from tillroll.sources.data_folder import DataFolder
@@ -27,14 +27,14 @@ def start_distinct_ingest(feed: Feed, records: Table, rejects: Table) -> list[St
     # `dropDuplicates` would send every copy of a row to one task, while an aggregate combines them
     # first. A row is new if it was first seen at the start time of this batch, which Spark saves.
     new_records = (
-        rows.where(is_complete)
+        where_cleaned(rows, is_complete)
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(TRANSACTIONS.columns)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
         .drop("is_new")
     )
-    incomplete = rows.where(~is_complete).select(as_delivered(TRANSACTIONS))
+    incomplete = where_cleaned(rows, ~is_complete).select(as_delivered(TRANSACTIONS))
     return [
         feed.start(new_records, records, lambda batch: records.append(batch.rows, notes=batch.notes)),
         feed.start(incomplete, rejects, lambda batch: rejects.append(batch.rows, notes=batch.notes)),
@@ -52,7 +52,7 @@ def start_item_reconciliation(feed: Feed, items: KeyedTable) -> StreamingQuery:
     The state of an item is that of the batch rule: its extreme values and its last row. So it has
     constant size, and the result depends on neither batch boundaries nor the order of arrival.
     """
-    rows = clean(feed.read(TRANSACTIONS.delivery_schema), TRANSACTIONS).where(F.col("receipt_id").isNotNull())
+    rows = with_entity(clean(feed.read(TRANSACTIONS.delivery_schema), TRANSACTIONS), TRANSACTIONS)
     changed = reconcile_items(rows, TRANSACTIONS).drop(LINE_NO)
     return feed.start(changed, items.table, lambda batch: items.upsert(batch.rows, batch.notes))
 
