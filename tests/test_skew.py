@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, settings, tuples
 from tillroll.operators.ranking import with_place
 from tillroll.operators.reconcile import mark_duplicates, trace_reconciliation
-from tillroll.operators.sizing import fits_broadcast, measured, use_all_cores
+from tillroll.operators.sizing import estimated_bytes, fits_broadcast, measured, use_all_cores
 from tillroll.operators.skew import attach, find_hot_keys, with_group_totals
+from tillroll.scratch import materialize
 from tillroll.specs import TEXT, TableSpec
 
 ROWS = 60_000
@@ -37,9 +40,12 @@ def lookup(spark):
     return frame(spark, "key string, label int", [("hot", 1), ("hot", 2), (None, 3), *((n, n) for n in range(450))])
 
 
-def largest_share(rows) -> float:
-    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())]
-    return max(sizes) / sum(sizes)
+def largest_share(rows, *counted_by: str) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = Counter()
+    for task, *_, size in tuples(rows.groupBy(F.spark_partition_id(), *counted_by).count()):
+        sizes[task] += size
+    return max(sizes.values()) / sizes.total()
 
 
 def test_only_hot_keys_are_found(rows):
@@ -58,6 +64,21 @@ def test_attach_spreads_identical_copies(rows, lookup):
     assert largest_share(attach(rows.select("key"), lookup, "key", "left")) < 0.25
 
 
+def test_attach_stays_even_when_spark_calls_a_broadcast_off(spark, rows):
+    key = F.when(F.col("id") > 0, F.col("id").cast("string")).otherwise("hot")
+    compressible = spark.range(3000).select(key.alias("key"), F.repeat(F.lit("x"), F.col("id").cast("int") % 2 + 500))
+    lookup = materialize(compressible.toDF("key", "text")).groupBy("key").agg(F.min("text").alias("text"))
+    barely_fitting = {
+        "spark.sql.autoBroadcastJoinThreshold": str(2 * estimated_bytes(lookup)),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, barely_fitting):
+        attached, plain = attach(rows, lookup, "key"), rows.join(lookup, "key")
+        # Spark changes its mind only where both the lookup and the next step are shuffled by the key anyway.
+        assert largest_share(attached, "key", "text") < 0.3 < largest_share(plain, "key", "text")
+
+
 def test_attach_can_match_nulls(rows, lookup):
     plain = rows.join(lookup, rows.key.eqNullSafe(lookup.key)).select("line_no", "label")
     assert_same_rows(attach(rows, lookup, "key", nulls_match=True).select("line_no", "label"), plain)

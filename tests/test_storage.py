@@ -9,6 +9,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -132,6 +133,13 @@ def test_text_survives_csv_files(spark, tmp_path):
     assert_same_rows(delivery.read(NOTES), rows)
 
 
+@pytest.mark.parametrize("broken_line", ["2,a,b,c", '2,"a,b'])
+def test_a_broken_csv_row_is_not_read_into_the_wrong_columns(spark, tmp_path, broken_line):
+    (tmp_path / "notes.csv").write_text(f"line,key,text\n1,a,b\n{broken_line}\n3,a,b\n")
+    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+        CsvDelivery(spark, str(tmp_path)).read(NOTES).collect()
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_plain_csv_files_are_numbered_in_file_order(spark, tmp_path, multiline):
     (tmp_path / "notes.csv").mkdir()

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillroll.jobs import all_jobs
+from tillroll.plans.loading.screening import InvalidDelivery
 from tillroll.plans.loading.store import Store
 from tillroll.plans.reports.publishing import digest, publish_all
 from tillroll.plans.reports.self_service import run_sql
@@ -26,7 +27,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
-    result = arguments.command(arguments)
+    try:
+        result = arguments.command(arguments)
+    except (InvalidDelivery, FileNotFoundError) as error:
+        raise SystemExit(str(error)) from error
     if result is None:
         return
     if arguments.output is None:

@@ -43,6 +43,11 @@ def clean(delivery: DataFrame, spec: TableSpec) -> DataFrame:
     return inspect_cells(delivery, spec).select(LINE_NO, *spec.columns)
 
 
+def check(delivery: DataFrame, spec: TableSpec) -> DataFrame:
+    """The cleaned rows with only the `c_failed` flags as evidence. Spark prunes no columns below `observe`."""
+    return inspect_cells(delivery, spec).select(LINE_NO, *spec.columns, *[f"{name}_failed" for name in spec.columns])
+
+
 def where_cleaned(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter freshly cleaned rows without cleaning them again.
 
@@ -69,7 +74,7 @@ def failed_columns(spec: TableSpec) -> Column:
 
 @cache
 def column_checks(spec: TableSpec) -> Column:
-    """Aggregate over inspected rows: an array with the validation findings of each column."""
+    """Aggregate over checked rows: an array with the validation findings of each column."""
     findings = []
     for name, cell in spec.cell_types.items():
         failed = F.col(f"{name}_failed")

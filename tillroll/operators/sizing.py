@@ -26,9 +26,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's size limit for broadcast joins."""
-    return estimated_bytes(rows) <= _bytes_setting(rows.sparkSession, _BROADCAST_LIMIT)
+def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
+    """Whether `growth` times the estimated size is within the session's limit for broadcast joins."""
+    return estimated_bytes(rows) * growth <= _bytes_setting(rows.sparkSession, _BROADCAST_LIMIT)
 
 
 def measured(lookup: DataFrame) -> DataFrame:

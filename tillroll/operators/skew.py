@@ -22,6 +22,8 @@ AddTotals = Callable[..., DataFrame]
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 10
 _LANES_PER_PARTITION = 8
+# Estimates count compressed bytes. Spark may call a broadcast off if the rows turn out larger at run time.
+_GROWTH_IN_MEMORY = 16
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -54,8 +56,9 @@ def attach(
 ) -> DataFrame:
     """Join `lookup` to `rows`, whose keys may be skewed.
 
-    A lookup within the session's broadcast limit is left for Spark to broadcast. Otherwise the rows
-    of each hot key are dealt into lanes, and only that key's lookup rows are copied to every lane.
+    A lookup far below the session's broadcast limit is left for Spark to broadcast, and rows within
+    that limit cannot overload a task. Otherwise the rows of each hot key are dealt into lanes, and
+    only that key's lookup rows are copied to every lane.
 
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
@@ -69,7 +72,9 @@ def attach(
     if how in ("inner", "left_semi") and not nulls_match:
         for key in keys:
             rows = rows.where(F.col(key).isNotNull())
-    hot = None if fits_broadcast(lookup) else find_hot_keys(rows if probe is None else probe, keys)
+    probe = rows if probe is None else probe
+    is_harmless = fits_broadcast(lookup, _GROWTH_IN_MEMORY) or fits_broadcast(probe)
+    hot = None if is_harmless else find_hot_keys(probe, keys)
     if hot is None:
         return _join(rows, lookup, keys, how, nulls_match)
 

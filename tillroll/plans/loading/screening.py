@@ -14,7 +14,7 @@ from tillroll.functions.measures import record
 from tillroll.functions.time_formats import TIME_FORMATS, recognize_time
 from tillroll.jobs import job
 from tillroll.operators import union_all
-from tillroll.operators.cleaning import as_delivered, failed_columns, inspect_cells, validate
+from tillroll.operators.cleaning import as_delivered, failed_columns, inspect_cells, validate, where_cleaned
 from tillroll.operators.sizing import measured
 from tillroll.scratch import scratch_folder
 from tillroll.session import run_together
@@ -84,10 +84,10 @@ def split_off_invalid_rows(
     """
     rows = inspect_cells(delivery, spec).withColumn("failed_columns", failed_columns(spec))
     is_valid = F.col("failed_columns") == ""
-    seen_valid, seen_invalid = Observation(), Observation()
-    valid = rows.observe(seen_valid, F.count_if(is_valid).alias("rows")).where(is_valid)
-    invalid = rows.observe(seen_invalid, F.count_if(~is_valid).alias("rows")).where(~is_valid)
-    valid, invalid = valid.select(LINE_NO, *spec.columns), invalid.select(*as_delivered(spec), "failed_columns")
+    valid = where_cleaned(rows, is_valid).select(LINE_NO, *spec.columns)
+    invalid = where_cleaned(rows, ~is_valid).select(*as_delivered(spec), "failed_columns")
+    seen_valid, seen_invalid, row_count = Observation(), Observation(), F.count("*").alias("rows")
+    valid, invalid = valid.observe(seen_valid, row_count), invalid.observe(seen_invalid, row_count)
 
     valid_segments, invalid_segments, delivered = run_together(
         delivery.sparkSession, [partial(accepted.stage, valid), partial(quarantine.stage, invalid), delivery.count]

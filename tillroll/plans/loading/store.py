@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import record
 from tillroll.jobs import job
-from tillroll.operators.cleaning import column_checks, inspect_cells
+from tillroll.operators.cleaning import check, column_checks
 from tillroll.operators.reconcile import reconcile_entities, reconcile_items
 from tillroll.plans.loading.screening import InvalidDelivery
 from tillroll.scratch import materialize, scratch_folder, scratch_scope
@@ -71,8 +71,8 @@ class Store:
         their own and stay exact when tasks are retried. They are logged and committed with the table.
         """
         validation, written = Observation(), Observation()
-        inspected = inspect_cells(delivery, spec).observe(validation, column_checks(spec).alias("checks"))
-        cleaned = materialize(inspected.select(LINE_NO, *spec.columns))
+        checked = check(delivery, spec).observe(validation, column_checks(spec).alias("checks"))
+        cleaned = materialize(checked.select(LINE_NO, *spec.columns))
         checks = validation.get["checks"]
         _report_failures(checks, self.strict)
 
@@ -87,7 +87,7 @@ class Store:
             "rows_removed": checks[0].row_count - written.get["kept"],
             "entities_reconciled": written.get["reconciled"],
         }
-        table.commit(segments, rows.schema, {"audit": audit, "checks": [check.asDict() for check in checks]})
+        table.commit(segments, rows.schema, {"audit": audit, "checks": [column.asDict() for column in checks]})
         log.info("Loaded %s: %s", spec.name, audit)
 
     def load_missing(self, source: CsvDelivery, specs: Sequence[TableSpec] = TABLES) -> list[str]:
@@ -110,9 +110,9 @@ class Store:
 
 def _report_failures(checks: Sequence[Row], strict: bool) -> None:
     failures = "; ".join(
-        f"{check.failed_count} in {check.column_name} from line {check.first_failed_line_no}"
-        for check in checks
-        if not check.passed
+        f"{column.failed_count} in {column.column_name} from line {column.first_failed_line_no}"
+        for column in checks
+        if not column.passed
     )
     if failures and strict:
         raise InvalidDelivery(f"Invalid cells in {checks[0].table_name}: {failures}")

@@ -22,12 +22,14 @@ def id_repairs(transactions: DataFrame, users: DataFrame) -> DataFrame:
     `repaired_id` is given only where there is exactly one such id.
     """
     known = having(users, "id").select(F.col("id").alias("user_id")).distinct()
+    # Spark would move an anti join ahead of the counting, and shuffle a busy user's lines to one task.
     orphans = materialize(
         having(transactions, "user_id")
         .groupBy("user_id")
         .agg(F.count("*").alias("line_count"))
-        .join(known, "user_id", "left_anti")
-        .withColumn("typed", ascii_lower("user_id"))
+        .join(known.withColumn("known", F.lit(True)), "user_id", "left")
+        .where(F.isnull("known"))
+        .select("user_id", "line_count", ascii_lower("user_id").alias("typed"))
     )
     spellings = known.groupBy(ascii_lower("user_id").alias("meant")).agg(
         F.count("*").alias("ids"), F.min("user_id").alias("id")

@@ -14,8 +14,8 @@ from tillroll.specs import LINE_NO, TableSpec
 
 # RFC 4180: quotes are escaped by doubling, and backslashes and padding belong to the value.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# Left at its default, this makes the parser swallow NUL characters in quoted values.
-_READ_OPTIONS = {**CSV_OPTIONS, "charToEscapeQuoteEscaping": '"'}
+# Left at its default, the last option makes the parser swallow NUL characters in quoted values.
+_READ_OPTIONS = {**CSV_OPTIONS, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 
 ROWS_PER_FILE = 1_000_000
 
@@ -42,7 +42,11 @@ class CsvDelivery:
         rows.select(columns).write.options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(self._path(spec))
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """`line_no` and the declared columns as text, bound by position whatever the header says."""
+        """`line_no` and the declared columns as text, bound by position whatever the header says.
+
+        A row with another number of fields fails the read, since its values would land in the wrong
+        columns. Files that may be broken can go through `parse_csv_lines`, which sets such lines aside.
+        """
         schema = spec.delivery_schema if self.numbered else spec.text_schema
         rows = self.spark.read.options(**_READ_OPTIONS, multiLine=self.multiline).csv(self._path(spec), schema)
         return rows if self.numbered else _number_in_file_order(rows)

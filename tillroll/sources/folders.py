@@ -12,9 +12,10 @@ class Folder:
     """A folder, addressed through the session's Hadoop file systems. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.location = location.rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._path(location)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location: str = self._root.toString()
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
@@ -63,11 +64,10 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/tillroll-{uuid.uuid4().hex}")
-        self._made = self._path(self.location)
-        self._files.mkdirs(self._made)
-        self._files.deleteOnExit(self._made)
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
 
     def remove(self) -> None:
         """Remove the folder now."""
-        self._files.delete(self._made, True)
-        self._files.cancelDeleteOnExit(self._made)
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)
