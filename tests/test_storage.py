@@ -11,6 +11,7 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, settings, tuples
@@ -176,6 +177,14 @@ def test_the_database_holds_typed_clock_readings(spark):
         assert tuples(spark.read.jdbc(database.url, '(SELECT HOUR("created_date") h FROM users) q')) == [(2,)]
 
 
+def test_slices_that_retried_tasks_write_again_count_once(spark, awkward, monkeypatch):
+    rows, save = DataFolder(spark, awkward).users, DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: [save(writer, mode="append") for _ in range(2)])
+    with scratch_database(spark) as database:
+        database.replace(USERS, rows)
+        assert_same_rows(database.read(USERS), rows)
+
+
 def test_a_miscounted_database_load_leaves_the_old_table(spark, monkeypatch):
     old, new = (frame(spark, USERS.schema, [{"id": name}]) for name in ("old", "new"))
     with scratch_database(spark) as database:
