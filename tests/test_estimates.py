@@ -61,7 +61,7 @@ def test_sketches_of_audiences_far_larger_than_themselves(spark):
 
     sketches = audiences.quarterly_audiences(lines, products)
     assert all(len(sketch) < 33_000 for (sketch,) in tuples(sketches.select("audience")))
-    repeats = audiences.quarterly_audiences(lines.sample(0.5, seed=1).repartition(3), products)
+    repeats = audiences.quarterly_audiences(lines.sample(fraction=0.5, seed=1).repartition(3), products)
     assert_same_rows(audiences.reach_by_period(sketches.union(repeats)), audiences.reach_by_period(sketches))
 
 

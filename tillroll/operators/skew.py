@@ -34,7 +34,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
-    probe = rows.select(*keys).sample(_PROBE_FRACTION, seed=1)
+    probe = rows.select(*keys).sample(fraction=_PROBE_FRACTION, seed=1)
     hits = probe.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     partitions_filled = F.col("count") * partitions / hits.agg(F.sum("count")).scalar()
     hot = (
