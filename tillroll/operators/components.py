@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import attach
-from tillroll.scratch import materialize
+from tillroll.scratch import iterate, materialize
 
 _BATCHES_PER_CHUNK = 50
 
@@ -26,9 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` that the two columns of `links` tie to another, with the least node of its `component`."""
     one, other = map(F.col, links.columns)
     edges = links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-    edges = materialize(_merge_within_tasks(edges.distinct()))
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+    edges = _merge_within_tasks(edges.distinct())
+    edges = iterate(edges, lambda current: _small_star(materialize(_large_star(current))), until=_are_stars)
     centres = edges.select(F.col("parent").alias("node"), "parent").distinct()
     return edges.unionByName(centres).withColumnRenamed("parent", "component")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -29,10 +29,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder in the shared folder. It lasts as long as its scope, or else the application."""
-    folder = TemporaryFolder(spark, shared_root(spark))
-    if scope := _scope.get():
-        scope.callback(folder.remove)
-    return folder.location
+    return _scoped_folder(spark).location
 
 
 @contextmanager
@@ -43,13 +40,42 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write `rows` to scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors. Later steps read only the
     columns they need, and are planned with the measured size of the rows instead of a guess.
     """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession), compression)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and give back all the scratch space that it used on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _write_and_read(build(), folder)
+
+
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]) -> DataFrame:
+    """Replace `state` by `step(state)` until it passes the test. At most two states are on disk at a time."""
+    spark = state.sparkSession
+    folder = _scoped_folder(spark)
+    state = _write_and_read(state, folder.location)
+    while not until(state):
+        previous, folder = folder, _scoped_folder(spark)
+        with scratch_scope():
+            state = _write_and_read(step(state), folder.location)
+        previous.remove()
+    return state
+
+
+def _scoped_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_root(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
+def _write_and_read(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
