@@ -1,0 +1,58 @@
+"""A Bloom filter made of DataFrames, which keeps rows that cannot match a join out of its shuffle."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.operators.skew import attach
+from tillroll.scratch import materialize
+
+DEFAULT_SLOTS = 1 << 22
+_BIT_SHIFTS = (40, 46, 52, 58)
+
+
+class Sieve:
+    """Tells rows whose key may be among the `members` from rows whose key certainly is not.
+
+    Each key sets four bits in one of `slots` 64-bit words. What is broadcast is therefore at most
+    `slots` rows of 16 bytes, however many members there are. With the default, one stranger in a
+    hundred passes at 20 million members. A fuller sieve passes more strangers but never stops a member.
+    """
+
+    def __init__(self, members: DataFrame, key: Column, slots: int = DEFAULT_SLOTS) -> None:
+        self._slots = slots
+        words = members.groupBy(self._slot(key).alias("_slot")).agg(F.bit_or(self._bits(key)).alias("_bits"))
+        self._words = F.broadcast(materialize(words))
+
+    def passed(self, rows: DataFrame, key: Column) -> DataFrame:
+        """All rows whose key is a member, and a few others."""
+        return rows.join(self._words, self._may_hold(key), "left_semi")
+
+    def stopped(self, rows: DataFrame, key: Column) -> DataFrame:
+        """The rows that did not pass."""
+        return rows.join(self._words, self._may_hold(key), "left_anti")
+
+    def _may_hold(self, key: Column) -> Column:
+        missing = F.bitwise_not("_bits").bitwiseAND(self._bits(key))
+        return (self._slot(key) == F.col("_slot")) & (missing == 0)
+
+    def _slot(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self._slots))
+
+    @staticmethod
+    def _bits(key: Column) -> Column:
+        places = [F.shiftrightunsigned(F.xxhash64(key), shift).bitwiseAND(63).cast("int") for shift in _BIT_SHIFTS]
+        return reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places])
+
+
+def drop_listed(rows: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
+    """The rows whose `key` is not in the one column of `listed`. Only those that a sieve passes are shuffled."""
+    listed = materialize(listed.toDF("key").distinct())
+    sieve = Sieve(listed, F.col("key"))
+    keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
+    suspects = materialize(sieve.passed(keyed, F.col("key")))
+    cleared = attach(suspects, listed, "key", "left_anti", nulls_match=True)
+    return sieve.stopped(keyed, F.col("key")).unionByName(cleared).select("row.*")
