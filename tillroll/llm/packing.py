@@ -1,16 +1,23 @@
 """Packing tokenized documents into training sequences by the sum-of-squares rule.
 
 The rule is from Csirik and others, "On the Sum-of-Squares Algorithm for Bin Packing" (2006). It needs
-no look ahead and no sorting, only the number of open sequences at each fill level. Documents are dealt
-by hash into streams of bounded length, and each stream is packed by one task. The result does not
-depend on how the input is partitioned, so a task that is run again gives the same pieces.
+no sorting, only the number of open sequences at each fill level. Documents are dealt by hash into
+streams of bounded length, and each stream is packed by one task. The result does not depend on how the
+input is partitioned, so a task that is run again gives the same pieces.
+
+The rule keeps about one sequence open per level, so that most documents find a perfect fit. When a
+stream ends, the room in those would be padding. Its last tokens are poured into them instead.
 """
 
 from __future__ import annotations
 
+import math
+from collections import deque
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +34,23 @@ _SEQUENCE_BITS = 32
 _NEVER = 1 << 40
 
 
+class Placement(NamedTuple):
+    """`length` tokens at `offset` in one `sequence` of a stream."""
+
+    length: int
+    sequence: int
+    offset: int
+
+
 class LevelArray:
-    """The partly filled sequences of one stream, by the number of tokens they hold."""
+    """The partly filled sequences of one stream, by the number of tokens they hold.
+
+    Attributes:
+        room: How many more tokens they can take in all.
+    """
 
     def __init__(self, capacity: int) -> None:
+        self.room = 0
         self._capacity = capacity
         self._opened = 0
         self._at_level: list[list[int]] = [[] for _ in range(capacity)]
@@ -39,19 +59,31 @@ class LevelArray:
         self._leaving, self._entering = np.full(capacity + 1, _NEVER), np.ones(capacity + 1, np.int64)
         self._leaving[0] = self._entering[capacity] = 0
 
-    def place(self, size: int) -> tuple[int, int]:
-        """Put a piece where the sum of squares ends least, the fuller sequence on a tie. Gives sequence and offset."""
+    def place(self, size: int) -> Placement:
+        """Put a whole piece where the sum of squares ends least; on a tie, into the fuller sequence."""
         highest = self._capacity - size
-        level = highest - int((self._leaving[highest::-1] + self._entering[: size - 1 : -1]).argmin())
+        changes = self._leaving[highest::-1] + self._entering[: size - 1 : -1]
+        return self._add(highest - int(changes.argmin()), size)
+
+    def pour(self, size: int) -> Placement:
+        """Put a piece into the fullest open sequence that takes it whole, or else all that fits into the emptiest."""
+        levels = 1 + np.flatnonzero(self._leaving[1:] != _NEVER)
+        level = int(levels[max(np.searchsorted(levels, self._capacity - size, "right") - 1, 0)])
+        return self._add(level, min(size, self._capacity - level))
+
+    def _add(self, level: int, size: int) -> Placement:
         if level:
             sequence = self._at_level[level].pop()
             self._recount(level)
         else:
-            sequence, self._opened = self._opened, self._opened + 1
-        if level < highest:
+            sequence = self._opened
+            self._opened += 1
+            self.room += self._capacity
+        self.room -= size
+        if level + size < self._capacity:
             self._at_level[level + size].append(sequence)
             self._recount(level + size)
-        return sequence, level
+        return Placement(size, sequence, level)
 
     def _recount(self, level: int) -> None:
         count = len(self._at_level[level])
@@ -64,31 +96,37 @@ def pack_documents(
     tokenizer: DocumentTokenizer,
     capacity: int = SEQUENCE_TOKENS,
     documents_per_stream: int = DOCUMENTS_PER_STREAM,
+    fill_up: bool = True,
 ) -> DataFrame:
     """Place every id of every document in a sequence of at most `capacity` tokens; one row per piece.
 
-    A document that fits a sequence is never cut. A longer one fills whole sequences, and its rest is
-    placed like a short document. A piece holds `length` of the `doc_tokens` ids of `doc_id` from
-    `start` on, as little-endian unsigned 32-bit `ids`, and lies at `offset` in `sequence_id`. Only the
-    sequences open at the end of a stream need padding, so longer streams waste less.
+    A document that fits a sequence is placed whole. A longer one fills whole sequences, and its rest is
+    placed like a short document. With `fill_up`, the last few documents of a stream are cut to fill its
+    open sequences, so that a stream wastes less than one sequence.
 
-    A null or empty text is its end id alone. Every row is packed, repeated ones and those without an id
-    too. An empty table gives no pieces. Other columns are ignored.
+    A piece holds `length` of the `doc_tokens` ids of `doc_id` from `start` on, as little-endian unsigned
+    32-bit `ids`, and lies at `offset` in `sequence_id`. A null or empty text is its end id alone. Every
+    row is packed, repeated ones and those without an id too. An empty table gives no pieces. Other
+    columns are ignored.
     """
     n_streams, id_type = max(1, -(-documents.count() // documents_per_stream)), tokenizer.id_type
 
     def pack(batches: Batches) -> Iterator[Columns]:
         levels = LevelArray(capacity)
-        for batch in text_slices(batches, "ids"):
-            ids = Ragged.from_binary(batch["ids"], id_type)
-            n_pieces = -(-ids.lengths // capacity)
-            rows = np.repeat(np.arange(len(ids)), n_pieces)
-            starts, totals = ranges(np.zeros_like(n_pieces), n_pieces) * capacity, ids.lengths[rows]
-            lengths = np.minimum(totals - starts, capacity)
-            sequences, offsets = np.array([levels.place(length) for length in lengths.tolist()]).T
-            sequences = sequences + (batch["stream"][0].as_py() << _SEQUENCE_BITS)
+        # Each document leaves at most one sequence open, which bounds how early the end must be seen.
+        for batch, ids, tokens_left in _looking_ahead(batches, id_type, documents_per_stream * capacity):
+            placed = []
+            for row, total in enumerate(ids.lengths.tolist()):
+                start = 0
+                while start < total:
+                    put = levels.pour if fill_up and tokens_left <= levels.room else levels.place
+                    piece = put(min(total - start, capacity))
+                    placed.append((row, start, *piece))
+                    start, tokens_left = start + piece.length, tokens_left - piece.length
+            rows, starts, lengths, sequences, offsets = np.array(placed).T
+            sequences += batch["stream"][0].as_py() << _SEQUENCE_BITS
             pieces = Ragged(ids.values.astype("<u4"), bounds_of(lengths)).to_binary()
-            yield batch["doc_id"].take(rows), starts, lengths, pieces, totals, sequences, offsets
+            yield batch["doc_id"].take(rows), starts, lengths, pieces, ids.lengths[rows], sequences, offsets
 
     dealt = tokenizer.tokenize(documents).withColumn("turn", F.xxhash64("doc_id", "ids"))
     dealt = dealt.withColumn("stream", F.pmod("turn", F.lit(n_streams)).cast("int"))
@@ -128,3 +166,18 @@ def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> D
 def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and give each piece's place and checksum."""
     return training_pieces(Corpus(spark, data_dir).documents, tokenizer_dir).drop("ids")
+
+
+def _looking_ahead(batches: Batches, id_type: np.dtype, reach: int) -> Iterator[tuple[pa.RecordBatch, Ragged, float]]:
+    """Each slice with its ids and the tokens from its start to the stream's end: infinity if that is beyond reach."""
+    waiting: deque[tuple[pa.RecordBatch, Ragged]] = deque()
+    tokens = 0
+    for batch in text_slices(batches, "ids"):
+        waiting.append((batch, Ragged.from_binary(batch["ids"], id_type)))
+        tokens += len(waiting[-1][1].values)
+        while tokens - len(waiting[0][1].values) > reach:
+            tokens -= len(waiting[0][1].values)
+            yield *waiting.popleft(), math.inf
+    for batch, ids in waiting:
+        yield batch, ids, tokens
+        tokens -= len(ids.values)
