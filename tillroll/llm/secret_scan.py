@@ -7,11 +7,11 @@ identifiers, and it adds few bytes. A generated secret repeats nothing and costs
 
 from __future__ import annotations
 
-import math
+import random
 import re
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -48,16 +48,25 @@ _SENSITIVE_CONTEXTS = (
     r"PRIVATE KEY-----\s+(?P<secret>[A-Za-z0-9+/][A-Za-z0-9+/=\r\n]{30,}[A-Za-z0-9+/=])",
 )
 # Words of code and of placeholders, for corpora that hold too little code to learn them from.
-_COMMON_CODE = """
+_CODE_WORDS = """
 access account admin api application auth bearer cache change changeme client config connection context credentials
 current data database default dummy environ environment example file fixme from generate getenv getProperty hash
 header here insert key load local manager name none null options os.environ.get params password path placeholder
 private process.env. provider public read redacted refresh replace request response sample secret self. service
 session settings storage store string temporary test this. todo token user value variable your
-0123456789 abcdefghijklmnopqrstuvwxyz
-"""
-# A name, but not a quoted or assigned value: a secret that many documents repeat must stay out of the dictionary.
-_IDENTIFIER = r"""(?<![^\s.(\[{,])(?<![:=>] | is |(?i:bearer|basic) )[A-Za-z_]{5,40}+(?![^\s.()\[\],:;=])"""
+0123456789 abcdefghijklmnopqrstuvwxyz your_api_key_here access_token secret_key get_
+""".split()
+_CODE_PRIMER = " ".join(case("_".join(["", *_CODE_WORDS, ""])) for case in (str.upper, str.title, str.lower))
+# A candidate is measured inside this, since a frame has fixed costs and its last bytes are never matched.
+_FRAME = "\1the measured value starts here\2{}\3and the measured value ends here\4"
+# A secret that many documents repeat must stay out of the dictionary. So an identifier is neither quoted
+# nor assigned, and a long one is made of several words.
+_MADE_OF_WORDS = r"^_*+(?:(?:[A-Z]?[a-z]{2,14}+(?![a-z])|[A-Z]{2,14}+(?![A-Za-z]))_*+)++$"
+_IDENTIFIER = r"(?<![^\s.(\[{,])(?<![:=>] )[A-Za-z_]{5,40}+(?![^\s.()\[\],:;=])"
+_ALPHABETS = [
+    string.digits + letters
+    for letters in ("", "abcdef-", "ABCDEF-", string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters)
+]
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, novelty: double>>"
 
 
@@ -76,20 +85,22 @@ class SecretScanner:
 
     Attributes:
         identifiers: Common identifiers, the commonest last.
-        min_novelty: A candidate is reported if it adds at least this share of the bits that a random
-            string of its length and alphabet has.
+        min_novelty: A candidate is reported if it adds at least this share of the bytes that a random
+            string of its length would.
         context_chars: How much text on either side of a candidate it is measured against.
     """
 
     identifiers: tuple[str, ...] = ()
-    min_novelty: float = 0.85
+    min_novelty: float = 0.875
     context_chars: int = 512
 
     @classmethod
     def primed_on(cls, documents: DataFrame, identifiers: int = DICTIONARY_IDENTIFIERS) -> SecretScanner:
         """Count in how many of all the documents each identifier occurs, and take the commonest that repeat."""
         found = F.array_distinct(F.regexp_extract_all("text", F.lit(_IDENTIFIER), 0))
-        counts = documents.select(F.explode(found).alias("name")).groupBy("name").count().where(F.col("count") > 1)
+        counts = documents.select(F.explode(found).alias("name")).groupBy("name").count()
+        # Testing the name together with its count keeps that test from running on every occurrence.
+        counts = counts.where(F.when(F.col("count") > 1, F.col("name")).rlike(_MADE_OF_WORDS))
         commonest = counts.orderBy(F.desc("count"), "name").limit(identifiers).collect()
         return cls(tuple(row.name for row in reversed(commonest)))
 
@@ -108,13 +119,16 @@ class SecretScanner:
         return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bits that a span adds to its surroundings, as a share of those of a random string."""
+        """The bytes that a span adds when compressed after its surroundings, over those that a random one adds."""
         candidate = text[start:end]
         context = text[end : end + self.context_chars] + text[max(0, start - self.context_chars) : start]
         # A secret that is written twice is no less secret.
-        context = context.replace(candidate, "")
-        without, with_it = (len(self._compressor.compress(part.encode())) for part in (context, context + candidate))
-        return 8 * (with_it - without) / (len(candidate) * math.log2(_alphabet_size(candidate)))
+        primer = " ".join([*self.identifiers, _CODE_PRIMER, context.replace(candidate, ""), _FRAME])
+        dictionary = zstandard.ZstdCompressionDict(primer.encode(), zstandard.DICT_TYPE_RAWCONTENT)
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=_thorough_search())
+        framed = (_FRAME.format(value).encode() for value in ("", candidate, _random_like(candidate)))
+        bare, own, control = (len(compressor.compress(content)) for content in framed)
+        return (own - bare) / max(control - bare, 1)
 
     def redact(self, text: str) -> str:
         """The text with one placeholder for each stretch of secrets."""
@@ -125,16 +139,6 @@ class SecretScanner:
             reached = max(reached, span.end)
         return "".join([*parts, text[reached:]])
 
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_compressor"}
-
-    @cached_property
-    def _compressor(self) -> zstandard.ZstdCompressor:
-        content = " ".join([*self.identifiers, _COMMON_CODE.upper(), _COMMON_CODE.title(), _COMMON_CODE])
-        dictionary = zstandard.ZstdCompressionDict(content.encode(), zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(level=15)
-        return zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
-
 
 def find_secrets(documents: DataFrame, scanner: SecretScanner | None = None) -> DataFrame:
     """For every row, its `doc_id` and the `spans` of the secrets in its whole `text`.
@@ -190,7 +194,14 @@ def _on_suspect_texts(spark: SparkSession, work: Callable[[str], object], result
     return apply("text")
 
 
-def _alphabet_size(candidate: str) -> int:
-    if re.fullmatch(r"[0-9a-fA-F-]+", candidate):
-        return 16
-    return 36 if candidate.isalnum() and candidate in (candidate.lower(), candidate.upper()) else 64
+def _random_like(candidate: str) -> str:
+    """A random string of the same length, from the smallest usual alphabet that fits. It is the same every time."""
+    alphabet = next((letters for letters in _ALPHABETS if set(candidate) <= set(letters)), _ALPHABETS[-1])
+    return "".join(random.Random(0).choices(alphabet, k=len(candidate)))
+
+
+def _thorough_search() -> zstandard.ZstdCompressionParameters:
+    """Settings that find matches as short as a word, in tables small enough to set up for every candidate."""
+    return zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_LAZY2, min_match=4, search_log=6, hash_log=15, chain_log=16, window_log=17
+    )
