@@ -40,14 +40,18 @@ class Training:
         max_documents: At most this many labelled documents are drawn by hash, half for each label.
         max_chars: Whole documents are taken from that draw while they fit within this much text.
         max_features: How many of the features most typical of toxic documents get a weight.
-        sparsity: What a unit of weight costs, in log-likelihood of the sample.
+        chance_evidence: The log-likelihood ratio that some harmless features reach by luck. A unit of
+            weight costs 1 for such a feature, and steeply less for one with better evidence.
+        dropout: The share of a toxic document's sentences that each step hides, so that every offending
+            word learns to suffice without the others.
     """
 
     max_documents: int = 10_000
     max_chars: int = 30_000_000
-    max_features: int = 4096
-    sparsity: float = 0.5
-    steps: int = 400
+    max_features: int = 2048
+    chance_evidence: float = 8.0
+    dropout: float = 0.3
+    steps: int = 300
 
 
 DEFAULT_TRAINING = Training()
@@ -90,9 +94,9 @@ class ToxicityModel:
             sizes = dict(sample.groupBy("toxic").count().collect())
             if len(sizes) < 2:
                 return cls(np.zeros(0, np.int64), np.zeros(0), _UNTRAINED_BIAS)
-            features = _typical_features(sample, sizes[1] / sizes[0], training.max_features)
+            features, evidence = _typical_features(sample, sizes[1] / sum(sizes.values()), training.max_features)
             bags = _bags(sample, features).toArrow().sort_by("turn")
-        weights, bias = _fit_noisy_or(bags, len(features), class_weights, training)
+        weights, bias = _fit_noisy_or(bags, evidence, class_weights, training)
         return cls(features[weights > 0], weights[weights > 0], bias)
 
 
@@ -159,8 +163,8 @@ def _draw_sample(documents: DataFrame, labels: DataFrame, training: Training) ->
     return sample, stands_for / stands_for.min()
 
 
-def _typical_features(sample: DataFrame, toxic_odds: float, max_features: int) -> np.ndarray:
-    """The features that several toxic documents have, and at more than twice the rate of the clean ones."""
+def _typical_features(sample: DataFrame, toxic_share: float, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features that toxic documents have at over twice the rate of clean ones, and the log-likelihood ratio of each."""
 
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
@@ -169,13 +173,19 @@ def _typical_features(sample: DataFrame, toxic_odds: float, max_features: int) -
             found = sentences.with_features(features)
             by_text = Ragged(found.values, found.bounds[sentences.bounds]).distinct()
             is_toxic = batch["toxic"].to_numpy()[by_text.owners] == 1
-            yield features, *(np.bincount(by_text.values[part], minlength=len(features)) for part in (is_toxic, ~is_toxic))
+            toxic, clean = (np.bincount(by_text.values[own], minlength=len(features)) for own in (is_toxic, ~is_toxic))
+            yield features, toxic, clean
 
     counts = map_batches(sample, count, "feature bigint, toxic bigint, clean bigint")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    lift = F.col("toxic") / (F.col("clean") + 0.5) / toxic_odds
-    typical = counts.where((F.col("toxic") > 1) & (lift > 2)).orderBy(F.desc(F.col("toxic") * F.log(lift)), "feature")
-    return typical.limit(max_features).toArrow()["feature"].to_numpy()
+    toxic, clean = F.col("toxic"), F.col("clean")
+    evidence = sum(
+        found * F.log(F.greatest(found, F.lit(1)) / ((toxic + clean) * share))
+        for found, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
+    )
+    typical = counts.where((toxic > 1) & (toxic / toxic_share > 2 * (clean + 0.5) / (1 - toxic_share)))
+    best = typical.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "feature").limit(max_features).toArrow()
+    return best["feature"].to_numpy(), best["evidence"].to_numpy()
 
 
 def _bags(sample: DataFrame, features: np.ndarray) -> DataFrame:
@@ -192,7 +202,7 @@ def _bags(sample: DataFrame, features: np.ndarray) -> DataFrame:
 
 
 def _fit_noisy_or(
-    bags: pa.Table, n_features: int, class_weights: np.ndarray, training: Training
+    bags: pa.Table, evidence: np.ndarray, class_weights: np.ndarray, training: Training
 ) -> tuple[np.ndarray, float]:
     """The weights and bias of greatest penalised likelihood, by projected gradient steps with Adam's step sizes."""
     hits = bags["hits"].combine_chunks()
@@ -201,15 +211,17 @@ def _fit_noisy_or(
     bag_of, labels = keys >> 32, bags["toxic"].to_numpy()
     # Sentences without any feature all score the bias, so only their number matters.
     n_plain = bags["n_sentences"].to_numpy() - np.bincount(bag_of, minlength=len(bags))
+    n_features, penalties, dice = len(evidence), (training.chance_evidence / evidence) ** 4, np.random.default_rng(0)
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazards = np.logaddexp(0, bias + np.bincount(hit_sentence, weights[hit_feature], len(keys)))
+        is_shown = dice.random(len(keys)) >= training.dropout * labels[bag_of]
+        hazards = np.logaddexp(0, bias + is_shown * np.bincount(hit_sentence, weights[hit_feature], len(keys)))
         plain_hazard = np.logaddexp(0, bias)
         totals = np.bincount(bag_of, hazards, len(bags)) + n_plain * plain_hazard
         by_total = class_weights[labels] * np.where(labels, -1 / np.expm1(totals.clip(1e-12, 50)), 1)
         by_sentence = by_total[bag_of] * -np.expm1(-hazards)
-        by_bias = by_sentence.sum() + (by_total * n_plain).sum() * -np.expm1(-plain_hazard)
-        return np.append(np.bincount(hit_feature, by_sentence[hit_sentence], n_features) + training.sparsity, by_bias)
+        by_weight = np.bincount(hit_feature, (is_shown * by_sentence)[hit_sentence], n_features) + penalties
+        return np.append(by_weight, by_sentence.sum() + (by_total * n_plain).sum() * -np.expm1(-plain_hazard))
 
     least = np.append(np.zeros(n_features), _UNTRAINED_BIAS)
     parameters, drift, spread = least / 2, np.zeros(n_features + 1), np.zeros(n_features + 1)
