@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import Corpus
-from tillroll.llm.html_blocks import HEADINGS, Page, TagPath
+from tillroll.llm.html_blocks import HEADINGS, Block, Page, TagPath
 from tillroll.llm.tasks import Columns, map_texts
 
 THRESHOLD = 0.6
@@ -77,13 +77,14 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     _smooth(ratios)
     least = threshold * max(own.smoothed for own in ratios.values())
 
-    def is_content(path: TagPath, own: _Ratios) -> bool:
-        is_menu = own.link_chars > 2 * own.chars and path.tag not in HEADINGS and not (own.in_article and path.tag == "p")
+    def is_content(block: Block) -> bool:
+        own, tag = ratios[block.path], block.path.tag
+        is_link = own.link_chars > 2 * own.chars and 2 * block.link_chars > len(block.text)
+        is_menu = is_link and tag not in HEADINGS and not (own.in_article and tag == "p")
         # A headline often stands just outside the box of its text.
-        return own.weight > 0 and not is_menu and own.smoothed >= least * (_LEAK if path.tag == "h1" else 1) > 0
+        return own.weight > 0 and not is_menu and own.smoothed >= least * (_LEAK if tag == "h1" else 1) > 0
 
-    content = {path for path, own in ratios.items() if own.blocks and is_content(path, own)}
-    return "\n".join(block.text for block in page.blocks if block.path in content)
+    return "\n".join(block.text for block in page.blocks if is_content(block))
 
 
 def extract_main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
@@ -135,7 +136,9 @@ def _weigh(ratios: dict[TagPath, _Ratios]) -> None:
         own.in_article = outer.in_article or path.tag == "article"
         is_header = path.tag == "header" or "header" in path.names
         is_site_header = is_header and outer.weight == 1 and path.names.isdisjoint(_ARTICLE_NAMES)
-        is_named = path.tag == "form" or not path.names.isdisjoint(_SURROUNDING_NAMES)
+        # The id of a heading is made from its own words, and says nothing about its place.
+        telling_names = _INTRUDING_NAMES if path.tag in HEADINGS else _SURROUNDING_NAMES
+        is_named = path.tag == "form" or not path.names.isdisjoint(telling_names)
         # Some sites wrap everything in a form, or in a box with a name like "with-sidebar".
         is_wrapper = own.holds_article and 2 * own.chars_below > page.chars_below
         if path.tag in _SURROUNDING_TAGS or is_site_header or (is_named and not is_wrapper):

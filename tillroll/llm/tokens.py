@@ -51,7 +51,7 @@ class DocumentTokenizer:
         end_id, id_type = self.end_id, self.id_type
 
         def encode(batches: Batches) -> Iterator[Columns]:
-            encoder = _RememberingEncoder(_load(definition.value), id_type)
+            encoder = RememberingEncoder(_load(definition.value), id_type)
             for batch in text_slices(batches, slice_bytes=_SLICE_BYTES):
                 ids = encoder.encode(batch["text"].fill_null(""))
                 closed = Ragged(np.insert(ids.values, ids.bounds[1:], end_id), bounds_of(ids.lengths + 1))
@@ -60,7 +60,7 @@ class DocumentTokenizer:
         return map_batches(documents.select(F.col("doc_id").cast("long"), "text"), encode, "doc_id bigint, ids binary")
 
 
-class _RememberingEncoder:
+class RememberingEncoder:
     """Gives the ids of whole texts, but asks the tokenizer only once about each distinct word.
 
     Tokenizers that split at word ends before they merge give the same ids either way. One that fails a
@@ -68,21 +68,21 @@ class _RememberingEncoder:
     """
 
     def __init__(self, tokenizer: Tokenizer, id_type: np.dtype) -> None:
-        self._tokenizer, self._id_type, self._by_words = tokenizer, id_type, True
+        self._tokenizer, self._id_type, self.by_words = tokenizer, id_type, True
         self._forget()
         expected = tokenizer.encode(_PROBE, add_special_tokens=False).ids
         has_phrases = any(
             token.rstrip or token.single_word or set(token.content) & set(" \n.,")
             for token in tokenizer.get_added_tokens_decoder().values()
         )
-        self._by_words = not has_phrases and self.encode(pa.array([_PROBE])).values.tolist() == expected
+        self.by_words = not has_phrases and self.encode(pa.array([_PROBE])).values.tolist() == expected
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 32 * _REMEMBERED_WORDS:
             self._forget()
         text_bytes = Ragged.from_binary(texts)
-        cuts = _word_ends(text_bytes) if self._by_words else np.unique(text_bytes.bounds)
+        cuts = _word_ends(text_bytes) if self.by_words else np.unique(text_bytes.bounds)
         known = len(self._words)
         coded = pa.concat_arrays([self._words, Ragged(text_bytes.values, cuts).to_binary()]).dictionary_encode()
         self._words = coded.dictionary
