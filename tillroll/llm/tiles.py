@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.llm.ragged import ranges
 from tillroll.llm.tasks import Batches, Columns, even_ranges, map_batches
-from tillroll.operators.skew import AddTotals, per_key
+from tillroll.operators.skew import AddTotals, per_key, with_group_totals
 from tillroll.scratch import materialize
 
 # A block holds about this many shingles, or 256 nodes if they are small.
@@ -33,16 +33,17 @@ def plan_tiles(members: DataFrame, block_weight: int = BLOCK_WEIGHT) -> DataFram
     def shared_buckets(rows: DataFrame, add_totals: AddTotals) -> DataFrame:
         return add_totals(rows, ["bucket"], crowd=F.count("*")).where(F.col("crowd") > 1)
 
-    def split_homes(rows: DataFrame, add_totals: AddTotals) -> DataFrame:
-        part = F.pmod(F.xxhash64("node"), F.ceil(F.col("home_weight") / block_weight))
-        return add_totals(rows, ["home"], home_weight=F.sum("weight")).withColumn("block", F.xxhash64("home", part))
-
     mates = per_key(members, ["bucket"], shared_buckets)
     settled = mates.groupBy("node", (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")).agg(
         F.max_by("bucket", F.struct("crowd", "bucket")).alias("home"), F.collect_list("bucket").alias("buckets")
     )
-    placed = per_key(materialize(settled), ["home"], split_homes).withColumn("bucket", F.explode("buckets"))
-    parties = materialize(placed.groupBy("bucket", "block").agg(F.collect_list(F.struct("node", "weight")).alias("nodes")))
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("home_weight") / block_weight))
+    parties = materialize(
+        with_group_totals(settled, ["home"], home_weight=F.sum("weight"))
+        .select(F.explode("buckets").alias("bucket"), F.xxhash64("home", part).alias("block"), "node", "weight")
+        .groupBy("bucket", "block")
+        .agg(F.collect_list(F.struct("node", "weight")).alias("nodes"))
+    )
 
     blocks = parties.select("bucket", "block")
     meetings = blocks.join(blocks.withColumnRenamed("block", "other"), "bucket").where(F.col("block") != F.col("other"))
