@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
 
@@ -105,6 +106,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        with redirect_stdout(io.StringIO()) as text:
+            rows.explain(mode)
+    return text.getvalue()
+
+
 class Stopped(Exception):
     """Stands for a job that dies."""
 
