@@ -10,8 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import documents, odd_rows, prose
-from tests.support import assert_same_rows, records, tuples
-from tests.test_plans import plan_of
+from tests.support import assert_same_rows, plan_of, records, tuples
 from tillroll.llm.corpus import Corpus
 from tillroll.llm.quality_rules import CURRENT_POLICY, RULES, ablate, apply_policy, document_quality, mask_of, rule_ledger
 from tillroll.scratch import materialize

@@ -50,7 +50,7 @@ def test_what_is_cut_and_what_is_left(spark):
         f"Intro {passage} more\n{paragraph}\nthen {short}": None,
         f"Ünë 😀 {passage.upper().replace(' ', chr(10), 9)} goes on": "Ünë 😀\ngoes on",
         f"Title\n{with_swaps(dice, paragraph, [45])}\nEnd": "Title\nEnd",
-        f"  only {short} here\n": None,
+        f"  only {short} {prose(dice, 30)}\n": None,
         passage: "",
         "{0}\n{0}".format(prose(dice, 60)): None,
     }

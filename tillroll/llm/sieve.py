@@ -36,8 +36,8 @@ class Sieve:
         return rows.join(self._words, self._may_hold(key), "left_anti")
 
     def _may_hold(self, key: Column) -> Column:
-        missing = F.bitwise_not("_bits").bitwiseAND(self._bits(key))
-        return (self._slot(key) == F.col("_slot")) & (missing == 0)
+        missing = F.bitwise_not(self._words["_bits"]).bitwiseAND(self._bits(key))
+        return (self._slot(key) == self._words["_slot"]) & (missing == 0)
 
     def _slot(self, key: Column) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self._slots))
