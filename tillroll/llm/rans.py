@@ -18,10 +18,9 @@ LANES = 32
 BLOCK_TOKENS = 512 * LANES
 SCALE_BITS = 20
 
-_SCALE = np.uint64(SCALE_BITS)
-_WORD_BITS = np.uint64(32)
+_WORD_BITS = 32
 # States stay between this and 2 ** 63.
-_LEAST_STATE = np.uint64(1 << 31)
+_LEAST_STATE = 1 << 31
 
 
 class CorruptBlock(ValueError):
@@ -54,8 +53,8 @@ class Coder:
     def __init__(self, frequencies: np.ndarray) -> None:
         # One further id pads the last block. It is given all slots, so coding it changes nothing.
         self._padding = len(frequencies)
-        self._frequency = np.append(frequencies, 1 << SCALE_BITS).astype(np.uint64)
-        self._first_slot = np.append(bounds_of(frequencies)[:-1], 0).astype(np.uint64)
+        self._frequency = np.append(frequencies, 1 << SCALE_BITS)
+        self._first_slot = np.append(bounds_of(frequencies)[:-1], 0)
         self._id_of_slot = np.repeat(np.arange(len(frequencies), dtype="<u4"), frequencies)
 
     def encode(self, ids: np.ndarray) -> Blocks:
@@ -63,17 +62,17 @@ class Coder:
         n_blocks, n_steps = _shape(len(ids))
         padded = np.full(n_blocks * n_steps * LANES, self._padding, "<u4")
         padded[: len(ids)] = ids
-        if not self._frequency[padded].all():
+        if not self._frequency.take(padded).all():
             raise ValueError("The frequency table lacks an id")
         grid = padded.reshape(n_blocks, n_steps, LANES)
         words, is_written = np.empty(grid.shape, "<u4"), np.empty(grid.shape, bool)
-        states = np.full((n_blocks, LANES), _LEAST_STATE, "<u8")
+        states = np.full((n_blocks, LANES), _LEAST_STATE, "<i8")
         for step in reversed(range(n_steps)):
-            frequency = self._frequency[grid[:, step]]
-            is_written[:, step] = overflows = states >= frequency << np.uint64(63 - SCALE_BITS)
+            frequency = self._frequency.take(grid[:, step])
+            is_written[:, step] = overflows = states >> (63 - SCALE_BITS) >= frequency
             words[:, step] = states
             quotient, remainder = np.divmod(np.where(overflows, states >> _WORD_BITS, states), frequency)
-            states = (quotient << _SCALE) + remainder + self._first_slot[grid[:, step]]
+            states = (quotient << SCALE_BITS) + remainder + self._first_slot.take(grid[:, step])
         streams = Ragged(words[is_written], bounds_of(is_written.sum(axis=(1, 2))))
         return Blocks(states, streams, _checksums(padded[: len(ids)]))
 
@@ -84,9 +83,9 @@ class Coder:
         states, last_read = blocks.states, blocks.words.bounds[:-1, None] - 1
         words = np.append(blocks.words.values, np.uint32(0))
         for step in range(n_steps):
-            slots = states & np.uint64((1 << SCALE_BITS) - 1)
-            grid[:, step] = ids = self._id_of_slot[slots]
-            states = self._frequency[ids] * (states >> _SCALE) + slots - self._first_slot[ids]
+            slots = states & ((1 << SCALE_BITS) - 1)
+            grid[:, step] = ids = self._id_of_slot.take(slots)
+            states = self._frequency.take(ids) * (states >> SCALE_BITS) + slots - self._first_slot.take(ids)
             underflows = states < _LEAST_STATE
             positions = last_read + np.cumsum(underflows, axis=1)
             states = np.where(underflows, (states << _WORD_BITS) | words.take(positions, mode="clip"), states)

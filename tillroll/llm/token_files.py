@@ -133,7 +133,7 @@ def _frames(spark: SparkSession, location: str) -> DataFrame:
 
 def _blocks_of(frame: pa.StructScalar) -> rans.Blocks:
     return rans.Blocks(
-        np.frombuffer(frame["block_states"].as_buffer(), "<u8").reshape(-1, rans.LANES),
+        np.frombuffer(frame["block_states"].as_buffer(), "<i8").reshape(-1, rans.LANES),
         Ragged(np.frombuffer(frame["words"].as_buffer(), "<u4"), frame["block_offsets"].values.to_numpy()),
         frame["block_crc32"].values.to_numpy(),
     )

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm.ragged import Ragged, bounds_of
-from tillroll.llm.tasks import Batches, Columns, map_batches, text_slices
+from tillroll.llm.tasks import SLICE_BYTES, Batches, Columns, even_ranges, map_batches, text_slices
 
-_SLICE_BYTES = 2 << 20
-_REMEMBERED_WORDS = 600_000
+# Each batch is checked against all remembered words, so batches are large. Those take about 40 bytes each.
+_BATCH_BYTES = 32 << 20
+_REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 4096
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _BEFORE_WIDE_SPACE_END = (0x80, 0x81, 0x9A, 0xC2)
@@ -48,11 +51,11 @@ class DocumentTokenizer:
     def tokenize(self, documents: DataFrame) -> DataFrame:
         """For every row, its `doc_id` and its `ids` as binary. A null or empty text gives the end id alone."""
         definition = documents.sparkSession.sparkContext.broadcast(self._definition)
-        end_id, id_type = self.end_id, self.id_type
+        run, end_id, id_type = uuid.uuid4(), self.end_id, self.id_type
 
         def encode(batches: Batches) -> Iterator[Columns]:
-            encoder = RememberingEncoder(_load(definition.value), id_type)
-            for batch in text_slices(batches, slice_bytes=_SLICE_BYTES):
+            encoder = _encoder_for(run, definition.value, id_type)
+            for batch in text_slices(batches, slice_bytes=_BATCH_BYTES):
                 ids = encoder.encode(batch["text"].fill_null(""))
                 closed = Ragged(np.insert(ids.values, ids.bounds[1:], end_id), bounds_of(ids.lengths + 1))
                 yield batch["doc_id"], closed.to_binary()
@@ -81,23 +84,35 @@ class RememberingEncoder:
         """The ids of each text."""
         if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 32 * _REMEMBERED_WORDS:
             self._forget()
+        sizes = pc.binary_length(texts).to_numpy()
+        slices = [self._split(texts[start:end]) for start, end in even_ranges(sizes, 2 * SLICE_BYTES)]
+        vocabularies = [self._words, *(vocabulary for _, vocabulary in slices)]
+        merged = pa.concat_arrays(vocabularies).dictionary_encode()
+        self._learn(merged.dictionary[len(self._words) :])
+        numbers = Ragged(merged.indices.to_numpy(), bounds_of(list(map(len, vocabularies))))
+        ids, lengths = [], []
+        for row, (words, _) in enumerate(slices, start=1):
+            by_word = self._ids.take(numbers[row]).take(words.values)
+            ids.append(by_word.values)
+            lengths.append(np.diff(by_word.bounds[words.bounds]))
+        return Ragged(np.concatenate(ids), bounds_of(np.concatenate(lengths)))
+
+    def _split(self, texts: pa.Array) -> tuple[Ragged, pa.Array]:
+        """The words of each text as places in a vocabulary, and that vocabulary."""
         text_bytes = Ragged.from_binary(texts)
         cuts = _word_ends(text_bytes) if self.by_words else np.unique(text_bytes.bounds)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, Ragged(text_bytes.values, cuts).to_binary()]).dictionary_encode()
-        self._words = coded.dictionary
-        self._learn(self._words[known:].cast(pa.large_string()))
-        ids = self._ids.take(coded.indices.to_numpy()[known:])
-        return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, text_bytes.bounds)])
+        coded = Ragged(text_bytes.values, cuts).to_binary().dictionary_encode()
+        return Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, text_bytes.bounds)), coded.dictionary
 
     def _learn(self, words: pa.Array) -> None:
         ids, lengths = [self._ids.values], [self._ids.lengths]
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            some = words[start : start + _WORDS_PER_CALL].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, self._id_type))
             lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
         self._ids = Ragged(np.concatenate(ids), bounds_of(np.concatenate(lengths)))
+        self._words = pa.concat_arrays([self._words, words])
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
@@ -105,7 +120,7 @@ class RememberingEncoder:
 
 
 def _word_ends(texts: Ragged) -> np.ndarray:
-    """Where texts end, where a space or line break follows a visible character, and where `.` or `,` follows a letter."""
+    """Where texts end, a space or line break follows a visible character, or `.` or `,` follows a letter."""
     data = texts.values
     before, after = data[:-1], data[1:]
     is_visible = before > 0x20
@@ -118,6 +133,12 @@ def _word_ends(texts: Ragged) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+@lru_cache(maxsize=1)
+def _encoder_for(run: uuid.UUID, definition: str, id_type: np.dtype) -> RememberingEncoder:
+    """One encoder for all tasks of a run that the same Python worker serves."""
+    return RememberingEncoder(_load(definition), id_type)
+
+
 @lru_cache(maxsize=2)
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
