@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, settings, tuples
+from tillroll.operators import skew
 from tillroll.operators.ranking import with_place
 from tillroll.operators.reconcile import mark_duplicates, trace_reconciliation
 from tillroll.operators.sizing import estimated_bytes, fits_broadcast, measured, use_all_cores
-from tillroll.operators.skew import attach, find_hot_keys, with_group_totals
+from tillroll.operators.skew import attach, find_hot_keys, remembering_hot_keys, with_group_totals
 from tillroll.scratch import materialize
 from tillroll.specs import TEXT, TableSpec
 
@@ -53,6 +55,24 @@ def test_only_hot_keys_are_found(rows):
     assert find_hot_keys(rows, ["line_no"]) is None
 
 
+def test_hot_keys_get_the_same_lanes_every_time(spark, rows):
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        first, *others = (sorted(tuples(find_hot_keys(rows, ["key"]))) for _ in range(3))
+    assert others == [first, first]
+
+
+def test_a_job_searches_the_same_keys_only_once(rows):
+    with patch.object(skew, "_probe", wraps=skew._probe) as probe, remembering_hot_keys():
+        assert find_hot_keys(rows, ["key"]).count() == find_hot_keys(rows, ["key"]).count() == 2
+        assert find_hot_keys(rows, ["line_no"]) is None
+    assert probe.call_count == 2
+
+
+def test_rows_that_lie_in_files_are_not_written_again_for_their_totals(rows):
+    stored = materialize(rows)
+    assert set(with_group_totals(stored, ["key"], size=F.count("*")).inputFiles()) == set(stored.inputFiles())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_attach_gives_the_rows_of_a_plain_join_in_even_tasks(rows, lookup, how):
     attached, plain = attach(rows, lookup, "key", how), rows.join(lookup, "key", how)

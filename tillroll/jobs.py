@@ -8,6 +8,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tillroll.operators.skew import remembering_hot_keys
+
 Job = Callable[..., DataFrame]
 
 _JOB_PACKAGES = ("tillroll.plans", "tillroll.streaming")
@@ -15,9 +17,9 @@ _jobs: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer `function(spark, data_dir)` under its own name."""
-    _jobs[function.__name__] = function
-    return function
+    """Offer `function(spark, data_dir)` under its own name. A run searches each table for hot keys only once."""
+    _jobs[function.__name__] = remembering_hot_keys()(function)
+    return _jobs[function.__name__]
 
 
 def all_jobs() -> dict[str, Job]:

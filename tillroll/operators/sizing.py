@@ -20,6 +20,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows are Parquet files as they lie, so that writing them down again would gain nothing."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a splittable file one task reads."""
+    return _bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session's shuffles start with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

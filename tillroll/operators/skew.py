@@ -7,13 +7,16 @@ where rows are processed, never the result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import named
-from tillroll.operators.sizing import fits_broadcast, measured, shuffle_partitions
+from tillroll.operators.sizing import fits_broadcast, is_plain_scan, measured, shuffle_partitions
 from tillroll.scratch import materialize
 
 # Adds to every row the named aggregates of its group: (rows, keys, **aggregates) -> rows.
@@ -25,6 +28,19 @@ _LANES_PER_PARTITION = 8
 # Estimates count compressed bytes. Spark may call a broadcast off if the rows turn out larger at run time.
 _GROWTH_IN_MEMORY = 16
 
+_known_hot_keys: ContextVar[dict[tuple[int, int], pa.Table] | None] = ContextVar("hot_keys", default=None)
+
+
+@contextmanager
+def remembering_hot_keys() -> Iterator[None]:
+    """Within this block, the same columns of the same rows are searched for hot keys only once."""
+    outer = _known_hot_keys.get()
+    token = _known_hot_keys.set({} if outer is None else outer)
+    try:
+        yield
+    finally:
+        _known_hot_keys.reset(token)
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The `_key_hash` of each hot key and the number of `_lanes` to spread it over; None if none is hot.
@@ -32,17 +48,24 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     Fewer than two keys per shuffle partition can be hot, whatever the size of the data, and each
     takes twelve bytes. That bound is what makes the list safe to collect and to broadcast.
     """
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
-    probe = rows.select(*keys).sample(fraction=_PROBE_FRACTION, seed=1)
-    hits = probe.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    rows, partitions, known = rows.select(*keys), shuffle_partitions(rows.sparkSession), _known_hot_keys.get()
+    if known is None:
+        hot = _probe(rows, partitions)
+    else:
+        question = (rows.semanticHash(), partitions)
+        hot = known[question] = known[question] if question in known else _probe(rows, partitions)
+    return F.broadcast(rows.sparkSession.createDataFrame(hot)) if hot.num_rows else None
+
+
+def _probe(keys: DataFrame, partitions: int) -> pa.Table:
+    probe = keys.sample(fraction=_PROBE_FRACTION, seed=1)
+    hits = probe.groupBy(F.xxhash64(*keys.columns).alias("_key_hash")).count()
     partitions_filled = F.col("count") * partitions / hits.agg(F.sum("count")).scalar()
-    hot = (
+    return (
         hits.where((F.col("count") >= _MIN_PROBE_HITS) & (partitions_filled > 0.5))
         .select("_key_hash", F.ceil(partitions_filled * _LANES_PER_PARTITION).cast("int").alias("_lanes"))
         .toArrow()
     )
-    return F.broadcast(spark.createDataFrame(hot)) if hot.num_rows else None
 
 
 def attach(
@@ -91,7 +114,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
 
     Null is a key like any other. No task ever holds a whole group.
     """
-    rows = materialize(rows)
+    rows = rows if is_plain_scan(rows) else materialize(rows)
     return attach(rows, measured(rows.groupBy(*keys).agg(*named(aggregates))), keys, nulls_match=True)
 
 

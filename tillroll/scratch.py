@@ -77,5 +77,6 @@ def _scoped_folder(spark: SparkSession) -> TemporaryFolder:
 
 
 def _write_and_read(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows", compression=compression)
+    writer = rows.write.option("compression", compression) if compression else rows.write
+    writer.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
