@@ -37,3 +37,8 @@ def company_code(barcode: ColumnOrName = "barcode") -> Column:
 def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of the columns. Unlike `xxhash64` alone, it notices which of them are null."""
     return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+
+
+def text_digest(text: ColumnOrName) -> Column:
+    """Sixteen bytes that stand for a text of any length in joins and groupings."""
+    return F.unhex(F.md5(text))

@@ -4,6 +4,9 @@ Each text is turned into its patterns: itself with one character blanked out, or
 in. Two texts are within one edit exactly if they share a pattern, so a join on equality finds every
 match without comparing unrelated texts. The texts that share a pattern differ only in what fills the
 blank, so the alphabet bounds their number and no pattern can be hot.
+
+Patterns and texts travel as digests of fixed width, and the texts are joined back to the few matches.
+A text thus takes space in proportion to its length.
 """
 
 from __future__ import annotations
@@ -11,44 +14,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A pattern spells out only this many characters around its blank and holds digests of the rest, so
-# that the patterns of a long text take linear space. Every character still counts.
+from tillroll.functions.identity import text_digest
+
+# A pattern is hashed from this many characters around its blank and from digests of the rest, so that a
+# long text is not read again for every blank. Every character still counts.
 _STRETCH = 128
 
 
-def with_patterns(rows: DataFrame, column: str) -> DataFrame:
-    """One row per `pattern` of each row's text."""
-    text, start, replaces = F.col(column), F.col("_start"), F.col("_replaces")
+def patterns_of(rows: DataFrame, column: str) -> DataFrame:
+    """One row per 128-bit `pattern` of each row's text, with that text's `key`."""
+    text, start, replaces, blank = F.col("text"), F.col("start"), F.col("replaces"), F.col("blank")
     stretches = (
-        rows.withColumn("_start", F.explode(F.sequence(F.lit(0), F.length(text), F.lit(_STRETCH))))
-        .withColumn("_replaces", F.explode(F.lit([0, 1])))
-        .withColumns(
-            {
-                "_before": _digest(F.left(text, start)),
-                "_stretch": F.substr(text, start + 1, replaces + _STRETCH - 1),
-                "_after": _digest(F.substr(text, start + replaces + _STRETCH)),
-            }
+        rows.select(F.col(column).alias("text"), text_digest(column).alias("key"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text), F.lit(_STRETCH))))
+        .withColumn("replaces", F.explode(F.lit([0, 1])))
+        .select(
+            "key",
+            "replaces",
+            _digest(F.left(text, start)).alias("before"),
+            F.substr(text, start + 1, replaces + _STRETCH - 1).alias("stretch"),
+            _digest(F.substr(text, start + replaces + _STRETCH)).alias("after"),
         )
-        .where(F.length("_stretch") >= replaces)
-    )
-    blank = F.col("_blank")
-    remainder = F.concat(F.left("_stretch", blank), F.substr("_stretch", blank + replaces + 1)).alias("_remainder")
-    return stretches.withColumn("_blank", F.explode(F.sequence(F.lit(0), F.length("_stretch") - replaces))).select(
-        *rows.columns, F.struct("_before", "_blank", remainder, "_after").alias("pattern")
+        .where(F.length("stretch") >= replaces)
     )
+    parts = ["before", F.left("stretch", blank), F.substr("stretch", blank + replaces + 1), "after"]
+    pattern = F.struct(F.xxhash64(*parts).alias("high"), F.xxhash64(*reversed(parts), blank).alias("low"))
+    blanks = stretches.withColumn("blank", F.explode(F.sequence(F.lit(0), F.length("stretch") - replaces)))
+    return blanks.select("key", pattern.alias("pattern"))
 
 
 def one_edit_matches(queries: DataFrame, known: DataFrame) -> DataFrame:
     """The pairs of texts that are equal or one edit apart, from two frames of one distinct column each.
 
-    Patterns are shuffled as short hashes, and the rare collision is removed by checking each pair.
+    Only half of each pattern is shuffled, and the rare collision is removed by checking each pair.
     """
     (query,), (match,) = queries.columns, known.columns
-    left = with_patterns(queries, query).withColumn("pattern", F.xxhash64("pattern"))
-    right = with_patterns(known, match).withColumn("pattern", F.xxhash64("pattern"))
+    left = patterns_of(queries, query).select("pattern.high", F.col("key").alias("query_key"))
+    right = patterns_of(known, match).select("pattern.high", F.col("key").alias("match_key"))
     # Spark estimates the sides before they are expanded to patterns, and would broadcast too much.
-    pairs = left.hint("merge").join(right, "pattern").select(query, match).distinct()
-    return pairs.where(F.levenshtein(query, match, 1) >= 0)
+    keys = left.hint("merge").join(right, "high").drop("high").distinct()
+    pairs = keys.join(queries.withColumn("query_key", text_digest(query)), "query_key")
+    pairs = pairs.join(known.withColumn("match_key", text_digest(match)), "match_key")
+    return pairs.select(query, match).where(F.levenshtein(query, match, 1) >= 0)
 
 
 def best_neighbours(rows: DataFrame, column: str, rank: Column) -> DataFrame:
@@ -57,9 +64,12 @@ def best_neighbours(rows: DataFrame, column: str, rank: Column) -> DataFrame:
     `neighbour` is that whole row as a struct. Chains of these links connect exactly what chains of
     single edits connect, but a set of mutually close texts gets one link per text, not one per pair.
     """
-    sharing = Window.partitionBy("pattern")
-    links = with_patterns(rows, column).withColumn("neighbour", F.min_by(F.struct(*rows.columns), rank).over(sharing))
-    return links.where(F.col("neighbour")[column] != F.col(column)).drop("pattern").distinct()
+    sharing = patterns_of(rows, column).groupBy("pattern").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    cliques = sharing.where(F.size("keys") > 1).select("keys").distinct()
+    members = cliques.select(text_digest(F.to_json("keys")).alias("_clique"), F.explode("keys").alias("_key"))
+    best = F.min_by(F.struct(*rows.columns), rank).over(Window.partitionBy("_clique"))
+    links = rows.join(members, text_digest(column) == F.col("_key")).select(*rows.columns, best.alias("neighbour"))
+    return links.where(F.col("neighbour")[column] != F.col(column)).distinct()
 
 
 def _digest(text: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.cells import captured, trim_padding
+from tillroll.functions.identity import text_digest
 from tillroll.jobs import job
 from tillroll.operators.components import connected_components
 from tillroll.operators.near_matches import best_neighbours
@@ -99,21 +100,24 @@ def _misspellings(forms: DataFrame) -> DataFrame:
 
 
 def _noisy_endings(forms: DataFrame) -> DataFrame:
-    """Links from a form to more common ones that its leading words spell; the longest is the strongest."""
-    word_count = F.size("words")
-    # Only a form seen more than once can be the more common one, so longer openings cannot match.
-    longest_name = forms.where(F.col("receipts") > 1).agg(F.max(word_count)).scalar()
+    """A link from each form to the longest more common one that its leading words spell.
+
+    Every opening is tried. Openings travel as digests, so a long name takes space in proportion to its words.
+    """
+    word_count, opening = F.size("words"), F.array_join(F.slice("words", 1, F.col("strength")), "")
+    keyed = forms.withColumn("key", text_digest("form"))
     openings = (
-        forms.where(word_count > MIN_NOISE_WORDS)
-        .withColumn("longest", F.least(word_count - MIN_NOISE_WORDS, F.greatest(longest_name, F.lit(1))))
-        .withColumn("strength", F.explode(F.sequence(F.lit(1), "longest")))
-        .select("form", "receipts", "strength", F.array_join(F.slice("words", 1, F.col("strength")), "").alias("meant"))
+        keyed.where(word_count > MIN_NOISE_WORDS)
+        .withColumn("strength", F.explode(F.sequence(F.lit(1), word_count - MIN_NOISE_WORDS)))
+        .select("key", "receipts", "strength", text_digest(opening).alias("opening"))
     )
-    return (
-        attach(openings, forms.select("form", "receipts").toDF("meant", "meant_receipts"), "meant")
+    longest = (
+        attach(openings, keyed.select("key", "form", "receipts").toDF("opening", "meant", "meant_receipts"), "opening")
         .where(_is_variant_of(F.col("meant_receipts")))
-        .select("form", "meant", "strength", F.lit("trailing_noise").alias("reason"))
+        .groupBy("key")
+        .agg(F.max_by("meant", "strength").alias("meant"), F.max("strength").alias("strength"))
     )
+    return keyed.join(longest, "key").select("form", "meant", "strength", F.lit("trailing_noise").alias("reason"))
 
 
 @job
