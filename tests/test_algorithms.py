@@ -8,6 +8,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise, product
 from statistics import median_low
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -15,9 +16,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, query, settings, tuples
+from tillroll.operators import itemsets
 from tillroll.operators.components import connected_components
 from tillroll.operators.itemsets import frequent_itemsets
-from tillroll.operators.near_matches import one_edit_matches
+from tillroll.operators.near_matches import best_neighbours, one_edit_matches, patterns_of
 from tillroll.operators.random_walk import long_run_shares
 from tillroll.operators.ranking import lower_medians, top_k, with_running_totals
 from tillroll.plans.markets.switching import brand_preference_rank
@@ -95,6 +97,18 @@ def test_no_match_within_one_edit_is_missed(spark):
     assert_same_rows(found, [pair for pair in product(texts, texts) if within_one_edit(*pair)])
 
 
+def test_the_patterns_of_a_text_grow_in_proportion_to_it(spark):
+    texts = [frame(spark, "a string", [("ab" * half,)]) for half in (1000, 2000)]
+    short, long = (patterns_of(text, "a").toArrow().nbytes for text in texts)
+    assert long == pytest.approx(2 * short, rel=0.01) and long < 100 * 4000
+
+
+def test_a_long_run_of_one_letter_gives_one_link(spark):
+    rows = frame(spark, "a string", [("x" * 3000,), ("x" * 3001,), ("y",)])
+    links = best_neighbours(rows, "a", F.col("a"))
+    assert tuples(links.select(F.length("a"), F.length("neighbour.a"))) == [(3001, 3000)]
+
+
 def test_frequent_itemsets(spark):
     dice = random.Random(4)
     baskets = [dice.choices("abcdefghij", range(10, 0, -1), k=dice.randrange(1, 8)) for _ in range(150)]
@@ -117,6 +131,21 @@ def test_a_huge_basket_counts_without_listing_its_pairs(spark):
     assert_same_rows(found.select("items", "baskets"), [([n, n + 1], 2) for n in range(0, 50_000, 2)])
 
 
+def test_two_huge_baskets_propose_no_pair_of_their_own(spark):
+    items = spark.range(1500).toDF("item")
+    baskets = F.explode(F.array(F.floor(F.col("item") / 2), F.lit(-1), F.lit(-2))).alias("basket")
+    with patch.object(itemsets, "_grow", wraps=itemsets._grow) as grow:
+        found = frequent_itemsets(items.select(baskets, "item"), 3, Fraction(0), min_baskets=3)
+    assert_same_rows(found.select("items", "baskets"), [([n, n + 1], 3) for n in range(0, 1500, 2)])
+    assert [itemsets._grow(*call.args).count() for call in grow.call_args_list] == [750, 0]
+
+
+def test_the_pairs_of_large_baskets_are_each_listed_once(spark):
+    contents = spark.range(900).select((F.col("id") % 2).alias("basket"), F.floor(F.col("id") / 2).alias("item"))
+    found = frequent_itemsets(contents, 2, Fraction(0), min_baskets=2)
+    assert tuples(found.groupBy("baskets").count()) == [(2, math.comb(450, 2))]
+
+
 def solved_shares(edges: list[tuple]) -> dict:
     """The long-run share of each graph and node, from the walk's matrix."""
     shares = {}
@@ -132,14 +161,14 @@ def solved_shares(edges: list[tuple]) -> dict:
     return shares
 
 
-@pytest.mark.parametrize("max_edges_per_task", [10, 1000])
-def test_long_run_shares_in_tasks_and_with_joins(spark, max_edges_per_task):
+@pytest.mark.parametrize("tolerance", [1e-3, 1e-6])
+def test_long_run_shares_are_as_close_as_asked(spark, tolerance):
     dice = random.Random(5)
     edges = [("large", a, b, dice.randrange(1, 9)) for a, b in product(range(12), repeat=2) if dice.random() < 0.4]
     edges += [("large", 0, 99, 1), ("large", 98, 0, 1), ("swing", 1, 2, 1), ("swing", 2, 1, 1), ("swing", 3, 1, 5)]
     rows = frame(spark, "graph string, source int, target int, weight bigint", edges)
-    found = tuples(long_run_shares(rows, max_edges_per_task=max_edges_per_task))
-    assert {(graph, node): score for graph, node, score in found} == pytest.approx(solved_shares(edges), rel=1e-3)
+    found = tuples(long_run_shares(rows, tolerance=tolerance))
+    assert {(graph, node): score for graph, node, score in found} == pytest.approx(solved_shares(edges), rel=tolerance)
 
 
 @pytest.mark.parametrize("folder", ["medium", "awkward"])
@@ -152,5 +181,5 @@ def test_brand_preference_rank(spark, request, folder):
         lost[category, source] += count
 
     found = tuples(brand_preference_rank(spark, data_dir))
-    assert {row[:2]: row[4] for row in found} == pytest.approx(solved_shares(edges), rel=1e-6)
+    assert {row[:2]: row[4] for row in found} == pytest.approx(solved_shares(edges), rel=1e-3)
     assert all(row[2:4] == (gained[row[:2]], lost[row[:2]]) for row in found)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import union_all
@@ -19,7 +19,11 @@ from tillroll.operators.skew import attach
 from tillroll.scratch import materialize
 
 # A basket with more distinct items than this is huge.
-_MAX_PROPOSING_ITEMS = 200
+_MAX_PROPOSING_ITEMS = 1000
+# A task pairs about this many of a basket's items with the others.
+_ITEMS_PER_LANE = 200
+
+_SET = ["stem", "item"]
 
 
 def frequent_itemsets(contents: DataFrame, max_size: int, min_support: Fraction, min_baskets: int = 1) -> DataFrame:
@@ -28,58 +32,67 @@ def frequent_itemsets(contents: DataFrame, max_size: int, min_support: Fraction,
     `contents` holds `basket` and `item`; repeats do not count. A set is frequent if it is in at least
     `min_baskets` baskets and in the share `min_support` of all.
 
-    Huge baskets do not propose sets. The others are mined with the threshold lowered by their number,
-    which misses nothing, and the huge ones are then only asked which of the sets found they hold.
+    Fewer baskets than that cannot make a set frequent by themselves. So that many huge baskets propose
+    nothing, and are only asked which of the other baskets' proposals they hold. This misses no set.
     """
     contents = materialize(contents.select("basket", "item").distinct())
     sizes = contents.groupBy("basket").count()
     basket_count, huge_count = sizes.agg(F.count("*"), F.count_if(F.col("count") > _MAX_PROPOSING_ITEMS)).first()
-    threshold = max(min_baskets, math.ceil(basket_count * min_support))
-
-    # The threshold must stay high enough to prune. Any further huge baskets are mined like the rest.
-    set_aside = min(huge_count, threshold // 2)
-    if set_aside:
-        huge = materialize(top_k(sizes, [F.desc("count"), "basket"], set_aside).select("basket"))
-        sets = _count_sets(attach(contents, huge, "basket", "left_anti"), max_size, threshold - set_aside)
-        sets = _add_holders(sets, attach(contents, huge, "basket", "left_semi"))
-        sets = materialize(sets.where(F.col("baskets") >= threshold))
-    else:
-        sets = _count_sets(contents, max_size, threshold)
-    return _with_lift(sets.withColumn("support", F.col("baskets") / basket_count))
+    threshold = max(min_baskets, math.ceil(basket_count * min_support), 1)
+    n_silent = min(huge_count, threshold - 1)
 
+    large = materialize(sizes.where(F.col("count") > _ITEMS_PER_LANE))
+    lanes = F.coalesce(F.ceil(F.col("count") / _ITEMS_PER_LANE), F.lit(1)).alias("lanes")
+    proposals = attach(contents, large, "basket", "left").select("basket", lanes, _no_items().alias("stem"), "item")
+    if n_silent:
+        silent = materialize(top_k(large, [F.desc("count"), "basket"], n_silent).select("basket"))
+        proposals = attach(proposals, silent, "basket", "left_anti", probe=contents)
+        silent_contents = materialize(attach(contents, silent, "basket", "left_semi"))
 
-def _count_sets(contents: DataFrame, max_size: int, threshold: int) -> DataFrame:
-    """The `items` and `baskets` of all sets of one to `max_size` items that reach the threshold."""
     levels = []
-    occurrences = contents.withColumn("stem", F.slice(F.array("item"), 1, 0))
     for size in range(1, max_size + 1):
-        counts = occurrences.groupBy("stem", "item").agg(F.count("*").alias("baskets"))
+        counts = proposals.groupBy(_SET).agg(F.count("*").alias("baskets"))
+        if n_silent:
+            counts = _add_holders(materialize(counts.where(F.col("baskets") >= threshold - n_silent)), silent_contents)
         levels.append(materialize(counts.where(F.col("baskets") >= threshold)))
         if size < max_size:
-            occurrences = _grow(attach(occurrences, levels[-1], ["stem", "item"], "left_semi"))
-    return union_all(levels).select(F.array_append("stem", F.col("item")).alias("items"), "baskets")
+            proposals = _grow(materialize(attach(proposals, levels[-1], _SET, "left_semi")))
+    sets = union_all(levels).select(_items().alias("items"), "baskets")
+    return _with_lift(sets.withColumn("support", F.col("baskets") / basket_count))
 
 
 def _grow(occurrences: DataFrame) -> DataFrame:
-    """From a basket's frequent sets `stem + a` and `stem + b`, propose `stem + a + b`."""
-    endings = occurrences.groupBy("basket", "stem").agg(F.sort_array(F.collect_list("item")).alias("endings"))
-    endings = materialize(endings.where(F.size("endings") > 1))
-    later_endings = F.slice("endings", F.col("position") + 2, F.size("endings"))
-    return endings.select("*", F.posexplode("endings").alias("position", "ending")).select(
-        "basket", F.array_append("stem", F.col("ending")).alias("stem"), F.explode(later_endings).alias("item")
+    """From a basket's frequent sets `stem + a` and `stem + b`, propose `stem + a + b`.
+
+    A large basket is never gathered: each `a` takes one of its lanes, and each `b` visits all of them.
+    """
+    own_lane, every_lane = F.pmod(F.xxhash64("item"), "lanes"), F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    seconds = occurrences.select("basket", "stem", every_lane.alias("lane"), F.col("item").alias("later"))
+    pairs = occurrences.withColumn("lane", own_lane).hint("merge").join(seconds, ["basket", "stem", "lane"])
+    return pairs.where(F.col("item") < F.col("later")).select(
+        "basket", "lanes", _items().alias("stem"), F.col("later").alias("item")
     )
 
 
 def _add_holders(sets: DataFrame, contents: DataFrame) -> DataFrame:
     """Raise each set's `baskets` by the baskets of `contents` that hold all its items."""
+    members = sets.select(*_SET, F.explode(_items()).alias("member"))
     holders = (
-        attach(sets.select("items", F.explode("items").alias("item")), contents, "item")
-        .groupBy("items", "basket")
+        attach(members, contents.withColumnRenamed("item", "member"), "member")
+        .groupBy(*_SET, "basket")
         .count()
-        .where(F.col("count") == F.size("items"))
-        .select("items", F.lit(1).alias("baskets"))
+        .where(F.col("count") > F.size("stem"))
+        .select(*_SET, F.lit(1).alias("baskets"))
     )
-    return sets.unionByName(holders).groupBy("items").agg(F.sum("baskets").alias("baskets"))
+    return sets.unionByName(holders).groupBy(_SET).agg(F.sum("baskets").alias("baskets"))
+
+
+def _items() -> Column:
+    return F.array_append("stem", F.col("item"))
+
+
+def _no_items() -> Column:
+    return F.slice(F.array("item"), 1, 0)
 
 
 def _with_lift(sets: DataFrame) -> DataFrame:

@@ -8,78 +8,46 @@ more than `e` in a step, every node is within the fraction `e` of its limit.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import attach, with_group_totals
-from tillroll.scratch import materialize
+from tillroll.operators.skew import attach, remembering_hot_keys, with_group_totals
+from tillroll.scratch import iterate, materialize
 
-_IN_MEMORY_TOLERANCE = 1e-8
+# Steps between two writes of the state. More of them save writes but lengthen the plan.
+_STEPS_PER_PASS = 5
 
 
-def long_run_shares(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, max_edges_per_task: int = 1_000_000
-) -> DataFrame:
+@remembering_hot_keys()
+def long_run_shares(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The `score` of each `graph` and `node`: its long-run share of a random walk's time.
 
     `edges` holds `graph`, `source`, `target` and a positive `weight`. With probability `damping` the
     walk follows an edge chosen by weight; otherwise, and from dead ends, it jumps to any node of its
     graph. Scores are within the fraction `tolerance` of their limits.
 
-    Graphs counted to have at most `max_edges_per_task` edges are solved side by side, each in the
-    memory of one task. Larger ones are iterated with joins across the cluster. `edges` is read
-    several times and should be cheap to read.
+    Each step is a join and an aggregate over all graphs, so no task ever holds a graph or a hub's edges.
     """
-    large = edges.groupBy("graph").count().where(F.col("count") > max_edges_per_task).select("graph")
-    if large.isEmpty():
-        return _solve_in_tasks(edges, damping)
-    large = materialize(large)
-    small_scores = _solve_in_tasks(attach(edges, large, "graph", "left_anti"), damping)
-    return small_scores.unionByName(_solve_with_joins(attach(edges, large, "graph", "left_semi"), damping, tolerance))
-
-
-def _solve_in_tasks(edges: DataFrame, damping: float) -> DataFrame:
-    def solve(graph: pa.Table) -> pa.Table:
-        ends = pa.chunked_array(graph["source"].chunks + graph["target"].chunks)
-        nodes = pc.unique(ends)
-        source, target = pc.index_in(ends, value_set=nodes).to_numpy().reshape(2, -1)
-        weight = graph["weight"].to_numpy()
-        chance = damping * weight / np.bincount(source, weight)[source]
-        visits = arriving = np.ones(len(nodes))
-        while arriving.max() > _IN_MEMORY_TOLERANCE:
-            arriving = np.bincount(target, arriving[source] * chance, len(nodes))
-            visits = visits + arriving
-        name = pa.repeat(graph["graph"][0], len(nodes))
-        return pa.table({"graph": name, "node": nodes, "score": visits / visits.sum()})
-
-    schema = edges.select("graph", F.col("source").alias("node"), F.lit(0.0).alias("score")).schema
-    return edges.withColumn("weight", F.col("weight").cast("double")).groupBy("graph").applyInArrow(solve, schema)
-
-
-def _solve_with_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     key = ["graph", "node"]
     edges = with_group_totals(edges.withColumnRenamed("source", "node"), key, leaving=F.sum("weight"))
-    edges = materialize(edges.select(*key, "target", (damping * F.col("weight") / F.col("leaving")).alias("chance")))
+    edges = edges.select(*key, "target", (damping * F.col("weight") / F.col("leaving")).alias("chance"))
     nodes = edges.select("graph", F.explode(F.array("node", "target")).alias("node")).distinct()
-    visits = nodes.withColumn("visits", F.lit(1 / (1 - damping)))
-
-    change = float("inf")
-    # Scaling to 1 can double the error, since the sum is as uncertain as each node.
-    while change > tolerance / (2 + tolerance):
-        arriving = attach(edges, visits, key).select(
-            "graph", F.col("target").alias("node"), (F.col("visits") * F.col("chance")).alias("arriving")
-        )
-        step = (
-            arriving.unionByName(visits.withColumn("arriving", F.lit(1.0)), allowMissingColumns=True)
-            .groupBy(key)
-            .agg(F.sum("arriving").alias("visits"), F.abs(F.sum("arriving") - F.max("visits")).alias("change"))
-        )
-        progress = Observation()
-        visits = materialize(step.observe(progress, F.max("change").alias("change")).drop("change"))
-        change = progress.get["change"]
-
-    visits = with_group_totals(visits, ["graph"], all_visits=F.sum("visits"))
+    # A loop without a chance carries each node, and its visits so far, through a step.
+    is_loop = F.col("chance").isNull()
+    edges = materialize(edges.unionByName(nodes.withColumn("target", F.col("node")), allowMissingColumns=True))
+
+    def advance(visits: DataFrame) -> DataFrame:
+        arrived = F.sum(F.when(is_loop, 1.0).otherwise(F.col("visits") * F.col("chance")))
+        change = F.abs(arrived - F.max(F.when(is_loop, F.col("visits"))))
+        for _ in range(_STEPS_PER_PASS):
+            by_target = attach(edges, visits, key).groupBy("graph", F.col("target").alias("node"))
+            visits = by_target.agg(arrived.alias("visits"), change.alias("change"))
+        return visits
+
+    def has_settled(visits: DataFrame) -> bool:
+        # Scaling to 1 can double the error, since the sum is as uncertain as each node.
+        return visits.where(F.col("change") > tolerance / (2 + tolerance)).isEmpty()
+
+    start = edges.where(is_loop).select(*key, F.lit(1 / (1 - damping)).alias("visits"), F.lit(1.0).alias("change"))
+    visits = with_group_totals(iterate(start, advance, has_settled), ["graph"], all_visits=F.sum("visits"))
     return visits.select(*key, (F.col("visits") / F.col("all_visits")).alias("score"))
