@@ -7,14 +7,15 @@ import string
 from collections import Counter, defaultdict
 from statistics import mean
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, query, read_table, records, tuples
 from tillroll.plans.matching.catalog import likely_barcodes, match_products_without_barcode
 from tillroll.plans.matching.stores import resolve_store_names, retailers_of
-from tillroll.plans.reports.repaired import retailer_sales
+from tillroll.plans.reports.repaired import repair_transactions, retailer_sales
 from tillroll.sources.data_folder import DataFolder
-from tillroll.specs import PRODUCTS
+from tillroll.specs import PRODUCTS, TRANSACTIONS, USERS
 from tillroll.statements import statement
 
 
@@ -41,6 +42,12 @@ def test_variants_of_a_store_name(spark):
     }
 
 
+@pytest.mark.parametrize("unrelated", [{}, {"FOOD LION": 2}])
+def test_a_name_split_into_more_words_is_found_before_noise(spark, unrelated):
+    noisy = "WAL MART thank you come again"
+    assert resolve(spark, {"WALMART": 40, noisy: 1, **unrelated})[noisy] == ("WALMART", None, "trailing_noise")
+
+
 def test_established_retailers_with_similar_names_stay_apart(spark):
     found = resolve(spark, {"FOODWAY": 50, "GOODWAY": 40, "OODWAY": 1, "ABC": 50, "ABD": 1})
     assert {name: retailer for name, (retailer, *_) in found.items() if name != retailer} == {"OODWAY": "FOODWAY"}
@@ -90,27 +97,38 @@ def test_retailer_sales_add_up_the_resolved_names(spark, awkward):
     assert_same_rows(retailer_sales(spark, awkward), expected)
 
 
-def test_products_match_on_the_strongest_evidence(spark):
-    salsa = {"category_2": "Dips", "category_3": "Salsa", "manufacturer": "ACME", "brand": "ZESTY"}
+def test_only_certain_rescans_are_dropped(spark):
+    def receipt(receipt_id: str, user: str, *barcodes: int) -> list[dict]:
+        return [{"receipt_id": receipt_id, "user_id": user, "store_name": "MART", "barcode": code} for code in barcodes]
+
+    lines = [*receipt("1", "ann", 7), *receipt("2", "bob", 7), *receipt("3", "cyd", 7), *receipt("4", "ann", 7)]
+    lines += [*receipt("5", "ann", 1, 2, 3), *receipt("6", "bob", 1, 2, 3)]
+    found = repair_transactions(frame(spark, TRANSACTIONS.schema, lines), frame(spark, USERS.schema, []))
+    assert_same_rows(found.select("receipt_id"), zip("123555"))
+
+
+def test_products_match_on_all_agreeing_columns(spark):
+    salsa = {"category_2": "Dips", "category_3": "Salsa", "manufacturer": "ACME", "brand": "ZESTIFY"}
     catalog = [salsa | {"barcode": 1, "category_4": "Hot"}, *[salsa | {"barcode": n} for n in (2, 3, 3, None)]]
+    catalog += [salsa | {"barcode": 4, "manufacturer": "OTHER", "category_4": "Mild"}]
     delivered = [
-        salsa | {"category_4": "HOT", "brand": "Zesty®"},
+        salsa | {"category_4": "HOT", "brand": "Zestfy®"},
         salsa,
+        salsa | {"manufacturer": "OTHER"},
         salsa | {"brand": "BRAND NOT KNOWN"},
-        salsa | {"category_3": "Hummus"},
         {"category_2": "Dips", "category_3": "Salsa"},
-        # A new product that looks like the second row, and so halves the confidence in that match.
-        salsa | {"barcode": 9},
+        # A row that has its barcode, and so raises the confidence in the first row's kind of match.
+        catalog[0],
     ]
     rows = frame(spark, f"line_no bigint, {PRODUCTS.schema}", [row | {"line_no": n} for n, row in enumerate(delivered)])
     assert_same_rows(
         likely_barcodes(rows, frame(spark, PRODUCTS.schema, catalog)),
         [
-            (0, 1, "brand,description", 1, 1.0),
-            (1, 2, "brand,description", 2, 0.25),
-            (2, 1, "manufacturer,category_3", 3, 1 / 3),
-            (3, 1, "brand,category_2", 3, 1 / 3),
-            (4, None, None, 0, None),
+            (0, "linked", 1, "brand,description", 1, 2 / 3),
+            (1, "ambiguous", None, "brand,description", 2, None),
+            (2, "doubtful", 4, "brand,category_3,manufacturer,category_2", 1, 0.5),
+            (3, "ambiguous", None, "category_3,manufacturer,category_2", 3, None),
+            (4, "unmatched", None, None, 0, None),
         ],
     )
 
@@ -122,12 +140,12 @@ def test_hidden_barcodes_are_found_as_often_as_the_confidence_says(spark, large)
     half_hidden = delivered.withColumn("barcode", F.when(F.col("barcode") % 2 == 0, F.col("barcode")))
     found = records(likely_barcodes(half_hidden, data.products))
 
-    matched = [row for row in found if row["barcode"] is not None]
-    assert len(matched) >= 0.7 * len(found)
-    for low, high in ((0, 1), (0, 0.2), (0.2, 0.5), (0.5, 1)):
-        band = [row for row in matched if low <= row["confidence"] <= high]
-        hit_rate = mean(row["barcode"] == truth[row["line_no"]] for row in band)
-        assert abs(hit_rate - mean(row["confidence"] for row in band)) <= 0.05
+    assert mean(row["status"] != "unmatched" for row in found) >= 0.7
+    for status, least_count, least_precision in (("linked", 500, 0.8), ("doubtful", 1, 0)):
+        links = [row for row in found if row["status"] == status]
+        precision = mean(row["barcode"] == truth[row["line_no"]] for row in links)
+        assert len(links) >= least_count and precision >= least_precision
+        assert abs(precision - mean(row["confidence"] for row in links)) <= 0.05
 
 
 def test_every_product_without_a_barcode_is_answered_once(spark, awkward):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +20,26 @@ from tillroll.scratch import materialize
 from tillroll.sources.data_folder import DataFolder
 from tillroll.specs import LINE_NO, PRODUCTS
 
-# What must agree for a match, from the strongest evidence to the weakest. A category alone is too little.
+# How much agreement in each column says. No two sets of columns have the same sum.
+_EVIDENCE = {"brand": 12, "category_3": 13, "manufacturer": 9, "category_4": 11, "category_2": 6}
+
+
+def _is_telling(columns: tuple[str, ...]) -> bool:
+    """Neither a maker nor a category is enough by itself."""
+    return len({name.startswith("category") for name in columns}) == 2
+
+
+# What may agree in a match, from the strongest evidence to the weakest. `description` is all six
+# columns at once, gaps included.
 MATCH_LEVELS = (
     ("brand", "description"),
-    ("brand", "category_3", "category_4"),
-    ("manufacturer", "category_3", "category_4"),
-    ("brand", "category_3"),
-    ("manufacturer", "description"),
-    ("manufacturer", "category_3"),
-    ("brand", "category_2"),
+    *sorted(
+        filter(_is_telling, (columns for size in range(2, 6) for columns in combinations(_EVIDENCE, size))),
+        key=lambda columns: -sum(_EVIDENCE[name] for name in columns),
+    ),
     ("category_4", "description"),
-    ("manufacturer", "category_2"),
 )
+MIN_CONFIDENCE = 0.6
 
 
 def brand_clusters(products: DataFrame, min_length: int = 6) -> DataFrame:
@@ -55,41 +65,60 @@ def brand_clusters(products: DataFrame, min_length: int = 6) -> DataFrame:
     return clustered.drop("cluster")
 
 
-def likely_barcodes(delivered: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each cleaned product row without a barcode, the catalog entries that it describes best.
+def likely_barcodes(delivered: DataFrame, catalog: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """For each cleaned product row without a barcode, the catalog entry that it describes, if that is clear.
+
+    Entries are ranked by all the columns in which they agree with the row. Case and punctuation are
+    ignored, and all spellings of a brand are one. `matched_on` names the agreeing columns of the best
+    entries, and `candidate_count` counts their barcodes.
 
-    `matched_on` names the strongest level at which any entry agrees, ignoring case and punctuation;
-    `description` there means all six columns. `candidate_count` counts the barcodes that agree, and
-    `barcode` is the least of them.
+    Even a sole candidate can be wrong, since the product may be new; all the more if other delivered rows
+    contest it. So the rows that do have a barcode are matched as well, and `confidence` is how often a
+    candidate of the same kind was right for them, starting from an even chance.
 
-    Even a sole candidate can be wrong, since the product may be new or listed with other gaps. So
-    the rows that do have a barcode are matched as well, and `confidence` is how often they were
-    matched right at the same level with as many candidates, starting from an even chance among those.
+    | `status` | Meaning | `barcode` |
+    | --- | --- | --- |
+    | `linked` | A sole candidate of at least `min_confidence` | The candidate |
+    | `doubtful` | A sole candidate of less, for a curator to check | The candidate |
+    | `ambiguous` | Several equally good candidates | Null |
+    | `unmatched` | No candidate | Null |
     """
-    entries = with_contexts(_comparable(having(catalog, "barcode"), "barcode"), MATCH_LEVELS)
+    delivered = materialize(delivered.withColumnRenamed("barcode", "own_barcode"))
+    catalog = having(catalog, "barcode")
+    spellings = materialize(brand_clusters(catalog.select("brand").union(delivered.select("brand"))))
+
+    entries = with_contexts(_comparable(catalog, spellings, "barcode"), MATCH_LEVELS)
     answers = entries.groupBy(*CONTEXT).agg(
-        F.min("barcode").alias("barcode"), F.count_distinct("barcode").alias("candidate_count")
+        F.when(F.min("barcode") == F.max("barcode"), F.min("barcode")).alias("barcode"),
+        F.count_distinct("barcode").alias("candidate_count"),
     )
-    questions = materialize(_comparable(delivered.withColumnRenamed("barcode", "own_barcode"), LINE_NO, "own_barcode"))
+    questions = materialize(_comparable(delivered, spellings, LINE_NO, "own_barcode"))
     matches = best_answers(questions, LINE_NO, answers, MATCH_LEVELS)
-    matches = with_group_totals(
-        matches.select(LINE_NO, "own_barcode", "barcode", "level", "candidate_count"),
-        ["level", "candidate_count"],
-        checked=F.count("own_barcode"),
-        right=F.count_if(F.col("barcode") == F.col("own_barcode")),
+    matches = matches.select(LINE_NO, "own_barcode", "barcode", "level", "candidate_count")
+    matches = with_group_totals(matches, ["barcode", "level"], contested=F.count("*") > 1)
+    is_right = F.col("barcode") == F.col("own_barcode")
+    hit_rate = (F.count_if(is_right) + 1) / (F.count(is_right) + 2)
+    matches = with_group_totals(matches, ["level", "contested"], hit_rate=hit_rate)
+    status = (
+        F.when(F.isnull("level"), "unmatched")
+        .when(F.isnull("barcode"), "ambiguous")
+        .when(F.col("hit_rate") < min_confidence, "doubtful")
+        .otherwise("linked")
     )
     return matches.where(F.isnull("own_barcode")).select(
         LINE_NO,
+        status.alias("status"),
         "barcode",
         F.get(F.lit([",".join(level) for level in MATCH_LEVELS]), "level").alias("matched_on"),
         or_zero("candidate_count").alias("candidate_count"),
-        ((F.col("right") + 1 / F.col("candidate_count")) / (F.col("checked") + 1)).alias("confidence"),
+        F.when(F.isnotnull("barcode"), F.col("hit_rate")).alias("confidence"),
     )
 
 
-def _comparable(products: DataFrame, *keys: str) -> DataFrame:
+def _comparable(products: DataFrame, spellings: DataFrame, *keys: str) -> DataFrame:
     columns = [name for name in PRODUCTS.columns if name != "barcode"]
-    forms = products.withColumn("brand", real_brand()).select(
+    respelt = attach(products, spellings.select("brand", "canonical_brand"), "brand", "left")
+    forms = respelt.withColumn("brand", real_brand("canonical_brand")).select(
         *keys, *[F.nullif(letters_and_digits(name), F.lit("")).alias(name) for name in columns]
     )
     return forms.withColumn("description", F.array_join(F.array(*columns), "|", ""))

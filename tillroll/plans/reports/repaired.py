@@ -22,10 +22,19 @@ from tillroll.scratch import materialize
 from tillroll.session import run_together
 from tillroll.sources.data_folder import DataFolder
 
+# Different shoppers often buy the same one or two things in one shop on one day.
+MIN_TELLING_ITEMS = 3
 
-def repair_transactions(transactions: DataFrame, users: DataFrame) -> DataFrame:
-    """The lines without those of rescanned receipts, and with mistyped user ids put right where that is certain."""
-    repeats = materialize(rescans(transactions).select("receipt_id"))
+
+def repair_transactions(
+    transactions: DataFrame, users: DataFrame, min_telling_items: int = MIN_TELLING_ITEMS
+) -> DataFrame:
+    """The lines without those of rescanned receipts, and with mistyped user ids put right where that is certain.
+
+    Equal content counts as a rescan only if the same user scanned both, or it has `min_telling_items` items.
+    """
+    is_certain = F.col("same_user") | (F.col("item_count") >= min_telling_items)
+    repeats = materialize(rescans(transactions).where(is_certain).select("receipt_id"))
     repairs = materialize(star.having(id_repairs(transactions, users), "repaired_id").select("user_id", "repaired_id"))
     originals = attach(transactions, repeats, "receipt_id", "left_anti")
     repaired = attach(originals, repairs, "user_id", "left", probe=transactions)
@@ -39,11 +48,12 @@ def repair_products(products: DataFrame) -> DataFrame:
     return repaired.select(products.columns)
 
 
-def brand_ranking_after_repairs(transactions: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+def brand_ranking_after_repairs(
+    transactions: DataFrame, users: DataFrame, products: DataFrame, min_telling_items: int = MIN_TELLING_ITEMS
+) -> DataFrame:
     """Every brand's place and sales among established accounts after the repairs, beside its sales without them."""
-    lines, catalog = run_together(
-        users.sparkSession, [partial(repair_transactions, transactions, users), partial(repair_products, products)]
-    )
+    repairs = [partial(repair_transactions, transactions, users, min_telling_items), partial(repair_products, products)]
+    lines, catalog = run_together(users.sparkSession, repairs)
     before = established_brand_sales(transactions, users, products).toDF("brand", "unrepaired_sales")
     after = with_place(established_brand_sales(lines, users, catalog), [F.desc("total_sales"), "brand"])
     return after.join(before, "brand", "left").select(

@@ -5,7 +5,7 @@ WITH unrepaired AS (
     WITH transactions AS (
         SELECT t.* REPLACE (coalesce(repaired_id, t.user_id) AS user_id)
         FROM stored_transactions t
-        ANTI JOIN $rescanned_receipts USING (receipt_id)
+        ANTI JOIN (FROM $rescanned_receipts WHERE same_user OR item_count >= 3) USING (receipt_id)
         LEFT JOIN $orphan_id_repair USING (user_id)
     ), products AS (
         SELECT barcode, nullif(canonical_brand, 'BRAND NOT KNOWN') AS brand
