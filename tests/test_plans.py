@@ -2,37 +2,42 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import settings
+from tests.support import plan_of, settings
 from tillroll.jobs import all_jobs
 from tillroll.operators.cleaning import clean
 from tillroll.operators.ranking import top_k
 from tillroll.operators.reconcile import mark_duplicates, reconcile_entities, reconcile_items, trace_reconciliation
+from tillroll.plans.markets.categories import sales_tree
 from tillroll.plans.reports.generations import generation_shares
 from tillroll.plans.reports.top_brands import best_selling_brands
 from tillroll.sources.data_folder import DataFolder
 from tillroll.specs import TRANSACTIONS
 
 
-def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        with redirect_stdout(io.StringIO()) as text:
-            rows.explain(mode)
-    return text.getvalue()
-
-
 @pytest.fixture
 def data(spark, awkward):
     return DataFolder(spark, awkward)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """The frames that the test writes as Parquet."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return frames
+
+
 def test_cleaning_shuffles_nothing_and_reads_only_what_is_used(data):
     plan = plan_of(clean(data.export(TRANSACTIONS), TRANSACTIONS).select("barcode"))
     assert "Exchange" not in plan and "ReadSchema: struct<barcode:string>" in plan
@@ -54,6 +59,19 @@ def test_reports_scan_each_table_once_with_filters_pushed_down(data, report, pus
     assert not re.search("receipt_id|store_name|category_4|gender", plan)
 
 
+def test_a_categorys_lines_are_cut_before_they_are_shuffled_to_their_users(without_broadcast, data):
+    plan = plan_of(generation_shares(data.transactions, data.users, data.products))
+    assert plan.index("Exchange hashpartitioning(user_id") < plan.index("SortMergeJoin [barcode")
+
+
+def test_only_aggregated_lines_are_copied_up_the_category_tree(without_broadcast, data, written):
+    sales_tree(data.transactions, data.products)
+    over_lines, over_leaves = map(plan_of, written)
+    assert "stored_transactions" in over_lines and not re.search("Expand|Generate", over_lines)
+    assert "stored_transactions" not in over_leaves and "Expand" not in over_leaves
+    assert set(re.findall(r"Generate.*\n\W*(\w+)", over_leaves)) == {"HashAggregate"}
+
+
 def test_top_lists_are_cut_before_the_shuffle(data):
     order = [F.desc("final_sale")]
     assert "TakeOrderedAndProject" in plan_of(top_k(data.transactions, order, 5))
@@ -99,16 +117,9 @@ def test_spark_splits_the_hot_keys_of_a_sql_statement(spark, without_broadcast,
         "value_frequency",
     ],
 )
-def test_no_step_needs_a_product_python_or_a_growing_broadcast(spark, without_broadcast, awkward, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
-
-    def record_and_write(writer: DataFrameWriter, path: str) -> None:
-        plans.append(writer._df)
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    plans.append(all_jobs()[name](spark, awkward))
-    for plan in map(plan_of, plans):
+def test_no_step_needs_a_product_python_or_a_growing_broadcast(spark, without_broadcast, awkward, written, name):
+    written.append(all_jobs()[name](spark, awkward))
+    for plan in map(plan_of, written):
         assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
         broadcast_sources = re.findall(r"BroadcastExchange.*\n\W*(\w+)", plan)
         assert set(broadcast_sources) <= {"LocalTableScan"}

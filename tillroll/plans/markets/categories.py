@@ -81,17 +81,21 @@ def sales_tree(transactions: DataFrame, products: DataFrame) -> DataFrame:
     `depth` 0 is everything. It also tells a subtotal from a node whose category is null.
     """
     lines = star.sold(transactions).select("barcode", "receipt_id", "user_id", "final_sale")
-    nodes = materialize(
+    leaves = materialize(
         star.join_products(lines, products, *TREE_LEVELS)
-        .rollup(*TREE_LEVELS)
-        .agg(
-            (len(TREE_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum(star.WEIGHT).alias("line_count"),
-            F.count_distinct("receipt_id").alias("receipts"),
-            F.count_distinct("user_id").alias("buyers"),
-            or_zero(star.weighted_sum("final_sale")).alias("total_sales"),
-        )
+        .groupBy(*TREE_LEVELS, "receipt_id", "user_id")
+        .agg(F.sum(star.WEIGHT).alias("line_count"), star.weighted_sum("final_sale").alias("total_sales"))
     )
+    # Each measure is reduced as far as it can be before it is copied to the levels above.
+    sums = leaves.groupBy(*TREE_LEVELS).agg(*[F.sum(name).alias(name) for name in ("line_count", "total_sales")])
+    parts = _at_every_depth(sums)
+    for column, name in (("receipt_id", "receipts"), ("user_id", "buyers")):
+        members = _at_every_depth(leaves.select(*TREE_LEVELS, column).distinct())
+        counts = members.groupBy("depth", *TREE_LEVELS).agg(F.count_distinct(column).alias(name))
+        parts = parts.unionByName(counts, allowMissingColumns=True)
+    measures = [or_zero(F.sum(name)).alias(name) for name in ("line_count", "receipts", "buyers", "total_sales")]
+    nodes = materialize(parts.groupBy("depth", *TREE_LEVELS).agg(*measures))
+
     path, depth = F.array(*TREE_LEVELS), F.col("depth")
     parents = nodes.where(depth < len(TREE_LEVELS)).select(
         F.slice(path, 1, depth).alias("parent"), F.col("total_sales").alias("parent_sales")
@@ -108,6 +112,12 @@ def sales_tree(transactions: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def _at_every_depth(leaves: DataFrame) -> DataFrame:
+    """Each row once for its leaf and once for every node above that."""
+    copies = leaves.withColumn("depth", F.explode(F.lit(list(range(len(TREE_LEVELS) + 1)))))
+    return copies.withColumns({name: F.when(F.col("depth") > n, F.col(name)) for n, name in enumerate(TREE_LEVELS)})
+
+
 @job
 def category_brand_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three leading brands of every minor category, their market shares and its concentration."""

@@ -15,8 +15,11 @@ from tillroll.functions import ColumnOrName, as_column
 from tillroll.functions.dates import birthday, whole_days
 from tillroll.operators.sizing import measured
 from tillroll.operators.skew import attach
+from tillroll.scratch import materialize
 
 WEIGHT = "weight"
+# In users or products that are collapsed already: the number of rows that each stands for.
+LISTINGS = "_listings"
 
 # Six months, judged at the time of the scan so that a report does not change as time passes.
 ESTABLISHED_DAYS = 183
@@ -79,18 +82,26 @@ def join_totals_to_products(totals: DataFrame, products: DataFrame, *columns: Co
     return totals.join(_listings(having(products, "barcode"), "barcode", columns, WEIGHT), "barcode")
 
 
+def collapsed(dimension: DataFrame, *columns: str) -> DataFrame:
+    """These columns of the users or products, prepared once for the many joins of a stream."""
+    return materialize(dimension.groupBy(*columns).agg(F.count("*").alias(LISTINGS)))
+
+
 def weighted_sum(measure: ColumnOrName) -> Column:
     """Aggregate: the measure's sum over the rows that weighted rows stand for; null if it is always null."""
     return F.sum(as_column(measure) * F.col(WEIGHT))
 
 
 def _listings(dimension: DataFrame, key: str, columns: tuple[ColumnOrName, ...], count_as: str) -> DataFrame:
+    if LISTINGS in dimension.columns:
+        return dimension.select(key, *columns, F.col(LISTINGS).alias(count_as))
     return dimension.groupBy(key, *columns).agg(F.count("*").alias(count_as))
 
 
 def _join_listings(
     lines: DataFrame, dimension: DataFrame, key: str, columns: tuple[ColumnOrName, ...], probe: DataFrame | None
 ) -> DataFrame:
-    joined = attach(lines, measured(_listings(dimension, key, columns, "_listings")), key, probe=probe)
-    weight = F.col("_listings") * F.col(WEIGHT) if WEIGHT in lines.columns else F.col("_listings")
-    return joined.withColumn(WEIGHT, weight).drop("_listings")
+    listings = _listings(dimension, key, columns, LISTINGS)
+    joined = attach(lines, listings if LISTINGS in dimension.columns else measured(listings), key, probe=probe)
+    weight = F.col(LISTINGS) * F.col(WEIGHT) if WEIGHT in lines.columns else F.col(LISTINGS)
+    return joined.withColumn(WEIGHT, weight).drop(LISTINGS)
