@@ -16,6 +16,7 @@ class Folder:
         self._root = self._path(location)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location: str = self._root.toString()
+        self.name: str = self._root.getName()
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
@@ -28,6 +29,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._child(subfolder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._child(name))

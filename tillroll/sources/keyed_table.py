@@ -2,39 +2,60 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.table import Notes, Table
+from tillroll.sources.table import Notes, Segment, Table
 
 _WRITTEN_IN = "_written_in"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Changed rows are appended to `table`, and reading takes the newest row of each `key`.
+    """Changed rows are appended to the `buckets` of `table`, and reading takes the newest row of each `key`.
 
-    Once `max_segments` writes have piled up, the next one folds them into one.
+    Once a bucket has more than `max_segments` writes, its newest ones of similar size are folded into
+    one. An upsert folds only a few buckets, and a large old write is left alone until the newer ones
+    have caught up with it. A row is thus rewritten a logarithmic number of times, and the table never
+    at once. The number of buckets is fixed by the first upsert.
     """
 
     table: Table
     key: Sequence[str]
-    max_segments: int = 100
+    max_segments: int = 16
+    buckets: int = 16
 
     def upsert(self, changes: DataFrame, notes: Notes | None = None) -> None:
         """Add rows that are unique by key, superseding earlier rows of their keys. Nulls in keys match."""
+        buckets = self.table.notes().get("buckets", self.buckets)
         stamped = changes.withColumn(_WRITTEN_IN, F.lit(self.table.version))
-        if len(self.table.segments()) < self.max_segments:
-            self.table.append(stamped, notes=notes)
-        else:
-            self.table.replace(self._newest(stamped.unionByName(self.table.read())), notes=notes)
+        piles = self.table.piles(self.table.stage(stamped, F.pmod(F.xxhash64(*self.key), F.lit(buckets)))).values()
+        # Folding takes at least half of a full bucket's writes, so this many buckets keep up with any stream.
+        for pile in sorted(piles, key=len, reverse=True)[: math.ceil(2 * buckets / self.max_segments)]:
+            if len(pile) > self.max_segments:
+                start = self._first_to_fold(pile)
+                (folded,) = self.table.stage(self._newest(self.table.read_segments(pile[start:], stamped.schema)))
+                pile[start:] = [Segment(folded.path, pile[0].partition)]
+        segments = [segment for pile in piles for segment in pile]
+        self.table.commit(segments, stamped.schema, {**(notes or {}), "buckets": buckets})
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._newest(self.table.read()).drop(_WRITTEN_IN)
+        """The current row of every key. The oldest write of each bucket, in time the largest, is only filtered."""
+        piles, schema = self.table.piles().values(), self.table.read(partitions=()).schema
+        settled = self.table.read_segments([pile[0] for pile in piles], schema)
+        recent = self.table.read_segments([segment for pile in piles for segment in pile[1:]], schema)
+        unchanged = settled.join(recent, [settled[name].eqNullSafe(recent[name]) for name in self.key], "left_anti")
+        return unchanged.unionByName(self._newest(recent)).drop(_WRITTEN_IN)
+
+    def _first_to_fold(self, pile: list[Segment]) -> int:
+        sizes, start = list(map(self.table.size, pile)), (len(pile) - 1) // 2
+        while start and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        return start
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*rows.drop(*self.key).columns)

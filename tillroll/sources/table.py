@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,8 @@ Notes = Mapping[str, Any]
 
 _PARTITION = "part"
 _NO_MONTH = "undated"
+# This many appends to a partition are folded into one if together they are smaller than this.
+_SMALL_APPENDS, _SMALL_BYTES = 16, 128 * 1024**2
 
 
 class Segment(NamedTuple):
@@ -71,23 +74,34 @@ class Table:
         """Whether a write has ever been completed. Half-written files do not count."""
         return self.version > 0
 
-    def notes(self) -> Notes:
-        """The notes of the latest commit."""
-        return self._latest()["notes"] if self.exists() else {}
+    def notes(self, version: int | None = None) -> Notes:
+        """The notes of the latest commit, or of an earlier `version`."""
+        return self._commit(version or self.version)["notes"] if self.exists() else {}
 
     def segments(self) -> list[Segment]:
         """The folders that hold the current rows, oldest first."""
         return [Segment(*segment) for segment in self._latest()["segments"]] if self.exists() else []
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or only of the named ones."""
-        commit = self._latest()
-        locations = [
-            f"{self.location}/{path}"
-            for path, partition in commit["segments"]
-            if partitions is None or partition in partitions
-        ]
-        return self.spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*locations)
+    def piles(self, added: Sequence[Segment] = ()) -> dict[str | None, list[Segment]]:
+        """The segments of each partition, oldest first, as they would be with the `added` ones."""
+        piles = defaultdict(list)
+        for segment in [*self.segments(), *added]:
+            piles[segment.partition].append(segment)
+        return piles
+
+    def size(self, segment: Segment) -> int:
+        """The bytes of a segment's files."""
+        return self._folder.size(segment.path)
+
+    def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of all partitions or only of the named ones, as they are now or were at an earlier `version`."""
+        commit = self._commit(version) if version else self._latest()
+        segments = [Segment(*entry) for entry in commit["segments"] if partitions is None or entry[1] in partitions]
+        return self.read_segments(segments, StructType.fromJson(commit["schema"]))
+
+    def read_segments(self, segments: Iterable[Segment], schema: StructType) -> DataFrame:
+        """The rows of some segments, committed or not."""
+        return self.spark.read.schema(schema).parquet(*[f"{self.location}/{segment.path}" for segment in segments])
 
     def replace(self, rows: DataFrame, partition_by: Column | None = None, notes: Notes | None = None) -> None:
         """Make `rows` the whole content."""
@@ -103,8 +117,15 @@ class Table:
         self.commit(kept + self.stage(rows, partition_by), rows.schema, notes)
 
     def append(self, rows: DataFrame, partition_by: Column | None = None, notes: Notes | None = None) -> None:
-        """Add `rows` to the content."""
-        self.commit(self.segments() + self.stage(rows, partition_by), rows.schema, notes)
+        """Add `rows` to the content. Many small appends are folded together, so commits grow with the data alone."""
+        added = self.stage(rows, partition_by)
+        piles = self.piles(added)
+        for partition in (segment.partition for segment in added):
+            newest = piles[partition][-_SMALL_APPENDS:]
+            if len(newest) == _SMALL_APPENDS and sum(map(self.size, newest)) < _SMALL_BYTES:
+                (folded,) = self.stage(self.read_segments(newest, rows.schema).hint("rebalance"))
+                piles[partition][-_SMALL_APPENDS:] = [Segment(folded.path, partition)]
+        self.commit([segment for pile in piles.values() for segment in pile], rows.schema, notes)
 
     def stage(self, rows: DataFrame, partition_by: Column | None = None) -> list[Segment]:
         """Write `rows` to new folders that no reader sees before they are committed."""
@@ -131,7 +152,10 @@ class Table:
     def _latest(self) -> dict[str, Any]:
         if not self.exists():
             raise FileNotFoundError(f"No table has been written at {self.location}")
-        return json.loads(self._folder.read_text(_commit_file(self._version)))
+        return self._commit(self._version)
+
+    def _commit(self, version: int) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(_commit_file(version)))
 
 
 def _commit_file(version: int) -> str:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -108,15 +110,14 @@ class Feed:
             yield
 
 
-def await_all(streams: Iterable[StreamingQuery]) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
-    streams = list(streams)
-    try:
-        while not all([stream.awaitTermination(1) for stream in streams]):
-            continue
-    finally:
-        for stream in streams:
-            stream.stop()
+def batch_number() -> Column:
+    """The number of the micro-batch that a row of a stream is in. Spark tells its tasks, but has no function for it."""
+
+    @F.arrow_udf("bigint")
+    def number(rows: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
+
+    return number.asNondeterministic()(F.lit(True))
 
 
 def replay(rows: DataFrame, arrivals: int = 3) -> Iterator[Feed]:

@@ -7,38 +7,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.jobs import job
-from tillroll.operators.cleaning import as_delivered, clean, inspect_cells, where_cleaned, with_entity
+from tillroll.operators.cleaning import as_delivered, clean, inspect_cells, with_entity
 from tillroll.operators.reconcile import reconcile_items
-from tillroll.scratch import scratch_folder
+from tillroll.scratch import materialize, scratch_folder
 from tillroll.sources.data_folder import DataFolder
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.table import Table
 from tillroll.specs import LINE_NO, TRANSACTIONS
-from tillroll.streaming.feed import Feed, await_all, replay
+from tillroll.streaming.feed import Batch, Feed, batch_number, replay
 
 
-def start_distinct_ingest(feed: Feed, records: Table, rejects: Table) -> list[StreamingQuery]:
+def start_distinct_ingest(feed: Feed, records: Table, rejects: Table) -> StreamingQuery:
     """Append each distinct cleaned row to `records` once, however late its copies come.
 
-    Rows without a receipt id or scan time go to `rejects` as delivered.
+    Rows without a receipt id or scan time go to `rejects` as delivered. The feed is read and cleaned once.
     """
-    rows = inspect_cells(feed.read(TRANSACTIONS.delivery_schema), TRANSACTIONS)
-    is_complete = F.col("receipt_id").isNotNull() & F.col("scan_date").isNotNull()
+    is_incomplete = F.isnull("receipt_id") | F.isnull("scan_date")
     # `dropDuplicates` would send every copy of a row to one task, while an aggregate combines them
-    # first. A row is new if it was first seen at the start time of this batch, which Spark saves.
-    new_records = (
-        where_cleaned(rows, is_complete)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(TRANSACTIONS.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    # first. A row is new if no other batch than the present one has held it.
+    new_rows = (
+        inspect_cells(feed.read(TRANSACTIONS.delivery_schema), TRANSACTIONS)
+        .select(*TRANSACTIONS.columns, F.when(is_incomplete, F.struct(as_delivered(TRANSACTIONS))).alias("rejected"))
+        .withColumn("batch", batch_number())
+        .groupBy(*TRANSACTIONS.columns, "rejected")
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
         .where("is_new")
-        .drop("is_new")
     )
-    incomplete = where_cleaned(rows, ~is_complete).select(as_delivered(TRANSACTIONS))
-    return [
-        feed.start(new_records, records, lambda batch: records.append(batch.rows, notes=batch.notes)),
-        feed.start(incomplete, rejects, lambda batch: rejects.append(batch.rows, notes=batch.notes)),
-    ]
+
+    def append(batch: Batch) -> None:
+        rows = materialize(batch.rows)
+        if not batch.is_in(rejects):
+            rejects.append(rows.where(F.isnotnull("rejected")).select("rejected.*"), notes=batch.notes)
+        records.append(rows.where(F.isnull("rejected")).select(TRANSACTIONS.columns), notes=batch.notes)
+
+    return feed.start(new_rows, records, append)
 
 
 def item_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -63,7 +65,7 @@ def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark)
     records, rejects = Table(spark, f"{folder}/transactions"), Table(spark, f"{folder}/rejects")
     for feed in replay(DataFolder(spark, data_dir).export(TRANSACTIONS)):
-        await_all(start_distinct_ingest(feed, records, rejects))
+        start_distinct_ingest(feed, records, rejects).awaitTermination()
     return records.read()
 
 

@@ -23,7 +23,7 @@ from tillroll.specs import TRANSACTIONS
 from tillroll.streaming.feed import Batch, Feed, replay
 
 
-def hourly_defects(delivery: DataFrame, users: DataFrame) -> DataFrame:
+def hourly_defects(delivery: DataFrame, user_ids: DataFrame) -> DataFrame:
     """Per hour of scanning, the delivered rows and those with a word for a quantity, a gap or an unknown user."""
     counts = {
         "row_count": F.count("*"),
@@ -31,7 +31,7 @@ def hourly_defects(delivery: DataFrame, users: DataFrame) -> DataFrame:
         "no_sale_rows": F.count_if(F.isnull("final_sale")),
         "no_barcode_rows": F.count_if(F.isnull("barcode")),
     }
-    known_users = star.accounts(users).select("user_id", F.lit(True).alias("known"))
+    known_users = user_ids.withColumn("known", F.lit(True))
     # Counting first leaves a busy user one row per hour in the join.
     return (
         inspect_cells(delivery, TRANSACTIONS)
@@ -48,9 +48,10 @@ def hourly_defects(delivery: DataFrame, users: DataFrame) -> DataFrame:
 
 def start_quality_monitor(feed: Feed, users: DataFrame, hours: Table) -> StreamingQuery:
     """Keep `hourly_defects` of all arrived deliveries in `hours`. Late rows count in their own hour."""
+    user_ids = materialize(star.accounts(users).select("user_id"))
 
     def add_batch(batch: Batch) -> None:
-        hours.replace(_added(hourly_defects(batch.rows, users), hours, ["scan_hour"]), notes=batch.notes)
+        hours.replace(_added(hourly_defects(batch.rows, user_ids), hours, ["scan_hour"]), notes=batch.notes)
 
     return feed.start(feed.read(TRANSACTIONS.delivery_schema), hours, add_batch)
 
@@ -63,6 +64,7 @@ def start_brand_ranking(
     `totals` holds the sales of every brand, since late lines can lift any of them into the lead. A
     batch reads and rewrites only the months that it has lines in.
     """
+    users, products = star.collapsed(users, "id", "created_date"), star.collapsed(products, "barcode", "brand")
 
     def add_batch(batch: Batch) -> None:
         sales = materialize(established_brand_sales(batch.rows, users, products, scan_month=month_of("scan_date")))

@@ -7,65 +7,121 @@ busiest user by the calendar, where Spark's session windows would sort all their
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.dates import elapsed_seconds, month_of
+from tillroll.functions import ColumnOrName
+from tillroll.functions.dates import elapsed_seconds
 from tillroll.functions.measures import as_double
 from tillroll.jobs import job
+from tillroll.operators.sizing import estimated_bytes
 from tillroll.operators.skew import attach
 from tillroll.plans.star import having
 from tillroll.scratch import materialize, scratch_folder
 from tillroll.session import run_together
 from tillroll.sources.data_folder import DataFolder
-from tillroll.sources.table import Table, month_partition, months_of
+from tillroll.sources.table import Table
 from tillroll.specs import TRANSACTIONS
 from tillroll.streaming.feed import Batch, Feed, replay
 
 MAX_PAUSE_SECONDS = 30 * 60
 
+_BYTES_PER_PART = 1024**3
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Divides a table into parts: periods of some `days`, and `buckets` of users within each period."""
+
+    days: int = 1
+    buckets: int = 16
+
+    @classmethod
+    def fitting(cls, history: DataFrame) -> Grid:
+        """The finest grid whose parts of this history are worth a file each."""
+        parts = max(history.sparkSession.sparkContext.defaultParallelism, estimated_bytes(history) // _BYTES_PER_PART)
+        days = max(history.select(cls().period("scan_date")).distinct().count(), 1)
+        return cls(math.ceil(days / parts), math.ceil(parts / days))
+
+    def period(self, time: ColumnOrName) -> Column:
+        """The number of the period that holds a time."""
+        return _slot(time, self.days * 24 * 60 * 60)
+
+    def bucket(self) -> Column:
+        """The number of a row's bucket."""
+        return F.pmod(F.xxhash64("user_id"), F.lit(self.buckets))
+
+    def part(self, period: ColumnOrName) -> Column:
+        """The name of the part that holds a row of the given period."""
+        return F.concat_ws("_", period, self.bucket())
+
+    def extents(self, spans: DataFrame, start: ColumnOrName, end: ColumnOrName) -> list[Row]:
+        """Each bucket and period in which spans start, with the last period they reach; at most one row per part."""
+        return spans.groupBy(self.bucket(), self.period(start)).agg(F.max(self.period(end))).collect()
+
+    @staticmethod
+    def parts(extents: Iterable[tuple[int, int, int]]) -> set[str]:
+        """The names of all parts within the extents."""
+        return {f"{period}_{bucket}" for bucket, first, last in extents for period in range(first, last + 1)}
+
 
 @dataclass(frozen=True)
 class SessionTracker:
-    """Keeps one row per session in `sessions`, divided by the month of its first scan.
+    """Keeps one row per session in `sessions`, in the part of the `grid` that holds its first scan.
 
     A late line may extend a session or join two. Their distinct receipts cannot be added up, so
     `scans` keeps totals per user, slot and receipt, from which only the changed sessions are recounted.
+    A batch reads the parts around its own lines, and rewrites only those that a changed session covers.
     """
 
     scans: Table
     sessions: Table
     max_pause_seconds: int = MAX_PAUSE_SECONDS
+    grid: Grid = Grid()
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Start or resume tracking the transactions that arrive in `feed`."""
+        if (layout := self.scans.notes().get("layout", self._layout)) != self._layout:
+            raise ValueError(f"The tables were written with the days, buckets and pause {layout}")
         lines = having(feed.read(TRANSACTIONS.schema), "user_id", "scan_date")
         lines = lines.select("user_id", "scan_date", "receipt_id", "final_sale", self._slot("scan_date").alias("slot"))
         return feed.start(lines, self.sessions, self._add)
 
+    @property
+    def _layout(self) -> list[int]:
+        return [self.grid.days, self.grid.buckets, self.max_pause_seconds]
+
     def _add(self, batch: Batch) -> None:
-        steps = [partial(self._record_scans, batch), partial(materialize, self._changed_spans(batch.rows))]
+        steps = [partial(self._record_scans, batch), lambda: materialize(self._changed_spans(batch.rows))]
         _, spans = run_together(self.sessions.spark, steps)
 
         changed = spans.where("opens_session").select("user_id", "first_scan", "last_scan")
-        every_month = F.sequence(month_of("first_scan"), month_of("last_scan"), F.expr("INTERVAL 1 MONTH"))
-        months = months_of(changed.select(F.explode(every_month).alias("month")), "month")
-        current = self._recount(changed, months)
+        extents, longest = self.grid.extents(changed, "first_scan", "last_scan"), self._longest()
+        for bucket, first, last in extents:
+            longest[bucket] = max(longest[bucket], last - first)
+        parts = self.grid.parts(extents)
+        current = self._recount(changed, parts)
         if self.sessions.exists():
             superseded = spans.where(~F.col("is_new")).select("user_id", F.col("start").alias("first_scan"))
-            current = current.unionByName(self.sessions.read(months).join(superseded, superseded.columns, "left_anti"))
-        self.sessions.replace_partitions(current, month_partition("first_scan"), months, batch.notes)
+            current = current.unionByName(self.sessions.read(parts).join(superseded, superseded.columns, "left_anti"))
+        part = self.grid.part(self.grid.period("first_scan"))
+        self.sessions.replace_partitions(current, part, parts, {**batch.notes, "longest": longest})
+
+    def _longest(self) -> list[int]:
+        """For each bucket, how many periods before its last one any session has started."""
+        return self.sessions.notes().get("longest", [0] * self.grid.buckets)
 
     def _record_scans(self, batch: Batch) -> None:
         if not batch.is_in(self.scans):
-            totals = batch.rows.groupBy("user_id", "slot", "receipt_id", month_of("scan_date").alias("month")).agg(
-                F.count("*").alias("line_count"), F.sum("final_sale").alias("total_sales")
-            )
-            self.scans.append(totals, month_partition("month"), batch.notes)
+            totals = batch.rows.groupBy("user_id", "slot", "receipt_id", self.grid.period("scan_date").alias("period"))
+            totals = totals.agg(F.count("*").alias("line_count"), F.sum("final_sale").alias("total_sales"))
+            self.scans.append(totals, self.grid.part("period"), {**batch.notes, "layout": self._layout})
 
     def _changed_spans(self, lines: DataFrame) -> DataFrame:
         """The new slots and earlier sessions that make up each session which the lines change.
@@ -93,14 +149,16 @@ class SessionTracker:
     def _within_reach(self, lines: DataFrame) -> DataFrame:
         """The sessions close enough in time to their user's new lines for these to change them."""
         earliest, latest = F.col("start") - self._max_pause(), F.col("end") + self._max_pause()
-        recent = self.sessions.read().where(F.col("last_scan") >= _time_spans(lines).select(earliest).scalar())
+        time, longest = F.col("scan_date"), self._longest()
+        extents = self.grid.extents(lines, time - self._max_pause(), time + self._max_pause())
+        parts = self.grid.parts((bucket, first - longest[bucket], last) for bucket, first, last in extents)
         is_close = (F.col("last_scan") >= earliest) & (F.col("first_scan") <= latest)
-        return recent.join(_time_spans(lines, "user_id"), "user_id").where(is_close)
+        return self.sessions.read(parts).join(_time_spans(lines, "user_id"), "user_id").where(is_close)
 
-    def _recount(self, sessions: DataFrame, months: list[str]) -> DataFrame:
+    def _recount(self, sessions: DataFrame, parts: set[str]) -> DataFrame:
         slots = sessions.withColumn("slot", F.explode(F.sequence(self._slot("first_scan"), self._slot("last_scan"))))
         return (
-            attach(self.scans.read(months), slots, ["user_id", "slot"])
+            attach(self.scans.read(parts), slots, ["user_id", "slot"])
             .groupBy(sessions.columns)
             .agg(
                 F.sum("line_count").alias("line_count"),
@@ -110,13 +168,17 @@ class SessionTracker:
         )
 
     def _slot(self, time: str) -> Column:
-        seconds = F.floor(elapsed_seconds(F.lit("1970-01-01").cast("timestamp_ntz"), time)).cast("bigint")
-        return F.floor(seconds / self.max_pause_seconds)
+        return _slot(time, self.max_pause_seconds)
 
     def _max_pause(self) -> Column:
         return F.make_dt_interval(secs=F.lit(self.max_pause_seconds))
 
 
+def _slot(time: ColumnOrName, slot_seconds: int) -> Column:
+    seconds = F.floor(elapsed_seconds(F.lit("1970-01-01").cast("timestamp_ntz"), time)).cast("bigint")
+    return F.floor(seconds / slot_seconds)
+
+
 def _time_spans(lines: DataFrame, *keys: str) -> DataFrame:
     return lines.groupBy(*keys).agg(F.min("scan_date").alias("start"), F.max("scan_date").alias("end"))
 
@@ -124,8 +186,9 @@ def _time_spans(lines: DataFrame, *keys: str) -> DataFrame:
 @job
 def stream_scan_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the history in, with restarts, and return every user's sittings. Large ones reveal bulk scanning."""
-    folder = scratch_folder(spark)
-    tracker = SessionTracker(Table(spark, f"{folder}/scans"), Table(spark, f"{folder}/sessions"))
-    for feed in replay(DataFolder(spark, data_dir).transactions):
+    folder, history = scratch_folder(spark), DataFolder(spark, data_dir).transactions
+    scans, sessions = Table(spark, f"{folder}/scans"), Table(spark, f"{folder}/sessions")
+    tracker = SessionTracker(scans, sessions, grid=Grid.fitting(history))
+    for feed in replay(history):
         tracker.start(feed).awaitTermination()
     return tracker.sessions.read()
