@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import csv
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from tests.support import tuples
 from tillroll.cli import main
+from tillroll.plans.loading.store import Store, load_csv_folder
+from tillroll.specs import TRANSACTIONS
 
 USER, RECEIPT = "a" * 24, "aaaaaaaa-bbbb-cccc-dddd-00000000000"
 
@@ -54,6 +58,29 @@ def test_load_report_and_query(spark, tmp_path):
     assert run_to_csv(tmp_path / "answer", "sql", store, text, "--parameter", "state", "NY") == [["not listed"]]
 
 
+def test_imperfect_files_become_a_whole_exported_scorecard(spark, tmp_path):
+    broken = f'"{RECEIPT}4,2024-06-01,2024-06-02,MART'
+    more_lines = f"{RECEIPT}3,7/4/2024,7/4/2024 09:30,MART,{USER},12,1\n{broken}\n"
+    for name, text in FILES.items():
+        (tmp_path / name).write_text(text + more_lines * (name == "transactions.csv"))
+    with pytest.raises(SystemExit, match="1 lines of transactions are malformed"):
+        main(["load", str(tmp_path), str(tmp_path / "store"), "--lenient", "--rescue-dates", "--strict"])
+
+    store = Store(spark, str(tmp_path / "store"))
+    audit = run_to_csv(tmp_path / "audit", "load", str(tmp_path), store.location, "--lenient", "--rescue-dates")
+    assert audit[1] == ["transactions", "6", "1", "3", "2", "2"]
+    ((file_name, text),) = tuples(store.rejects(TRANSACTIONS).read().drop("line_no"))
+    assert file_name.endswith("/transactions.csv") and text == broken
+
+    plain = load_csv_folder(spark, str(tmp_path), str(tmp_path / "plain"))
+    for loaded, scanned in ((store, datetime(2024, 7, 4, 9, 30)), (plain, None)):
+        assert tuples(loaded.transactions.where("final_sale IS NULL").select("scan_date", "barcode")) == [(scanned, 12)]
+
+    main(["export", store.location, str(tmp_path / "exports")])
+    header, row = (tmp_path / "exports" / "brand_scorecard.csv").read_text().splitlines()
+    assert header.endswith("users_in_table,distinct_users") and row == "1,ZESTY,Salsa,2,4.5,2.25,3.0,1.5,2,2,1"
+
+
 def test_jobs_are_listed_and_run_by_name(spark, small, capsys):
     main(["jobs"])
     assert "null_profile" in capsys.readouterr().out

@@ -4,9 +4,18 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import Stopped, assert_same_rows, files_below, frame, query, stopping_at_commit, tuples
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    files_below,
+    frame,
+    query,
+    stopping_at_commit,
+    tuples,
+    write_data_folder,
+)
 from tillroll.plans.loading.screening import InvalidDelivery, parse_csv_lines, split_off_invalid_rows
-from tillroll.plans.loading.store import Store, deliver_as_csv, ensure_store
+from tillroll.plans.loading.store import Store, deliver_as_csv, ensure_store, ingest_csv_folder
 from tillroll.plans.reports.publishing import brand_scorecard, sales_share_by_generation, top_brands_by_sales
 from tillroll.plans.reports.self_service import enriched_transactions, sql_text_report
 from tillroll.sources.data_folder import DataFolder
@@ -85,6 +94,14 @@ def test_broken_csv_lines_are_kept_as_they_came(spark, tmp_path):
     assert tuples(rejects.read()) == [lines[1]]
 
 
+def test_the_last_file_by_name_wins_whatever_the_names_hold(spark, tmp_path):
+    names = ["", "../x", "_hidden", "a b.csv", "a.csv.gz", "é/:*"]
+    lines = [(name, text) for n, name in reversed(list(enumerate(names))) for text in ("", f"r,,,,,,,{n}", f"own {n}")]
+    data_dir = write_data_folder(tmp_path, transaction_csv_lines=[(n, *line) for n, line in enumerate(lines)])
+    found = ingest_csv_folder(spark, data_dir).selectExpr("receipt_id", "int(final_sale)")
+    assert_same_rows(found, [("r", 5), *((f"own {n}", None) for n in range(6))])
+
+
 def test_reports_share_a_store_and_come_back_in_order(spark, awkward, tmp_path):
     first = top_brands_by_sales(spark, awkward, str(tmp_path))
     store = files_below(tmp_path / "store")

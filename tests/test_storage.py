@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from datetime import date
 from functools import partial
 from itertools import product
@@ -15,16 +16,16 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, settings, tuples
-from tillroll.plans.loading.database_copy import database_load_and_read
-from tillroll.scratch import materialize, scratch_folder, scratch_scope, shared_root
+from tillroll.plans.loading.database_copy import database_load_and_read, reports_on_existing_database
+from tillroll.scratch import iterate, materialize, scratch_folder, scratch_scope, shared_root
 from tillroll.session import run_together
 from tillroll.sources.csv_delivery import CsvDelivery
 from tillroll.sources.data_folder import DataFolder
-from tillroll.sources.database import Database, scratch_database
+from tillroll.sources.database import Database, UnsuitableDatabase, scratch_database
 from tillroll.sources.keyed_table import KeyedTable
-from tillroll.sources.results import ResultFolder
+from tillroll.sources.results import ExportFolder, ResultFolder
 from tillroll.sources.table import Table, month_partition
-from tillroll.specs import TABLES, TEXT, USERS, TableSpec
+from tillroll.specs import PRODUCTS, TABLES, TEXT, USERS, TableSpec
 
 NOTES = TableSpec("notes", {"key": TEXT, "text": TEXT}, "key", ("key",))
 
@@ -90,7 +91,7 @@ def test_a_large_partition_is_written_by_several_tasks(spark, table):
 
 
 def test_upserts_supersede_rows_and_are_folded_together(spark, table):
-    keyed, expected = KeyedTable(table, ["key"], max_segments=3), {}
+    keyed, expected = KeyedTable(table, ["key"], max_segments=3, buckets=1), {}
     for changes in ({"a": "1", None: "1"}, {"a": None, "b": "2"}, {None: "3"}, {"b": "4"}, {"a": "5"}):
         keyed.upsert(frame(spark, NOTES.schema, changes.items()))
         expected |= changes
@@ -98,6 +99,43 @@ def test_upserts_supersede_rows_and_are_folded_together(spark, table):
     assert len(table.segments()) == 2
 
 
+def test_small_upserts_never_rewrite_the_bulk_of_a_table(spark, table):
+    def rows(count: int, version: int):
+        return spark.range(count).withColumn("noise", F.xxhash64("id", F.lit(version)))
+
+    keyed = KeyedTable(table, ["id"], max_segments=4, buckets=4)
+    keyed.upsert(rows(20_000, 0))
+    bulk = set(table.segments())
+    for version in range(1, 9):
+        before = set(table.segments())
+        keyed.upsert(rows(40, version))
+        assert len({segment.partition for segment in before - set(table.segments())}) <= 2
+    assert bulk < set(table.segments()) and max(map(len, table.piles().values())) <= 5
+    assert_same_rows(keyed.read(), rows(20_000, 0).where("id >= 40").union(rows(40, 8)))
+
+
+def test_many_small_appends_are_folded(spark, table):
+    for number in range(17):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert len(table.segments()) == 2
+    assert_same_rows(table.read(), spark.range(17))
+
+
+def test_an_export_is_one_plain_file_that_keeps_every_value(spark, tmp_path):
+    texts = [None, "", "NA", " pad ", '"', 'a,"b"\\', "#", "two\r\nlines\r\n", "\x00", "😀"]
+    values = [(text, -n, 1e9 / 7**n) for n, text in enumerate(texts)]
+    rows = frame(spark, "text string, place int, share double", values)
+    exports = ExportFolder(spark, str(tmp_path / "new"))
+    for name, result in (("Empty", rows.limit(0)), ("Texts", rows.limit(1)), ("TEXTS", rows)):
+        exports.save(name, result, F.desc("place"))
+
+    assert tuples(exports.read("texts", rows.schema)) == tuples(rows)
+    assert sorted(path.name for path in (tmp_path / "new").glob("[!._]*")) == ["empty.csv", "texts.csv"]
+    assert (tmp_path / "new" / "empty.csv").read_text() == "text,place,share\n"
+    with open(tmp_path / "new" / "texts.csv", newline="", encoding="utf-8") as file:
+        assert [record["text"] for record in csv.DictReader(file)] == [text or "" for text in texts]
+
+
 def test_a_result_replaces_only_its_own_name(spark, tmp_path):
     results = ResultFolder(spark, str(tmp_path / "new" / "results"))
     for name, count in (("Top_Brands", 5), ("Other", 2), ("TOP_BRANDS", 10)):
@@ -125,6 +163,13 @@ def test_a_scope_gives_back_its_own_scratch_folders_only(spark):
     assert [Path(folder).exists() for folder in (before, *inside, scratch_folder(spark))] == [True, False, False, True]
 
 
+def test_a_loop_keeps_only_its_last_state(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    last = iterate(spark.range(4), lambda rows: materialize(rows).offset(1), lambda rows: rows.count() == 1)
+    assert last.count() == len(set(shared.iterdir()) - before) == 1
+
+
 def test_text_survives_csv_files(spark, tmp_path):
     pieces = ['"', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "#", "\x00", "\ufeff", "😀", "a"]
     texts = ["".join(parts) for length in (1, 2, 3) for parts in product(pieces, repeat=length)] + [None, "x" * 10**5]
@@ -142,7 +187,7 @@ def test_a_broken_csv_row_is_not_read_into_the_wrong_columns(spark, tmp_path, br
 
 
 @pytest.mark.parametrize("multiline", [True, False])
-def test_plain_csv_files_are_numbered_in_file_order(spark, tmp_path, multiline):
+def test_plain_csv_files_are_numbered_in_file_order(spark, tmp_path, caplog, multiline):
     (tmp_path / "notes.csv").mkdir()
     sizes = {"a": 5, "b": 3000, "c": 0, "d": 700}
     for name, size in sizes.items():
@@ -153,6 +198,7 @@ def test_plain_csv_files_are_numbered_in_file_order(spark, tmp_path, multiline):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         found = CsvDelivery(spark, str(tmp_path), numbered=False, multiline=multiline).read(NOTES)
         assert_same_rows(found, [(line_no, *row) for line_no, row in enumerate(rows, start=1)])
+    assert ("read by one task" in caplog.text) == multiline
 
 
 @pytest.mark.parametrize("spec", TABLES, ids=lambda spec: spec.name)
@@ -193,3 +239,34 @@ def test_a_miscounted_database_load_leaves_the_old_table(spark, monkeypatch):
         with pytest.raises(RuntimeError, match="received 2 rows"):
             database.replace(USERS, new)
         assert_same_rows(database.read(USERS), old)
+
+
+@pytest.mark.parametrize("url", ["jdbc:mysql://nowhere.invalid/receipts", "receipts.db"])
+def test_an_unknown_kind_of_database_is_refused_before_any_connection(spark, small, url):
+    with pytest.raises(UnsuitableDatabase, match="jdbc:postgresql:"):
+        database_load_and_read(spark, small, url)
+
+
+def test_reports_need_only_the_declared_columns_of_someone_elses_tables(spark, tmp_path):
+    tables = {"products": "catalog", "transactions": 'app."Scanned Lines"'}
+    text_columns = ", ".join(f"{name} VARCHAR(20)" for name in PRODUCTS.columns[:-1])
+    with scratch_database(spark) as database:
+        report = partial(reports_on_existing_database, spark, "unused", database.url, work_dir=str(tmp_path))
+        database._execute(
+            f"CREATE TABLE catalog ({text_columns}, barcode BIGINT)",
+            """CREATE TABLE "Scanned Lines" (receipt_id CLOB, purchase_date TIMESTAMP, scan_date TIMESTAMP,
+               store_name CLOB, user_id CLOB, barcode BIGINT,
+               final_quantity DECIMAL(18,4), final_sale DECIMAL(18,4))""",
+            "INSERT INTO catalog (category_2, brand, barcode)"
+            " VALUES ('Dips & Salsa', 'A', -3), ('Dips & Salsa ', 'B', 2)",
+            'INSERT INTO "Scanned Lines" (barcode, final_quantity, final_sale)'
+            " VALUES (-3, 1, 4), (-3, 1, 4), (2, 1, 9)",
+        )
+        for names, fault in ((tables, "no readable table users"), (tables | {"users": "catalog"}, "lacks the columns")):
+            with pytest.raises(UnsuitableDatabase, match=fault):
+                report(tables=names)
+        assert not any(tmp_path.iterdir())
+
+        database.replace(USERS, frame(spark, USERS.schema, []))
+        assert spark.read.jdbc(database.url, "users").columns == USERS.columns
+        assert tuples(report(tables=tables).select("report", "label", "total_sales")) == [("brand_scorecard", "A", 8.0)]

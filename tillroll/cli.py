@@ -1,4 +1,4 @@
-"""The command line: load a store, publish its reports, ask SQL of it, or run any job by name."""
+"""The command line: load a store, publish or export its reports, ask SQL of it, or run any job by name."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tillroll.jobs import all_jobs
 from tillroll.plans.loading.screening import InvalidDelivery
 from tillroll.plans.loading.store import Store
-from tillroll.plans.reports.publishing import digest, publish_all
+from tillroll.plans.reports.publishing import digest, export_all, publish_all
 from tillroll.plans.reports.self_service import run_sql
 from tillroll.session import build_session
 from tillroll.sources.csv_delivery import CSV_OPTIONS, CsvDelivery
@@ -55,7 +55,8 @@ def _run(arguments: argparse.Namespace) -> DataFrame:
 
 
 def _load(arguments: argparse.Namespace) -> DataFrame:
-    store = Store(build_session(), arguments.store, arguments.strict, arguments.keep_items)
+    options = {name: getattr(arguments, name) for name in ("strict", "keep_items", "rescue_dates", "lenient")}
+    store = Store(build_session(), arguments.store, **options)
     store.load_missing(CsvDelivery(store.spark, arguments.source, arguments.numbered, not arguments.no_line_breaks))
     return store.audit()
 
@@ -67,6 +68,11 @@ def _report(arguments: argparse.Namespace) -> DataFrame:
     return digest(results).orderBy("report", "place")
 
 
+def _export(arguments: argparse.Namespace) -> DataFrame:
+    exported = export_all(Store(build_session(), arguments.store), arguments.folder)
+    return exported.groupBy("report").count().withColumnRenamed("count", "rows").orderBy("report")
+
+
 def _sql(arguments: argparse.Namespace) -> DataFrame:
     store = Store(build_session(), arguments.store)
     tables = {spec.name: store.table(spec).read() for spec in TABLES}
@@ -91,7 +97,10 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", parents=[output], help="load the tables that a store lacks from CSV files")
     load.add_argument("source", help="the folder with products.csv, transactions.csv and users.csv")
     load.add_argument("store")
-    load.add_argument("--numbered", action="store_true", help="each row starts with its line number")
+    layout = load.add_mutually_exclusive_group()
+    layout.add_argument("--numbered", action="store_true", help="each row starts with its line number")
+    layout.add_argument("--lenient", action="store_true", help="pad short rows and set broken lines aside")
+    load.add_argument("--rescue-dates", action="store_true", help="also read times such as 7/4/2024 or Jul 4, 2024")
     load.add_argument("--no-line-breaks", action="store_true", help="values hold none, so large files can be split")
     load.add_argument("--strict", action="store_true", help="refuse a table with any invalid cell")
     load.add_argument("--keep-items", action="store_true", help="keep every item of a duplicated receipt")
@@ -102,6 +111,11 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("results")
     report.set_defaults(command=_report)
 
+    export = commands.add_parser("export", parents=[output], help="write the headline reports as plain CSV files")
+    export.add_argument("store")
+    export.add_argument("folder")
+    export.set_defaults(command=_export)
+
     sql = commands.add_parser("sql", parents=[output], help="query a store's products, transactions and users")
     sql.add_argument("store")
     sql.add_argument("text")

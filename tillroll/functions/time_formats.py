@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName
-from tillroll.functions.cells import captured
+from tillroll.functions.cells import captured, parse_time
 from tillroll.functions.measures import record
 
 MONTH_NAMES = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
@@ -41,3 +41,8 @@ def recognize_time(text: ColumnOrName, formats: Mapping[str, str] = TIME_FORMATS
     """A struct of `format_name` and `recovered` for the first form that fits, or null."""
     readings = [record(format_name=name, recovered=parse_formatted_time(text, form)) for name, form in formats.items()]
     return F.get(F.filter(F.array(*readings), lambda reading: reading["recovered"].isNotNull()), 0)
+
+
+def parse_any_time(text: ColumnOrName) -> Column:
+    """The time that the text spells in ISO 8601 or, failing that, in one of `TIME_FORMATS`."""
+    return F.coalesce(parse_time(text), *[parse_formatted_time(text, form) for form in TIME_FORMATS.values()])

@@ -27,25 +27,40 @@ class InvalidDelivery(ValueError):
     """A strict load met cells that are unreadable or fail their check. Nothing was published."""
 
 
-def parse_csv_lines(lines: DataFrame, spec: TableSpec, rejects: Table) -> DataFrame:
-    """Bind the fields of CSV lines to the declared columns by position, and set broken lines aside.
+def split_csv_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Bind the fields of CSV lines to the declared columns by position. A short row is padded with nulls.
 
-    `lines` holds `line_no`, `file_name` and `line_text`. Each file's first line and blank lines are
-    dropped. A line with bad quoting or too many fields is `malformed`: it has no values, and its
-    text goes to `rejects`. Missing tokens become null, but nothing is trimmed or typed.
+    `lines` holds `line_no`, `file_name` and `line_text`, which are kept. Each file's first line and blank
+    lines are dropped. A line with bad quoting or too many fields is `malformed` and has no values.
+    Missing tokens become null, but nothing is trimmed or typed.
     """
     headers = measured(lines.groupBy("file_name").agg(F.min(LINE_NO).alias(LINE_NO)).select(LINE_NO))
-    records = (
+    fields = (
         lines.where(F.trim("line_text") != "")
         .join(headers, LINE_NO, "left_anti")
         .withColumn("malformed", ~is_well_formed("line_text", len(spec.columns)))
+        .withColumn("fields", F.when(~F.col("malformed"), split_fields("line_text")))
     )
-    rejects.replace(records.where("malformed").select(LINE_NO, "file_name", "line_text"))
-
-    fields = records.withColumn("fields", F.when(~F.col("malformed"), split_fields("line_text")))
     bound = fields.withColumns({name: unquote(F.get("fields", index)) for index, name in enumerate(spec.columns)})
     values = [null_if_missing(name).alias(name) for name in spec.columns]
-    return bound.select(LINE_NO, "file_name", "malformed", *values)
+    return bound.select(LINE_NO, "file_name", "line_text", "malformed", *values)
+
+
+def broken_lines(split: DataFrame) -> DataFrame:
+    """The malformed ones among split lines, as they came."""
+    return split.where("malformed").select(LINE_NO, "file_name", "line_text")
+
+
+def sound_rows(split: DataFrame, spec: TableSpec) -> DataFrame:
+    """The other split lines, as a delivery."""
+    return split.where(~F.col("malformed")).select(LINE_NO, *spec.columns)
+
+
+def parse_csv_lines(lines: DataFrame, spec: TableSpec, rejects: Table) -> DataFrame:
+    """Split CSV lines into their values, and write the text of the malformed ones to `rejects`."""
+    split = split_csv_lines(lines, spec)
+    rejects.replace(broken_lines(split))
+    return split.drop("line_text")
 
 
 def clean_and_flag_ids(delivery: DataFrame, spec: TableSpec) -> DataFrame:

@@ -14,7 +14,7 @@ from tillroll.functions.measures import record
 from tillroll.jobs import job
 from tillroll.operators.cleaning import check, column_checks
 from tillroll.operators.reconcile import reconcile_entities, reconcile_items
-from tillroll.plans.loading.screening import InvalidDelivery
+from tillroll.plans.loading.screening import InvalidDelivery, broken_lines, sound_rows, split_csv_lines
 from tillroll.scratch import materialize, scratch_folder, scratch_scope
 from tillroll.session import run_together
 from tillroll.sources.csv_delivery import CsvDelivery
@@ -33,12 +33,17 @@ class Store:
         strict: Whether an invalid cell refuses a delivery, instead of being reported.
         keep_items: Whether a load keeps one row per receipt item. By default a receipt id is taken
             to be unique, and a duplicated receipt keeps only one of its items.
+        rescue_dates: Whether times such as `7/4/2024` are read too, instead of becoming null.
+        lenient: Whether CSV files are read line by line, with short rows padded and broken lines set
+            aside. Such files carry no line numbers, and their values no line breaks.
     """
 
     spark: SparkSession
     location: str
     strict: bool = False
     keep_items: bool = False
+    rescue_dates: bool = False
+    lenient: bool = False
 
     @property
     def transactions(self) -> DataFrame:
@@ -59,22 +64,29 @@ class Store:
         """The table of this specification, loaded or not."""
         return Table(self.spark, f"{self.location}/{spec.name}")
 
+    def rejects(self, spec: TableSpec) -> Table:
+        """The lines that the last lenient load of a table could not split, with their files' names."""
+        return Table(self.spark, f"{self.location}/rejects/{spec.name}")
+
     def missing(self, specs: Sequence[TableSpec] = TABLES) -> list[TableSpec]:
         """The tables that have never been completely written."""
         return [spec for spec in specs if not self.table(spec).exists()]
 
     @scratch_scope()
-    def load(self, delivery: DataFrame, spec: TableSpec) -> None:
+    def load(self, delivery: DataFrame, spec: TableSpec, broken: DataFrame | None = None) -> None:
         """Clean, validate and reconcile delivered rows, and replace the table with them.
 
         Text is parsed only once. Counts are taken by the tasks that write, so they need no pass of
         their own and stay exact when tasks are retried. They are logged and committed with the table.
+        Lines that were too `broken` to become rows replace the table's rejects.
         """
         validation, written = Observation(), Observation()
-        checked = check(delivery, spec).observe(validation, column_checks(spec).alias("checks"))
+        checked = check(delivery, spec.rescuing_dates if self.rescue_dates else spec)
+        checked = checked.observe(validation, column_checks(spec).alias("checks"))
         cleaned = materialize(checked.select(LINE_NO, *spec.columns))
         checks = validation.get["checks"]
         _report_failures(checks, self.strict)
+        rejected = {} if broken is None else {"rows_rejected": self._reject(broken, spec)}
 
         counted = self._reconcile(cleaned, spec).observe(
             written, F.count("*").alias("kept"), F.count_if("reconciled").alias("reconciled")
@@ -82,7 +94,8 @@ class Store:
         rows, table = counted.select(spec.columns), self.table(spec)
         segments = table.stage(rows)
         audit = {
-            "rows_read": checks[0].row_count,
+            "rows_read": checks[0].row_count + sum(rejected.values()),
+            **rejected,
             "rows_kept": written.get["kept"],
             "rows_removed": checks[0].row_count - written.get["kept"],
             "entities_reconciled": written.get["reconciled"],
@@ -90,18 +103,35 @@ class Store:
         table.commit(segments, rows.schema, {"audit": audit, "checks": [column.asDict() for column in checks]})
         log.info("Loaded %s: %s", spec.name, audit)
 
+    @scratch_scope()
+    def load_files(self, source: CsvDelivery, spec: TableSpec) -> None:
+        """Replace the table with what its CSV files hold. A strict load refuses broken lines as well."""
+        if not self.lenient:
+            self.load(source.read(spec), spec)
+            return
+        split = materialize(split_csv_lines(source.read_lines(spec), spec))
+        self.load(sound_rows(split, spec), spec, broken_lines(split))
+
     def load_missing(self, source: CsvDelivery, specs: Sequence[TableSpec] = TABLES) -> list[str]:
         """Load the missing tables side by side, and return their names."""
         missing = self.missing(specs)
-        run_together(self.spark, [partial(self.load, source.read(spec), spec) for spec in missing])
+        run_together(self.spark, [partial(self.load_files, source, spec) for spec in missing])
         return [spec.name for spec in missing]
 
     def audit(self, specs: Sequence[TableSpec] = TABLES) -> DataFrame:
         """How many rows the load of each table read, kept and removed, and how many entities it reconciled."""
-        audits = [record(table_name=spec.name, **self.table(spec).notes()["audit"]) for spec in specs]
-        rows = self.spark.tvf.inline(F.array(*audits))
+        audits = {spec.name: self.table(spec).notes()["audit"] for spec in specs}
+        zeros = dict.fromkeys(max(audits.values(), key=len), 0)
+        rows = self.spark.tvf.inline(F.array(*[record(table_name=name, **zeros | own) for name, own in audits.items()]))
         return rows.select("table_name", *[F.col(name).cast("bigint") for name in rows.columns[1:]])
 
+    def _reject(self, broken: DataFrame, spec: TableSpec) -> int:
+        count = broken.count()
+        if count and self.strict:
+            raise InvalidDelivery(f"{count} lines of {spec.name} are malformed")
+        self.rejects(spec).replace(broken)
+        return count
+
     def _reconcile(self, cleaned: DataFrame, spec: TableSpec) -> DataFrame:
         if self.keep_items and spec.item_columns:
             return reconcile_items(cleaned, spec).withColumn("reconciled", F.col("copies") > 1)
@@ -130,6 +160,15 @@ def ensure_store(spark: SparkSession, source: str, location: str) -> Store:
     return store
 
 
+def load_csv_folder(
+    spark: SparkSession, source: str, location: str, spec: TableSpec = TRANSACTIONS, rescue_dates: bool = False
+) -> Store:
+    """Replace one table of the store at `location` with the plain, possibly imperfect CSV files at `source`."""
+    store = Store(spark, location, rescue_dates=rescue_dates, lenient=True)
+    store.load_files(CsvDelivery(spark, source), spec)
+    return store
+
+
 def deliver_as_csv(data: DataFolder, specs: Sequence[TableSpec] = TABLES) -> CsvDelivery:
     """Lay a data folder's exports down as the CSV files in which a source system sends them."""
     source = CsvDelivery(data.spark, scratch_folder(data.spark))
@@ -162,6 +201,14 @@ def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, PRODUCTS)
 
 
+@job
+def ingest_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the unparsed transaction files: pad short rows, reject broken lines, rescue dates and reconcile."""
+    source = CsvDelivery(spark, scratch_folder(spark))
+    source.write_lines(DataFolder(spark, data_dir).csv_lines, TRANSACTIONS)
+    return load_csv_folder(spark, source.location, scratch_folder(spark), rescue_dates=True).transactions
+
+
 @job
 def build_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a store with a stop and two restarts, and return the audit of what reconciliation removed.

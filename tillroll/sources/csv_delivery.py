@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.ranking import with_running_totals
+from tillroll.operators.ranking import with_place, with_running_totals
+from tillroll.operators.sizing import estimated_bytes, split_bytes
 from tillroll.operators.skew import attach
 from tillroll.scratch import materialize
 from tillroll.specs import LINE_NO, TableSpec
@@ -15,10 +17,12 @@ from tillroll.specs import LINE_NO, TableSpec
 # RFC 4180: quotes are escaped by doubling, and backslashes and padding belong to the value.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Left at its default, the last option makes the parser swallow NUL characters in quoted values.
-_READ_OPTIONS = {**CSV_OPTIONS, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
+READ_OPTIONS = {**CSV_OPTIONS, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 
 ROWS_PER_FILE = 1_000_000
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CsvDelivery:
@@ -45,19 +49,46 @@ class CsvDelivery:
         """`line_no` and the declared columns as text, bound by position whatever the header says.
 
         A row with another number of fields fails the read, since its values would land in the wrong
-        columns. Files that may be broken can go through `parse_csv_lines`, which sets such lines aside.
+        columns. For files that may be broken, see `read_lines`.
         """
         schema = spec.delivery_schema if self.numbered else spec.text_schema
-        rows = self.spark.read.options(**_READ_OPTIONS, multiLine=self.multiline).csv(self._path(spec), schema)
+        rows = self.spark.read.options(**READ_OPTIONS, multiLine=self.multiline).csv(self._path(spec), schema)
+        if self.multiline and estimated_bytes(rows) > split_bytes(self.spark) * len(rows.inputFiles()):
+            log.warning("Each large file of %s is read by one task, since its values may hold line breaks", spec.name)
         return rows if self.numbered else _number_in_file_order(rows)
 
+    def write_lines(self, lines: DataFrame, spec: TableSpec) -> None:
+        """Lay `line_text` down in `line_no` order, in one file per `file_name`. Inner line breaks become spaces.
+
+        A name may hold what no path can. So each file lies in a folder that is named after its place among
+        the names, and after as much of its own name as is safe.
+        """
+        names = with_place(lines.select("file_name").distinct(), ["file_name"])
+        safe_name = F.substring(F.regexp_replace("file_name", r"[^\w.-]", "_"), 1, 100)
+        names = materialize(names.select("file_name", F.format_string("%012d-%s", "place", safe_name).alias("file")))
+        ordered = attach(lines, names, "file_name").repartition("file").sortWithinPartitions("file", LINE_NO)
+        ordered.select("file", F.translate("line_text", "\r\n", "  ")).write.partitionBy("file").text(self._path(spec))
+
+    def read_lines(self, spec: TableSpec) -> DataFrame:
+        """`line_no`, `file_name` and `line_text` of every line, unparsed. Large files are split between tasks.
+
+        Lines are numbered in the order of the files' paths, then of their position in the file.
+        """
+        files = self.spark.read.text(self._path(spec), recursiveFileLookup=True)
+        return _number_in_file_order(files.select(_file_path().alias("file_name"), F.col("value").alias("line_text")))
+
     def _path(self, spec: TableSpec) -> str:
         return f"{self.location}/{spec.name}.csv"
 
 
+def _file_path() -> Column:
+    """The path of a row's file as it is spelt. Spark gives it as an escaped address, which sorts differently."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def _number_in_file_order(rows: DataFrame) -> DataFrame:
     """Number rows from 1 without sorting them: only the blocks of the files are put in order."""
-    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    block = F.struct(_file_path().alias("file_path"), "_metadata.file_block_start")
     placed = materialize(rows.select("*", block.alias("_block"), F.monotonically_increasing_id().alias("_row")))
     blocks = placed.groupBy("_block").agg(F.count("*").alias("_size"), F.max("_row").alias("_last_row"))
     blocks = with_running_totals(blocks, ["_block"], _last_line=F.col("_size"))

@@ -7,11 +7,13 @@ table, so another table needs only another specification.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column
 
 from tillroll.functions import as_column, cells
+from tillroll.functions.time_formats import parse_any_time
 
 LINE_NO = "line_no"
 
@@ -42,6 +44,7 @@ GENDER = CellType(parse=cells.fold_spellings)
 RECEIPT_ID = CellType(check=lambda value: value.rlike(cells.RECEIPT_ID_FORM))
 USER_ID = CellType(check=lambda value: value.rlike(cells.USER_ID_FORM))
 TIME = CellType("datetime", "timestamp_ntz", cells.parse_time)
+ANY_TIME = replace(TIME, parse=parse_any_time)
 BARCODE = CellType("integer", "bigint", cells.parse_whole_number, missing_value=-1)
 # The source writes "zero" on the copy of an item that lacks the amount. Read as 0, it would
 # contradict the copy that has it.
@@ -98,6 +101,12 @@ class TableSpec:
         """The schema of a delivery: each row's unique position in it, then its cells as text."""
         return f"{LINE_NO} bigint, {self.text_schema}"
 
+    @cached_property
+    def rescuing_dates(self) -> TableSpec:
+        """The same table, but also reading times that are not ISO 8601, such as `7/4/2024`."""
+        types = {name: ANY_TIME if cell is TIME else cell for name, cell in self.cell_types.items()}
+        return replace(self, cell_types=types)
+
 
 PRODUCTS = TableSpec(
     name="products",
