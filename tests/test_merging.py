@@ -4,7 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import Stopped, assert_same_rows, files_below, frame, query, stopping_at_commit, tuples
+from tests.support import (
+    TABLE_SCHEMAS,
+    Stopped,
+    assert_same_rows,
+    files_below,
+    frame,
+    query,
+    stopping_at_commit,
+    tuples,
+)
 from tillroll.plans.merging.dimensions import apply_product_delivery, apply_user_delivery
 from tillroll.plans.merging.history import (
     apply_transaction_delivery,
@@ -13,6 +22,8 @@ from tillroll.plans.merging.history import (
     with_latest_outcomes,
 )
 from tillroll.plans.merging.ledger import Delivery
+from tillroll.plans.merging.warehouse import Consignment, Warehouse
+from tillroll.plans.reports.publishing import Snapshot
 from tillroll.sources.data_folder import DataFolder
 from tillroll.sources.table import Table, month_partition
 from tillroll.specs import PRODUCTS, TRANSACTIONS, USERS
@@ -96,8 +107,48 @@ def test_a_refreshed_summary_equals_a_rebuilt_one(spark, tmp_path, table, reject
 
     first, second = delivery_of(spark, ("moves", 3, 20), ("new", 4, 4)), delivery_of(spark, ("new", 5, 5))
     for delivery in (first, first, second, first):
-        refresh_brand_sales(summary, table.read(), delivery, products)
+        refresh_brand_sales(summary, table, delivery, products)
         apply_transaction_delivery(table, delivery, rejects)
         assert_same_rows(summary.read(), monthly_brand_sales(table.read(), products))
     assert january in summary.segments()
     assert [segment.partition for segment in summary.segments()] == ["2024-01-01", "2024-03-01", "2024-05-01"]
+
+    too_late = delivery_of(spark, ("quiet", 1, 11))
+    apply_transaction_delivery(table, too_late, rejects)
+    with pytest.raises(ValueError, match="before merging"):
+        refresh_brand_sales(summary, table, too_late, products)
+    assert not too_late.is_in(summary)
+
+
+def test_readers_of_a_warehouse_see_whole_states_only(spark, tmp_path):
+    def sales() -> list[set]:
+        state = warehouse.read()
+        totals = [state["monthly_brand_sales"], state["brand_scorecard"]]
+        by_brand = [rows.groupBy("brand").sum("total_sales") for rows in totals]
+        by_brand.append(state["transactions"].join(state["products"], "barcode").groupBy("brand").sum("final_sale"))
+        return [set(tuples(rows)) for rows in by_brand]
+
+    dip = {"line_no": 1, "barcode": 1, "brand": "OLD", "category_2": "Dips & Salsa"}
+    stored = {PRODUCTS: [dip], TRANSACTIONS: lines(("quiet", 1, 1), ("moves", 2, 2)), USERS: []}
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.create(Snapshot(*[frame(spark, spec.schema, rows) for spec, rows in stored.items()]))
+
+    renamed = frame(spark, PRODUCTS.delivery_schema, [dip | {"brand": "NEW"}])
+    first = Consignment({PRODUCTS: renamed, TRANSACTIONS: delivery_of(spark, ("moves", 3, 20), ("new", 3, 300)).rows})
+    # A made-up file with one broken line.
+    user_lines = [(1, "u.csv", "header"), (2, "u.csv", "ann"), (3, "u.csv", '"broken')]
+    second = Consignment.of_csv_lines({USERS: frame(spark, TABLE_SCHEMAS["transaction_csv_lines"], user_lines)})
+
+    for stop in ("transactions", "states"):
+        with stopping_at_commit(warehouse.table(stop)), pytest.raises(Stopped):
+            warehouse.apply(first)
+        assert sales() == [{("OLD", 3)}] * 3
+    with pytest.raises(RuntimeError, match="half applied"):
+        warehouse.apply(second)
+
+    assert warehouse.apply(first) and warehouse.apply(second)
+    files = files_below(tmp_path)
+    assert not warehouse.apply(first) and files_below(tmp_path) == files
+    assert sales() == [{("NEW", 321)}] * 3
+    assert tuples(warehouse.read()["users"].select("id")) == [("ann",)]
+    assert tuples(warehouse.table("rejects/users_lines").read().drop("delivery_id")) == user_lines[2:]

@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_of
 from tillroll.functions.measures import as_double, or_zero
 from tillroll.jobs import job
+from tillroll.operators import union_all
 from tillroll.operators.skew import attach
 from tillroll.plans import star
 from tillroll.plans.merging.ledger import Delivery, deliveries_of, working_copy
-from tillroll.scratch import materialize, scratch_scope
+from tillroll.scratch import materialize, scratch_folder, scratch_scope
 from tillroll.session import run_together
 from tillroll.sources.data_folder import DataFolder
-from tillroll.sources.table import Table, month_partition, months_of
+from tillroll.sources.table import Notes, Table, month_partition, months_of
 from tillroll.specs import TRANSACTIONS
 
 _SUMMARY_KEY = ["purchase_month", "brand"]
+_SUMMARISED_COLUMNS = ["receipt_id", "purchase_date", "barcode", "final_quantity", "final_sale"]
 
 
 @scratch_scope()
@@ -59,20 +61,37 @@ def monthly_brand_sales(transactions: DataFrame, products: DataFrame) -> DataFra
 
 
 @scratch_scope()
-def refresh_brand_sales(summary: Table, history: DataFrame, delivery: Delivery, products: DataFrame) -> None:
+def refresh_brand_sales(summary: Table, history: Table, delivery: Delivery, products: DataFrame) -> None:
     """Bring a summary, divided by purchase month, up to date with a delivery, once.
 
-    `history` holds the lines that the summary was made from. Those of resent receipts are taken out
-    of it and the delivered ones are put in, so only the changed lines are totalled.
+    The lines that the delivery replaces are looked up in `history`, so this comes before the merge. A
+    history that has taken other deliveries than the summary is refused.
     """
     if delivery.is_in(summary):
         return
-    items = materialize(delivery.items())
-    columns = ["receipt_id", "purchase_date", "barcode", "final_quantity", "final_sale"]
-    leaving = _lines_of_receipts(history.select(columns), items).withColumn("sign", F.lit(-1))
-    entering = items.select(columns).withColumn("sign", F.lit(1))
-    changes = materialize(_signed_totals(leaving.unionByName(entering), products))
+    if deliveries_of(history) != deliveries_of(summary):
+        raise ValueError("The history is not the one that the summary was made from. Refresh before merging.")
+    changes = receipt_changes(history.read(), materialize(delivery.items()), products)
+    add_to_summary(summary, changes, delivery.entry_for(summary))
 
+
+def receipt_changes(history: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """What delivered items add to the summary, less what the lines of their resent receipts had added."""
+    leaving = _lines_of_receipts(history.select(_SUMMARISED_COLUMNS), items).withColumn("sign", F.lit(-1))
+    entering = items.select(_SUMMARISED_COLUMNS).withColumn("sign", F.lit(1))
+    return _signed_totals(leaving.unionByName(entering), products)
+
+
+def catalog_changes(history: DataFrame, old_products: DataFrame, new_products: DataFrame) -> DataFrame:
+    """How the summary of `history` changes where barcodes gain or lose listings under a brand."""
+    versions = [rows.withColumn("sign", F.lit(sign)) for sign, rows in ((-1, old_products), (1, new_products))]
+    listings = union_all(versions).groupBy("barcode", "brand").agg(F.sum("sign").alias(star.LISTINGS))
+    return monthly_brand_sales(history, materialize(listings.where(F.col(star.LISTINGS) != 0)))
+
+
+def add_to_summary(summary: Table, changes: DataFrame, notes: Notes) -> None:
+    """Add signed changes to the months that they touch, and drop the groups that are left without lines."""
+    changes = materialize(changes)
     months = months_of(changes, "purchase_month")
     refreshed = (
         summary.read(months)
@@ -81,7 +100,7 @@ def refresh_brand_sales(summary: Table, history: DataFrame, delivery: Delivery,
         .agg(F.sum("line_count").alias("line_count"), F.sum("total_sales").alias("total_sales"))
         .where(F.col("line_count") > 0)
     )
-    summary.replace_partitions(refreshed, month_partition("purchase_month"), months, delivery.entry_for(summary))
+    summary.replace_partitions(refreshed, month_partition("purchase_month"), months, notes)
 
 
 def _lines_of_receipts(lines: DataFrame, items: DataFrame) -> DataFrame:
@@ -118,5 +137,7 @@ def refresh_monthly_brand_sales(spark: SparkSession, data_dir: str) -> DataFrame
     stored_sales = monthly_brand_sales(data.transactions, data.products)
     summary, delivery, _ = working_copy(stored_sales, data, TRANSACTIONS, month_partition("purchase_month"))
     before = summary.read().select(*_SUMMARY_KEY, as_double("total_sales").alias("previous_sales"))
-    refresh_brand_sales(summary, data.transactions, delivery, data.products)
+    history = Table(spark, scratch_folder(spark))
+    history.replace(data.transactions.select(_SUMMARISED_COLUMNS))
+    refresh_brand_sales(summary, history, delivery, data.products)
     return summary.read().withColumn("total_sales", as_double("total_sales")).join(before, _SUMMARY_KEY, "left")

@@ -36,8 +36,7 @@ class Delivery:
     @classmethod
     def fingerprinted(cls, rows: DataFrame, spec: TableSpec) -> Delivery:
         """The delivery under an id made from its content, so that it is recognised under any file name."""
-        count, digest = rows.agg(F.count("*"), F.hex(or_zero(F.bit_xor(row_hash(rows.columns))))).first()
-        return cls(rows, spec, f"{count}-{digest}")
+        return cls(rows, spec, fingerprint(rows))
 
     def keyed(self) -> DataFrame:
         """The cleaned rows that name their entity."""
@@ -66,6 +65,12 @@ class Delivery:
             rejects.append(rows.withColumn("delivery_id", F.lit(self.id)), notes=self.entry_for(rejects))
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that depends on all of some distinct rows, but not on their order."""
+    count, digest = rows.agg(F.count("*"), F.hex(or_zero(F.bit_xor(row_hash(rows.columns))))).first()
+    return f"{count}-{digest}"
+
+
 def deliveries_of(table: Table) -> list[str]:
     """The ids of the deliveries that the table has taken, oldest first."""
     return table.notes().get("deliveries", [])
