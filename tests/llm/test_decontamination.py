@@ -31,7 +31,7 @@ def slid_overlaps(texts: list[str], items: list[str]) -> list[tuple]:
 def test_two_swapped_words_are_found_wherever_they_fall_and_three_are_not(spark):
     dice = random.Random(1)
     item, swaps = prose(dice, 13), [places for count in range(4) for places in combinations(range(13), count)]
-    texts = [f"{prose(dice, n % 9)} {with_swaps(dice, item, places)} {prose(dice, n % 4)}" for n, places in enumerate(swaps)]
+    texts = [f"{prose(dice, n % 9)} {with_swaps(dice, item, own)} {prose(dice, n % 4)}" for n, own in enumerate(swaps)]
     found = find_overlaps(documents(spark, enumerate(texts)), documents(spark, [(5, item)], ITEMS))
     assert_same_rows(found, [(n, 5, n % 9, n % 9 + 13, 0, len(own)) for n, own in enumerate(swaps) if len(own) < 3])
 

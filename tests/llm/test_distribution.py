@@ -35,7 +35,7 @@ def test_bucket_mates_meet_exactly_once(spark, without_broadcast):
 
 def test_a_bucket_with_a_third_of_all_nodes_becomes_small_tiles(spark, without_broadcast):
     bucket = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
-    members = spark.range(15_000).select(F.col("id").alias("node"), F.lit(0).alias("n_shingles"), bucket.alias("bucket"))
+    members = spark.range(15_000).select("id", F.lit(0), bucket).toDF("node", "n_shingles", "bucket")
     sizes = materialize(plan_tiles(members)).groupBy("tile").count()
     tiles, largest = sizes.agg(F.count("*"), F.max("count")).first()
     assert tiles == 20 * 21 // 2 and largest < 600

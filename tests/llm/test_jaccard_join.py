@@ -27,7 +27,8 @@ def all_pairs(rows: list[tuple]) -> list[tuple]:
     sets = [shingles(text) for _, text in rows]
     links = [(a, b) for a, b in combinations(range(len(rows)), 2) if similarity(sets[a], sets[b]) >= 0.8]
     degrees = np.bincount(np.array(links).reshape(-1), minlength=len(rows)).tolist()
-    classes = [min({rows[member][0] for member in group} - {None}, default=None) for group in components(len(rows), links)]
+    ids = [{rows[member][0] for member in group} - {None} for group in components(len(rows), links)]
+    classes = [min(own, default=None) for own in ids]
     return [(row[0], *found) for row, *found in zip(rows, classes, degrees, strict=True)]
 
 
@@ -72,7 +73,8 @@ def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = (np.arange(100_000) + 0.5) / 100_000
     for matches in (10, 24, 32):
         density = grid**matches * (1 - grid) ** (32 - matches)
-        assert posterior_chances(32, 0.8)[matches] == pytest.approx(density[grid >= 0.8].sum() / density.sum(), rel=1e-4)
+        tail = density[grid >= 0.8].sum() / density.sum()
+        assert posterior_chances(32, 0.8)[matches] == pytest.approx(tail, rel=1e-4)
 
 
 @pytest.mark.parametrize(("own_words", "least", "most"), [(10, 500, 500), (50, 0, 5)])

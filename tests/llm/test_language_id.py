@@ -56,7 +56,8 @@ def test_each_kind_of_evidence_settles_an_ambiguous_text(spark, model):
 
 
 def test_the_posterior_worked_by_hand(spark, model):
-    rows = [(EITHER, "de", "a.x.org"), *[(FRENCH, None, "a.x.org")] * 2, (GERMAN, None, "b.x.org"), (FRENCH, None, "y.org")]
+    rows = [(EITHER, "de", "a.x.org"), (FRENCH, None, "a.x.org"), (FRENCH, None, "a.x.org")]
+    rows += [(GERMAN, None, "b.x.org"), (FRENCH, None, "y.org")]
     german, french = 3 / 8, 4 / 8
     for german_votes, french_votes in ((1, 3), (1, 2), (0, 2)):
         total = german_votes + french_votes + 10

@@ -21,8 +21,9 @@ LAYOUTS = {
     "semantic": """<header><h1>Site</h1><p>{other}</p></header><nav>{links}</nav><main><article><header><h1>{headline}
         </h1></header>{body}<aside>{other}</aside><footer>{other}</footer><article><p>{other}</article></article>
         <section id="comments">{comments}</section></main><form><p>{other}<input></form><footer>{other}</footer>""",
-    "named": """<div id="page" class="has-sidebar"><div class="site-header">{other}</div><div class="cookieNotice">{other}
-        </div><div class="post"><h1>{headline}</h1><div class="text">{body}<div class="ad-slot">{other}</div></div></div>
+    "named": """<div id="page" class="has-sidebar"><div class="site-header">{other}</div>
+        <div class="cookieNotice">{other}</div><div class="post"><h1>{headline}</h1>
+        <div class="text">{body}<div class="ad-slot">{other}</div></div></div>
         <div class="sidebar">{comments}</div><ol class="comment-list">{comments}</ol></div>""",
     "unnamed": """<div class="c1">{links}</div><div class="top">{other}</div><div class="x"><h1>{headline}</h1>{body}
         {links}</div><div class="y"><h3>More</h3><p>{other}</p></div><div class="z">{other}</div>""",
@@ -66,7 +67,9 @@ def test_markup_of_every_kind(page, text):
     assert main_text(page) == text
 
 
-@pytest.mark.parametrize("fault", ["<", "<div>", "<b>", "</b>", "<!--", "<a b='", "<script ", "<p><i>", "<b><div></b>", "&"])
+@pytest.mark.parametrize(
+    "fault", ["<", "<div>", "<b>", "</b>", "<!--", "<a b='", "<script ", "<p><i>", "<b><div></b>", "&"]
+)
 def test_faulty_markup_takes_linear_time(fault):
     started = time.process_time()
     assert main_text("<p>Text, at last. " + fault * 30_000).startswith("Text, at last.")
@@ -83,7 +86,8 @@ def test_odd_rows(spark):
 def test_the_corpus_gives_the_content_of_its_article_elements(spark, medium):
     expected = []
     for page in read_table(medium, "pages"):
-        blocks = re.split(r"</?(?:h1|p|br)>", re.search("(?s)<article>(.*)</article>", page["html"])[1].replace("<b>", ""))
+        article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
+        blocks = re.split(r"</?(?:h1|p|br)>", article.replace("<b>", ""))
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_same_rows(page_articles(spark, medium), expected)

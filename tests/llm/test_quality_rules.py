@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from tests.llm.made_up import documents, odd_rows, prose
 from tests.support import assert_same_rows, plan_of, records, tuples
 from tillroll.llm.corpus import Corpus
-from tillroll.llm.quality_rules import CURRENT_POLICY, RULES, ablate, apply_policy, document_quality, mask_of, rule_ledger
+from tillroll.llm.quality_rules import (
+    CURRENT_POLICY,
+    RULES,
+    ablate,
+    apply_policy,
+    document_quality,
+    mask_of,
+    rule_ledger,
+)
 from tillroll.scratch import materialize
 from tillroll.statements import statement
 
@@ -81,7 +89,7 @@ def test_an_ablation_equals_applying_the_policy_without_the_rule(spark, rule):
 def test_ablations_show_which_rules_fail_together(spark):
     failures = [["many_symbols", "few_letters"], ["many_symbols", "few_letters", "too_short"], ["few_letters"]]
     ledger = spark.createDataFrame([(mask_of(rules), 1) for rules in failures], "failure_bits long, n_words long")
-    found = {row[0]: row[1:] for row in tuples(ablate(ledger, [CURRENT_POLICY]).select("rule", "always_with", "ever_with"))}
+    found = {row["rule"]: (row["always_with"], row["ever_with"]) for row in records(ablate(ledger, [CURRENT_POLICY]))}
     assert found["many_symbols"] == ("few_letters", "too_short,few_letters")
     assert found["few_letters"] == ("", "too_short,many_symbols")
 

@@ -27,7 +27,8 @@ def exhaustive_cuts(rows: list[tuple], size: int) -> list[tuple]:
                 paragraphs.append((row, places, shingles(" ".join(spelt[place] for place in places))))
 
     pairs = combinations(range(len(paragraphs)), 2)
-    groups = components(len(paragraphs), [(a, b) for a, b in pairs if similarity(paragraphs[a][2], paragraphs[b][2]) >= 0.8])
+    links = [(a, b) for a, b in pairs if similarity(paragraphs[a][2], paragraphs[b][2]) >= 0.8]
+    groups = components(len(paragraphs), links)
     spans = windows + [(row, places, min(group)) for (row, places, _), group in zip(paragraphs, groups, strict=True)]
     for row, _, content in spans:
         origins[content] = min(origins.get(content, ranks[row]), ranks[row])
@@ -55,7 +56,7 @@ def test_what_is_cut_and_what_is_left(spark):
         "{0}\n{0}".format(prose(dice, 60)): None,
     }
     found = remove_repeated_passages(documents(spark, enumerate(rows))).orderBy("doc_id")
-    assert [text for (text,) in tuples(found.select("text"))] == [old if new is None else new for old, new in rows.items()]
+    assert tuples(found.select("text")) == [(old if new is None else new,) for old, new in rows.items()]
 
 
 def test_a_tangle_of_repeats_and_odd_rows(spark, without_broadcast):
@@ -86,6 +87,7 @@ def test_nothing_to_compare(spark, rows):
 
 def test_bands_are_tuned_for_recall_first():
     assert Banding.tuned(0.8, 1e-3, 64) == Banding(14, 4)
-    assert Banding(14, 4).miss_chance(0.8) < 1e-3 < min(Banding(13, 4).miss_chance(0.8), Banding(12, 5).miss_chance(0.8))
+    tuned, *cheaper = (banding.miss_chance(0.8) for banding in (Banding(14, 4), Banding(13, 4), Banding(12, 5)))
+    assert tuned < 1e-3 < min(cheaper)
     with pytest.raises(ValueError, match="cannot find"):
         Banding.tuned(0.1, 1e-9, 64)

@@ -127,9 +127,9 @@ def similarity_classes(documents: DataFrame, join: BayesianJoin = DEFAULT_JOIN)
         F.coalesce("text_links", F.lit(0)).alias("n_text_links"),
     )
     is_leader = F.col("doc_id").eqNullSafe(F.col("leader.first_id")) & (F.col("digest") == F.col("leader.digest"))
-    return attach(rows.select("doc_id", "digest"), classes, "digest").select(
-        "doc_id", "digest", F.col("leader.first_id").alias("class_id"), "n_links", "n_text_links", is_leader.alias("kept")
-    )
+    members = attach(rows.select("doc_id", "digest"), classes, "digest")
+    members = members.withColumns({"class_id": F.col("leader.first_id"), "kept": is_leader})
+    return members.select("doc_id", "digest", "class_id", "n_links", "n_text_links", "kept")
 
 
 def drop_near_duplicates(documents: DataFrame, join: BayesianJoin = DEFAULT_JOIN) -> DataFrame:

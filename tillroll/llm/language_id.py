@@ -64,7 +64,10 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, rows_per_language: int = TRAINING_ROWS_PER_LANGUAGE, max_languages: int = MAX_LANGUAGES
+        cls,
+        labelled: DataFrame,
+        rows_per_language: int = TRAINING_ROWS_PER_LANGUAGE,
+        max_languages: int = MAX_LANGUAGES,
     ) -> LanguageModel:
         """Learn from the whole `text` of about `rows_per_language` rows of each `lang`, drawn by a hash of `doc_id`.
 

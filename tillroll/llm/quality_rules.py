@@ -181,7 +181,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, is_repeat)["start"])
 
     def covered_words(repeats: Column) -> Column:
-        own_words = F.transform(repeats, lambda start, at: F.least(F.get(repeats, at + 1) - start, F.lit(REPEAT_WINDOW)))
+        width = F.lit(REPEAT_WINDOW)
+        own_words = F.transform(repeats, lambda start, at: F.least(F.get(repeats, at + 1) - start, width))
         return F.aggregate(own_words, F.lit(0), lambda total, more: total + more)
 
     def doubled(hashes: Column, width: int) -> Column:

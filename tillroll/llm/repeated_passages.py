@@ -137,7 +137,8 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = DEFAU
     sieve = Sieve(repeats, F.col("rank"))
     affected = sieve.passed(texts, F.col("rank")).join(repeats, "rank", "left")
     untouched = sieve.stopped(texts, F.col("rank")).select("doc_id", "text", F.array().cast(_SPANS), F.lit(0))
-    return map_batches(affected, cut, f"doc_id bigint, text string, spans {_SPANS}, removed_words bigint").union(untouched)
+    schema = f"doc_id bigint, text string, spans {_SPANS}, removed_words bigint"
+    return map_batches(affected, cut, schema).union(untouched)
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,9 +105,9 @@ class RememberingEncoder:
         return Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, text_bytes.bounds)), coded.dictionary
 
     def _learn(self, words: pa.Array) -> None:
-        ids, lengths = [self._ids.values], [self._ids.lengths]
+        ids, lengths, texts = [self._ids.values], [self._ids.lengths], words.cast(pa.large_string())
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+            some = texts[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, self._id_type))
             lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
