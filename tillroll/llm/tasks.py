@@ -7,6 +7,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 
@@ -28,6 +29,8 @@ Columns = Sequence
 SLICE_BYTES = 1 << 20
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
+# In a Python worker: the step that it last served, and what that step has asked to keep.
+_kept: dict[uuid.UUID, dict] = {}
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -52,13 +55,27 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     wide_offsets = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     target = to_arrow_schema(schema, prefers_large_types=wide_offsets)
+    step = uuid.uuid4()
 
     def run(batches: Batches) -> Batches:
-        return (pa.record_batch(list(columns), schema=target) for columns in work(batches))
+        with _serving(step):
+            yield from (pa.record_batch(list(columns), schema=target) for columns in work(batches))
 
     return rows.mapInArrow(run, schema)
 
 
+def kept_between_tasks() -> dict:
+    """Within `map_batches`: a place for what the step's next task in this worker can use again."""
+    (kept,) = _kept.values()
+    return kept
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, which an executor's workers share with its JVM."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(rows: DataFrame, work: Callable[[pa.Array], Columns], added: str, column: str = "text") -> DataFrame:
     """Replace the text `column` by the `added` columns, for which `work` gives one value per text."""
     kept = rows.drop(column).schema
@@ -82,3 +99,14 @@ def even_ranges(costs: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of items that cost at most `budget`, not counting the last item of each."""
     share = (np.cumsum(costs, dtype=np.int64) - costs) // budget
     return pairwise([*np.flatnonzero(np.diff(share, prepend=-1)).tolist(), len(costs)])
+
+
+@contextmanager
+def _serving(step: uuid.UUID) -> Iterator[None]:
+    """Workers outlive their tasks. This keeps one step's memory from weighing on the next."""
+    if step not in _kept:
+        _kept.clear()
+        _kept[step] = {}
+        release_memory()
+    yield
+    release_memory()

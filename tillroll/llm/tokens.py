@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -16,11 +14,20 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm.ragged import Ragged, bounds_of
-from tillroll.llm.tasks import SLICE_BYTES, Batches, Columns, even_ranges, map_batches, text_slices
+from tillroll.llm.tasks import (
+    SLICE_BYTES,
+    Batches,
+    Columns,
+    even_ranges,
+    kept_between_tasks,
+    map_batches,
+    release_memory,
+    text_slices,
+)
 
 # Each batch is checked against all remembered words, so batches are large. Those take about 40 bytes each.
-_BATCH_BYTES = 32 << 20
-_REMEMBERED_WORDS = 1_500_000
+_BATCH_BYTES = 12 << 20
+_REMEMBERED_WORDS = 1_200_000
 _WORDS_PER_CALL = 4096
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _BEFORE_WIDE_SPACE_END = (0x80, 0x81, 0x9A, 0xC2)
@@ -51,10 +58,11 @@ class DocumentTokenizer:
     def tokenize(self, documents: DataFrame) -> DataFrame:
         """For every row, its `doc_id` and its `ids` as binary. A null or empty text gives the end id alone."""
         definition = documents.sparkSession.sparkContext.broadcast(self._definition)
-        run, end_id, id_type = uuid.uuid4(), self.end_id, self.id_type
+        end_id, id_type = self.end_id, self.id_type
 
         def encode(batches: Batches) -> Iterator[Columns]:
-            encoder = _encoder_for(run, definition.value, id_type)
+            kept = kept_between_tasks()
+            encoder = kept["encoder"] = kept.get("encoder") or RememberingEncoder(_load(definition.value), id_type)
             for batch in text_slices(batches, slice_bytes=_BATCH_BYTES):
                 ids = encoder.encode(batch["text"].fill_null(""))
                 closed = Ragged(np.insert(ids.values, ids.bounds[1:], end_id), bounds_of(ids.lengths + 1))
@@ -86,12 +94,12 @@ class RememberingEncoder:
             self._forget()
         sizes = pc.binary_length(texts).to_numpy()
         slices = [self._split(texts[start:end]) for start, end in even_ranges(sizes, 2 * SLICE_BYTES)]
-        vocabularies = [self._words, *(vocabulary for _, vocabulary in slices)]
+        vocabularies = [vocabulary for _, vocabulary in slices]
         merged = pa.concat_arrays(vocabularies).dictionary_encode()
-        self._learn(merged.dictionary[len(self._words) :])
-        numbers = Ragged(merged.indices.to_numpy(), bounds_of(list(map(len, vocabularies))))
+        numbers = self._numbers_of(merged.dictionary)[merged.indices.to_numpy()]
+        numbers = Ragged(numbers, bounds_of(list(map(len, vocabularies))))
         ids, lengths = [], []
-        for row, (words, _) in enumerate(slices, start=1):
+        for row, (words, _) in enumerate(slices):
             by_word = self._ids.take(numbers[row]).take(words.values)
             ids.append(by_word.values)
             lengths.append(np.diff(by_word.bounds[words.bounds]))
@@ -104,6 +112,18 @@ class RememberingEncoder:
         coded = Ragged(text_bytes.values, cuts).to_binary().dictionary_encode()
         return Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, text_bytes.bounds)), coded.dictionary
 
+    def _numbers_of(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is remembered. The hash table is built on them, as the smaller side."""
+        places = pc.index_in(self._words, words)
+        numbers = np.full(len(words), -1)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        release_memory()
+        self._learn(words.take(new))
+        release_memory()
+        return numbers
+
     def _learn(self, words: pa.Array) -> None:
         ids, lengths, texts = [self._ids.values], [self._ids.lengths], words.cast(pa.large_string())
         for start in range(0, len(words), _WORDS_PER_CALL):
@@ -133,13 +153,6 @@ def _word_ends(texts: Ragged) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-@lru_cache(maxsize=1)
-def _encoder_for(run: uuid.UUID, definition: str, id_type: np.dtype) -> RememberingEncoder:
-    """One encoder for all tasks of a run that the same Python worker serves."""
-    return RememberingEncoder(_load(definition), id_type)
-
-
-@lru_cache(maxsize=2)
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
