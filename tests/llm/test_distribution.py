@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 import tillroll
 from tests.support import assert_same_rows, settings
 from tillroll.llm.sieve import Sieve
-from tillroll.llm.tiles import map_tiles, plan_tiles
+from tillroll.llm.tiles import least_linked, linked_components, map_tiles, plan_tiles
 from tillroll.scratch import materialize
 
 
@@ -41,6 +41,25 @@ def test_a_bucket_with_a_third_of_all_nodes_becomes_small_tiles(spark, without_b
     assert tiles == 20 * 21 // 2 and largest < 600
 
 
+def test_a_crowd_of_near_copies_is_tied_together_in_few_visits(spark, without_broadcast):
+    # The nodes below 2000 are all alike. Each of the three others is like just one node.
+    members = spark.range(2003).select("id", F.lit(0), F.lit(7)).toDF("node", "n_shingles", "bucket")
+    n_visits = []
+
+    def compare(rows, pairs):
+        nodes = rows["node"].to_numpy()
+        low, high = np.sort(nodes[pairs], axis=0)
+        return nodes, least_linked(nodes, pairs[:, (high < 2000) | (low == 2001) | ((low == 9) & (high == 2000))])
+
+    def link(visits):
+        n_visits.append(visits.count())
+        return map_tiles(visits, compare, "node long, root long")
+
+    found = linked_components(members, link, block_weight=20_000)
+    assert_same_rows(found.groupBy("component").count(), [(0, 2001), (2001, 2)])
+    assert sum(n_visits) < 4 * 2003
+
+
 @pytest.mark.parametrize(("slots", "most_passed"), [(4, 100_000), (1024, 1100)])
 def test_a_sieve_passes_every_member_however_full_it_is(spark, slots, most_passed):
     key, rows = F.col("id"), spark.range(100_000)

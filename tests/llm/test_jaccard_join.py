@@ -52,6 +52,11 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, without_broadcast, ro
         assert_same_rows(found.select("doc_id", "class_id", "n_links"), all_pairs(rows))
 
 
+def test_dropping_a_crowd_without_counting_links_leaves_the_same_classes(spark, rows):
+    found = drop_near_duplicates(documents(spark, rows), BayesianJoin(block_weight=3000))
+    assert {doc_id for (doc_id,) in tuples(found.select("doc_id"))} == {row[1] for row in all_pairs(rows)}
+
+
 def test_the_corpus_equals_all_pairs(spark, small):
     expected = all_pairs([(row["doc_id"], row["text"]) for row in read_table(small, "documents")])
     assert_same_rows(near_duplicate_classes(spark, small).select("doc_id", "class_id", "n_links"), expected)

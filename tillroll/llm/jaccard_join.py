@@ -22,11 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.identity import text_digest
+from tillroll.functions.measures import or_zero, record
 from tillroll.llm.corpus import Corpus
 from tillroll.llm.minhash import SHINGLE_WORDS, SIMILARITY, Banding, jaccard
 from tillroll.llm.sieve import Sieve
 from tillroll.llm.tasks import Columns, map_texts
-from tillroll.llm.tiles import BLOCK_WEIGHT, least_linked, map_tiles, plan_tiles
+from tillroll.llm.tiles import BLOCK_WEIGHT, least_linked, linked_components, map_tiles, plan_tiles
 from tillroll.llm.words import Words
 from tillroll.operators.components import connected_components
 from tillroll.operators.skew import attach, with_group_totals
@@ -87,11 +89,10 @@ def posterior_chances(compared: int, threshold: float) -> list[float]:
 
 
 def similarity_classes(documents: DataFrame, join: BayesianJoin = DEFAULT_JOIN) -> DataFrame:
-    """For every row, its links to similar documents and the class that those links tie it into.
+    """For every row, its `doc_id`, its links to similar documents and the class that those links tie it into.
 
     | Column | Meaning |
     | --- | --- |
-    | `doc_id`, `digest` | The row's id, and a hash that equal texts share |
     | `class_id` | The least `doc_id` that a chain of links reaches, its own included |
     | `n_links` | The other rows that are at least `threshold` similar, copies included |
     | `n_text_links` | The different texts among those |
@@ -102,86 +103,107 @@ def similarity_classes(documents: DataFrame, join: BayesianJoin = DEFAULT_JOIN)
     like any other, and shares its `kept`. A row without an id stands for its class only if no member has
     one. Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), _digest().alias("digest"), "text")
-    banding = join.banding
-
-    def sketch(cells: pa.Array) -> Columns:
-        shingles = Words(cells).shingles(join.shingle_words)
-        return shingles.lengths, banding.to_cells(banding.sign(shingles))
-
-    rows = materialize(map_texts(texts, sketch, "n_shingles bigint, signature binary"))
-    nodes = rows.groupBy("digest", "n_shingles", "signature").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    search = _Search(documents, join)
+    verified = materialize_alone(
+        documents.sparkSession, lambda: search.verify(plan_tiles(search.members, join.block_weight))
     )
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-    verified = materialize_alone(documents.sparkSession, lambda: _verify(_prune(nodes, join), texts, join))
-
-    claim = F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "digest")
     links = verified.groupBy("node").agg(F.sum("links").alias("links"), F.sum("text_links").alias("text_links"))
-    linked = links.join(connected_components(verified.select("node", "root")), "node").join(nodes, "node")
-    linked = with_group_totals(linked.drop("signature"), ["component"], leader=F.min(claim))
-    classes = nodes.join(linked.select("digest", "leader", "links", "text_links"), "digest", "left").select(
-        "digest",
-        F.coalesce("leader", claim).alias("leader"),
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        F.coalesce("text_links", F.lit(0)).alias("n_text_links"),
+    classes = search.with_leaders(connected_components(verified.select("node", "root"))).join(links, "node", "left")
+    return search.by_row(classes).select(
+        "doc_id",
+        F.col("leader.first_id").alias("class_id"),
+        (F.col("copies") - 1 + or_zero("links")).alias("n_links"),
+        or_zero("text_links").alias("n_text_links"),
+        "kept",
     )
-    is_leader = F.col("doc_id").eqNullSafe(F.col("leader.first_id")) & (F.col("digest") == F.col("leader.digest"))
-    members = attach(rows.select("doc_id", "digest"), classes, "digest")
-    members = members.withColumns({"class_id": F.col("leader.first_id"), "kept": is_leader})
-    return members.select("doc_id", "digest", "class_id", "n_links", "n_text_links", "kept")
 
 
 def drop_near_duplicates(documents: DataFrame, join: BayesianJoin = DEFAULT_JOIN) -> DataFrame:
-    """Exactly one row of each class, the one with the least `doc_id`, with all its columns.
+    """Exactly one row of each of the `similarity_classes`, the one with the least `doc_id`, with all its columns.
 
-    Documents without a link, which are most, are not shuffled.
+    Links are not counted here, so a crowd of near copies costs only in proportion to its size. Documents
+    that are alone in their class, which are most, are not shuffled.
     """
-    linked = materialize_alone(
-        documents.sparkSession,
-        lambda: similarity_classes(documents, join).where(F.col("n_links") > 0).select("doc_id", "digest", "kept"),
-    )
-    sieve, doc_id, identity = Sieve(linked, F.col("doc_id")), F.col("doc_id").cast("long"), ["doc_id", "digest"]
-    suspects = sieve.passed(documents, doc_id).select(doc_id, _digest().alias("digest"), F.struct("*").alias("row"))
-    suspects = suspects.select(F.struct(*identity).alias("identity"), "row").dropDuplicates(["identity"])
-    dropped = linked.where(~F.col("kept")).select(F.struct(*identity).alias("identity")).distinct()
-    return sieve.stopped(documents, doc_id).union(suspects.join(dropped, "identity", "left_anti").select("row.*"))
 
+    def in_company() -> DataFrame:
+        search = _Search(documents, join)
+        components = linked_components(
+            search.members, lambda visits: search.verify(visits).select("node", "root"), join.block_weight
+        )
+        classes = search.with_leaders(components).where((F.col("copies") > 1) | F.isnotnull("component"))
+        return search.by_row(classes).select(F.struct("doc_id", "digest").alias("identity"), "kept")
 
-def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document its class of near duplicates and its number of links."""
-    return similarity_classes(Corpus(spark, data_dir).documents).drop("digest")
+    linked, doc_id = materialize_alone(documents.sparkSession, in_company), F.col("doc_id").cast("long")
+    sieve, identity = Sieve(linked, F.col("identity.doc_id")), record(doc_id=doc_id, digest=_digest())
+    suspects = sieve.passed(documents, doc_id).select(identity.alias("identity"), F.struct("*").alias("row"))
+    dropped = linked.where(~F.col("kept")).select("identity").distinct()
+    # Spark would move an anti join ahead of the deduplication, and send all repeats of a row to one task.
+    marked = suspects.dropDuplicates(["identity"]).join(dropped.withColumn("goes", F.lit(True)), "identity", "left")
+    return sieve.stopped(documents, doc_id).union(marked.where(F.isnull("goes")).select("row.*"))
 
 
-def _prune(nodes: DataFrame, join: BayesianJoin) -> DataFrame:
-    """The visits to tiles in which a node has a surviving pair. No text is read."""
-    members = nodes.where(F.col("n_shingles") > 0).select(
-        "node", "n_shingles", F.explode(join.banding.buckets(F.col("signature"))).alias("bucket")
-    )
-    visits = plan_tiles(members, join.block_weight).join(nodes, "node")
-
-    def prune(tiles: pa.RecordBatch, pairs: np.ndarray) -> Columns:
-        survivors = join.survivors(join.banding.from_cells(tiles["signature"]), pairs)
-        return tiles.take(np.unique(survivors)).columns
-
-    return materialize(map_tiles(visits, prune, visits.schema))
-
-
-def _verify(visits: DataFrame, texts: DataFrame, join: BayesianJoin) -> DataFrame:
-    """For each visit with a link, its `node`, its counts of links in that tile and the least node they lead to."""
-
-    def verify(tiles: pa.RecordBatch, pairs: np.ndarray) -> Columns:
-        # Pruning again costs less than carrying lists of pairs through a shuffle.
-        pairs = join.survivors(join.banding.from_cells(tiles["signature"]), pairs)
-        links = pairs[:, jaccard(Words(tiles["text"]).shingles(join.shingle_words), pairs) >= join.threshold]
-        nodes, ends = tiles["node"].to_numpy(), links.reshape(-1)
-        to_texts = np.bincount(ends, minlength=len(nodes))
-        to_rows = np.bincount(ends, tiles["copies"].to_numpy()[links[::-1].reshape(-1)], len(nodes)).astype(np.int64)
-        return [column[to_texts > 0] for column in (nodes, least_linked(nodes, links), to_rows, to_texts)]
-
-    wanted = Sieve(visits, F.col("first_id")).passed(texts, F.col("doc_id")).drop("doc_id").dropDuplicates(["digest"])
-    return map_tiles(visits.join(wanted, "digest"), verify, "node bigint, root bigint, links bigint, text_links bigint")
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near duplicates and its number of links."""
+    return similarity_classes(Corpus(spark, data_dir).documents)
+
+
+class _Search:
+    """The documents as signed nodes, one for each distinct text, and the steps that work on those."""
+
+    def __init__(self, documents: DataFrame, join: BayesianJoin) -> None:
+        def sketch(cells: pa.Array) -> Columns:
+            shingles = Words(cells).shingles(join.shingle_words)
+            return shingles.lengths, join.banding.to_cells(join.banding.sign(shingles))
+
+        self._join = join
+        self._texts = documents.select(F.col("doc_id").cast("long"), _digest().alias("digest"), "text")
+        self._rows = materialize(map_texts(self._texts, sketch, "n_shingles bigint, signature binary"))
+        nodes = self._rows.groupBy("digest", "n_shingles", "signature")
+        nodes = nodes.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        self._nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
+
+    @property
+    def members(self) -> DataFrame:
+        """Each node that has words, in the bucket of each of its bands."""
+        buckets = F.explode(self._join.banding.buckets(F.col("signature"))).alias("bucket")
+        return self._nodes.where(F.col("n_shingles") > 0).select("node", "n_shingles", buckets)
+
+    def verify(self, visits: DataFrame) -> DataFrame:
+        """For each visit with a link: its `node`, the least `root` it leads to in the tile, and its link counts."""
+        join = self._join
+
+        def prune(tiles: pa.RecordBatch, pairs: np.ndarray) -> Columns:
+            survivors = join.survivors(join.banding.from_cells(tiles["signature"]), pairs)
+            return tiles.take(np.unique(survivors)).columns
+
+        def compare_texts(tiles: pa.RecordBatch, pairs: np.ndarray) -> Columns:
+            # Pruning again costs less than carrying lists of pairs through a shuffle.
+            pairs = join.survivors(join.banding.from_cells(tiles["signature"]), pairs)
+            links = pairs[:, jaccard(Words(tiles["text"]).shingles(join.shingle_words), pairs) >= join.threshold]
+            nodes, copies, ends = tiles["node"].to_numpy(), tiles["copies"].to_numpy(), links.reshape(-1)
+            to_texts = np.bincount(ends, minlength=len(nodes))
+            to_rows = np.bincount(ends, copies[links[::-1].reshape(-1)], len(nodes)).astype(np.int64)
+            return [column[to_texts > 0] for column in (nodes, least_linked(nodes, links), to_rows, to_texts)]
+
+        signed = visits.join(self._nodes, "node")
+        promising = materialize(map_tiles(signed, prune, signed.schema))
+        texts = Sieve(promising, F.col("first_id")).passed(self._texts, F.col("doc_id"))
+        with_texts = promising.join(texts.drop("doc_id").dropDuplicates(["digest"]), "digest")
+        return map_tiles(with_texts, compare_texts, "node bigint, root bigint, links bigint, text_links bigint")
+
+    def with_leaders(self, components: DataFrame) -> DataFrame:
+        """Each node with its `component`, if any, and the `leader` that stands for its class."""
+        claim = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "digest")
+        nodes = self._nodes.drop("signature")
+        linked = with_group_totals(nodes.join(components, "node"), ["component"], leader=F.min(claim))
+        classes = nodes.join(linked.select("node", "component", "leader"), "node", "left")
+        return classes.withColumn("leader", F.coalesce("leader", claim))
+
+    def by_row(self, classes: DataFrame) -> DataFrame:
+        """The rows of some nodes with leaders, and whether each is `kept`."""
+        is_leader = F.col("doc_id").eqNullSafe(F.col("leader.first_id")) & (F.col("digest") == F.col("leader.digest"))
+        return attach(self._rows.select("doc_id", "digest"), classes, "digest").withColumn("kept", is_leader)
 
 
 def _digest() -> Column:
-    return F.unhex(F.md5(F.when(F.col("text").rlike(r"\S"), F.col("text")).otherwise("")))
+    return text_digest(F.when(F.col("text").rlike(r"\S"), F.col("text")).otherwise(""))

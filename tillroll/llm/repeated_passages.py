@@ -30,9 +30,8 @@ from tillroll.llm.minhash import SHINGLE_WORDS, SIMILARITY, Banding, jaccard
 from tillroll.llm.ragged import ranges, struct_lists
 from tillroll.llm.sieve import Sieve
 from tillroll.llm.tasks import Batches, Columns, map_batches, map_texts, text_slices
-from tillroll.llm.tiles import BLOCK_WEIGHT, least_linked, map_tiles, plan_tiles
+from tillroll.llm.tiles import BLOCK_WEIGHT, least_linked, linked_components, map_tiles
 from tillroll.llm.words import Words, mix
-from tillroll.operators.components import connected_components
 from tillroll.operators.skew import AddTotals, attach, per_key, with_group_totals
 from tillroll.scratch import materialize, materialize_alone
 
@@ -186,8 +185,6 @@ def _repeated_paragraphs(sketches: DataFrame, texts: DataFrame, search: PassageS
         F.min("rank").alias("first"), F.max("rank").alias("last")
     )
     nodes = materialize(nodes)
-    buckets = F.explode(search.banding.buckets(F.col("signature"))).alias("bucket")
-    visits = materialize(plan_tiles(nodes.select("node", "n_shingles", buckets), search.block_weight))
     ranks = nodes.select("node", "first", "last")
 
     def quote(batches: Batches) -> Iterator[Columns]:
@@ -202,9 +199,14 @@ def _repeated_paragraphs(sketches: DataFrame, texts: DataFrame, search: PassageS
         pairs = search.banding.colliding(search.banding.sign(shingles), pairs)
         return node_ids, least_linked(node_ids, pairs[:, jaccard(shingles, pairs) >= search.threshold])
 
-    wanted = ranks.join(visits.select("node").distinct(), "node").select("first", "node")
-    quoted = map_batches(_with_lists(texts, wanted), quote, "node bigint, text string").dropDuplicates(["node"])
-    components = connected_components(map_tiles(visits.join(quoted, "node"), verify, "node bigint, root bigint"))
+    def link(visits: DataFrame) -> DataFrame:
+        visits = materialize(visits)
+        wanted = ranks.join(visits.select("node").distinct(), "node").select("first", "node")
+        quoted = map_batches(_with_lists(texts, wanted), quote, "node bigint, text string").dropDuplicates(["node"])
+        return map_tiles(visits.join(quoted, "node"), verify, "node bigint, root bigint")
+
+    members = nodes.select("node", "n_shingles", F.explode(search.banding.buckets(F.col("signature"))).alias("bucket"))
+    components = linked_components(members, link, search.block_weight)
     clustered = with_group_totals(ranks.join(components, "node"), ["component"], origin=F.min("first"))
     origins = ranks.join(clustered.select("node", "origin"), "node", "left").withColumn(
         "origin", F.coalesce("origin", "first")

@@ -5,6 +5,9 @@ into blocks of bounded weight. A *tile* is one block, or two blocks that meet in
 visits only the tiles in which it has a bucket mate. So every pair of bucket mates meets in exactly one
 tile, similar nodes mostly share a block and travel once, and a huge bucket becomes many small tiles for
 many tasks. Pairs exist only inside a task.
+
+Where only components are wanted, most tiles of a huge bucket are needless. A few of them tie its near
+copies into *clans*, and the members of a clan need not meet again.
 """
 
 from __future__ import annotations
@@ -13,48 +16,48 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.llm.ragged import ranges
 from tillroll.llm.tasks import Batches, Columns, even_ranges, map_batches
+from tillroll.operators.components import connected_components
 from tillroll.operators.skew import AddTotals, per_key, with_group_totals
 from tillroll.scratch import materialize
 
 # A block holds about this many shingles, or 256 nodes if they are small.
 BLOCK_WEIGHT = 256_000
 _NODE_WEIGHT = 1000
+# A bucket of more blocks than this is searched for clans, along a tree with this many branches.
+_CROWDED_BLOCKS = 16
+_NO_CLAN = 0
 
 
 def plan_tiles(members: DataFrame, block_weight: int = BLOCK_WEIGHT) -> DataFrame:
     """Turn rows of `node`, `n_shingles` and `bucket` into visits: `tile`, `side`, `node` and `weight`."""
+    return _meet_mates(_in_blocks(_settle(members), block_weight))
 
-    def shared_buckets(rows: DataFrame, add_totals: AddTotals) -> DataFrame:
-        return add_totals(rows, ["bucket"], crowd=F.count("*")).where(F.col("crowd") > 1)
 
-    mates = per_key(members, ["bucket"], shared_buckets)
-    settled = mates.groupBy("node", (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")).agg(
-        F.max_by("bucket", F.struct("crowd", "bucket")).alias("home"), F.collect_list("bucket").alias("buckets")
-    )
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("home_weight") / block_weight))
-    parties = materialize(
-        with_group_totals(settled, ["home"], home_weight=F.sum("weight"))
-        .select(F.explode("buckets").alias("bucket"), F.xxhash64("home", part).alias("block"), "node", "weight")
-        .groupBy("bucket", "block")
-        .agg(F.collect_list(F.struct("node", "weight")).alias("nodes"))
-    )
+def linked_components(
+    members: DataFrame, link: Callable[[DataFrame], DataFrame], block_weight: int = BLOCK_WEIGHT
+) -> DataFrame:
+    """The `component` of each `node` that links between bucket mates tie to another.
 
-    blocks = parties.select("bucket", "block")
-    meetings = blocks.join(blocks.withColumnRenamed("block", "other"), "bucket").where(F.col("block") != F.col("other"))
-    abroad = meetings.repartition("bucket", "block").join(parties, ["bucket", "block"])
-    at_home = parties.where(F.size("nodes") > 1).withColumn("other", F.col("block"))
-    visitors = abroad.unionByName(at_home).groupBy("block", "other").agg(F.collect_list("nodes").alias("nodes"))
-    return visitors.select(
-        F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
-        ((F.col("block") > F.col("other")).cast("int") - (F.col("block") < F.col("other")).cast("int")).alias("side"),
-        F.inline(F.array_distinct(F.flatten("nodes"))),
-    )
+    `link` turns visits into pairs of nodes that connect all it finds linked within their tiles. The
+    result is that of linking all tiles, but a crowd of near copies costs in proportion to its size.
+    """
+    settled = materialize(_settle(members))
+    placed = _in_blocks(settled, block_weight)
+    if settled.groupBy("home").agg(_blocks_needed(block_weight)).where(F.col("blocks") > _CROWDED_BLOCKS).isEmpty():
+        return connected_components(link(_meet_mates(placed)))
+
+    scouted = materialize(connected_components(link(_meet_in_tree(placed.where(F.col("blocks") > _CROWDED_BLOCKS)))))
+    clans = with_group_totals(settled.join(scouted, "node"), ["component"], clan_weight=F.sum("weight"))
+    clans = clans.where(F.col("clan_weight") > block_weight).select("node", F.xxhash64("component").alias("clan"))
+    resettled = settled.drop("clan").join(clans, "node", "left").withColumn("home", F.coalesce("clan", "home"))
+    visits = _meet_mates(_in_blocks(resettled.fillna(_NO_CLAN, ["clan"]), block_weight))
+    return connected_components(scouted.union(link(visits)))
 
 
 def map_tiles(
@@ -84,6 +87,65 @@ def least_linked(nodes: np.ndarray, links: np.ndarray) -> np.ndarray:
     return ordered[root[numbers]]
 
 
+def _settle(members: DataFrame) -> DataFrame:
+    """Each node that has a mate, with the `buckets` it shares and the largest of them as its `home`."""
+
+    def shared_buckets(rows: DataFrame, add_totals: AddTotals) -> DataFrame:
+        return add_totals(rows, ["bucket"], crowd=F.count("*")).where(F.col("crowd") > 1)
+
+    return (
+        per_key(members, ["bucket"], shared_buckets)
+        .groupBy("node", (F.col("n_shingles") + _NODE_WEIGHT).alias("weight"))
+        .agg(F.max_by("bucket", F.struct("crowd", "bucket")).alias("home"), F.collect_list("bucket").alias("buckets"))
+        .withColumn("clan", F.lit(_NO_CLAN))
+    )
+
+
+def _blocks_needed(block_weight: int) -> Column:
+    return F.ceil(F.sum("weight") / block_weight).alias("blocks")
+
+
+def _in_blocks(settled: DataFrame, block_weight: int) -> DataFrame:
+    """Add how many `blocks` each node's home has, its own `part` among them, and that part's name as a `block`."""
+    counted = with_group_totals(settled, ["home"], blocks=_blocks_needed(block_weight))
+    parted = counted.withColumn("part", F.pmod(F.xxhash64("node"), "blocks"))
+    return parted.withColumn("block", F.xxhash64("home", "part"))
+
+
+def _meet_mates(placed: DataFrame) -> DataFrame:
+    """The visits by which every two bucket mates meet, unless they are of one clan."""
+    parties = placed.withColumn("bucket", F.explode("buckets")).groupBy("bucket", "clan", "block")
+    parties = materialize(parties.agg(F.collect_list(F.struct("node", "weight")).alias("nodes")))
+    blocks, has_no_clan = parties.drop("nodes"), F.col("clan") == _NO_CLAN
+    others = blocks.withColumnsRenamed({"clan": "other_clan", "block": "other"})
+    meetings = (
+        blocks.join(others.drop("other").distinct(), "bucket")
+        .where(has_no_clan | (F.col("clan") != F.col("other_clan")))
+        .join(others, ["bucket", "other_clan"])
+        .where(F.col("block") != F.col("other"))
+    )
+    abroad = meetings.select("bucket", "block", "other").join(parties, ["bucket", "block"])
+    at_home = parties.where(has_no_clan & (F.size("nodes") > 1)).withColumn("other", F.col("block"))
+    visitors = abroad.unionByName(at_home).groupBy("block", "other").agg(F.collect_list("nodes").alias("nodes"))
+    return _as_visits(visitors.select("block", "other", F.inline(F.array_distinct(F.flatten("nodes")))))
+
+
+def _meet_in_tree(placed: DataFrame) -> DataFrame:
+    """The visits by which each block meets only its parent and its children in a tree over its home's blocks."""
+    part, other_part = F.col("part"), F.col("other_part")
+    children = F.sequence(part * _CROWDED_BLOCKS + 1, (part + 1) * _CROWDED_BLOCKS)
+    relatives = F.array_append(children, F.floor((part - 1) / _CROWDED_BLOCKS))
+    visitors = placed.withColumn("other_part", F.explode(relatives)).where(other_part.between(0, F.col("blocks") - 1))
+    return _as_visits(visitors.withColumn("other", F.xxhash64("home", other_part)))
+
+
+def _as_visits(visitors: DataFrame) -> DataFrame:
+    block, other = F.col("block"), F.col("other")
+    tile = F.xxhash64(F.least(block, other), F.greatest(block, other))
+    side = F.when(block < other, -1).when(block > other, 1).otherwise(0)
+    return visitors.select(tile.alias("tile"), side.alias("side"), "node", "weight")
+
+
 def _whole_tiles(batches: Batches) -> Iterator[pa.Table]:
     """Regroup sorted batches so that no tile is cut."""
     unfinished: list[pa.RecordBatch] = []
