@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, frame, query, read_table, records, t
 from tillroll.plans.matching.catalog import likely_barcodes, match_products_without_barcode
 from tillroll.plans.matching.stores import resolve_store_names, retailers_of
 from tillroll.plans.reports.repaired import repair_transactions, retailer_sales
-from tillroll.sources.data_folder import DataFolder
+from tillroll.sources.data_folder import DataFolder, ProductTexts
 from tillroll.specs import PRODUCTS, TRANSACTIONS, USERS
 from tillroll.statements import statement
 
@@ -133,15 +133,31 @@ def test_products_match_on_all_agreeing_columns(spark):
     )
 
 
-def test_hidden_barcodes_are_found_as_often_as_the_confidence_says(spark, large):
+def test_a_description_tells_the_products_of_one_series_apart(spark):
+    names = ["Brelkonu Golden Lime Salsa 450 g", "Brelkonu Golden Lime Salsa 450 g, 2 Pack"]
+    names += ["Brelkonu Golden Mango Salsa 450 g", "Brelkonu Golden Mango Salsa 1000 g"]
+    described = ["BRELK. GLDN LIME 450G (promo)", "salsa 0.45 kg x2 brelkonu lime", "Brlkn Mangoo 450g", "MANGO 1 KG"]
+    described += ["Brelkonu Golden Salsa", " N/A"]
+    texts = ProductTexts(
+        frame(spark, "barcode bigint, product_name string", enumerate(names)),
+        frame(spark, "line_no bigint, description string", enumerate(described)),
+    )
+    salsa = {"category_3": "Salsa", "brand": "ZESTY"}
+    delivered = frame(spark, f"line_no bigint, {PRODUCTS.schema}", [salsa | {"line_no": n} for n in range(6)])
+    found = likely_barcodes(delivered, frame(spark, PRODUCTS.schema, [salsa | {"barcode": n} for n in range(4)]), texts)
+    assert_same_rows(found.select("line_no", "barcode"), enumerate([0, 1, 2, 3, None, None]))
+
+
+@pytest.mark.parametrize(("with_texts", "linked"), [(False, (500, 0.8)), (True, (5000, 0.95))])
+def test_hidden_barcodes_are_found_as_often_as_the_confidence_says(spark, large, with_texts, linked):
     data = DataFolder(spark, large)
     delivered = data.cleaned(PRODUCTS).where("barcode IS NOT NULL")
     truth = dict(tuples(delivered.select("line_no", "barcode")))
     half_hidden = delivered.withColumn("barcode", F.when(F.col("barcode") % 2 == 0, F.col("barcode")))
-    found = records(likely_barcodes(half_hidden, data.products))
+    found = records(likely_barcodes(half_hidden, data.products, data.product_texts if with_texts else None))
 
     assert mean(row["status"] != "unmatched" for row in found) >= 0.7
-    for status, least_count, least_precision in (("linked", 500, 0.8), ("doubtful", 1, 0)):
+    for status, least_count, least_precision in (("linked", *linked), ("doubtful", 1, 0)):
         links = [row for row in found if row["status"] == status]
         precision = mean(row["barcode"] == truth[row["line_no"]] for row in links)
         assert len(links) >= least_count and precision >= least_precision

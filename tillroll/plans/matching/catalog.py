@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.cells import null_if_missing, trim_padding
 from tillroll.functions.identity import letters_and_digits, plain_form
 from tillroll.functions.labels import real_brand
 from tillroll.functions.measures import or_zero
@@ -15,9 +16,10 @@ from tillroll.operators.backoff import CONTEXT, best_answers, with_contexts
 from tillroll.operators.components import connected_components
 from tillroll.operators.near_matches import best_neighbours
 from tillroll.operators.skew import attach, with_group_totals
+from tillroll.plans.matching.descriptions import described_products
 from tillroll.plans.star import having
 from tillroll.scratch import materialize
-from tillroll.sources.data_folder import DataFolder
+from tillroll.sources.data_folder import DataFolder, ProductTexts
 from tillroll.specs import LINE_NO, PRODUCTS
 
 # How much agreement in each column says. No two sets of columns have the same sum.
@@ -65,12 +67,16 @@ def brand_clusters(products: DataFrame, min_length: int = 6) -> DataFrame:
     return clustered.drop("cluster")
 
 
-def likely_barcodes(delivered: DataFrame, catalog: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def likely_barcodes(
+    delivered: DataFrame, catalog: DataFrame, texts: ProductTexts | None = None, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """For each cleaned product row without a barcode, the catalog entry that it describes, if that is clear.
 
     Entries are ranked by all the columns in which they agree with the row. Case and punctuation are
     ignored, and all spellings of a brand are one. `matched_on` names the agreeing columns of the best
-    entries, and `candidate_count` counts their barcodes.
+    entries, and `candidate_count` counts their barcodes. Most products share all columns with another,
+    so where `texts` are given, an entry that the row's description points to comes first: `matched_on`
+    is then `product_name`.
 
     Even a sole candidate can be wrong, since the product may be new; all the more if other delivered rows
     contest it. So the rows that do have a barcode are matched as well, and `confidence` is how often a
@@ -87,34 +93,48 @@ def likely_barcodes(delivered: DataFrame, catalog: DataFrame, min_confidence: fl
     catalog = having(catalog, "barcode")
     spellings = materialize(brand_clusters(catalog.select("brand").union(delivered.select("brand"))))
 
-    entries = with_contexts(_comparable(catalog, spellings, "barcode"), MATCH_LEVELS)
-    answers = entries.groupBy(*CONTEXT).agg(
-        F.when(F.min("barcode") == F.max("barcode"), F.min("barcode")).alias("barcode"),
-        F.count_distinct("barcode").alias("candidate_count"),
-    )
+    entries = materialize(_comparable(catalog, spellings, "barcode"))
     questions = materialize(_comparable(delivered, spellings, LINE_NO, "own_barcode"))
-    matches = best_answers(questions, LINE_NO, answers, MATCH_LEVELS)
-    matches = matches.select(LINE_NO, "own_barcode", "barcode", "level", "candidate_count")
-    matches = with_group_totals(matches, ["barcode", "level"], contested=F.count("*") > 1)
+    matches = _by_columns(questions, entries)
+    if texts:
+        described = materialize(_by_texts(questions, entries, texts))
+        matches = described.unionByName(matches.join(described, LINE_NO, "left_anti"), allowMissingColumns=True)
+    kind = [name for name in ("matched_on", "agreements", "conflicts") if name in matches.columns]
+    matches = with_group_totals(matches, ["barcode", "matched_on"], contested=F.count("*") > 1)
     is_right = F.col("barcode") == F.col("own_barcode")
     hit_rate = (F.count_if(is_right) + 1) / (F.count(is_right) + 2)
-    matches = with_group_totals(matches, ["level", "contested"], hit_rate=hit_rate)
+    matches = with_group_totals(matches, [*kind, "contested"], hit_rate=hit_rate)
     status = (
-        F.when(F.isnull("level"), "unmatched")
+        F.when(F.isnull("matched_on"), "unmatched")
         .when(F.isnull("barcode"), "ambiguous")
         .when(F.col("hit_rate") < min_confidence, "doubtful")
         .otherwise("linked")
     )
+    confidence = F.when(F.isnotnull("barcode"), F.col("hit_rate")).alias("confidence")
     return matches.where(F.isnull("own_barcode")).select(
-        LINE_NO,
-        status.alias("status"),
-        "barcode",
-        F.get(F.lit([",".join(level) for level in MATCH_LEVELS]), "level").alias("matched_on"),
-        or_zero("candidate_count").alias("candidate_count"),
-        F.when(F.isnotnull("barcode"), F.col("hit_rate")).alias("confidence"),
+        LINE_NO, status.alias("status"), "barcode", "matched_on", "candidate_count", confidence
+    )
+
+
+def _by_columns(questions: DataFrame, entries: DataFrame) -> DataFrame:
+    sole_barcode = F.when(F.min("barcode") == F.max("barcode"), F.min("barcode"))
+    answers = with_contexts(entries, MATCH_LEVELS).groupBy(*CONTEXT)
+    answers = answers.agg(sole_barcode.alias("barcode"), F.count_distinct("barcode").alias("candidates"))
+    matched_on = F.get(F.lit([",".join(level) for level in MATCH_LEVELS]), "level").alias("matched_on")
+    return best_answers(questions, LINE_NO, answers, MATCH_LEVELS).select(
+        LINE_NO, "own_barcode", "barcode", matched_on, or_zero("candidates").alias("candidate_count")
     )
 
 
+def _by_texts(questions: DataFrame, entries: DataFrame, texts: ProductTexts) -> DataFrame:
+    descriptions = texts.descriptions.select(LINE_NO, null_if_missing(trim_padding("description")).alias("text"))
+    names = texts.names.withColumnRenamed("product_name", "text").distinct()
+    named = attach(names, entries.select("barcode", "brand", "category_3").distinct(), "barcode")
+    matches = described_products(questions.join(descriptions, LINE_NO), named)
+    matches = matches.join(questions.select(LINE_NO, "own_barcode"), LINE_NO)
+    return matches.withColumns({"matched_on": F.lit("product_name"), "candidate_count": F.lit(1)})
+
+
 def _comparable(products: DataFrame, spellings: DataFrame, *keys: str) -> DataFrame:
     columns = [name for name in PRODUCTS.columns if name != "barcode"]
     respelt = attach(products, spellings.select("brand", "canonical_brand"), "brand", "left")
@@ -134,4 +154,4 @@ def brand_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_products_without_barcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link delivered products that lack a barcode to the catalog entries they most likely describe."""
     data = DataFolder(spark, data_dir)
-    return likely_barcodes(data.cleaned(PRODUCTS), data.products)
+    return likely_barcodes(data.cleaned(PRODUCTS), data.products, data.product_texts)

@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean
 from tillroll.operators.sizing import use_all_cores
+from tillroll.sources.folders import Folder
 from tillroll.specs import LINE_NO, PRODUCTS, TRANSACTIONS, USERS, TableSpec
 
 _EXPORT_NAMES = {PRODUCTS: "product_export", TRANSACTIONS: "transaction_export", USERS: "user_export"}
 
 
+class ProductTexts(NamedTuple):
+    """The `product_name` of each `barcode`, and the `description` of each delivered `line_no`."""
+
+    names: DataFrame
+    descriptions: DataFrame
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """The tables at `location`, read with their declared schemas instead of inferred ones."""
@@ -46,6 +55,17 @@ class DataFolder:
         """Curators' verdicts on disputed lines of the product delivery."""
         return self._read("conflict_labels", f"{LINE_NO} bigint, accepted boolean")
 
+    @property
+    def product_texts(self) -> ProductTexts | None:
+        """The catalog's product names and the supplier's descriptions, if the folder has both."""
+        schemas = {
+            "stored_product_names": "barcode bigint, product_name string",
+            "product_descriptions": f"{LINE_NO} bigint, description string",
+        }
+        if not all(Folder(self.spark, self.location).has(f"{name}.parquet") for name in schemas):
+            return None
+        return ProductTexts(*[self._read(name, schema) for name, schema in schemas.items()])
+
     def stored(self, spec: TableSpec) -> DataFrame:
         """A typed table as it was before the delivery."""
         return self._read(f"stored_{spec.name}", spec.schema)
