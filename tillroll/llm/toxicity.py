@@ -39,6 +39,7 @@ class Training:
     Attributes:
         max_documents: At most this many labelled documents are drawn by hash, half for each label.
         max_chars: Whole documents are taken from that draw while they fit within this much text.
+            One that would fill over a tenth of it is not trained on.
         max_features: How many of the features most typical of toxic documents get a weight.
         chance_evidence: The log-likelihood ratio that some harmless features reach by luck. A unit of
             weight costs 1 for such a feature, and steeply less for one with better evidence.
@@ -155,6 +156,7 @@ def _draw_sample(documents: DataFrame, labels: DataFrame, training: Training) ->
     drawn = drawn.join(F.broadcast(clean.union(toxic)), "doc_id").withColumn("turn", F.xxhash64("text", "toxic"))
     # Copies of a text would make every one of its words look typical.
     drawn = materialize(drawn.select("toxic", "turn", "text").distinct())
+    drawn = drawn.where(F.length("text") <= training.max_chars // 10)
 
     lengths = drawn.select("turn", F.length("text")).orderBy("turn").limit(training.max_documents).toArrow()
     fitting = lengths[0].to_numpy()[np.cumsum(lengths[1].to_numpy(), dtype=np.int64) <= training.max_chars]
