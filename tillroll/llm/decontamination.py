@@ -38,12 +38,15 @@ class SpacedSeeds:
         substitutions: How many of those words may differ.
         shortest_item: An item shorter than the window must appear whole and unchanged. One shorter than
             this cannot be told from a common phrase, and overlaps nothing.
+        sieve_slots: Bounds what is broadcast, and never changes a result. The default suits benchmarks of
+            up to ten million words.
     """
 
     window: int = 13
     substitutions: int = 2
     shortest_item: int = 7
     masks: tuple[str, ...] = ("####-##", "###-#--##")
+    sieve_slots: int = 1 << 22
 
     def __post_init__(self) -> None:
         placements = [
@@ -75,7 +78,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     id, null included, are reported together. Other columns are ignored.
     """
     items = materialize(_around(_seeded(benchmark, "item_id", seeds), "item", seeds))
-    hits = Sieve(items, F.col("seed")).passed(_seeded(documents, "doc_id", seeds), F.col("seed"))
+    hits = Sieve(items, F.col("seed"), seeds.sieve_slots).passed(_seeded(documents, "doc_id", seeds), F.col("seed"))
     pairs = attach(materialize(_around(hits, "doc", seeds)), items, "seed")
 
     agreeing = sum(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.skew import attach
 from tillroll.scratch import materialize
 
-DEFAULT_SLOTS = 1 << 22
+DEFAULT_SLOTS = 1 << 20
 _BIT_SHIFTS = (40, 46, 52, 58)
 
 
@@ -18,8 +18,8 @@ class Sieve:
     """Tells rows whose key may be among the `members` from rows whose key certainly is not.
 
     Each key sets four bits in one of `slots` 64-bit words. What is broadcast is therefore at most
-    `slots` rows of 16 bytes, however many members there are. With the default, one stranger in a
-    hundred passes at 20 million members. A fuller sieve passes more strangers but never stops a member.
+    `slots` rows of 16 bytes, however many members there are. About one stranger in a hundred
+    passes at five members to a slot. A fuller sieve passes more strangers but never stops a member.
     """
 
     def __init__(self, members: DataFrame, key: Column, slots: int = DEFAULT_SLOTS) -> None:
