@@ -20,12 +20,13 @@ class Sieve:
     Each key sets four bits in one of `slots` 64-bit words. What is broadcast is therefore at most
     `slots` rows of 16 bytes, however many members there are. About one stranger in a hundred
     passes at five members to a slot. A fuller sieve passes more strangers but never stops a member.
+    The members are read for every use, and should be cheap to read.
     """
 
     def __init__(self, members: DataFrame, key: Column, slots: int = DEFAULT_SLOTS) -> None:
         self._slots = slots
         words = members.groupBy(self._slot(key).alias("_slot")).agg(F.bit_or(self._bits(key)).alias("_bits"))
-        self._words = F.broadcast(materialize(words))
+        self._words = F.broadcast(words)
 
     def passed(self, rows: DataFrame, key: Column) -> DataFrame:
         """All rows whose key is a member, and a few others."""
