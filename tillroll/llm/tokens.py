@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +28,10 @@ from tillroll.llm.tasks import (
 # Each batch is checked against all remembered words, so batches are large. Those take about 40 bytes each.
 _BATCH_BYTES = 12 << 20
 _REMEMBERED_WORDS = 1_200_000
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 1024
+_PLAIN_WORD = r"^ \pL+$"
+# How vocabularies mark the first and the last token of a word.
+_BYTE_LEVEL_SPACE, _END_OF_WORD = "Ġ", "</w>"
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _BEFORE_WIDE_SPACE_END = (0x80, 0x81, 0x9A, 0xC2)
 # A made-up text on which a tokenizer shows whether it looks across the ends of words.
@@ -87,6 +90,7 @@ class RememberingEncoder:
             for token in tokenizer.get_added_tokens_decoder().values()
         )
         self.by_words = not has_phrases and self.encode(pa.array([_PROBE])).values.tolist() == expected
+        self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
@@ -118,22 +122,38 @@ class RememberingEncoder:
         numbers = np.full(len(words), -1)
         numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._words) + np.arange(len(new))
-        release_memory()
-        self._learn(words.take(new))
+        is_plain = pc.match_substring_regex(words.take(new).cast(pa.large_string()), _PLAIN_WORD).to_numpy(False)
+        for some, encode in ((new[is_plain], self._encode_together), (new[~is_plain], self._encode_apart)):
+            numbers[some] = len(self._words) + np.arange(len(some))
+            self._learn(words.take(some), encode)
         release_memory()
         return numbers
 
-    def _learn(self, words: pa.Array) -> None:
-        ids, lengths, texts = [self._ids.values], [self._ids.lengths], words.cast(pa.large_string())
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = texts[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, self._id_type))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._ids = Ragged(np.concatenate(ids), bounds_of(np.concatenate(lengths)))
+    def _learn(self, words: pa.Array, encode: Callable[[list[str]], Ragged]) -> None:
+        texts, starts = words.cast(pa.large_string()), range(0, len(words), _WORDS_PER_CALL)
+        parts = [self._ids, *(encode(texts[at : at + _WORDS_PER_CALL].to_numpy(False).tolist()) for at in starts)]
+        lengths = np.concatenate([part.lengths for part in parts])
+        self._ids = Ragged(np.concatenate([part.values for part in parts]), bounds_of(lengths))
         self._words = pa.concat_arrays([self._words, words])
 
+    def _encode_together(self, words: list[str]) -> Ragged:
+        """Plain words as one text, which is quicker. The tokens themselves show where each word starts or ends."""
+        (encoding,) = self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, self._id_type)
+        distinct, places = np.unique(ids, return_inverse=True)
+        tokens = pa.array(map(self._tokenizer.id_to_token, distinct.tolist()), pa.string()).take(places)
+        after_ends = np.append(0, np.flatnonzero(pc.ends_with(tokens, _END_OF_WORD)) + 1)
+        at_starts = np.append(np.flatnonzero(pc.starts_with(tokens, _BYTE_LEVEL_SPACE)), len(ids))
+        for bounds in (after_ends, at_starts):
+            if self.by_words and (len(bounds), bounds[0], bounds[-1]) == (len(words) + 1, 0, len(ids)):
+                return Ragged(ids, bounds)
+        return self._encode_apart(words)
+
+    def _encode_apart(self, words: list[str]) -> Ragged:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return Ragged(np.array(encoding.ids, self._id_type), bounds_of(lengths))
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids = Ragged(np.zeros(0, self._id_type), np.zeros(1, np.int64))
