@@ -185,6 +185,14 @@ def test_the_scorecard(run):
     )
 
 
+def test_rescans_point_to_the_first_scan_of_their_content(spark, tmp_path):
+    scans = [("b", "10:00:00", "ann"), ("a", "10:01:30.5", "ann"), ("c", "11:00:00", "bob")]
+    lines = [(receipt, None, f"2024-01-01 {clock}", "MART", user, 1, "1", "2") for receipt, clock, user in scans]
+    lines += [lines[0], ("d", None, None, "MART", None, 1, "1", "2"), ("e", None, None, "MART", "ann", 1, "1", "3")]
+    found = all_jobs()["rescanned_receipts"](spark, write_data_folder(tmp_path, stored_transactions=lines))
+    assert_same_rows(found, [("a", "b", 1, True, 90.5), ("c", "b", 1, False, 3600.0), ("d", "b", 1, False, None)])
+
+
 def test_the_null_profile(run):
     nulls = {"id": 0, "created_date": 0, "birth_date": 1, "state": 2, "language": 4, "gender": 4}
     expected = [("users", column, 4, count, count / 4) for column, count in nulls.items()]
