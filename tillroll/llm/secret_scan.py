@@ -67,15 +67,19 @@ _ALPHABETS = [
     string.digits + letters
     for letters in ("", "abcdef-", "ABCDEF-", string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters)
 ]
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint, novelty: double>>"
+_SPANS = "array<struct<kind: string, start: bigint, end: bigint, secret_start: bigint, novelty: double>>"
 
 
 class Span(NamedTuple):
-    """A secret from `start` up to `end`, in code points. Only a novel one has a `novelty`."""
+    """A finding from `start` up to `end`, in code points. Only a novel one has a `novelty`.
+
+    An assignment is found with its name, and its value begins at `secret_start`. Other kinds are secret throughout.
+    """
 
     kind: str
     start: int
     end: int
+    secret_start: int
     novelty: float | None = None
 
 
@@ -107,7 +111,7 @@ class SecretScanner:
     def spans(self, text: str) -> list[Span]:
         """All secrets by start, then by kind. Those of one base kind are leftmost and never overlap."""
         spans = [
-            Span(kind, *match.span("secret"))
+            Span(kind, *match.span(), match.start("secret"))
             for kind, (pattern, shortest) in _BASE_PATTERNS.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match["secret"]) >= shortest
@@ -115,7 +119,7 @@ class SecretScanner:
         matches = (match for pattern in _SENSITIVE_CONTEXTS for match in re.finditer(pattern, text, re.ASCII))
         for start, end in {match.span("secret") for match in matches}:
             if (novelty := self.novelty(text, start, end)) >= self.min_novelty:
-                spans.append(Span(NOVEL, start, end, novelty))
+                spans.append(Span(NOVEL, start, end, start, novelty))
         return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
     def novelty(self, text: str, start: int, end: int) -> float:
@@ -131,12 +135,12 @@ class SecretScanner:
         return (own - bare) / max(control - bare, 1)
 
     def redact(self, text: str) -> str:
-        """The text with one placeholder for each stretch of secrets."""
+        """The text with one placeholder for each stretch of secrets. The names they were assigned to stay."""
         parts, reached = [], 0
-        for span in self.spans(text):
-            if span.start >= reached:
-                parts += [text[reached : span.start], PLACEHOLDER]
-            reached = max(reached, span.end)
+        for start, end in sorted((span.secret_start, span.end) for span in self.spans(text)):
+            if start >= reached:
+                parts += [text[reached:start], PLACEHOLDER]
+            reached = max(reached, end)
         return "".join([*parts, text[reached:]])
 
 
