@@ -49,6 +49,40 @@ def test_only_the_article_is_kept(layout, paragraphs):
     assert main_text(page).split("\n") == ["News", *(text for _, text in blocks)]
 
 
+@pytest.mark.parametrize("n_comments", [2, 40])
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="a"><h1>News</h1>{body}</div><div class="b"><h3>Readers say</h3>{thread}</div>',
+        "<main><article><h1>News</h1>{body}</article><section>{thread}</section></main>",
+    ],
+)
+@pytest.mark.parametrize(
+    "comment",
+    [
+        '<div class="c"><b>{name}</b><p>{text}</p></div>',
+        '<li><div class="d"><a href="/u">{name}</a>, today</div><div class="e">{text}</div></li>',
+        "<article><h4>{name}</h4><p>{text}</p></article>",
+    ],
+)
+def test_a_thread_of_comments_goes_although_no_name_marks_it(page, comment, n_comments):
+    dice = random.Random(n_comments)
+
+    def paragraph() -> str:
+        return " ".join(f"{prose(dice, 5)}, {prose(dice, 6)}." for _ in range(4))
+
+    article = [paragraph() for _ in range(3)]
+    thread = "".join(comment.format(name=prose(dice, 2), text=paragraph()) for _ in range(n_comments))
+    body = "".join(f"<p>{text}</p>" for text in article)
+    assert main_text(page.format(body=body, thread=thread)).split("\n") == ["News", *article]
+
+
+def test_a_page_that_is_only_a_thread_keeps_it():
+    posts = [("Ann", "Does anyone know this plant, or its name?"), ("Bo", "It is a fern, I think.")]
+    page = "".join(f"<div><b>{name}</b><p>{text}</p></div>" for name, text in posts)
+    assert main_text(page).split("\n") == [line for post in posts for line in post]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

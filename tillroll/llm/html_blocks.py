@@ -40,11 +40,13 @@ class TagPath:
     """The block elements from the root to some place. Elements with equal tags and names share a path.
 
     `names` are the words of the last element's class, id and role, and `hidden` if it is not displayed.
+    `elements` is how many of the page's elements share the path.
     """
 
     parent: TagPath | None
     tag: str
     names: frozenset[str]
+    elements: int = 0
     children: dict[tuple[str, frozenset[str]], TagPath] = field(default_factory=dict)
 
 
@@ -103,6 +105,7 @@ class Page:
                 path.children[step] = TagPath(path, *step)
                 self.paths.append(path.children[step])
             path = path.children[step]
+            path.elements += 1
         elif tag in _WITHOUT_PROSE or (tag != "a" and not self._skipped_names.isdisjoint(_names(attributes))):
             is_skipped = True
         self._open.append((tag, path, is_skipped))

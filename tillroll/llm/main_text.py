@@ -5,6 +5,7 @@ one path of tags, and that path gathers long, punctuated text; menus spread shor
 
 1. Text length and punctuation are summed per path, in all and per block.
 2. The four ratios are fused into one strength, weighted by what the tags and names on the path say.
+   A thread of like boxes with one byline each shares its weight, so many comments never outweigh the article.
 3. Strengths are smoothed over the tree of paths, which lifts the headings, lists and captions that
    stand among strong paragraphs.
 4. The blocks of the paths that reach a share of the greatest strength are the main text.
@@ -15,7 +16,7 @@ A page needs nothing from other pages, so there is no shuffle.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,8 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？।؟،]")
 
 _ARTICLE_WEIGHT = 6
 _HEADLINE_WEIGHT = 2
+# Blocks that average fewer characters than this may be bylines.
+_BYLINE_CHARS = 60
 # The share of a path's strength that reaches beyond the box which holds it.
 _LEAK = 0.5
 
@@ -56,6 +59,8 @@ class _Ratios:
     link_chars: int = 0
     marks: int = 0
     chars_below: int = 0
+    paths_below: int = 0
+    byline_counts: set[int] = field(default_factory=set)
     has_headline: bool = False
     holds_article: bool = False
     in_article: bool = False
@@ -118,9 +123,14 @@ def _aggregate(page: Page) -> dict[TagPath, _Ratios]:
         own.marks += len(_PUNCTUATION.findall(block.text))
     for path, own in reversed(ratios.items()):
         own.chars_below += own.chars
+        own.paths_below += own.blocks > 0
+        if path.tag not in ("h1", "h2", "h3") and own.chars + own.link_chars < _BYLINE_CHARS * own.blocks:
+            own.byline_counts.add(own.blocks)
         if path.parent:
             outer = ratios[path.parent]
             outer.chars_below += own.chars_below
+            outer.paths_below += own.paths_below
+            outer.byline_counts |= own.byline_counts
             outer.has_headline |= path.tag == "h1"
             outer.holds_article |= own.holds_article or path.tag in ("h1", "main")
     return ratios
@@ -146,12 +156,20 @@ def _weigh(ratios: dict[TagPath, _Ratios]) -> None:
         elif path.tag == "article" and outer.in_article and not is_wrapper:
             # HTML nests one article in another to comment on it.
             own.weight = 0.0
+        elif _is_thread(path, own) and not outer.in_article:
+            own.weight = outer.weight / path.elements
         elif path.tag in ("article", "main"):
             own.weight = min(outer.weight, _ARTICLE_WEIGHT) * _ARTICLE_WEIGHT
         else:
             own.weight = outer.weight and max(outer.weight, _HEADLINE_WEIGHT * own.has_headline)
 
 
+def _is_thread(path: TagPath, own: _Ratios) -> bool:
+    """Whether the path's elements are several boxes that each hold one short line beside their text."""
+    is_signed = path.elements > 1 and path.elements in own.byline_counts and own.paths_below > 1
+    return is_signed and path.tag in ("article", "div", "li") and not own.holds_article
+
+
 def _smooth(ratios: dict[TagPath, _Ratios]) -> None:
     """Spread each strength over the box that holds its path, and a fading share over the boxes around that."""
     for path, own in reversed(ratios.items()):
