@@ -77,6 +77,51 @@ def test_a_thread_of_comments_goes_although_no_name_marks_it(page, comment, n_co
     assert main_text(page.format(body=body, thread=thread)).split("\n") == ["News", *article]
 
 
+# Made-up layouts in which tags and names say little. The blocks of the article begin with "Keep".
+UNTELLING_LAYOUTS = {
+    "thread in the article": "<article>{headline}{body}<section><h3>Readers say</h3>{thread}</section></article>",
+    "thread in the box": "<div>{headline}{body}{thread}</div>",
+    "bare boxes": "<div>{links}</div><div>{headline}{body}</div><div><h3>More</h3>{other}</div><div>{other}</div>",
+    "bare boxes and a thread": "<div><div>{headline}{body}</div><div>{thread}</div><div>All rights, ours.</div></div>",
+    "bare cells": "<table><tr><td>{links}<td>{headline}{body}<td>Buy now!<tr><td>All rights, ours.</table>",
+    "numbered classes": '<div class="c1">{other}</div><div class="c2"><h2>Keep it</h2>{body}{body}</div>',
+    "distant headline": '<div><div>{headline}</div><div><div>{body}</div></div></div><div class="z">{other}</div>',
+    "header of a box": "<div><header>{headline}</header>{body}</div><div>{other}</div>",
+    "name of the site": '<div><h1><a href="/">Site</a></h1></div><div><h2>Keep it</h2>{body}</div>',
+    "two headlines": '<div class="a"><h1>Site</h1></div><div>{headline}{body}</div>',
+    "teasers": "<main><article>{headline}{body}</article>{teasers}</main>",
+    "notice above a brief": "<div>{other}{other}</div><div>{headline}<p>Keep this brief, at least, in full.</p></div>",
+    "misnamed box": '<div class="with-sidebar">{headline}{body}</div><div id="comments">{thread}{thread}</div>',
+    "misnamed article": '<article class="has-comments">{headline}{body}</article><ol id="comments">{thread}</ol>',
+    "steps at the end": "<article>{headline}{body}{steps}</article>",
+    "terms at the end": "<article>{headline}{body}<ul>{terms}</ul></article>",
+    "voices in the middle": "<article>{headline}{body}{voices}{body}</article>",
+}
+
+
+@pytest.mark.parametrize("layout", UNTELLING_LAYOUTS)
+@pytest.mark.parametrize("paragraphs", [2, 5, 30])
+def test_the_article_is_found_where_names_do_not_tell(layout, paragraphs):
+    dice = random.Random(paragraphs)
+
+    def repeated(form: str, times: int, sentences: int = 3) -> str:
+        texts = (" ".join(f"{prose(dice, 5)}, {prose(dice, 6)}." for _ in range(sentences)) for _ in range(times))
+        return "".join(map(form.format, texts))
+
+    page = UNTELLING_LAYOUTS[layout].format(
+        headline="<h1>Keep the news</h1>",
+        links=LINKS,
+        body=repeated("<p>Keep {}</p>", paragraphs),
+        other=repeated("<p>{}</p>", 1, sentences=2),
+        thread=repeated("<div><b>Ann</b><p>{}</p></div>", 12),
+        teasers=repeated('<article><h2><a href="/x">Also new</a></h2><p>{}</p></article>', 6),
+        steps=repeated("<div><h4>Keep going</h4><p>Keep {}</p></div>", 3),
+        terms=repeated("<li><b>Keep a term</b><p>Keep {}</p></li>", 3),
+        voices=repeated("<div><b>Keep a name</b><p>Keep {}</p></div>", 3),
+    )
+    assert main_text(page).split("\n") == re.findall("Keep[^<]+", page)
+
+
 def test_a_page_that_is_only_a_thread_keeps_it():
     posts = [("Ann", "Does anyone know this plant, or its name?"), ("Bo", "It is a fern, I think.")]
     page = "".join(f"<div><b>{name}</b><p>{text}</p></div>" for name, text in posts)
@@ -102,7 +147,7 @@ def test_markup_of_every_kind(page, text):
 
 
 @pytest.mark.parametrize(
-    "fault", ["<", "<div>", "<b>", "</b>", "<!--", "<a b='", "<script ", "<p><i>", "<b><div></b>", "&"]
+    "fault", ["<", "<div>", "<h1>", "<b>", "</b>", "<!--", "<a b='", "<script ", "<p><i>", "<b><div></b>", "&"]
 )
 def test_faulty_markup_takes_linear_time(fault):
     started = time.process_time()

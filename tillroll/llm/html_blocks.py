@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 
@@ -20,6 +20,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NUMBERED_NAME = re.compile(r"\b[A-Za-z]++\d++")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Kinds of elements, as HTML defines them.
@@ -40,14 +41,15 @@ class TagPath:
     """The block elements from the root to some place. Elements with equal tags and names share a path.
 
     `names` are the words of the last element's class, id and role, and `hidden` if it is not displayed.
-    `elements` is how many of the page's elements share the path.
+    `elements` is how many of the page's elements share the path. Those that `hold_headline`, an `h1`, do not
+    share it with the others, which tells an article from the boxes beside it where nothing has a name.
     """
 
     parent: TagPath | None
     tag: str
     names: frozenset[str]
+    hold_headline: bool = False
     elements: int = 0
-    children: dict[tuple[str, frozenset[str]], TagPath] = field(default_factory=dict)
 
 
 @dataclass(slots=True)
@@ -86,6 +88,19 @@ class Page:
                 self._start(markup["tag"].lower(), markup["attributes"])
         self._add_text(html[reached:])
         self._end_block()
+        self._share_paths()
+
+    def _share_paths(self) -> None:
+        """The scan gives each element a path of its own, since only its end shows whether it holds a headline."""
+        shared: dict[tuple, TagPath] = {}
+        merged: dict[TagPath | None, TagPath] = {}
+        for path in self.paths:
+            path.parent = merged.get(path.parent)
+            merged[path] = shared.setdefault((path.parent, path.tag, path.names, path.hold_headline), path)
+            merged[path].elements += 1
+        self.paths = list(shared.values())
+        for block in self.blocks:
+            block.path = merged[block.path]
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -100,12 +115,10 @@ class Page:
             return
         _, path, is_skipped = self._open[-1]
         if tag in _BLOCKS:
-            step = (tag, _names(attributes))
-            if step not in path.children:
-                path.children[step] = TagPath(path, *step)
-                self.paths.append(path.children[step])
-            path = path.children[step]
-            path.elements += 1
+            path = outer = TagPath(path, tag, _names(attributes))
+            self.paths.append(path)
+            while tag == "h1" and outer and not outer.hold_headline:
+                outer.hold_headline, outer = True, outer.parent
         elif tag in _WITHOUT_PROSE or (tag != "a" and not self._skipped_names.isdisjoint(_names(attributes))):
             is_skipped = True
         self._open.append((tag, path, is_skipped))
@@ -146,5 +159,6 @@ class Page:
 def _names(attributes: str) -> frozenset[str]:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     words = _NAME_PART.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
+    words += _NUMBERED_NAME.findall(values.get("class", ""))
     is_hidden = "hidden" in values or _NOT_DISPLAYED.search(values.get("style", ""))
     return frozenset(map(str.lower, [*words, "hidden"] if is_hidden else words))

@@ -5,7 +5,8 @@ one path of tags, and that path gathers long, punctuated text; menus spread shor
 
 1. Text length and punctuation are summed per path, in all and per block.
 2. The four ratios are fused into one strength, weighted by what the tags and names on the path say.
-   A thread of like boxes with one byline each shares its weight, so many comments never outweigh the article.
+   A thread of like boxes with one byline each shares its weight, so many comments never outweigh the
+   article, and it has none after the article's last paragraph.
 3. Strengths are smoothed over the tree of paths, which lifts the headings, lists and captions that
    stand among strong paragraphs.
 4. The blocks of the paths that reach a share of the greatest strength are the main text.
@@ -15,6 +16,7 @@ A page needs nothing from other pages, so there is no shuffle.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass, field
 
@@ -43,7 +45,9 @@ _TEXT_PARTS = HEADINGS | frozenset("address blockquote dd dl dt figcaption figur
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？।؟،]")
 
 _ARTICLE_WEIGHT = 6
-_HEADLINE_WEIGHT = 2
+_HEADLINE_WEIGHT = 3
+# For boxes without a heading that end before the headline.
+_PREAMBLE_WEIGHT = 0.25
 # Blocks that average fewer characters than this may be bylines.
 _BYLINE_CHARS = 60
 # The share of a path's strength that reaches beyond the box which holds it.
@@ -52,7 +56,10 @@ _LEAK = 0.5
 
 @dataclass(slots=True)
 class _Ratios:
-    """What the blocks of one path add up to, and what follows from the paths around it."""
+    """What the blocks of one path add up to, and what follows from the paths around it.
+
+    A path *has* its children, and *holds* everything below it. Its first and last block may lie below it.
+    """
 
     blocks: int = 0
     chars: int = 0
@@ -60,10 +67,16 @@ class _Ratios:
     marks: int = 0
     chars_below: int = 0
     paths_below: int = 0
+    first_block: float = math.inf
+    last_block: int = -1
     byline_counts: set[int] = field(default_factory=set)
     has_headline: bool = False
+    has_paragraphs: bool = False
     holds_article: bool = False
+    holds_heading: bool = False
+    holds_thread: bool = False
     in_article: bool = False
+    in_thread: bool = False
     weight: float = 1.0
     smoothed: float = 0.0
 
@@ -79,15 +92,18 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     page = Page(html, _INTRUDING_NAMES)
     ratios = _aggregate(page)
     _weigh(ratios)
+    _end_at_threads(ratios)
     _smooth(ratios)
     least = threshold * max(own.smoothed for own in ratios.values())
+    is_headed = any(path.tag == "h1" and own.weight and own.smoothed >= least for path, own in ratios.items())
 
     def is_content(block: Block) -> bool:
         own, tag = ratios[block.path], block.path.tag
         is_link = own.link_chars > 2 * own.chars and 2 * block.link_chars > len(block.text)
         is_menu = is_link and tag not in HEADINGS and not (own.in_article and tag == "p")
-        # A headline often stands just outside the box of its text.
-        return own.weight > 0 and not is_menu and own.smoothed >= least * (_LEAK if tag == "h1" else 1) > 0
+        # A headline often stands a box or two away from its text. One that is a link there is the site's name.
+        reach = _LEAK**2 if tag == "h1" and not (is_link or is_headed) else 1
+        return own.weight > 0 and not is_menu and own.smoothed >= least * reach > 0
 
     return "\n".join(block.text for block in page.blocks if is_content(block))
 
@@ -115,43 +131,54 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _aggregate(page: Page) -> dict[TagPath, _Ratios]:
     ratios = {path: _Ratios() for path in page.paths}
-    for block in page.blocks:
+    for place, block in enumerate(page.blocks):
         own = ratios[block.path]
         own.blocks += 1
         own.chars += len(block.text) - block.link_chars
         own.link_chars += block.link_chars
         own.marks += len(_PUNCTUATION.findall(block.text))
+        own.first_block, own.last_block = min(own.first_block, place), place
     for path, own in reversed(ratios.items()):
+        is_heading = path.tag in HEADINGS and own.chars > 0
         own.chars_below += own.chars
         own.paths_below += own.blocks > 0
-        if path.tag not in ("h1", "h2", "h3") and own.chars + own.link_chars < _BYLINE_CHARS * own.blocks:
+        is_short = own.chars + own.link_chars < _BYLINE_CHARS * own.blocks
+        if is_short and not (is_heading and path.tag in ("h1", "h2", "h3")):
             own.byline_counts.add(own.blocks)
-        if path.parent:
+        has_prose = own.chars_below > _BYLINE_CHARS * path.elements
+        own.holds_thread |= _is_thread(path, own) and has_prose and not own.holds_heading
+        own.holds_article |= path.hold_headline or path.tag == "main"
+        if path.parent and (own.holds_article or not _is_marked(path)):
             outer = ratios[path.parent]
             outer.chars_below += own.chars_below
             outer.paths_below += own.paths_below
+            outer.first_block = min(outer.first_block, own.first_block)
+            outer.last_block = max(outer.last_block, own.last_block)
             outer.byline_counts |= own.byline_counts
             outer.has_headline |= path.tag == "h1"
-            outer.holds_article |= own.holds_article or path.tag in ("h1", "main")
+            outer.has_paragraphs |= path.tag == "p" and own.blocks > 1 and has_prose
+            outer.holds_heading |= own.holds_heading or is_heading
+            outer.holds_thread |= own.holds_thread
+            outer.holds_article |= own.holds_article
     return ratios
 
 
 def _weigh(ratios: dict[TagPath, _Ratios]) -> None:
     """Give no weight to paths through the surroundings, and more to those through an article or by a headline."""
     page, *_ = ratios.values()
+    headline = min((own.first_block for path, own in ratios.items() if path.tag == "h1" and own.chars), default=0)
     for path, own in ratios.items():
         if not path.parent:
             continue
         outer = ratios[path.parent]
         own.in_article = outer.in_article or path.tag == "article"
+        own.in_thread = outer.in_thread or _is_thread(path, own)
         is_header = path.tag == "header" or "header" in path.names
-        is_site_header = is_header and outer.weight == 1 and path.names.isdisjoint(_ARTICLE_NAMES)
-        # The id of a heading is made from its own words, and says nothing about its place.
-        telling_names = _INTRUDING_NAMES if path.tag in HEADINGS else _SURROUNDING_NAMES
-        is_named = path.tag == "form" or not path.names.isdisjoint(telling_names)
+        heads_text = outer.weight > 1 or (path.hold_headline and outer.has_paragraphs and outer is not page)
+        is_site_header = is_header and not heads_text and path.names.isdisjoint(_ARTICLE_NAMES)
         # Some sites wrap everything in a form, or in a box with a name like "with-sidebar".
         is_wrapper = own.holds_article and 2 * own.chars_below > page.chars_below
-        if path.tag in _SURROUNDING_TAGS or is_site_header or (is_named and not is_wrapper):
+        if path.tag in _SURROUNDING_TAGS or is_site_header or (_is_marked(path) and not is_wrapper):
             own.weight = 0.0
         elif path.tag == "article" and outer.in_article and not is_wrapper:
             # HTML nests one article in another to comment on it.
@@ -160,10 +187,35 @@ def _weigh(ratios: dict[TagPath, _Ratios]) -> None:
             own.weight = outer.weight / path.elements
         elif path.tag in ("article", "main"):
             own.weight = min(outer.weight, _ARTICLE_WEIGHT) * _ARTICLE_WEIGHT
+        elif own.last_block < headline <= outer.last_block and not own.holds_heading:
+            own.weight = outer.weight * _PREAMBLE_WEIGHT
         else:
             own.weight = outer.weight and max(outer.weight, _HEADLINE_WEIGHT * own.has_headline)
 
 
+def _end_at_threads(ratios: dict[TagPath, _Ratios]) -> None:
+    """Give no weight to the boxes of comments or teasers that follow an article's last paragraph."""
+    texts = [
+        own
+        for path, own in ratios.items()
+        if own.weight > 1 and own.chars > _BYLINE_CHARS * own.blocks and not (own.in_thread or path.tag in HEADINGS)
+    ]
+    if not texts:
+        return
+    end = max(texts, key=lambda own: own.strength).last_block
+    for path, own in ratios.items():
+        follows = own.holds_thread and own.first_block > end and not (own.holds_article or path.tag in _TEXT_PARTS)
+        if path.parent and (follows or not ratios[path.parent].weight):
+            own.weight = 0.0
+
+
+def _is_marked(path: TagPath) -> bool:
+    """Whether the last element's tag or names say that it surrounds the article."""
+    # The id of a heading is made from its own words, and says nothing about its place.
+    telling_names = _INTRUDING_NAMES if path.tag in HEADINGS else _SURROUNDING_NAMES
+    return path.tag in _SURROUNDING_TAGS or path.tag == "form" or not path.names.isdisjoint(telling_names)
+
+
 def _is_thread(path: TagPath, own: _Ratios) -> bool:
     """Whether the path's elements are several boxes that each hold one short line beside their text."""
     is_signed = path.elements > 1 and path.elements in own.byline_counts and own.paths_below > 1
