@@ -39,12 +39,19 @@ _BASE_PATTERNS = {
     "hex": (r"(?P<secret>[0-9a-f]{24,})", 24),
 }
 # What may stand before a secret: a sensitive name, an authorization scheme, a user in an address, a key's heading.
-_SENSITIVE_NAME = r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|key|credential|auth|signature|salt|session|cookie)"
+_SENSITIVE_NAME = (
+    r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|key|credential|auth|signature|salt|session|cookie"
+    r"|(?:\b|_)(?:pass|sig)\b)"
+)
+# What assigns a value in code, settings, markup and prose; one form has a type before its equals sign.
+_ASSIGNS = r"(?:=>|:=|: ?&?[A-Za-z]{1,10} ?=|[:=(,>]|value=| is)"
+_QUOTE = r"""(?:[bru\\]?["'`])"""
 _VALUE = r"(?P<secret>[A-Za-z0-9+/_][A-Za-z0-9+/_.~!#$%^*-]{10,}[A-Za-z0-9+/_-]={0,2})"
 _SENSITIVE_CONTEXTS = (
-    rf"""{_SENSITIVE_NAME}[A-Za-z0-9_-]{{0,24}}["'\]]{{0,2}}\s{{0,8}}(?:=>|:=|[:=(,>]| is)\s{{0,8}}["'`]?{_VALUE}""",
-    rf"(?:(?i:bearer|basic)|-{_SENSITIVE_NAME}) {_VALUE}",
-    r"://[^\s/:@]{1,64}:(?P<secret>[^\s/@]{8,})@",
+    rf"""{_SENSITIVE_NAME}[A-Za-z0-9_-]{{0,24}}[\\"'\]]{{0,3}}\s{{0,8}}{_ASSIGNS}\s{{0,8}}{_QUOTE}?{_VALUE}""",
+    rf"(?:(?i:bearer|basic|authorization: [a-z]{{1,12}})|-{_SENSITIVE_NAME}) {_VALUE}",
+    rf"(?:ENV \w{{0,40}}{_SENSITIVE_NAME}\w{{0,24}}|login \S{{1,64}}\s{{1,8}}password) {_QUOTE}?{_VALUE}",
+    r"://[^\s/:@]{0,64}:(?P<secret>[^\s/@]{8,})@",
     r"PRIVATE KEY-----\s+(?P<secret>[A-Za-z0-9+/][A-Za-z0-9+/=\r\n]{30,}[A-Za-z0-9+/=])",
 )
 # Words of code and of placeholders, for corpora that hold too little code to learn them from.
