@@ -57,6 +57,12 @@ def odd_rows(first_id: int) -> list[tuple]:
     return [*rows, rows[4], (rows[3][0], "another text under the same id"), (None, "a text without an id")]
 
 
+def with_one_row_in_three(spark: SparkSession, count: int, repeated_id: int | None) -> DataFrame:
+    """Short documents over many partitions, every third of which is the very same row."""
+    doc_id = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(repeated_id).cast("int")
+    return spark.range(count, numPartitions=32).select(doc_id.alias("doc_id"), F.lit("a short text").alias("text"))
+
+
 def shingles(text: str | None, size: int = 5) -> frozenset[tuple]:
     found = [word.decode().lower() for word in (text or "").encode().split()]
     return frozenset(tuple(found[at : at + size]) for at in range(max(len(found) - size + 1, min(len(found), 1))))

@@ -9,8 +9,9 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.made_up import ODD_TEXTS, documents, prose
+from tests.llm.made_up import ODD_TEXTS, documents, prose, with_one_row_in_three
 from tests.llm.test_token_files import ids_of
 from tests.support import assert_same_rows, read_table, records, settings, tuples
 from tillroll.llm.packing import LevelArray, assemble_sequences, pack_documents, packing_layout
@@ -76,6 +77,14 @@ def test_partitioning_changes_nothing(spark, tokenizer, texts):
     assert_same_rows(pack_documents(rows, tokenizer, 64, 150), pack_documents(rows.repartition(7), tokenizer, 64, 150))
 
 
+@pytest.mark.parametrize("repeated_id", [0, None])
+def test_a_row_that_is_a_third_of_the_table_is_dealt_to_many_streams(spark, tokenizer, repeated_id):
+    pieces = pack_documents(with_one_row_in_three(spark, 12_000, repeated_id), tokenizer, 64, 1500)
+    per_stream = pieces.where(F.col("start") == 0).groupBy(F.shiftright("sequence_id", 32)).count()
+    counts = [count for _, count in tuples(per_stream)]
+    assert sum(counts) == 12_000 and max(counts) < 2 * 1500
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     def cell(*ids: int) -> bytes:
         return np.array(ids, "<u4").tobytes()

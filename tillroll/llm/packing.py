@@ -2,8 +2,9 @@
 
 The rule is from Csirik and others, "On the Sum-of-Squares Algorithm for Bin Packing" (2006). It needs
 no sorting, only the number of open sequences at each fill level. Documents are dealt by hash into
-streams of bounded length, and each stream is packed by one task. The result does not depend on how the
-input is partitioned, so a task that is run again gives the same pieces.
+streams of bounded length, and each stream is packed by one task. Only the rows of an id that repeats
+enough to overload a task are dealt by their partition too. Nothing depends on the order of rows, so a
+task that is run again gives the same pieces.
 
 The rule keeps about one sequence open per level, so that most documents find a perfect fit. When a
 stream ends, the room in those would be padding. Its last tokens are poured into them instead.
@@ -25,6 +26,7 @@ from tillroll.llm.corpus import Corpus
 from tillroll.llm.ragged import Ragged, bounds_of
 from tillroll.llm.tasks import Batches, Columns, map_batches, text_slices
 from tillroll.llm.tokens import DocumentTokenizer, tokenizer_file
+from tillroll.operators.skew import find_hot_keys
 
 SEQUENCE_TOKENS = 1024
 DOCUMENTS_PER_STREAM = 16_384
@@ -128,7 +130,8 @@ def pack_documents(
             pieces = Ragged(ids.values.astype("<u4"), bounds_of(lengths)).to_binary()
             yield batch["doc_id"].take(rows), starts, lengths, pieces, ids.lengths[rows], sequences, offsets
 
-    dealt = tokenizer.tokenize(documents).withColumn("turn", F.xxhash64("doc_id", "ids"))
+    hot_ids = find_hot_keys(documents.select(F.col("doc_id").cast("long")), ["doc_id"])
+    dealt = _with_turns(tokenizer.tokenize(documents), hot_ids)
     dealt = dealt.withColumn("stream", F.pmod("turn", F.lit(n_streams)).cast("int"))
     streams = dealt.repartitionById(n_streams, "stream").sortWithinPartitions("turn", "doc_id")
     return map_batches(streams, pack, _PIECES)
@@ -168,6 +171,15 @@ def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return training_pieces(Corpus(spark, data_dir).documents, tokenizer_dir).drop("ids")
 
 
+def _with_turns(tokenized: DataFrame, hot_ids: DataFrame | None) -> DataFrame:
+    """Add the `turn` that decides a row's stream and its place there. Copies under a hot id get different ones."""
+    if hot_ids is None:
+        return tokenized.withColumn("turn", F.xxhash64("doc_id", "ids"))
+    marked = tokenized.join(hot_ids, F.xxhash64("doc_id") == F.col("_key_hash"), "left")
+    salt = F.when(F.isnotnull("_key_hash"), F.spark_partition_id())
+    return marked.select("doc_id", "ids", F.xxhash64("doc_id", "ids", salt).alias("turn"))
+
+
 def _looking_ahead(batches: Batches, id_type: np.dtype, reach: int) -> Iterator[tuple[pa.RecordBatch, Ragged, float]]:
     """Each slice with its ids and the tokens from its start to the stream's end: infinity if that is beyond reach."""
     waiting: deque[tuple[pa.RecordBatch, Ragged]] = deque()
