@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 import zlib
 from dataclasses import replace
@@ -18,10 +19,10 @@ from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer, normalizers
 
 from tests import support
-from tests.llm.made_up import documents, odd_rows, prose
+from tests.llm.made_up import documents, odd_rows, prose, with_one_row_in_three
 from tests.support import assert_same_rows, read_table, tuples
 from tillroll.llm import rans, tokens
-from tillroll.llm.token_files import read_token_files, token_file_round_trip, write_token_files
+from tillroll.llm.token_files import MANIFEST, read_token_files, token_file_round_trip, write_token_files
 from tillroll.llm.tokens import DocumentTokenizer, RememberingEncoder, tokenizer_file
 
 FRAGMENTS = [*" \n\t\r.,'aZé7!́\u0085     　\x1cΣİ😀", "'s", "  ", "<|endoftext|>"]
@@ -134,6 +135,16 @@ def test_a_damaged_file_fails_the_read(spark, tokenizer, tmp_path):
         read_token_files(spark, str(tmp_path)).collect()
 
 
+def test_a_row_that_is_a_third_of_the_table_spans_several_shards(spark, tokenizer, tmp_path):
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(with_one_row_in_three(spark, 6000, None), str(tmp_path), tokenizer)
+    shards, size = json.loads((tmp_path / MANIFEST).read_text())["shard_tokens"], len(ids_of("a short text")) // 4
+    assert max(shards) < sum(shards) / 4
+    in_order = [None] * 2000 + [doc_id for doc_id in range(6000) if doc_id % 3]
+    found = read_token_files(spark, str(tmp_path)).select("start", "doc_id")
+    assert_same_rows(found, [(place * size, doc_id) for place, doc_id in enumerate(in_order)])
+
+
 def test_an_empty_table(spark, tokenizer, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer)
     assert read_token_files(spark, str(tmp_path)).isEmpty()

@@ -66,7 +66,9 @@ def write_token_files(
                 start += len(ids.values)
 
         order = ["doc_id", F.xxhash64("ids")]
-        shards = tokenized.repartitionByRange(*order).sortWithinPartitions(*order)
+        # Where a row was read lets the border of a shard fall between copies of one row.
+        shards = tokenized.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+        shards = shards.drop("origin").sortWithinPartitions(*order)
         frames = map_batches(shards.withColumn("shard", F.spark_partition_id()), encode, _FRAMES)
         frames.write.options(**_CONTAINER).parquet(f"{location}/frames")
 
