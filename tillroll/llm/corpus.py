@@ -37,5 +37,15 @@ class Corpus:
         """Verdicts on some of the documents: `doc_id`, and `quality` and `toxic` as 0 or 1."""
         return self._read("labels")
 
+    @property
+    def conversations(self) -> DataFrame:
+        """Chats, one row per turn: `conv_id`, `turn`, `role` and `text`."""
+        return self._read("conversations")
+
+    @property
+    def embeddings(self) -> DataFrame:
+        """Vectors: `vec_id` and `embedding`."""
+        return self._read("embeddings")
+
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.location}/{name}.parquet")
