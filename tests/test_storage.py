@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import csv
+from contextlib import suppress
 from datetime import date
 from functools import partial
-from itertools import product
+from itertools import count, product
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -15,13 +17,14 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, settings, tuples
+from tests.support import Stopped, assert_same_rows, frame, settings, tuples
 from tillroll.plans.loading.database_copy import database_load_and_read, reports_on_existing_database
 from tillroll.scratch import iterate, materialize, scratch_folder, scratch_scope, shared_root
 from tillroll.session import run_together
 from tillroll.sources.csv_delivery import CsvDelivery
 from tillroll.sources.data_folder import DataFolder
 from tillroll.sources.database import Database, UnsuitableDatabase, scratch_database
+from tillroll.sources.folders import Folder
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.results import ExportFolder, ResultFolder
 from tillroll.sources.table import Table, month_partition
@@ -60,7 +63,7 @@ def test_a_frame_outlives_the_replacement_of_its_table(spark, table):
     before, (old,) = table.read(), table.segments()
     table.replace(before.where("id > 0"))
     assert (before.count(), table.read().count()) == (3, 2)
-    assert table.superseded_folders() == [f"{table.location}/{old.path}"]
+    assert table.superseded_folders(table.version) == [f"{table.location}/{old.path}"]
 
 
 def test_only_the_named_partitions_are_replaced(spark, table):
@@ -270,3 +273,21 @@ def test_reports_need_only_the_declared_columns_of_someone_elses_tables(spark, t
         database.replace(USERS, frame(spark, USERS.schema, []))
         assert spark.read.jdbc(database.url, "users").columns == USERS.columns
         assert tuples(report(tables=tables).select("report", "label", "total_sales")) == [("brand_scorecard", "A", 8.0)]
+
+
+@pytest.mark.parametrize("failing_call", range(1, 12))
+def test_an_export_is_there_whenever_its_replacement_stops(spark, tmp_path, failing_call):
+    exports, calls, child = ExportFolder(spark, str(tmp_path)), count(1), Folder._child
+    exports.save("report", spark.range(1), F.col("id"))
+
+    def stop_once(folder: Folder, name: str):
+        if next(calls) == failing_call:
+            raise Stopped
+        return child(folder, name)
+
+    with patch.object(Folder, "_child", stop_once), suppress(Stopped):
+        exports.save("report", spark.range(2), F.col("id"))
+    assert (tmp_path / "report.csv").read_text() in ("id\n0\n", "id\n0\n1\n")
+    exports.save("report", spark.range(3), F.col("id"))
+    assert exports.read("report", "id long").count() == 3
+    assert (tmp_path / "_superseded" / "1-report.csv").read_text() == "id\n0\n"

@@ -12,12 +12,18 @@ class Folder:
     """A folder, addressed through the session's Hadoop file systems. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path(location)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location: str = self._root.toString()
         self.name: str = self._root.getName()
 
+    @property
+    def address(self) -> str:
+        """The location with its scheme and its whole path, which means the same wherever it is used."""
+        return self._files.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
         return self._files.exists(self._child(name))
@@ -64,6 +70,20 @@ class Folder:
         if not self._files.rename(self._child(name), target):
             raise OSError(f"Could not rename {name} to {new_name} in {self.location}")
 
+    def supersede(self, name: str, successor: str, keep_as: str) -> None:
+        """Give a file's name to its successor in one step, so that the name never lacks a file.
+
+        The old content is not lost: it is first copied to `keep_as`.
+        """
+        settings, hadoop = self._files.getConf(), self._jvm.org.apache.hadoop.fs
+        hadoop.FileUtil.copy(self._files, self._child(name), self._files, self._child(keep_as), False, False, settings)
+        source, target = self._child(successor), self._child(name)
+        # Some file systems rename onto an existing file only when they are told to.
+        if not self._files.rename(source, target):
+            options = self._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(self._files.getUri(), settings).rename(source, target, options)
+
     def _child(self, name: str) -> JavaObject:
         return self._path(f"{self.location}/{name}")
 

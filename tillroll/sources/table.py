@@ -60,7 +60,7 @@ class Table:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, location)
-        self.location = self._folder.location
+        self.location, self.address = self._folder.location, self._folder.address
         self._version = max((int(name.removesuffix(".json")) for name in self._folder.names("commits")), default=0)
 
     @property
@@ -78,9 +78,9 @@ class Table:
         """The notes of the latest commit, or of an earlier `version`."""
         return self._commit(version or self.version)["notes"] if self.exists() else {}
 
-    def segments(self) -> list[Segment]:
-        """The folders that hold the current rows, oldest first."""
-        return [Segment(*segment) for segment in self._latest()["segments"]] if self.exists() else []
+    def segments(self, version: int | None = None) -> list[Segment]:
+        """The folders that hold the current rows, or those of an earlier `version`, oldest first."""
+        return [Segment(*entry) for entry in self._commit(version or self.version)["segments"]] if self.exists() else []
 
     def piles(self, added: Sequence[Segment] = ()) -> dict[str | None, list[Segment]]:
         """The segments of each partition, oldest first, as they would be with the `added` ones."""
@@ -144,9 +144,10 @@ class Table:
         content = {"schema": schema.jsonValue(), "segments": segments, "notes": dict(notes or {})}
         self._folder.publish_text(_commit_file(self.version + 1), json.dumps(content))
 
-    def superseded_folders(self) -> list[str]:
-        """Writes of which the current content uses nothing, for a retention policy to clear."""
-        used = {segment.path.split("/")[1] for segment in self.segments()}
+    def superseded_folders(self, oldest_read: int) -> list[str]:
+        """Writes that no version from `oldest_read` on uses, for a retention policy to clear while nobody writes."""
+        versions = range(oldest_read, self.version + 1)
+        used = {segment.path.split("/")[1] for version in versions for segment in self.segments(version)}
         return [f"{self.location}/data/{name}" for name in self._folder.names("data") if name not in used]
 
     def _latest(self) -> dict[str, Any]:
