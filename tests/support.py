@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -132,6 +133,19 @@ def stopping_at_commit(table: Table, after: bool = False) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def recording_reads() -> Iterator[dict[str, set]]:
+    """Note the partitions that are opened, by the location of their table."""
+    opened, read_segments = defaultdict(set), Table.read_segments
+
+    def record_and_read(self: Table, segments, schema) -> DataFrame:
+        opened[self.location] |= {segment.partition for segment in segments}
+        return read_segments(self, segments, schema)
+
+    with patch.object(Table, "read_segments", record_and_read):
+        yield opened
+
+
 def files_below(folder: Path) -> dict[Path, int]:
     """Every file and when it was last changed."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}

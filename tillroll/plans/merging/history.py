@@ -11,41 +11,47 @@ from tillroll.functions.dates import month_of
 from tillroll.functions.measures import as_double, or_zero
 from tillroll.jobs import job
 from tillroll.operators import union_all
+from tillroll.operators.sizing import measured
 from tillroll.operators.skew import attach
 from tillroll.plans import star
 from tillroll.plans.merging.ledger import Delivery, deliveries_of, working_copy
 from tillroll.scratch import materialize, scratch_folder, scratch_scope
 from tillroll.session import run_together
 from tillroll.sources.data_folder import DataFolder
+from tillroll.sources.indexed_history import IndexedHistory
 from tillroll.sources.table import Notes, Table, month_partition, months_of
 from tillroll.specs import TRANSACTIONS
 
 _SUMMARY_KEY = ["purchase_month", "brand"]
-_SUMMARISED_COLUMNS = ["receipt_id", "purchase_date", "barcode", "final_quantity", "final_sale"]
+_SUMMARISED_COLUMNS = ["purchase_date", "barcode", "final_quantity", "final_sale"]
 
 
 @scratch_scope()
 def apply_transaction_delivery(history: Table, delivery: Delivery, rejects: Table) -> None:
     """Merge a delivery, once, into a history that is divided by scan month.
 
-    A receipt that is sent again replaces all its stored lines, in whatever month they lie. Finding
-    them reads two columns of the history; only months that gain or lose lines are rewritten. Rows
-    without a receipt id go to `rejects`.
+    A receipt that is sent again replaces all its stored lines, in whatever month they lie. The history's index
+    finds them, so no other month is read, and only months that lose lines are rewritten. Rows without a receipt
+    id go to `rejects`.
     """
     if delivery.is_in(history):
         return
     _, items = run_together(
         history.spark, [partial(delivery.reject, delivery.unkeyed(), rejects), partial(materialize, delivery.items())]
     )
-    whereabouts = ["receipt_id", month_of("scan_date").alias("month")]
-    resent = materialize(_lines_of_receipts(history.read().select(whereabouts), items).distinct())
-    months = months_of(resent.unionByName(items.select(whereabouts)), "month")
-
-    replaced = resent.select("receipt_id", F.lit("replaced").alias("outcome")).distinct()
-    staying = attach(history.read(months), replaced.select("receipt_id"), "receipt_id", "left_anti")
-    entering = attach(items, replaced, "receipt_id", "left").fillna("inserted", ["outcome"])
-    merged = staying.unionByName(entering.withColumn("delivery_id", F.lit(delivery.id)), allowMissingColumns=True)
-    history.replace_partitions(merged, month_partition("scan_date"), months, delivery.entry_for(history))
+    stored = IndexedHistory.open(history)
+    leaving = materialize(_resent_lines(stored, items))
+    replaced = leaving.select("receipt_id", F.lit("replaced").alias("outcome")).distinct()
+    entering = attach(items, measured(replaced), "receipt_id", "left").fillna("inserted", ["outcome"])
+    stored.exchange(leaving, entering.withColumn("delivery_id", F.lit(delivery.id)), delivery.entry_for(history))
+
+
+def resent_receipts(history: Table, delivery: Delivery) -> DataFrame:
+    """What merging a delivery would replace: the stored lines and sales of each of its receipts, by scan month."""
+    lines = _resent_lines(IndexedHistory.open(history), delivery.keyed())
+    return lines.groupBy("receipt_id", month_of("scan_date").alias("scan_month")).agg(
+        F.count("*").alias("stored_lines"), as_double(or_zero(F.sum("final_sale"))).alias("stored_sales")
+    )
 
 
 def with_latest_outcomes(history: Table) -> DataFrame:
@@ -56,8 +62,21 @@ def with_latest_outcomes(history: Table) -> DataFrame:
 
 
 def monthly_brand_sales(transactions: DataFrame, products: DataFrame) -> DataFrame:
-    """The `line_count` and exact `total_sales` of each brand in each month of purchase."""
-    return _signed_totals(transactions.withColumn("sign", F.lit(1)), products)
+    """The `line_count` and exact `total_sales` of each brand in each month of purchase.
+
+    Lines count once, unless they have a `weight`. One of -1 takes a line out of an earlier summary.
+    """
+    weight = F.col(star.WEIGHT) if star.WEIGHT in transactions.columns else F.lit(1)
+    by_barcode = (
+        star.having(star.sold(transactions), "purchase_date")
+        .groupBy(month_of("purchase_date").alias("purchase_month"), "barcode")
+        .agg(F.sum(weight).alias("lines"), F.sum(F.col("final_sale") * weight).alias("sales"))
+    )
+    return (
+        star.join_totals_to_products(by_barcode, star.having(products, "brand"), "brand")
+        .groupBy(_SUMMARY_KEY)
+        .agg(star.weighted_sum("lines").alias("line_count"), or_zero(star.weighted_sum("sales")).alias("total_sales"))
+    )
 
 
 @scratch_scope()
@@ -71,22 +90,10 @@ def refresh_brand_sales(summary: Table, history: Table, delivery: Delivery, prod
         return
     if deliveries_of(history) != deliveries_of(summary):
         raise ValueError("The history is not the one that the summary was made from. Refresh before merging.")
-    changes = receipt_changes(history.read(), materialize(delivery.items()), products)
-    add_to_summary(summary, changes, delivery.entry_for(summary))
-
-
-def receipt_changes(history: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """What delivered items add to the summary, less what the lines of their resent receipts had added."""
-    leaving = _lines_of_receipts(history.select(_SUMMARISED_COLUMNS), items).withColumn("sign", F.lit(-1))
-    entering = items.select(_SUMMARISED_COLUMNS).withColumn("sign", F.lit(1))
-    return _signed_totals(leaving.unionByName(entering), products)
-
-
-def catalog_changes(history: DataFrame, old_products: DataFrame, new_products: DataFrame) -> DataFrame:
-    """How the summary of `history` changes where barcodes gain or lose listings under a brand."""
-    versions = [rows.withColumn("sign", F.lit(sign)) for sign, rows in ((-1, old_products), (1, new_products))]
-    listings = union_all(versions).groupBy("barcode", "brand").agg(F.sum("sign").alias(star.LISTINGS))
-    return monthly_brand_sales(history, materialize(listings.where(F.col(star.LISTINGS) != 0)))
+    items = materialize(delivery.items())
+    moved = {-1: _resent_lines(IndexedHistory.open(history), items), 1: items}
+    lines = union_all(rows.select(*_SUMMARISED_COLUMNS, F.lit(sign).alias(star.WEIGHT)) for sign, rows in moved.items())
+    add_to_summary(summary, monthly_brand_sales(lines, products), delivery.entry_for(summary))
 
 
 def add_to_summary(summary: Table, changes: DataFrame, notes: Notes) -> None:
@@ -103,41 +110,33 @@ def add_to_summary(summary: Table, changes: DataFrame, notes: Notes) -> None:
     summary.replace_partitions(refreshed, month_partition("purchase_month"), months, notes)
 
 
-def _lines_of_receipts(lines: DataFrame, items: DataFrame) -> DataFrame:
-    return attach(lines, items.select("receipt_id").distinct(), "receipt_id", "left_semi")
-
-
-def _signed_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The summary of lines that each count with their `sign` of 1 or -1."""
-    by_barcode = (
-        star.having(star.sold(lines), "purchase_date")
-        .groupBy(month_of("purchase_date").alias("purchase_month"), "barcode")
-        .agg(F.sum("sign").alias("lines"), F.sum(F.col("final_sale") * F.col("sign")).alias("sales"))
-    )
-    return (
-        star.join_totals_to_products(by_barcode, star.having(products, "brand"), "brand")
-        .groupBy(_SUMMARY_KEY)
-        .agg(star.weighted_sum("lines").alias("line_count"), or_zero(star.weighted_sum("sales")).alias("total_sales"))
-    )
+def _resent_lines(history: IndexedHistory, delivered: DataFrame) -> DataFrame:
+    return history.lines_with(materialize(delivered.select("receipt_id").distinct()))
 
 
 @job
 def merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivery into a copy of the history: add new receipts and replace those sent again."""
     data = DataFolder(spark, data_dir)
-    history, delivery, rejects = working_copy(data.transactions, data, TRANSACTIONS, month_partition("scan_date"))
+    history, delivery, rejects = working_copy(data.transactions, data, TRANSACTIONS, IndexedHistory.create)
     apply_transaction_delivery(history, delivery, rejects)
     return with_latest_outcomes(history)
 
 
+@job
+def locate_resent_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, before a merge, which stored receipts the delivery would replace and in which months they lie."""
+    data = DataFolder(spark, data_dir)
+    history, delivery, _ = working_copy(data.transactions, data, TRANSACTIONS, IndexedHistory.create)
+    return resent_receipts(history, delivery)
+
+
 @job
 def refresh_monthly_brand_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the history by month and brand, refresh that for the delivery, and show sales before and after."""
-    data = DataFolder(spark, data_dir)
-    stored_sales = monthly_brand_sales(data.transactions, data.products)
-    summary, delivery, _ = working_copy(stored_sales, data, TRANSACTIONS, month_partition("purchase_month"))
+    data, summary = DataFolder(spark, data_dir), Table(spark, scratch_folder(spark))
+    history, delivery, _ = working_copy(data.transactions, data, TRANSACTIONS, IndexedHistory.create)
+    summary.replace(monthly_brand_sales(data.transactions, data.products), month_partition("purchase_month"))
     before = summary.read().select(*_SUMMARY_KEY, as_double("total_sales").alias("previous_sales"))
-    history = Table(spark, scratch_folder(spark))
-    history.replace(data.transactions.select(_SUMMARISED_COLUMNS))
     refresh_brand_sales(summary, history, delivery, data.products)
     return summary.read().withColumn("total_sales", as_double("total_sales")).join(before, _SUMMARY_KEY, "left")

@@ -7,11 +7,12 @@ what is already done.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.identity import row_hash
@@ -84,10 +85,12 @@ class WorkingCopy(NamedTuple):
     rejects: Table
 
 
-def working_copy(rows: DataFrame, data: DataFolder, spec: TableSpec, partition_by: Column | None = None) -> WorkingCopy:
+def working_copy(
+    rows: DataFrame, data: DataFolder, spec: TableSpec, write: Callable[[Table, DataFrame], object] = Table.replace
+) -> WorkingCopy:
     """Write `rows` as a scratch table, ready for the data folder's delivery of `spec`."""
     folder = scratch_folder(data.spark)
     table = Table(data.spark, f"{folder}/table")
-    steps = [partial(table.replace, rows, partition_by), partial(Delivery.fingerprinted, data.delivery(spec), spec)]
+    steps = [partial(write, table, rows), partial(Delivery.fingerprinted, data.delivery(spec), spec)]
     _, delivery = run_together(data.spark, steps)
     return WorkingCopy(table, delivery, Table(data.spark, f"{folder}/rejects"))

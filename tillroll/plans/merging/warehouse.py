@@ -4,6 +4,9 @@ Each of these is a table that takes a delivery once and by itself. Readers do no
 one. They go through a *state*: one small commit that names a version of every table, and that is
 written only after all of them have taken the delivery. A stop in between leaves readers the old state,
 and the next start finishes what is missing.
+
+After the first state, nothing is computed from the whole history. The summary and the reports are corrected for
+the lines that a delivery affects, which the history's index finds.
 """
 
 from __future__ import annotations
@@ -23,10 +26,12 @@ from tillroll.plans.loading.screening import broken_lines, sound_rows, split_csv
 from tillroll.plans.merging import history
 from tillroll.plans.merging.dimensions import apply_product_delivery, apply_user_delivery
 from tillroll.plans.merging.ledger import Delivery, fingerprint
-from tillroll.plans.reports.publishing import HEADLINE_REPORTS, Report, Snapshot, Tables, stacked
+from tillroll.plans.merging.running_reports import INDEXED_COLUMNS, Revision, RunningReports, corrections
+from tillroll.plans.reports.publishing import HEADLINE_REPORTS, Snapshot, Tables, stacked
 from tillroll.scratch import materialize, scratch_folder, scratch_scope
 from tillroll.session import run_together
 from tillroll.sources.data_folder import DataFolder
+from tillroll.sources.indexed_history import IndexedHistory
 from tillroll.sources.table import Notes, Table, month_partition
 from tillroll.specs import PRODUCTS, TABLES, TRANSACTIONS, USERS, TableSpec
 
@@ -56,8 +61,10 @@ class Consignment:
 
     @cached_property
     def id(self) -> str:
-        """What it is recognised by when it is offered again: its content."""
-        return " ".join(f"{spec.name}:{fingerprint(self.rows[spec])}" for spec in TABLES if spec in self.rows)
+        """What it is recognised by when it is offered again: its content, broken lines included."""
+        parts = {spec.name: self.rows[spec] for spec in TABLES if spec in self.rows}
+        parts |= {f"{spec.name}_lines": self.broken[spec] for spec in TABLES if spec in self.broken}
+        return " ".join(f"{name}:{fingerprint(rows)}" for name, rows in parts.items())
 
     @property
     def deliveries(self) -> dict[TableSpec, Delivery]:
@@ -83,10 +90,21 @@ class Warehouse:
 
     def read(self, delivery_no: int | None = None) -> dict[str, DataFrame]:
         """All tables and reports by name, in the latest state or as they were after so many consignments."""
-        states = self.table("states")
-        versions = states.notes(states.version if delivery_no is None else delivery_no + 1)["versions"]
+        versions = self._state(delivery_no)["versions"]
         return {name: self.table(name).read(version=version) for name, version in versions.items()}
 
+    def superseded_folders(self, oldest_delivery_no: int | None = None) -> list[str]:
+        """What a retention policy may clear while nobody writes: folders that no state from the given one on needs.
+
+        By default only the latest state is spared, with all that a half-applied consignment has committed.
+        """
+        state = self._state(oldest_delivery_no)
+        totals = self._totals(state)
+        tallies = [self._history(state).index, totals.figures, totals.products, totals.buyers]
+        read = [(self.table(name), version) for name, version in state["versions"].items()]
+        read += [(tally.table, tally.version) for tally in tallies]
+        return [folder for table, version in read for folder in table.superseded_folders(version)]
+
     @scratch_scope()
     def create(self, stored: Tables) -> None:
         """Make a copy of typed tables the first state, unless the warehouse has one already."""
@@ -94,13 +112,14 @@ class Warehouse:
             return
         summary = history.monthly_brand_sales(stored.transactions, stored.products)
         steps = [
+            lambda: self._save_reports(RunningReports.create(f"{self.location}/totals", stored)),
             partial(self.table(PRODUCTS.name).replace, stored.products),
             partial(self.table(USERS.name).replace, stored.users),
-            partial(self.table(TRANSACTIONS.name).replace, stored.transactions, month_partition("scan_date")),
+            partial(IndexedHistory.create, self.table(TRANSACTIONS.name), stored.transactions, INDEXED_COLUMNS),
             partial(self.table(SUMMARY).replace, summary, month_partition("purchase_month")),
         ]
-        run_together(self.spark, steps + [partial(self._report, report, stored) for report in HEADLINE_REPORTS])
-        self._publish([])
+        totals, *_ = run_together(self.spark, steps)
+        self._publish([], totals)
 
     @scratch_scope()
     def apply(self, consignment: Consignment) -> bool:
@@ -108,10 +127,14 @@ class Warehouse:
         if consignment.id in self.applied:
             return False
         self.merge_tables(consignment)
-        merged = Snapshot(*[self.table(spec.name).read().select(spec.columns) for spec in TABLES])
-        steps = [partial(self._report, report, merged) for report in HEADLINE_REPORTS]
-        run_together(self.spark, [*steps, partial(self._refresh_summary, consignment, merged.products)])
-        self._publish([*self.applied, consignment.id])
+        state = self._state()
+        changes = self._corrections(consignment, state)
+        steps = [
+            lambda: self._save_reports(self._totals(state).corrected(changes)),
+            partial(self._refresh_summary, consignment, changes),
+        ]
+        totals, _ = run_together(self.spark, steps)
+        self._publish([*self.applied, consignment.id], totals)
         return True
 
     def merge_tables(self, consignment: Consignment) -> None:
@@ -125,30 +148,48 @@ class Warehouse:
         steps = []
         for spec, delivery in consignment.deliveries.items():
             steps.append(partial(_MERGES[spec], self.table(spec.name), delivery, self.table(f"rejects/{spec.name}")))
-            if spec in consignment.broken:
-                rejected_lines = self.table(f"rejects/{spec.name}_lines")
-                steps.append(partial(delivery.reject, consignment.broken[spec], rejected_lines))
+        for spec, lines in consignment.broken.items():
+            rejected_lines = self.table(f"rejects/{spec.name}_lines")
+            steps.append(partial(Delivery(lines, spec, consignment.id).reject, lines, rejected_lines))
         run_together(self.spark, steps)
 
-    def _refresh_summary(self, consignment: Consignment, products: DataFrame) -> None:
-        """Move the old lines to their new brands, then exchange the lines of the delivered receipts."""
-        summary, before, changes = self.table(SUMMARY), self.read(), []
-        if summary.notes().get("consignment") == consignment.id:
-            return
-        if PRODUCTS in consignment.rows:
-            old_products = before[PRODUCTS.name].select(PRODUCTS.columns)
-            changes.append(history.catalog_changes(before[TRANSACTIONS.name], old_products, products))
+    def _corrections(self, consignment: Consignment, state: Notes) -> list[Snapshot]:
+        """What lies between a published state and the tables into which the consignment has been merged."""
+
+        def revision(spec: TableSpec) -> Revision:
+            table = self.table(spec.name)
+            before = table.read(version=state["versions"][spec.name])
+            return Revision(before, table.read() if spec in consignment.rows else None)
+
+        stored = self._history(state)
+        delivered = IndexedHistory.open(stored.table).written_since(stored)
         if TRANSACTIONS in consignment.rows:
-            items = self.table(TRANSACTIONS.name).read().where(F.col("delivery_id") == consignment.id)
-            changes.append(history.receipt_changes(before[TRANSACTIONS.name], materialize(items), products))
-        if changes:
-            history.add_to_summary(summary, union_all(changes), {"consignment": consignment.id})
+            delivered = delivered.where(F.col("delivery_id") == consignment.id)
+        return corrections(stored, delivered, revision(USERS), revision(PRODUCTS))
+
+    def _refresh_summary(self, consignment: Consignment, changes: list[Snapshot]) -> None:
+        summary = self.table(SUMMARY)
+        if summary.notes().get("consignment") != consignment.id:
+            sales = union_all(history.monthly_brand_sales(own.transactions, own.products) for own in changes)
+            history.add_to_summary(summary, sales, {"consignment": consignment.id})
 
-    def _report(self, report: Report, tables: Tables) -> None:
-        self.table(report.name.lower()).replace(report.run(tables))
+    def _save_reports(self, totals: RunningReports) -> RunningReports:
+        steps = [partial(self.table(report.name.lower()).replace, rows) for report, rows in totals.results().items()]
+        run_together(self.spark, steps)
+        return totals
+
+    def _state(self, delivery_no: int | None = None) -> Notes:
+        return self.table("states").notes(None if delivery_no is None else delivery_no + 1)
+
+    def _history(self, state: Notes) -> IndexedHistory:
+        return IndexedHistory(self.table(TRANSACTIONS.name), state["versions"][TRANSACTIONS.name])
 
-    def _publish(self, applied: list[str]) -> None:
-        self._note("states", {"applied": applied, "versions": {name: self.table(name).version for name in _MEMBERS}})
+    def _totals(self, state: Notes) -> RunningReports:
+        return RunningReports.open(self.spark, f"{self.location}/totals", state["totals"])
+
+    def _publish(self, applied: list[str], totals: RunningReports) -> None:
+        versions = {name: self.table(name).version for name in _MEMBERS}
+        self._note("states", {"applied": applied, "versions": versions, "totals": totals.versions})
 
     def _note(self, name: str, notes: Notes) -> None:
         self.table(name).commit([], StructType(), notes)
@@ -182,3 +223,13 @@ def apply_deliveries_in_order(spark: SparkSession, data_dir: str, work_dir: str
     if warehouse.apply(exports):
         raise RuntimeError("A consignment was applied twice")
     return union_all(sales_in_state(warehouse, number) for number in range(len(warehouse.applied) + 1))
+
+
+@job
+def refresh_headline_reports(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Correct the stored tables' headline reports for the lines that the exports affect, and return them whole."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, work_dir or scratch_folder(spark))
+    warehouse.create(data)
+    warehouse.apply(Consignment({spec: data.delivery(spec) for spec in TABLES}))
+    state = warehouse.read()
+    return stacked((report, state[report.name.lower()]) for report in HEADLINE_REPORTS)
