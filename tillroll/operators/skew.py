@@ -27,6 +27,7 @@ _MIN_PROBE_HITS = 10
 _LANES_PER_PARTITION = 8
 # Estimates count compressed bytes. Spark may call a broadcast off if the rows turn out larger at run time.
 _GROWTH_IN_MEMORY = 16
+_NEVER_HOT = "never_hot"
 
 _known_hot_keys: ContextVar[dict[tuple[int, int], pa.Table] | None] = ContextVar("hot_keys", default=None)
 
@@ -42,6 +43,11 @@ def remembering_hot_keys() -> Iterator[None]:
         _known_hot_keys.reset(token)
 
 
+def without_hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Declare that no value of `key` is hot, so that `attach` leaves these rows where they lie."""
+    return rows.withMetadata(key, {_NEVER_HOT: True})
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The `_key_hash` of each hot key and the number of `_lanes` to spread it over; None if none is hot.
 
@@ -96,7 +102,8 @@ def attach(
         for key in keys:
             rows = rows.where(F.col(key).isNotNull())
     probe = rows if probe is None else probe
-    is_harmless = fits_broadcast(lookup, _GROWTH_IN_MEMORY) or fits_broadcast(probe)
+    is_even = any(_NEVER_HOT in rows.schema[key].metadata for key in keys)
+    is_harmless = is_even or fits_broadcast(lookup, _GROWTH_IN_MEMORY) or fits_broadcast(probe)
     hot = None if is_harmless else find_hot_keys(probe, keys)
     if hot is None:
         return _join(rows, lookup, keys, how, nulls_match)

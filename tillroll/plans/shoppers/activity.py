@@ -23,15 +23,17 @@ def account_activity(users: DataFrame, transactions: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("receipt_id").alias("receipts"),
-            F.count_distinct("store_name").alias("stores"),
             F.sum("final_sale").alias("total_spend"),
             F.min("scan_date").alias("first_scan"),
             F.max("scan_date").alias("last_scan"),
         )
     )
+    # Two distinct counts in one aggregate would triple every line, and shuffle it even if it lies beside its user.
+    stores = star.having(transactions, "user_id").groupBy("user_id").agg(F.count_distinct("store_name").alias("stores"))
     return (
         star.accounts(users)
         .join(scanning, "user_id", "left")
+        .join(stores, "user_id", "left")
         .select(
             "user_id",
             "created_date",
