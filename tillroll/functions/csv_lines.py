@@ -12,12 +12,19 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName, as_column
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
 
 
-def is_well_formed(line: ColumnOrName, max_fields: int) -> Column:
+def is_well_formed(line: ColumnOrName, max_fields: int | None = None) -> Column:
     """Whether every quoted field closes properly and there are at most `max_fields` fields."""
-    return as_column(line).rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{max_fields - 1}}}\z")
+    further = "*+" if max_fields is None else f"{{0,{max_fields - 1}}}"
+    return as_column(line).rlike(rf"\A{_FIELD}(?:,{_FIELD}){further}\z")
+
+
+def ends_in_open_quote(line: ColumnOrName) -> Column:
+    """Whether the line is sound up to its last field, which is quoted and does not close."""
+    return as_column(line).rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
 
 
 def split_fields(line: ColumnOrName) -> Column:

@@ -8,19 +8,22 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions import ColumnOrName
+from tillroll.functions import ColumnOrName, as_column
 from tillroll.functions.cells import captured, parse_time
 from tillroll.functions.measures import record
 
 MONTH_NAMES = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
+FULL_MONTH_NAMES = "January,February,March,April,May,June,July,August,September,October,November,December"
 
-# Each form names its `year`, its `month` or `month_name` and its `day`, and may name `hour`,
-# `minute` and `second`.
+# Each form names its `year`, its `month`, `month_name` or `full_month_name` and its `day`, and may
+# name `hour`, `minute` and `second`.
 TIME_FORMATS = {
     "slashes": r"(?P<month>\d\d?)/(?P<day>\d\d?)/(?P<year>\d{4})(?: (?P<hour>\d\d):(?P<minute>\d\d))?",
     "month_name": r"(?P<month_name>[A-Z][a-z]{2}) (?P<day>\d\d?), (?P<year>\d{4})",
     "compact": r"(?P<year>\d{4})(?P<month>\d\d)(?P<day>\d\d)",
 }
+_DAY_AND_FULL_MONTH = r"(?P<day>\d\d?) (?P<full_month_name>[A-Z][a-z]{2,8}) (?P<year>\d{4})"
+_SLASHED_TO_THE_SECOND = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})((?: (?:[01]\d|2[0-3])(?::[0-5]\d){1,2})?)\z"
 
 
 def parse_formatted_time(text: ColumnOrName, form: str) -> Column:
@@ -28,8 +31,9 @@ def parse_formatted_time(text: ColumnOrName, form: str) -> Column:
     groups = re.compile(form).groupindex
     whole_text = r"\A(?:" + re.sub(r"\?P<\w+>", "", form) + r")\z"
     parts = {name: captured(text, whole_text, index) for name, index in groups.items()}
-    if "month_name" in parts:
-        parts["month"] = F.find_in_set(parts["month_name"], F.lit(MONTH_NAMES))
+    for name, spellings in (("month_name", MONTH_NAMES), ("full_month_name", FULL_MONTH_NAMES)):
+        if name in parts:
+            parts["month"] = F.find_in_set(parts[name], F.lit(spellings))
     year, month, day, hour, minute, second = (
         parts.get(name, F.lit(None)).try_cast("int") for name in ("year", "month", "day", "hour", "minute", "second")
     )
@@ -46,3 +50,17 @@ def recognize_time(text: ColumnOrName, formats: Mapping[str, str] = TIME_FORMATS
 def parse_any_time(text: ColumnOrName) -> Column:
     """The time that the text spells in ISO 8601 or, failing that, in one of `TIME_FORMATS`."""
     return F.coalesce(parse_time(text), *[parse_formatted_time(text, form) for form in TIME_FORMATS.values()])
+
+
+def parse_slashed_time(text: ColumnOrName, day_first: Column | bool) -> Column:
+    """A time such as `25/7/2024`, with or without `HH:MM` or `HH:MM:SS`, in the given order; null if it is none."""
+    text = as_column(text)
+    year_first = F.when(F.lit(day_first), "$3-$2-$1$4").otherwise("$3-$1-$2$4")
+    reordered = F.regexp_replace(text, F.lit(_SLASHED_TO_THE_SECOND), year_first)
+    return F.when(text.rlike(_SLASHED_TO_THE_SECOND), reordered.try_cast("timestamp_ntz"))
+
+
+def parse_worded_time(text: ColumnOrName) -> Column:
+    """A day that leaves no doubt about its month: `4 July 2024`, `Jul 4, 2024` or `20240704`."""
+    forms = _DAY_AND_FULL_MONTH, TIME_FORMATS["month_name"], TIME_FORMATS["compact"]
+    return F.coalesce(*[parse_formatted_time(text, form) for form in forms])

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import record
 from tillroll.jobs import job
 from tillroll.operators.cleaning import check, column_checks
+from tillroll.operators.date_order import with_iso_times
 from tillroll.operators.reconcile import reconcile_entities, reconcile_items
+from tillroll.plans.loading.regional import vote_on_dates
 from tillroll.plans.loading.screening import InvalidDelivery, broken_lines, sound_rows, split_csv_lines
 from tillroll.scratch import materialize, scratch_folder, scratch_scope
 from tillroll.session import run_together
@@ -36,6 +38,9 @@ class Store:
         rescue_dates: Whether times such as `7/4/2024` are read too, instead of becoming null.
         lenient: Whether CSV files are read line by line, with short rows padded and broken lines set
             aside. Such files carry no line numbers, and their values no line breaks.
+        by_records: Like `lenient`, but quoted values may hold line breaks. Large files are still split.
+        regional_dates: Like `lenient`, and times such as `4 July 2024` and `25/7/2024 09:30:15` are read too.
+            Each file and column votes on whether the day or the month comes first.
     """
 
     spark: SparkSession
@@ -44,6 +49,8 @@ class Store:
     keep_items: bool = False
     rescue_dates: bool = False
     lenient: bool = False
+    by_records: bool = False
+    regional_dates: bool = False
 
     @property
     def transactions(self) -> DataFrame:
@@ -68,6 +75,10 @@ class Store:
         """The lines that the last lenient load of a table could not split, with their files' names."""
         return Table(self.spark, f"{self.location}/rejects/{spec.name}")
 
+    def date_orders(self, spec: TableSpec) -> Table:
+        """How each file and time column voted in the last load of a table with regional dates."""
+        return Table(self.spark, f"{self.location}/date_orders/{spec.name}")
+
     def missing(self, specs: Sequence[TableSpec] = TABLES) -> list[TableSpec]:
         """The tables that have never been completely written."""
         return [spec for spec in specs if not self.table(spec).exists()]
@@ -106,11 +117,14 @@ class Store:
     @scratch_scope()
     def load_files(self, source: CsvDelivery, spec: TableSpec) -> None:
         """Replace the table with what its CSV files hold. A strict load refuses broken lines as well."""
-        if not self.lenient:
+        if not (self.lenient or self.by_records or self.regional_dates):
             self.load(source.read(spec), spec)
             return
-        split = materialize(split_csv_lines(source.read_lines(spec), spec))
-        self.load(sound_rows(split, spec), spec, broken_lines(split))
+        lines = source.read_records(spec) if self.by_records else source.read_lines(spec)
+        rows = split = materialize(split_csv_lines(lines, spec))
+        if self.regional_dates and spec.time_columns:
+            rows = with_iso_times(split, spec.time_columns, vote_on_dates(split, spec, self.date_orders(spec)))
+        self.load(sound_rows(rows, spec), spec, broken_lines(split))
 
     def load_missing(self, source: CsvDelivery, specs: Sequence[TableSpec] = TABLES) -> list[str]:
         """Load the missing tables side by side, and return their names."""

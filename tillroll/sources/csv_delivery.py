@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,8 @@ from tillroll.operators.ranking import with_place, with_running_totals
 from tillroll.operators.sizing import estimated_bytes, split_bytes
 from tillroll.operators.skew import attach
 from tillroll.scratch import materialize
+from tillroll.sources.csv_records import join_records
+from tillroll.sources.folders import Folder
 from tillroll.specs import LINE_NO, TableSpec
 
 # RFC 4180: quotes are escaped by doubling, and backslashes and padding belong to the value.
@@ -31,8 +34,8 @@ class CsvDelivery:
     Attributes:
         numbered: Whether each row starts with its `line_no`. If not, rows are numbered in the order
             of the file names and of the rows within each file.
-        multiline: Whether quoted values may hold line breaks. One task then reads a whole file, so
-            such a delivery should come in many files. Without them, large files are split.
+        multiline: Whether quoted values may hold line breaks. `read` then gives a whole file to one task, so
+            a delivery of few large files is better read by `read_records`. Without them, large files are split.
     """
 
     spark: SparkSession
@@ -54,7 +57,7 @@ class CsvDelivery:
         schema = spec.delivery_schema if self.numbered else spec.text_schema
         rows = self.spark.read.options(**READ_OPTIONS, multiLine=self.multiline).csv(self._path(spec), schema)
         if self.multiline and estimated_bytes(rows) > split_bytes(self.spark) * len(rows.inputFiles()):
-            log.warning("Each large file of %s is read by one task, since its values may hold line breaks", spec.name)
+            log.warning("Each large file of %s is read by one task. Loading it by records would split it", spec.name)
         return rows if self.numbered else _number_in_file_order(rows)
 
     def write_lines(self, lines: DataFrame, spec: TableSpec) -> None:
@@ -77,10 +80,31 @@ class CsvDelivery:
         files = self.spark.read.text(self._path(spec), recursiveFileLookup=True)
         return _number_in_file_order(files.select(_file_path().alias("file_name"), F.col("value").alias("line_text")))
 
+    def read_records(self, spec: TableSpec) -> DataFrame:
+        """Like `read_lines`, but a quoted value may run over several lines, which then come as one."""
+        return read_records(self.spark, self._path(spec))
+
     def _path(self, spec: TableSpec) -> str:
         return f"{self.location}/{spec.name}.csv"
 
 
+def read_records(spark: SparkSession, location: str) -> DataFrame:
+    """`line_no`, `file_name` and `line_text` of every record of a CSV file, or of all files below a folder.
+
+    Large files are split between tasks although their values may hold line breaks. A record ends with a line feed,
+    with or without a carriage return before it. A file is named by its path below the folder.
+    """
+    files = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
+    root = re.sub(r"^[^/]*(//[^/]*)?", "", Folder(spark, location).address)
+    below_root = F.nullif(F.substr(_file_path(), F.instr(_file_path(), root) + len(root) + 1), F.lit(""))
+    lines = files.select(
+        F.coalesce(below_root, F.substring_index(_file_path(), "/", -1)).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line_text"),
+    )
+    return join_records(_number_in_file_order(lines))
+
+
 def _file_path() -> Column:
     """The path of a row's file as it is spelt. Spark gives it as an escaped address, which sorts differently."""
     return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))

@@ -81,6 +81,11 @@ class TableSpec:
         """The column names in delivery order."""
         return list(self.cell_types)
 
+    @property
+    def time_columns(self) -> list[str]:
+        """The columns that hold times."""
+        return [name for name, cell in self.cell_types.items() if cell.data_type == TIME.data_type]
+
     @property
     def item_key(self) -> list[str]:
         """The columns that identify one item."""
