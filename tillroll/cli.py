@@ -1,4 +1,4 @@
-"""The command line: load a store, publish or export its reports, ask SQL of it, or run any job by name."""
+"""The command line: load or purge a store, publish or export its reports, ask SQL of it, or run any job by name."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tillroll.jobs import all_jobs
 from tillroll.plans.loading.screening import InvalidDelivery
 from tillroll.plans.loading.store import Store
+from tillroll.plans.merging.purge import MINIMUM_AGE, purge_store
 from tillroll.plans.reports.publishing import digest, export_all, publish_all
 from tillroll.plans.reports.self_service import run_sql
 from tillroll.session import build_session
@@ -20,6 +21,7 @@ from tillroll.sources.results import ResultFolder
 from tillroll.specs import TABLES
 
 _SHOWN_ROWS = 40
+_LOAD_OPTIONS = ("strict", "keep_items", "rescue_dates", "lenient", "by_records", "regional_dates")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -55,12 +57,18 @@ def _run(arguments: argparse.Namespace) -> DataFrame:
 
 
 def _load(arguments: argparse.Namespace) -> DataFrame:
-    options = {name: getattr(arguments, name) for name in ("strict", "keep_items", "rescue_dates", "lenient")}
+    options = {name: getattr(arguments, name) for name in _LOAD_OPTIONS}
+    if arguments.numbered and arguments.regional_dates:
+        raise SystemExit("--regional-dates is for plain files, without line numbers")
     store = Store(build_session(), arguments.store, **options)
     store.load_missing(CsvDelivery(store.spark, arguments.source, arguments.numbered, not arguments.no_line_breaks))
     return store.audit()
 
 
+def _purge(arguments: argparse.Namespace) -> DataFrame:
+    return purge_store(build_session(), arguments.store, arguments.min_age).where("purged")
+
+
 def _report(arguments: argparse.Namespace) -> DataFrame:
     spark = build_session()
     results = ResultFolder(spark, arguments.results)
@@ -100,12 +108,19 @@ def _parser() -> argparse.ArgumentParser:
     layout = load.add_mutually_exclusive_group()
     layout.add_argument("--numbered", action="store_true", help="each row starts with its line number")
     layout.add_argument("--lenient", action="store_true", help="pad short rows and set broken lines aside")
+    layout.add_argument("--by-records", action="store_true", help="like --lenient, but values may hold line breaks")
+    load.add_argument("--regional-dates", action="store_true", help="find each file's day-month order by a vote")
     load.add_argument("--rescue-dates", action="store_true", help="also read times such as 7/4/2024 or Jul 4, 2024")
     load.add_argument("--no-line-breaks", action="store_true", help="values hold none, so large files can be split")
     load.add_argument("--strict", action="store_true", help="refuse a table with any invalid cell")
     load.add_argument("--keep-items", action="store_true", help="keep every item of a duplicated receipt")
     load.set_defaults(command=_load)
 
+    purge = commands.add_parser("purge", parents=[output], help="delete the accounts opened or used under age")
+    purge.add_argument("store")
+    purge.add_argument("--min-age", type=int, default=MINIMUM_AGE)
+    purge.set_defaults(command=_purge)
+
     report = commands.add_parser("report", parents=[output], help="publish the headline reports of a store")
     report.add_argument("store")
     report.add_argument("results")
