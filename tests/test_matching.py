@@ -11,7 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, query, read_table, records, tuples
-from tillroll.plans.matching.catalog import likely_barcodes, match_products_without_barcode
+from tillroll.plans.matching.catalog import (
+    hold_out_shares,
+    likely_barcodes,
+    match_products_without_barcode,
+    matches_with_hold_out,
+)
 from tillroll.plans.matching.stores import resolve_store_names, retailers_of
 from tillroll.plans.reports.repaired import repair_transactions, retailer_sales
 from tillroll.sources.data_folder import DataFolder, ProductTexts
@@ -164,6 +169,32 @@ def test_hidden_barcodes_are_found_as_often_as_the_confidence_says(spark, large,
         assert abs(precision - mean(row["confidence"] for row in links)) <= 0.05
 
 
-def test_every_product_without_a_barcode_is_answered_once(spark, awkward):
-    lines = query(awkward, f"SELECT line_no FROM ({statement('clean_products')}) WHERE barcode IS NULL")
-    assert_same_rows(match_products_without_barcode(spark, awkward).select("line_no"), lines)
+def test_a_long_word_is_traced_wherever_it_is_cut(spark):
+    names = ["Schokoladenkuchenmischung 450 g", "Schokoladenkeksriegel 450 g"]
+    written = [names[0][:14], names[1][:13], names[0][:20], names[1][:18]]
+    texts = ProductTexts(
+        frame(spark, "barcode bigint, product_name string", enumerate(names)),
+        frame(spark, "line_no bigint, description string", enumerate(written)),
+    )
+    delivered = frame(spark, f"line_no bigint, {PRODUCTS.schema}", [{"line_no": n} for n in range(4)])
+    found = likely_barcodes(delivered, frame(spark, PRODUCTS.schema, [{"barcode": 0}, {"barcode": 1}]), texts)
+    assert_same_rows(found.select("line_no", "barcode"), enumerate([0, 1, 0, 1]))
+
+
+def test_every_product_without_a_barcode_or_held_out_is_answered_once(spark, awkward):
+    asked = f"({statement('clean_products')}) WHERE barcode IS NULL OR line_no % 5 = 0"
+    lines = query(awkward, f"SELECT line_no, barcode IS NOT NULL, barcode FROM {asked}")
+    found = tuples(match_products_without_barcode(spark, awkward))
+    assert_same_rows([row[:3] for row in found], lines)
+    assert all((match is None) == (confidence is None) for *_, match, confidence in found)
+
+
+def test_held_out_barcodes_are_found_without_being_looked_at(spark, large):
+    data, found = DataFolder(spark, large), match_products_without_barcode(spark, large)
+    shares = hold_out_shares(found, data.products).first()
+    assert shares.rows > 1000 and shares.precision >= 0.95 and shares.recall >= 0.8
+
+    scrambled = F.when(F.col("line_no") % 5 == 0, F.col("barcode") % 1000).otherwise(F.col("barcode"))
+    delivered = data.cleaned(PRODUCTS).withColumn("barcode", scrambled)
+    again = matches_with_hold_out(delivered, data.products, data.product_texts)
+    assert_same_rows(again.drop("known_barcode"), found.drop("known_barcode"))

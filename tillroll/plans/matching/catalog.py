@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.cells import null_if_missing, trim_padding
 from tillroll.functions.identity import letters_and_digits, plain_form
 from tillroll.functions.labels import real_brand
-from tillroll.functions.measures import or_zero
+from tillroll.functions.measures import or_zero, ratio
 from tillroll.jobs import job
 from tillroll.operators.backoff import CONTEXT, best_answers, with_contexts
 from tillroll.operators.components import connected_components
@@ -42,6 +43,9 @@ MATCH_LEVELS = (
     ("category_4", "description"),
 )
 MIN_CONFIDENCE = 0.6
+HELD_OUT_EVERY = 5
+
+log = logging.getLogger(__name__)
 
 
 def brand_clusters(products: DataFrame, min_length: int = 6) -> DataFrame:
@@ -116,6 +120,33 @@ def likely_barcodes(
     )
 
 
+def matches_with_hold_out(delivered: DataFrame, catalog: DataFrame, texts: ProductTexts | None = None) -> DataFrame:
+    """The `matched_barcode` and its `confidence` for the rows without a barcode and for those that are `held_out`.
+
+    Every fifth line that has a `known_barcode` is held out: it loses that barcode before anything is matched or
+    learnt. A row that no entry fits convincingly has neither a match nor a confidence.
+    """
+    held_out = F.isnotnull("barcode") & (F.col(LINE_NO) % HELD_OUT_EVERY == 0)
+    delivered = materialize(delivered.withColumn("held_out", held_out))
+    hidden = delivered.withColumn("barcode", F.when(~F.col("held_out"), F.col("barcode"))).drop("held_out")
+    links = likely_barcodes(hidden, catalog, texts).where(F.col("status") == "linked")
+    asked = delivered.where(F.col("held_out") | F.isnull("barcode"))
+    return asked.select(LINE_NO, "held_out", F.col("barcode").alias("known_barcode")).join(
+        links.select(LINE_NO, F.col("barcode").alias("matched_barcode"), "confidence"), LINE_NO, "left"
+    )
+
+
+def hold_out_shares(matches: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row: the share of held-out matches that are right, and the share of the listed products that were found."""
+    listed = catalog.select(F.col("barcode").alias("known_barcode"), F.lit(True).alias("listed")).distinct()
+    right = F.count_if(F.col("matched_barcode") == F.col("known_barcode"))
+    return attach(matches.where("held_out"), listed, "known_barcode", "left").agg(
+        F.count("*").alias("rows"),
+        ratio(right, F.count("matched_barcode")).alias("precision"),
+        ratio(right, F.count("listed")).alias("recall"),
+    )
+
+
 def _by_columns(questions: DataFrame, entries: DataFrame) -> DataFrame:
     sole_barcode = F.when(F.min("barcode") == F.max("barcode"), F.min("barcode"))
     answers = with_contexts(entries, MATCH_LEVELS).groupBy(*CONTEXT)
@@ -152,6 +183,8 @@ def brand_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def match_products_without_barcode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link delivered products that lack a barcode to the catalog entries they most likely describe."""
+    """Link delivered products that lack a barcode to the catalog, and test that on rows whose barcode is hidden."""
     data = DataFolder(spark, data_dir)
-    return likely_barcodes(data.cleaned(PRODUCTS), data.products, data.product_texts)
+    matches = materialize(matches_with_hold_out(data.cleaned(PRODUCTS), data.products, data.product_texts))
+    log.info("Held-out products: %s", hold_out_shares(matches, data.products).first().asDict())
+    return matches

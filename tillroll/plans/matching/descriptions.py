@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.cells import captured
+from tillroll.functions.identity import text_digest
 from tillroll.functions.measures import or_zero, record
 from tillroll.operators.near_matches import one_edit_matches
 from tillroll.operators.skew import attach
@@ -21,7 +22,7 @@ from tillroll.specs import LINE_NO
 
 _SIZE = r"(?<![\d.])(\d{1,9}(?:\.\d{1,3})?) ?(KG|G|ML|L|CT)\b"
 _PACK = r"\b(?:PACK OF |X|(?=\d{1,3}[ -]?(?:PK|PACK)\b))(\d{1,3})"
-_SHORTENED_LENGTHS = range(3, 13)
+_MIN_SHORTENED_LENGTH = 2
 _MIN_MISSPELT_LENGTH = 5
 # What both sides state as one value, beside their words.
 _FACTS = ("size", "pack", "brand", "category_3")
@@ -69,18 +70,22 @@ def _parsed(products: DataFrame, key: str) -> DataFrame:
 
 
 def _in_catalog_words(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Replace each word by the commonest catalog word that it can stand for. Words that stand for none go."""
+    """Replace each word that the catalog lacks by the commonest one it can stand for. Words that stand for none go."""
     word = F.col("word")
-    vocabulary = materialize(entries.select(F.explode("words").alias("word")).groupBy("word").count())
+    vocabulary = entries.select(F.explode("words").alias("word")).groupBy("word").count()
     uses = rows.select(LINE_NO, F.posexplode("words").alias("position", "written"))
 
-    without_vowels = F.regexp_replace(word, r"(?<=.)[AEIOU]", "")
-    short_forms = F.array(word, without_vowels, *[word.substr(1, length) for length in _SHORTENED_LENGTHS])
-    shortened = vocabulary.withColumn("written", F.explode(F.array_distinct(short_forms)))
-    long_words = uses.select("written").where(F.length("written") >= _MIN_MISSPELT_LENGTH).distinct()
+    # Every beginning of a word may stand for it. Beginnings travel as digests, so a word takes space by its length.
+    numbered = materialize(vocabulary.withColumn("word_no", F.monotonically_increasing_id()))
+    cuts = numbered.withColumn("cut", F.explode(F.sequence(F.lit(_MIN_SHORTENED_LENGTH), F.length(word))))
+    without_vowels = numbered.select("word_no", text_digest(F.regexp_replace(word, r"(?<=.)[AEIOU]", "")))
+    short_forms = cuts.select("word_no", text_digest(F.left(word, "cut")).alias("form")).union(without_vowels)
+    spellings = uses.select("written").distinct().withColumn("form", text_digest("written"))
+    shortened = materialize(attach(short_forms, spellings, "form").join(numbered, "word_no").drop("form", "word_no"))
+    long_words = spellings.select("written").where(F.length("written") >= _MIN_MISSPELT_LENGTH)
     unknown = materialize(long_words.join(shortened, "written", "left").where(word.isNull()).select("written"))
-    misspelt = one_edit_matches(unknown, vocabulary.select("word")).join(vocabulary, "word")
-    commonest = F.max_by(word, F.struct("count", word)).alias("word")
+    misspelt = one_edit_matches(unknown, numbered.select("word")).join(numbered.drop("word_no"), "word")
+    commonest = F.max_by(word, F.struct(word == F.col("written"), "count", word)).alias("word")
     meanings = shortened.unionByName(misspelt).groupBy("written").agg(commonest)
 
     in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("words")
