@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -58,6 +59,11 @@ PRODUCT_EXPORT = [
     (4, None, None, None, None, None, "ZESTY", "-1"),
 ]
 
+ACTIVITY = [
+    ("ann", datetime(2021, 3, 1), 4, 3, 0, 19.0, datetime(2024, 1, 30), datetime(2024, 3, 1), 1065.0),
+    ("kid", datetime(2023, 12, 15), 2, 2, 0, 15.0, datetime(2024, 2, 1), datetime(2024, 2, 1), 48.0),
+    ("idle", datetime(2023, 12, 1), 0, 0, 0, None, None, None, None),
+]
 EXPECTED = {
     "adult_brand_scorecard": [(1, "ZESTY", "Salsa", 1, 6.0, 6.0, 2.0, 3.0, 1, 1, 9.0)],
     "subcategory_leaders": [
@@ -139,6 +145,30 @@ EXPECTED = {
         (3, "Snacks", DIPS, "Guacamole", 2, 1, 1, 10.0, 10 / 27),
         (3, "Snacks", DIPS, "Hummus", 1, 0, 1, 3.0, 3 / 27),
     ],
+    "flag_duplicates": [*[(line, "a", 3, 1, True) for line in (1, 2, 3)], (4, "b", 1, 4, False), (5, "b", 1, 5, False)],
+    "detect_conflicts": [
+        ("b", None, 2, "store_name", "MART", "Mart"),
+        ("b", None, 2, "final_sale", "-3.0000", "2.0000"),
+    ],
+    "user_activity": ACTIVITY,
+    "bucketed_user_activity": ACTIVITY,
+    # Only the older of Ann's two rows is established.
+    "qualified_transactions": [("r1", datetime(2024, 1, 30), "ann", 1, Decimal(2), Decimal(6), "ZESTY", 1065.0, 1)],
+    "account_timeline_violations": [("kid", 2, 0, 0, 0, 2)],
+    "duplicate_sales_bias": [("ZESTY", 4.0, 4.0, 0.0, 0.0, 100.0), (None, 0.0, 3.0, 0.0, -100.0, 100.0)],
+    "duplication_hotspots": [("MART", None, 4, 2, 3, 1, 0.25, 0.2), ("Mart", None, 1, 1, 1, 0, 0.0, 0.2)],
+    "brand_gap_worklist": [(1, 9, False, 1, 10.0, 1000 / 11), (2, 4, True, 1, 1.0, 100.0)],
+    "category_brand_leaders": [
+        (DIPS, 1, "VERDE", 10.0, 1, 10 / 27, 245 / 729),
+        (DIPS, 2, "ZESTY", 9.0, 2, 9 / 27, 245 / 729),
+        (DIPS, 3, "ROJO", 8.0, 0, 8 / 27, 245 / 729),
+    ],
+    "brand_repeat_and_price": [
+        (DIPS, "ZESTY", 3.0, 1.0, 2, 0, 0.0),
+        (DIPS, "VERDE", 5.0, 5 / 3, 1, 0, 0.0),
+        (DIPS, "ROJO", 2.0, 2 / 3, 0, 0, None),
+    ],
+    "generation_category_matrix": [("Snacks", 22.0, 0.0, 0.0, 0.0, 0.0, 100.0, 0.0, 0.0)],
     "upsert_users": [
         ("ann", datetime(2021, 3, 1), datetime(1907, 12, 31), "CA", None, "non-binary", "updated", "birth_date,gender"),
         ("kid", datetime(2023, 12, 15), datetime(2010, 1, 1), None, None, None, "unchanged", ""),
@@ -193,6 +223,33 @@ def test_rescans_point_to_the_first_scan_of_their_content(spark, tmp_path):
     assert_same_rows(found, [("a", "b", 1, True, 90.5), ("c", "b", 1, False, 3600.0), ("d", "b", 1, False, None)])
 
 
+def test_a_category_under_two_parents(spark, tmp_path):
+    parents = ["Snacks", "Snacks", "Drinks", None]
+    products = [{"category_1": parent, "category_2": "Nuts", "category_3": "Salted"} for parent in parents]
+    products += [{"category_3": parent, "category_4": "Hot"} for parent in ("b", "B")]
+    assert_same_rows(
+        all_jobs()["category_tree_conflicts"](spark, write_data_folder(tmp_path, stored_products=products)),
+        [(2, "Nuts", "Snacks", 2, 2 / 3, True), (2, "Nuts", "Drinks", 1, 1 / 3, False)]
+        + [(4, "Hot", "B", 1, 0.5, True), (4, "Hot", "b", 1, 0.5, False)],
+    )
+
+
+def test_prices_just_beyond_five_times_and_a_fifth_of_the_median(spark, tmp_path):
+    sales = [(1, sale) for sale in ["4"] * 6 + ["20", "20.02", "0.8", "0.78"]] + [(2, "4")] * 8 + [(2, "999")]
+    lines = [("r", None, None, "MART", None, barcode, "2", sale) for barcode, sale in sales]
+    assert_same_rows(
+        all_jobs()["unit_price_outliers"](spark, write_data_folder(tmp_path, stored_transactions=lines)),
+        [("r", "MART", 1, Decimal(2), Decimal(sale), price, 2.0) for sale, price in (("20.02", 10.01), ("0.78", 0.39))],
+    )
+
+
+def test_a_birth_date_needs_ten_accounts_to_be_a_placeholder(spark, tmp_path):
+    births = ["1970-01-01"] * 9 + ["1970-01-01 08:00:00", "1970-05-05", "1970-06-06"] + ["2000-01-01"] * 9
+    users = [{"id": f"user {at}", "birth_date": birth} for at, birth in enumerate(births)]
+    found = all_jobs()["placeholder_birth_dates"](spark, write_data_folder(tmp_path, stored_users=users + users[-1:]))
+    assert_same_rows(found, [(date(1970, 1, 1), 10, 2 / 364, "Generation X")])
+
+
 def test_the_null_profile(run):
     nulls = {"id": 0, "created_date": 0, "birth_date": 1, "state": 2, "language": 4, "gender": 4}
     expected = [("users", column, 4, count, count / 4) for column, count in nulls.items()]
