@@ -7,11 +7,13 @@ import re
 from collections import defaultdict
 from itertools import combinations, product
 from operator import ne
+from unittest.mock import patch
 
 import pytest
 
 from tests.llm.made_up import documents, odd_rows, prose, with_swaps
 from tests.support import assert_same_rows, read_table, records, tuples
+from tillroll.llm import decontamination
 from tillroll.llm.decontamination import SpacedSeeds, benchmark_contamination, drop_contaminated, find_overlaps
 
 ITEMS = "item_id bigint, text string"
@@ -23,7 +25,7 @@ def slid_overlaps(texts: list[str], items: list[str]) -> list[tuple]:
         width = min(len(item), 13)
         for at, item_at in product(range(len(text) - width + 1), range(len(item) - width + 1)):
             swaps = sum(map(ne, text[at : at + width], item[item_at : item_at + width]))
-            if width >= 7 and swaps <= 2 * (width == 13):
+            if width and swaps <= (width >= 7) + (width == 13):
                 windows[doc_id, item_id, at - item_at].append((at, at + width, item_at, swaps))
     return [(*key[:2], own[0][0], own[-1][1], own[0][2], min(row[3] for row in own)) for key, own in windows.items()]
 
@@ -39,7 +41,7 @@ def test_two_swapped_words_are_found_wherever_they_fall_and_three_are_not(spark)
 def test_texts_of_two_words_overlap_by_chance_in_every_way(spark, without_broadcast):
     dice = random.Random(2)
     texts = [" ".join(dice.choices("ab", k=dice.randrange(60))) for _ in range(60)]
-    items = [" ".join(dice.choices("ab", k=count)) for count in (0, 6, 7, 9, 12, 13, 14, 30)]
+    items = [" ".join(dice.choices("ab", k=count)) for count in (*range(15), 30)]
     found = find_overlaps(documents(spark, enumerate(texts)), documents(spark, enumerate(items), ITEMS))
     assert_same_rows(found, slid_overlaps(texts, items))
 
@@ -57,6 +59,37 @@ def test_empty_tables(spark, texts, items):
     assert tuples(found.select("doc_id", "text")) == texts
 
 
+def test_short_items_and_unspaced_scripts(spark, tmp_path):
+    dice = random.Random(4)
+    question = "一辆汽车以每小时六十公里的速度行驶，三个半小时之后它一共行驶了多少公里？"
+    items = [prose(dice, 6), prose(dice, 12), question, "forty two", prose(dice, 7)]
+    texts = [items[0], with_swaps(dice, items[1], [5]), f"请回答{question.replace('六', '七')}谢谢", "Forty-two!"]
+    texts += [with_swaps(dice, items[4], [3]), with_swaps(dice, items[0], [2]), with_swaps(dice, items[1], [3, 8])]
+    rows = [(at, f"{prose(dice, 9)} {text} {prose(dice, 9)}") for at, text in enumerate(texts)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    documents(spark, enumerate(items), ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert_same_rows(
+        benchmark_contamination(spark, str(tmp_path)).select("doc_id", "contaminated", "items", "brief_items"),
+        [(at, True, str(at), "") for at in (0, 1, 2, 4)]
+        + [(3, False, "", "3"), (5, False, "", ""), (6, False, "", "")],
+    )
+
+
+def test_a_phrase_that_many_items_share_is_compared_once(spark):
+    dice = random.Random(5)
+    stock = prose(dice, 40)
+    items = documents(spark, [(at, f"{stock} {prose(dice, 9)}") for at in range(200)], ITEMS)
+    text, compared, verify = " ".join(stock.split()[10:19]), [], decontamination._verified
+
+    def count_and_verify(pairs, *settings):
+        compared.append(pairs.count())
+        return verify(pairs, *settings)
+
+    with patch.object(decontamination, "_verified", count_and_verify):
+        assert find_overlaps(documents(spark, [(1, text)]), items).isEmpty()
+    assert compared == [4]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         SpacedSeeds(masks=("######",))

@@ -11,151 +11,191 @@ they are read, so only hits are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.identity import text_digest
 from tillroll.llm.corpus import Corpus
 from tillroll.llm.sieve import Sieve, drop_listed
 from tillroll.operators.skew import attach
 from tillroll.scratch import materialize
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# The blocks of scripts that are written without spaces: Thai to Myanmar, Khmer, kana and ideographs.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+WORD = rf"(?:[a-z0-9]++|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]])++|[\p{{L}}\p{{N}}]\p{{M}}*+"
 
 
 def _compared_offsets(mask: str) -> list[int]:
     return [offset for offset, mark in enumerate(mask) if mark == "#"]
 
 
+def _is_lossless(masks: Sequence[str], width: int, substitutions: int) -> bool:
+    placements = [
+        {shift + offset for offset in _compared_offsets(mask)}
+        for mask in masks
+        for shift in range(width - len(mask) + 1)
+    ]
+    swaps = combinations(range(width), substitutions)
+    return all(any(placement.isdisjoint(swapped) for placement in placements) for swapped in swaps)
+
+
 @dataclass(frozen=True)
 class SpacedSeeds:
     """What counts as an overlap, and masks that are certain to find every one.
 
     Attributes:
         window: An overlap is this many consecutive words of an item, side by side with as many of a document.
-        substitutions: How many of those words may differ.
-        shortest_item: An item shorter than the window must appear whole and unchanged. One shorter than
-            this cannot be told from a common phrase, and overlaps nothing.
+            A shorter item is its own window, however short.
+        substitutions: How many of those words may differ. A shorter item may differ in the same share, rounded down.
+        shortest_item: An item shorter than this is *brief*. It is found and reported like any other, but it cannot
+            be told from a common phrase, and so contaminates no document. With 1, every item does.
+        masks: The masks for a whole window.
+        lighter_masks: An item too short for those is searched under the first of these that cannot miss it.
         sieve_slots: Bounds what is broadcast, and never changes a result. The default suits benchmarks of
             up to ten million words.
     """
 
     window: int = 13
     substitutions: int = 2
-    shortest_item: int = 7
+    shortest_item: int = 5
     masks: tuple[str, ...] = ("####-##", "###-#--##")
+    lighter_masks: tuple[str, ...] = ("##-##", "####", "###", "##", "#")
     sieve_slots: int = 1 << 22
 
     def __post_init__(self) -> None:
-        placements = [
-            {shift + offset for offset in _compared_offsets(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for swapped in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(swapped) for placement in placements):
-                raise ValueError(f"The masks would miss a window with substitutions at {swapped}")
-        if min(map(len, self.masks)) > self.shortest_item:
-            raise ValueError(f"No mask fits an item of {self.shortest_item} words")
-
-    @property
-    def lead(self) -> int:
-        """How far before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        for width in range(1, self.window + 1):
+            self.masks_for(width)
+
+    def masks_for(self, width: int) -> tuple[str, ...]:
+        """The masks for windows of `width` words."""
+        lighter = [(mask,) for mask in self.lighter_masks if width < self.window]
+        for masks in (self.masks, *lighter):
+            if _is_lossless(masks, width, self.substitutions * width // self.window):
+                return masks
+        raise ValueError(f"The masks would miss some windows of {width} words")
 
 
 DEFAULT_SEEDS = SpacedSeeds()
 
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = DEFAULT_SEEDS) -> DataFrame:
-    """One row for each place where a document lines up with a benchmark item.
+    """One row for each place where a document lines up with a benchmark item, brief or not.
 
-    Words are runs of letters and digits, in any case. The overlapping windows lie between `start_word`
-    and `end_word` (exclusive) of `doc_id`, and begin at `item_start_word` of `item_id`. The best of
-    them has `substitutions` different words. Null and empty texts overlap nothing. Rows that share an
-    id, null included, are reported together. Other columns are ignored.
-    """
-    items = materialize(_around(_seeded(benchmark, "item_id", seeds), "item", seeds))
-    hits = Sieve(items, F.col("seed"), seeds.sieve_slots).passed(_seeded(documents, "doc_id", seeds), F.col("seed"))
-    pairs = attach(materialize(_around(hits, "doc", seeds)), items, "seed")
+    Words are runs of letters and digits, in any case; in a script without spaces, each character is a word. The
+    overlapping windows lie between `start_word` and `end_word` (exclusive) of `doc_id`, and begin at
+    `item_start_word` of `item_id`. The best of them has `substitutions` different words.
 
-    agreeing = sum(
-        F.when(F.col("doc_context")[at] == F.col("item_context")[at], F.lit(1 << at).cast("long")).otherwise(0)
-        for at in range(seeds.lead + seeds.window)
-    )
-    shift = F.col("shift")
-    in_window = F.call_function("shiftright", F.col("agreeing"), shift).bitwiseAND((1 << seeds.window) - 1)
-    width = F.least("item_words", F.lit(seeds.window))
-    windows = (
-        pairs.withColumn("agreeing", agreeing)
-        .withColumn("shift", F.explode(F.lit(list(range(seeds.lead + 1)))))
-        .withColumns({f"{side}_start": F.col(f"{side}_at") - seeds.lead + shift for side in ("doc", "item")})
-        .withColumn("substitutions", width - F.bit_count(in_window))
-        .where(F.col("substitutions") <= F.when(width == seeds.window, seeds.substitutions).otherwise(0))
-    )
-    for side in ("doc", "item"):
-        windows = windows.where(F.col(f"{side}_start").between(0, F.col(f"{side}_words") - width))
-    alignments = windows.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("diagonal"))
+    Null and empty texts overlap nothing, and neither does an empty table. Rows that share an id, null included,
+    are reported together. Other columns are ignored. A text's words are held in memory together, at about a
+    hundred bytes each.
+    """
+    items = _hashed(benchmark, "item_id").withColumn("width", F.least(F.size("words"), F.lit(seeds.window)))
+    items = materialize(items.where(F.size("words") > 0))
+    # Documents are hashed only under the masks that some item needs.
+    widths = [width for (width,) in items.select("width").distinct().collect()] or [seeds.window]
+    needs = {(mask, width) for width in widths for mask in seeds.masks_for(width)}
+    masks = sorted({mask for mask, _ in needs})
+    lead = max(width - len(mask) for mask, width in needs)
+    reach = range(-lead, seeds.window)
+
+    suits = {mask: F.col("width").isin([width for own, width in needs if own == mask]) for mask in masks}
+    places = _around(_seeded(items, suits), "item", reach)
+    places = materialize(places.withColumn("phrase", text_digest(F.to_json(F.struct("seed", "width", "item_context")))))
+    seeded = _seeded(_hashed(documents, "doc_id"), dict.fromkeys(masks, F.lit(True)))
+    hits = Sieve(places, F.col("seed"), seeds.sieve_slots).passed(seeded, F.col("seed"))
+    # A hit meets each distinct phrase once, however many items have it. Only what overlaps is spread to the items.
+    pairs = attach(materialize(_around(hits, "doc", reach)), places.drop("item_id", "item_at").distinct(), "seed")
+    verified = materialize(_verified(pairs, reach, seeds))
+    windows = attach(verified, places.select("phrase", "item_id", "item_at"), "phrase")
+
+    doc_at, item_at = F.col("doc_at"), F.col("item_at")
+    alignments = windows.groupBy("doc_id", "item_id", (doc_at - item_at).alias("diagonal"))
     return alignments.agg(
-        F.min("doc_start").alias("start_word"),
-        F.max(F.col("doc_start") + width).alias("end_word"),
-        F.min("item_start").alias("item_start_word"),
+        F.min(doc_at + F.col("offset")).alias("start_word"),
+        F.max(doc_at + F.col("offset") + F.col("width")).alias("end_word"),
+        F.min(item_at + F.col("offset")).alias("item_start_word"),
         F.min("substitutions").alias("substitutions"),
     ).drop("diagonal")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = DEFAULT_SEEDS) -> DataFrame:
-    """The rows, with all their columns, whose `doc_id` has no overlap. Rows that share an id go or stay together."""
-    return drop_listed(documents, F.col("doc_id"), find_overlaps(documents, benchmark, seeds).select("doc_id"))
+    """The rows, with all their columns, that overlap none but brief items. Rows of one id go or stay together."""
+    overlaps = find_overlaps(documents, benchmark, seeds).where(~_is_brief(seeds))
+    return drop_listed(documents, F.col("doc_id"), overlaps.select("doc_id"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every document whether it overlaps the benchmark, with which items and over how many words at most."""
-    corpus = Corpus(spark, data_dir)
-    overlaps = find_overlaps(corpus.documents, corpus.benchmark)
-    found = overlaps.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("item_id")).alias("items"),
-        F.max(F.col("end_word") - F.col("start_word")).alias("words"),
+    """Say for every document whether it overlaps the benchmark, with which items and over how many words at most.
+
+    The `brief_items` that it holds are listed apart.
+    """
+    corpus, is_brief = Corpus(spark, data_dir), _is_brief(DEFAULT_SEEDS)
+    found = find_overlaps(corpus.documents, corpus.benchmark).groupBy("doc_id").agg(
+        F.sort_array(F.collect_set(F.when(~is_brief, F.col("item_id")))).alias("items"),
+        F.sort_array(F.collect_set(F.when(is_brief, F.col("item_id")))).alias("brief_items"),
+        F.max(F.when(~is_brief, F.col("end_word") - F.col("start_word"))).alias("words"),
     )
     return attach(corpus.documents.select("doc_id"), materialize(found), "doc_id", "left", nulls_match=True).select(
         "doc_id",
         F.col("words").isNotNull().alias("contaminated"),
         F.coalesce(F.array_size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.coalesce("words", F.lit(0)).cast("long").alias("overlap_words"),
-        F.concat_ws(",", F.col("items").cast("array<string>")).alias("items"),
+        *[F.concat_ws(",", F.col(name).cast("array<string>")).alias(name) for name in ("items", "brief_items")],
     )
 
 
-def _seeded(rows: DataFrame, id_column: str, seeds: SpacedSeeds) -> DataFrame:
-    """One row per position `at` and mask that fits there, with the `seed` and the hashes of all the text's `words`."""
+def _is_brief(seeds: SpacedSeeds) -> Column:
+    return F.col("end_word") - F.col("start_word") < min(seeds.shortest_item, seeds.window)
+
+
+def _hashed(rows: DataFrame, id_column: str) -> DataFrame:
     hashes = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0), lambda word: F.xxhash64(word))
-    positions = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)))
+    return rows.select(id_column, hashes.alias("words"))
+
+
+def _seeded(hashed: DataFrame, masks: Mapping[str, Column]) -> DataFrame:
+    """One row with a `seed` per position `at` and mask that fits there. Each mask says which texts it is for."""
     under_masks = [
         F.when(
-            F.col("at") + len(mask) <= F.size("words"),
+            applies & (F.col("at") + len(mask) <= F.size("words")),
             F.xxhash64(F.lit(number), *map(_word_at, _compared_offsets(mask))),
         )
-        for number, mask in enumerate(seeds.masks)
+        for number, (mask, applies) in enumerate(masks.items())
     ]
     return (
-        rows.select(id_column, hashes.alias("words"))
-        .withColumn("at", F.explode(positions))
+        hashed.withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)))))
         .withColumn("seed", F.explode(F.array(*under_masks)))
         .where(F.col("seed").isNotNull())
     )
 
 
-def _around(seeded: DataFrame, side: str, seeds: SpacedSeeds) -> DataFrame:
-    """Keep of a seed's text only the words that a window around it can reach."""
-    return seeded.select(
-        f"{side}_id",
-        "seed",
-        F.col("at").alias(f"{side}_at"),
-        F.size("words").alias(f"{side}_words"),
-        F.array(*map(_word_at, range(-seeds.lead, seeds.window))).alias(f"{side}_context"),
+def _around(seeded: DataFrame, side: str, reach: range) -> DataFrame:
+    """Keep of a seed's text only the words that a window around it can reach. Beyond its ends they are null."""
+    context = F.array(*map(_word_at, reach))
+    return seeded.withColumn(f"{side}_context", context).withColumnRenamed("at", f"{side}_at").drop("words")
+
+
+def _verified(pairs: DataFrame, reach: range, seeds: SpacedSeeds) -> DataFrame:
+    """The windows, each at an `offset` from its seed, that lie within both texts and differ in few enough words."""
+    shift, width = F.col("shift"), F.col("width")
+    agreeing = sum(
+        F.when(F.col("doc_context")[at] == F.col("item_context")[at], F.lit(1 << at).cast("long")).otherwise(0)
+        for at in range(len(reach))
+    )
+    in_window = F.call_function("shiftright", F.col("agreeing"), shift).bitwiseAND((1 << seeds.window) - 1)
+    windows = (
+        pairs.withColumn("agreeing", agreeing)
+        .withColumn("shift", F.explode(F.lit(list(range(1 - reach.start)))))
+        .withColumn("substitutions", width - F.bit_count(in_window))
+        .where(F.col("substitutions") * seeds.window <= width * seeds.substitutions)
     )
+    for context in ("doc_context", "item_context"):
+        windows = windows.where(F.get(context, shift).isNotNull() & F.get(context, shift + width - 1).isNotNull())
+    return windows.select("doc_id", "doc_at", "phrase", "width", "substitutions", (shift + reach.start).alias("offset"))
 
 
 def _word_at(offset: int) -> Column:
