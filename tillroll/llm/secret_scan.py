@@ -3,6 +3,9 @@
 A string that follows a sensitive name is a candidate. If it is a variable, a placeholder or a phrase,
 zstandard can spell it from the code around it or from a dictionary of the corpus's commonest
 identifiers, and it adds few bytes. A generated secret repeats nothing and costs its full entropy.
+
+A password that a person chose compresses as well as any word. So a literal that is assigned to a password's
+name is a secret whatever it costs, and is reported as `quoted` if nothing else covers it.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,8 +30,8 @@ from tillroll.llm.corpus import Corpus
 from tillroll.llm.tasks import ship_library
 
 BASE_KINDS = ("assign", "access", "hex")
-NOVEL = "novel"
-KINDS = (*BASE_KINDS, NOVEL)
+NOVEL, QUOTED = "novel", "quoted"
+KINDS = (*BASE_KINDS, NOVEL, QUOTED)
 PLACEHOLDER = "[SECRET]"
 DICTIONARY_IDENTIFIERS = 4096
 
@@ -38,29 +41,46 @@ _BASE_PATTERNS = {
     "access": (r"(?P<secret>AKIA[A-Z0-9]+)", 20),
     "hex": (r"(?P<secret>[0-9a-f]{24,})", 24),
 }
-# What may stand before a secret: a sensitive name, an authorization scheme, a user in an address, a key's heading.
-_SENSITIVE_NAME = (
-    r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|key|credential|auth|signature|salt|session|cookie"
-    r"|(?:\b|_)(?:pass|sig)\b)"
+_PASSWORD_NAME = r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|api_?key|(?:\b|_)pass\b)"
+_SENSITIVE_NAME = rf"(?:{_PASSWORD_NAME}|(?i:key|credential|auth|signature|salt|session|cookie|(?:\b|_)sig\b))"
+# Names, white space and values are read whole, however long. Each run is entered once, so the scan stays linear.
+_WHOLE_NAME = rf"(?<![\w-])(?=[\w-]*?{_SENSITIVE_NAME})[\w-]++"
+_NAME_END = r"""[\\"'\]]*+\s*+"""
+# What may stand before a secret: an assignment in code, settings, markup or prose, one with a type before its equals
+# sign, an authorization scheme, a command's option, and the forms of container and login files.
+_LEADS = (
+    rf"{_WHOLE_NAME}{_NAME_END}(?:=>|:=|[:=(,>]|value=|is\b)\s*+",
+    rf"{_WHOLE_NAME}:[ \t]*+&?[\w\[\]]++[ \t]*+=[ \t]*+",
+    r"(?i:bearer|basic|authorization: *+[a-z]++) ++",
+    rf"(?:(?=-)|ENV ++){_WHOLE_NAME} ++",
+    r"\blogin ++\S++\s++password ++",
+)
+# A quoted value runs to its closing quote, whatever it holds. The quotes may themselves be escaped.
+_QUOTED = r"""[bru]?(?P<quote>\\?["'`])(?P<secret>(?:(?!(?P=quote))(?:\\.|[^\\\r\n]))++)(?P=quote)"""
+_BARE = r"""(?:[bru\\]?["'`])?(?P<secret>[A-Za-z0-9+/_](?:[A-Za-z0-9+/_.~!#$%^*@-]*[A-Za-z0-9+/_-])?=*+)"""
+_ASSIGNED_PASSWORD = rf"{_PASSWORD_NAME}{_NAME_END}(?:=>|:=|[:=])\s*+{_QUOTED}"
+_TEMPLATE = r"\$?\{.*\}|<.*>|\$[A-Z_]+|%s|[\s*.]+"
+_IN_ADDRESS = r"://[^\s/:@]*+:(?P<secret>[^\s/]+)@"
+# A private key runs to its end marker. One that is cut off runs for as long as encoded lines follow.
+_KEY_LINE = r"[A-Za-z0-9+/]{20,}+=*+"
+_KEY_BLOCK = (
+    r"PRIVATE KEY(?: BLOCK)?-----(?:\s|\\++[nr])*+"
+    rf"(?P<secret>(?:(?:\s|\\++[nr])*+(?!-----)\S)++(?=(?:\s|\\++[nr])*+-----END)|(?:(?:\\++[nr]|\W)*?{_KEY_LINE})++)"
 )
-# What assigns a value in code, settings, markup and prose; one form has a type before its equals sign.
-_ASSIGNS = r"(?:=>|:=|: ?&?[A-Za-z]{1,10} ?=|[:=(,>]|value=| is)"
-_QUOTE = r"""(?:[bru\\]?["'`])"""
-_VALUE = r"(?P<secret>[A-Za-z0-9+/_][A-Za-z0-9+/_.~!#$%^*-]{10,}[A-Za-z0-9+/_-]={0,2})"
-_SENSITIVE_CONTEXTS = (
-    rf"""{_SENSITIVE_NAME}[A-Za-z0-9_-]{{0,24}}[\\"'\]]{{0,3}}\s{{0,8}}{_ASSIGNS}\s{{0,8}}{_QUOTE}?{_VALUE}""",
-    rf"(?:(?i:bearer|basic|authorization: [a-z]{{1,12}})|-{_SENSITIVE_NAME}) {_VALUE}",
-    rf"(?:ENV \w{{0,40}}{_SENSITIVE_NAME}\w{{0,24}}|login \S{{1,64}}\s{{1,8}}password) {_QUOTE}?{_VALUE}",
-    r"://[^\s/:@]{0,64}:(?P<secret>[^\s/@]{8,})@",
-    r"PRIVATE KEY-----\s+(?P<secret>[A-Za-z0-9+/][A-Za-z0-9+/=\r\n]{30,}[A-Za-z0-9+/=])",
+# Matches wherever any of the above can, in a form that an automaton takes.
+_SUSPECT = (
+    rf"""{_SENSITIVE_NAME}[\w-]*[\\"'\]]*\s*(?:[:=(,>]|value=|is\b)|(?:-|ENV +)[\w-]*{_SENSITIVE_NAME}"""
+    r"|(?i:bearer|basic|password) |://[^\s/]*@|PRIVATE KEY"
 )
+# Small letters, capitals that begin no word, digits, and signs other than those that join words.
+_CHARACTER_KINDS = (r"[a-z]", r".[A-Z](?![a-z]{2})", r"[0-9]", r"[^A-Za-z0-9_./-]")
 # Words of code and of placeholders, for corpora that hold too little code to learn them from.
 _CODE_WORDS = """
 access account admin api application auth bearer cache change changeme client config connection context credentials
 current data database default dummy environ environment example file fixme from generate getenv getProperty hash
 header here insert key load local manager name none null options os.environ.get params password path placeholder
 private process.env. provider public read redacted refresh replace request response sample secret self. service
-session settings storage store string temporary test this. todo token user value variable your
+session settings sha256 sha512 storage store string temporary test this. todo token user value variable your
 0123456789 abcdefghijklmnopqrstuvwxyz your_api_key_here access_token secret_key get_
 """.split()
 _CODE_PRIMER = " ".join(case("_".join(["", *_CODE_WORDS, ""])) for case in (str.upper, str.title, str.lower))
@@ -75,6 +95,7 @@ _ALPHABETS = [
     for letters in ("", "abcdef-", "ABCDEF-", string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters)
 ]
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, secret_start: bigint, novelty: double>>"
+_Place = tuple[int, int]
 
 
 class Span(NamedTuple):
@@ -98,11 +119,14 @@ class SecretScanner:
         identifiers: Common identifiers, the commonest last.
         min_novelty: A candidate is reported if it adds at least this share of the bytes that a random
             string of its length would.
+        min_variety: Any short word is incompressible. So a candidate's length, times the number of kinds of
+            characters that it mixes, must also reach this: twelve small letters do, and so does `x7Kp`.
         context_chars: How much text on either side of a candidate it is measured against.
     """
 
     identifiers: tuple[str, ...] = ()
     min_novelty: float = 0.875
+    min_variety: int = 12
     context_chars: int = 512
 
     @classmethod
@@ -123,10 +147,14 @@ class SecretScanner:
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match["secret"]) >= shortest
         ]
-        matches = (match for pattern in _SENSITIVE_CONTEXTS for match in re.finditer(pattern, text, re.ASCII))
-        for start, end in {match.span("secret") for match in matches}:
-            if (novelty := self.novelty(text, start, end)) >= self.min_novelty:
+        for (start, end), parts in dict(_candidates(text)).items():
+            measured = (self.novelty(text, *part) for part in parts if _variety(text[slice(*part)]) >= self.min_variety)
+            if (novelty := next((own for own in measured if own >= self.min_novelty), None)) is not None:
                 spans.append(Span(NOVEL, start, end, start, novelty))
+        covered = {(span.secret_start, span.end) for span in spans}
+        for match in re.finditer(_ASSIGNED_PASSWORD, text, re.ASCII):
+            if match.span("secret") not in covered and not re.fullmatch(_TEMPLATE, match["secret"]):
+                spans.append(Span(QUOTED, *match.span("secret"), match.start("secret")))
         return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
     def novelty(self, text: str, start: int, end: int) -> float:
@@ -155,7 +183,8 @@ def find_secrets(documents: DataFrame, scanner: SecretScanner | None = None) ->
     """For every row, its `doc_id` and the `spans` of the secrets in its whole `text`.
 
     By default the scanner is primed on the documents themselves. A null or empty text has no spans.
-    Repeated rows and rows without an id are each scanned. Other columns are ignored.
+    Repeated rows and rows without an id are each scanned. Other columns are ignored, and an empty table
+    gives no rows. A text of any length is scanned whole, in time and memory in proportion to it.
     """
     scanner = scanner or SecretScanner.primed_on(documents)
     spans = _on_suspect_texts(documents.sparkSession, scanner.spans, _SPANS)
@@ -191,7 +220,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def _on_suspect_texts(spark: SparkSession, work: Callable[[str], object], result_type: str) -> Column:
     """`work(text)` where any pattern matches, and null elsewhere. One automaton sorts out the many clean texts."""
     ship_library(spark)
-    patterns = [*(pattern for pattern, _ in _BASE_PATTERNS.values()), *_SENSITIVE_CONTEXTS]
+    patterns = [*(pattern for pattern, _ in _BASE_PATTERNS.values()), _SUSPECT]
     any_pattern = "|".join(patterns).replace("?P<secret>", "?:")
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
@@ -205,6 +234,24 @@ def _on_suspect_texts(spark: SparkSession, work: Callable[[str], object], result
     return apply("text")
 
 
+def _candidates(text: str) -> Iterator[tuple[_Place, list[_Place]]]:
+    """Each string in a sensitive context, with the parts of it to measure: itself, or the lines of a private key."""
+    quoted, bare, key_line = (re.compile(pattern, re.ASCII) for pattern in (_QUOTED, _BARE, _KEY_LINE))
+    for lead in (match.end() for pattern in _LEADS for match in re.finditer(pattern, text, re.ASCII)):
+        value = quoted.match(text, lead)
+        # Quoted text with spaces in it is prose, of which only the first word may be a secret.
+        if value := value if value and " " not in value["secret"] else bare.match(text, lead):
+            yield value.span("secret"), [value.span("secret")]
+    for match in re.finditer(_IN_ADDRESS, text, re.ASCII):
+        yield match.span("secret"), [match.span("secret")]
+    for match in re.finditer(_KEY_BLOCK, text, re.ASCII):
+        yield match.span("secret"), [line.span() for line in key_line.finditer(text, *match.span("secret"))]
+
+
+def _variety(candidate: str) -> int:
+    return len(candidate) * sum(bool(re.search(kind, candidate)) for kind in _CHARACTER_KINDS)
+
+
 def _random_like(candidate: str) -> str:
     """A random string of the same length, from the smallest usual alphabet that fits. It is the same every time."""
     alphabet = next((letters for letters in _ALPHABETS if set(candidate) <= set(letters)), _ALPHABETS[-1])
