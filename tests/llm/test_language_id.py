@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +68,36 @@ def test_the_posterior_worked_by_hand(spark, model):
     assert judge(spark, model, rows)[0]["confidence"] == pytest.approx(german / (german + french), rel=1e-4)
 
 
+def test_random_evidence_matches_a_plain_fusion(spark, model):
+    dice, names = random.Random(1), ["de", "fr", "und"]
+    hosts = [f"{host}.{domain}.{suffix}" for host in "ab" for domain in "xy" for suffix in ("org", "fr", "de")]
+    texts = [EITHER, "taxi ro", "bel", "zug mon mon", "qqq"]
+    rows = [(dice.choice(texts), dice.choice(["de", "fr", "xx", None]), dice.choice(hosts)) for _ in range(120)]
+    likelihoods = np.exp(model.log_likelihoods(pa.array([row[0] for row in rows])))
+
+    def favouring(named: str, shares: np.ndarray, trust: float) -> np.ndarray:
+        return (1 - trust) * shares + trust * np.equal(names, named) if named in names[:2] else shares
+
+    votes, expected = likelihoods.argmax(axis=1), []
+    for at, (_, declared, host) in enumerate(rows):
+        labels = host.split(".")
+        prior = favouring(labels[-1], (np.bincount(votes, minlength=3) + 1) / (len(rows) + 3), 0.7)
+        for level in (2, 1, 0):
+            near = [votes[n] for n, row in enumerate(rows) if n != at and row[2].split(".")[level:] == labels[level:]]
+            prior = (np.bincount(near, minlength=3) + 10 * prior) / (len(near) + 10)
+        posterior = likelihoods[at] * prior * favouring(declared, np.full(3, 1 / 3), 0.9)
+        expected.append((names[posterior.argmax()], pytest.approx(posterior.max() / posterior.sum())))
+    assert [(row["language"], row["confidence"]) for row in judge(spark, model, rows)] == expected
+
+
+def test_every_language_is_learnt_or_the_fit_is_refused(spark):
+    texts = ["".join(chr(0x4E00 + 8 * number + at) for at in range(8)) * 3 for number in range(130)]
+    rows = documents(spark, [(n, text, f"l{n}", None, 0) for n, text in enumerate(texts)], DOCUMENTS)
+    assert keep_identified(rows, LanguageModel.fit(rows)).count() == 130
+    with pytest.raises(ValueError, match="over 129 languages"):
+        LanguageModel.fit(rows, max_languages=129)
+
+
 def test_unknown_and_unwanted_languages_are_rejected(spark, model):
     rows = [(text, "de", "x.de") for text in ("совсем другой язык здесь", "12 + 3", None, FRENCH, GERMAN)]
     found = judge(spark, model, rows, Fusion(wanted=("de",)))

@@ -29,7 +29,7 @@ from tillroll.scratch import materialize
 
 UNDETERMINED = "und"
 TRAINING_ROWS_PER_LANGUAGE = 5000
-MAX_LANGUAGES = 128
+MAX_LANGUAGES = 512
 
 # Country suffixes that point to one language.
 SUFFIX_LANGUAGES = {
@@ -71,11 +71,13 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from the whole `text` of about `rows_per_language` rows of each `lang`, drawn by a hash of `doc_id`.
 
-        Rows without a label teach nothing. At most the `max_languages` commonest labels are learnt, which
-        bounds the model at a quarter of a megabyte for each.
+        Rows without a label teach nothing. Every label is learnt, at a quarter of a megabyte each. More than
+        `max_languages` labels are refused, since leaving some out would reject all their documents.
         """
         labelled = labelled.where(F.col("lang") != UNDETERMINED)
-        sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect())
+        sizes = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
+        if len(sizes) > max_languages:
+            raise ValueError(f"There are over {max_languages} languages. Mend the labels, or raise max_languages.")
         languages = sorted(sizes)
         counts = np.zeros((len(languages) + 1, _BUCKETS))
         if languages:
@@ -140,7 +142,8 @@ def identify_languages(evidence: DataFrame, model: LanguageModel, fusion: Fusion
     A text without letters, null included, is `und` with confidence 0 and is never kept. Nor is one that
     fits no learnt language, unless the model has learnt none and so cannot tell. A null or unknown
     declaration and a null address are simply no evidence. Ties go to the first language by name.
-    Repeated rows each vote and are each returned. Other columns are ignored.
+    Repeated rows each vote and are each returned. Other columns are ignored, and an empty table gives
+    no rows. A text is read whole, in about fifty times its size of memory.
     """
     languages, numbers = model.languages, range(len(model.languages))
     scored = materialize(_score(evidence, model))
