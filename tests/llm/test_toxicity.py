@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from tests.llm.made_up import documents, odd_rows, words
 from tests.support import assert_same_rows, read_table, records, tuples
 from tillroll.llm.corpus import Corpus
 from tillroll.llm.toxicity import ToxicityModel, Training, document_toxicity, is_held_out, score_toxicity
+from tillroll.llm.words import Spellings
 
 INSULTS = ("blorfhead", "snarglewit", "grubnoggin")
 VOCABULARY = words(random.Random(1), 300)
@@ -51,11 +55,39 @@ def test_offending_sentences_of_new_documents_are_located(spark, model):
         assert (row["score"] >= 0.5) == bool(offending)
 
 
-def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
-    sentences = ["Such a blorfhead!", "Fine.", "you snarglewits"]
-    scored = score_toxicity(documents(spark, enumerate([" ".join(sentences), *sentences])), model)
-    whole, *parts = [score for (score,) in tuples(scored.orderBy("doc_id").select("score"))]
-    assert 1 - whole == pytest.approx(np.prod(1 - np.array(parts)))
+def test_a_document_scores_the_noisy_or_of_its_sentences_and_one_leak(spark):
+    weights = {"ugh": 7.5, "bah": 5.5, "meh": 2.0}
+    features = Spellings(pa.array(list(weights))).stems([4]).values
+    model, dice = ToxicityModel(features, np.array(list(weights.values())), -3.0), random.Random(4)
+    texts = [[dice.choices([*weights, *VOCABULARY[:9]], k=3) for _ in range(dice.randrange(6))] for _ in range(80)]
+
+    def plain_score(sentences: list[list[str]]) -> float:
+        harmless = 1 / (1 + math.exp(-3))
+        for sentence in sentences:
+            own = (1 + math.exp(-7)) / (1 + math.exp(sum(weights.get(word, 0) for word in set(sentence)) - 7))
+            harmless *= own if own <= 0.9 else 1
+        return 1 - harmless
+
+    rows = enumerate(" ".join(" ".join(sentence) + "!" for sentence in text) for text in texts)
+    scored = score_toxicity(documents(spark, rows), model)
+    assert_same_rows(scored.drop("sentences"), enumerate(map(plain_score, texts)))
+
+
+def test_length_is_no_offence(spark, model):
+    dice, insult = random.Random(5), "You utter blorfhead!"
+    half = " ".join(" ".join(dice.choices(VOCABULARY, k=10)) + "." for _ in range(50_000))
+    rows = enumerate(["Fine day.", "Fine day. " * 100_000, f"{half} {half}", f"{half} {insult} {half}"])
+    short, repeated, long, offending = score_toxicity(documents(spark, rows), model).orderBy("doc_id").collect()
+    assert short.score == repeated.score < 0.5 and long.score < 0.5 <= offending.score
+    assert [(found.start, found.end) for found in offending.sentences] == [(len(half) + 1, len(half) + 1 + len(insult))]
+
+
+def test_recall_and_precision_on_held_out_documents(spark, large):
+    truth = {row["doc_id"]: row["toxic"] for row in read_table(large, "labels")}
+    found = tuples(document_toxicity(spark, large).where("held_out").select("doc_id", "predicted"))
+    outcomes = Counter((truth[doc_id], predicted) for doc_id, predicted in found if doc_id in truth)
+    caught = outcomes[1, 1]
+    assert caught / (caught + outcomes[1, 0]) >= 0.88 and caught / (caught + outcomes[0, 1]) >= 0.95
 
 
 def test_odd_rows_are_scored_as_harmless(spark, model):

@@ -5,7 +5,8 @@ documents are labelled. Fitting the noisy-or to those labels pushes the blame on
 explain them, so the model can point at offending sentences although nobody marked one.
 
 The features of a sentence are its words and their stems. Weights are never negative: no amount of
-harmless text excuses an insult.
+harmless text excuses an insult. Nor does any amount of it add up to one. The chance that a document is
+toxic for no reason that the model knows, the *leak*, enters once per document and not once per sentence.
 """
 
 from __future__ import annotations
@@ -26,10 +27,13 @@ from tillroll.llm.words import Spellings, Words
 from tillroll.scratch import materialize, scratch_scope
 
 OFFENDING = 0.5
+# A sentence that scores less is no evidence, however many there are like it.
+NEGLIGIBLE = 0.1
 
 _STEM_LETTERS = (4, 5, 6, 7)
 _SENTENCE_END = r"""[.!?…。！？]["'”’)]*$"""
-_UNTRAINED_BIAS = -12.0
+# The log-odds from which a sentence's weights count, and the least log-odds of the leak.
+_SENTENCE_BIAS, _LEAST_LEAK = -7.0, -12.0
 
 
 @dataclass(frozen=True)
@@ -77,7 +81,7 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds of being toxic are the `bias` plus the `weights` of the hashed `features` it has."""
+    """The `weights` of hashed `features` raise a sentence's log-odds of being toxic. `bias` is the leak's log-odds."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -94,7 +98,7 @@ class ToxicityModel:
             sample, class_weights = _draw_sample(documents, labels, training)
             sizes = dict(sample.groupBy("toxic").count().collect())
             if len(sizes) < 2:
-                return cls(np.zeros(0, np.int64), np.zeros(0), _UNTRAINED_BIAS)
+                return cls(np.zeros(0, np.int64), np.zeros(0), _LEAST_LEAK)
             features, evidence = _typical_features(sample, sizes[1] / sum(sizes.values()), training.max_features)
             bags = _bags(sample, features).toArrow().sort_by("turn")
         weights, bias = _fit_noisy_or(bags, evidence, class_weights, training)
@@ -105,17 +109,19 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row, its `doc_id`, the `score` of its whole `text` from 0 to 1, and its offending `sentences`.
 
     A sentence offends if its own score is at least one half. If only the sentences together reach that,
-    the worst ones are named. Each has its `start` and `end` in code points and its `score`. A null or
-    empty text scores 0. Repeated rows and rows without an id are each scored. Other columns are ignored.
+    the worst ones are named. Each has its `start` and `end` in code points and its `score`. A null, empty
+    or harmless text scores the leak, whatever its length. Repeated rows and rows without an id are each
+    scored. Other columns are ignored, and an empty table gives no rows. A text is read whole, in about
+    fifty times its size of memory.
     """
 
     def score(texts: pa.Array) -> Columns:
         sentences = _Sentences(texts)
         found = sentences.with_features(model.features)
-        # A hazard is -log(1 - p), so the noisy-or of a document is a sum.
-        hazards = np.logaddexp(0, model.bias + Ragged(model.weights[found.values], found.bounds).sums())
-        by_text = Ragged(hazards, sentences.bounds)
-        scores, chances, rows = -np.expm1(-by_text.sums()), -np.expm1(-hazards), by_text.owners
+        hazards = _hazards(Ragged(model.weights[found.values], found.bounds).sums())
+        chances = -np.expm1(-hazards)
+        by_text = Ragged(hazards * (chances >= NEGLIGIBLE), sentences.bounds)
+        scores, rows = -np.expm1(-by_text.sums() - np.logaddexp(0, model.bias)), by_text.owners
         worst = np.zeros(len(texts))
         np.maximum.at(worst, rows, chances)
         named = np.flatnonzero((scores[rows] >= OFFENDING) & (chances >= np.minimum(worst[rows], OFFENDING)))
@@ -145,6 +151,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _hazards(weights: np.ndarray) -> np.ndarray:
+    """`-log(1 - p)` for sentences of these summed weights, so that a noisy-or is a sum. Without weight it is 0."""
+    return np.logaddexp(0, _SENTENCE_BIAS + weights) - np.logaddexp(0, _SENTENCE_BIAS)
+
+
 def _draw_sample(documents: DataFrame, labels: DataFrame, training: Training) -> tuple[DataFrame, np.ndarray]:
     """Rows of `toxic`, `turn` and `text` within the bounds, and for each label how many documents a row stands for."""
     spark = documents.sparkSession
@@ -191,41 +202,37 @@ def _typical_features(sample: DataFrame, toxic_share: float, max_features: int)
 
 
 def _bags(sample: DataFrame, features: np.ndarray) -> DataFrame:
-    """Each document as its `n_sentences` and its `hits`: which sentence has which of the features."""
+    """Each document as its `hits`: which sentence has which of the features."""
 
     def describe(texts: pa.Array) -> Columns:
         sentences = _Sentences(texts)
         found = sentences.with_features(features)
         rows = np.searchsorted(sentences.bounds, found.owners, "right") - 1
-        hits = struct_lists(rows, len(texts), sentence=found.owners - sentences.bounds[rows], feature=found.values)
-        return np.diff(sentences.bounds), hits
+        return [struct_lists(rows, len(texts), sentence=found.owners - sentences.bounds[rows], feature=found.values)]
 
-    return map_texts(sample, describe, "n_sentences int, hits array<struct<sentence: int, feature: int>>")
+    return map_texts(sample, describe, "hits array<struct<sentence: int, feature: int>>")
 
 
 def _fit_noisy_or(
     bags: pa.Table, evidence: np.ndarray, class_weights: np.ndarray, training: Training
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias of greatest penalised likelihood, by projected gradient steps with Adam's step sizes."""
+    """The weights and leak of greatest penalised likelihood, by projected gradient steps with Adam's step sizes."""
     hits = bags["hits"].combine_chunks()
     hit_sentence, hit_feature = (field.to_numpy() for field in hits.flatten().flatten())
     keys, hit_sentence = np.unique(pc.list_parent_indices(hits).to_numpy() << 32 | hit_sentence, return_inverse=True)
     bag_of, labels = keys >> 32, bags["toxic"].to_numpy()
-    # Sentences without any feature all score the bias, so only their number matters.
-    n_plain = bags["n_sentences"].to_numpy() - np.bincount(bag_of, minlength=len(bags))
     n_features, penalties, dice = len(evidence), (training.chance_evidence / evidence) ** 4, np.random.default_rng(0)
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
         is_shown = dice.random(len(keys)) >= training.dropout * labels[bag_of]
-        hazards = np.logaddexp(0, bias + is_shown * np.bincount(hit_sentence, weights[hit_feature], len(keys)))
-        plain_hazard = np.logaddexp(0, bias)
-        totals = np.bincount(bag_of, hazards, len(bags)) + n_plain * plain_hazard
+        summed = is_shown * np.bincount(hit_sentence, weights[hit_feature], len(keys))
+        totals = np.bincount(bag_of, _hazards(summed), len(bags)) + np.logaddexp(0, bias)
         by_total = class_weights[labels] * np.where(labels, -1 / np.expm1(totals.clip(1e-12, 50)), 1)
-        by_sentence = by_total[bag_of] * -np.expm1(-hazards)
+        by_sentence = by_total[bag_of] / (1 + np.exp(-_SENTENCE_BIAS - summed))
         by_weight = np.bincount(hit_feature, (is_shown * by_sentence)[hit_sentence], n_features) + penalties
-        return np.append(by_weight, by_sentence.sum() + (by_total * n_plain).sum() * -np.expm1(-plain_hazard))
+        return np.append(by_weight, by_total.sum() / (1 + np.exp(-bias)))
 
-    least = np.append(np.zeros(n_features), _UNTRAINED_BIAS)
+    least = np.append(np.zeros(n_features), _LEAST_LEAK)
     parameters, drift, spread = least / 2, np.zeros(n_features + 1), np.zeros(n_features + 1)
     for step_size in np.linspace(0.3, 0, training.steps, endpoint=False):
         slope = gradient(parameters[:-1], parameters[-1])
