@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.made_up import components, documents, odd_rows, prose, shingles, similarity, with_swaps
 from tests.support import assert_same_rows, read_table, settings, tuples
+from tillroll.llm import jaccard_join
 from tillroll.llm.jaccard_join import (
     DEFAULT_JOIN,
     BayesianJoin,
@@ -45,7 +48,7 @@ def rows():
     return [*enumerate(texts), (None, base), *odd_rows(1000)]
 
 
-@pytest.mark.parametrize("block_weight", [20_000, DEFAULT_JOIN.block_weight])
+@pytest.mark.parametrize("block_weight", [3000, 20_000, DEFAULT_JOIN.block_weight])
 def test_classes_and_links_equal_those_of_all_pairs(spark, without_broadcast, rows, block_weight):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
         found = similarity_classes(documents(spark, rows), BayesianJoin(block_weight=block_weight))
@@ -57,6 +60,25 @@ def test_dropping_a_crowd_without_counting_links_leaves_the_same_classes(spark,
     assert {doc_id for (doc_id,) in tuples(found.select("doc_id"))} == {row[1] for row in all_pairs(rows)}
 
 
+def test_twice_the_crowd_is_at_most_about_twice_the_comparisons(spark):
+    dice, compared, verify = random.Random(4), [], jaccard_join._Search.verify
+    base = prose(dice, 200)
+    outsiders = [(-swaps, with_swaps(dice, base, range(5, 5 + 10 * swaps, 10))) for swaps in (3, 4, 9)]
+
+    def count_and_verify(search, visits):
+        near, same, far = (F.count_if(F.col("side") == side) for side in (-1, 0, 1))
+        pairs = visits.groupBy("tile").agg((near * far + same * (same - 1) / 2).alias("pairs"))
+        compared.append(pairs.agg(F.sum("pairs")).first()[0])
+        return verify(search, visits)
+
+    for size in (400, 800):
+        rows = [(at, with_swaps(dice, base, [at % 200])) for at in range(size)] + outsiders
+        with patch.object(jaccard_join._Search, "verify", count_and_verify):
+            found = similarity_classes(documents(spark, rows + rows[:5]), BayesianJoin(block_weight=15_000))
+        assert_same_rows(found.select("doc_id", "class_id", "n_links"), all_pairs(rows + rows[:5]))
+    assert compared[1] < 2.3 * compared[0] < 5000
+
+
 def test_the_corpus_equals_all_pairs(spark, small):
     expected = all_pairs([(row["doc_id"], row["text"]) for row in read_table(small, "documents")])
     assert_same_rows(near_duplicate_classes(spark, small).select("doc_id", "class_id", "n_links"), expected)

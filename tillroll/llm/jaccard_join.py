@@ -8,11 +8,15 @@ After Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast
 3. Only nodes with a surviving pair fetch their text, and those pairs are verified exactly.
 
 Candidates meet in bounded tiles, and a tile reports one row per node. Pairs are never shuffled.
+
+Thousands of near copies are not compared pair by pair. Jaccard distance obeys the triangle inequality, so all
+texts within half the allowed distance of a crowd's consensus are linked with each other, and need only be counted.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -26,9 +30,10 @@ from tillroll.functions.identity import text_digest
 from tillroll.functions.measures import or_zero, record
 from tillroll.llm.corpus import Corpus
 from tillroll.llm.minhash import SHINGLE_WORDS, SIMILARITY, Banding, jaccard
+from tillroll.llm.ragged import Ragged
 from tillroll.llm.sieve import Sieve
-from tillroll.llm.tasks import Columns, map_texts
-from tillroll.llm.tiles import BLOCK_WEIGHT, least_linked, linked_components, map_tiles, plan_tiles
+from tillroll.llm.tasks import Batches, Columns, map_batches, map_texts, text_slices
+from tillroll.llm.tiles import BLOCK_WEIGHT, least_linked, linked_components, map_tiles, plan_tiles_around_clans
 from tillroll.llm.words import Words
 from tillroll.operators.components import connected_components
 from tillroll.operators.skew import attach, with_group_totals
@@ -101,12 +106,16 @@ def similarity_classes(documents: DataFrame, join: BayesianJoin = DEFAULT_JOIN)
     Words are split at white space and compared in lower case. A text of fewer words than a shingle is
     one shingle. Null texts and texts without words are copies of each other. A repeated row is a copy
     like any other, and shares its `kept`. A row without an id stands for its class only if no member has
-    one. Other columns are ignored.
+    one. Other columns are ignored, and an empty table gives no rows. A text is read whole, in about fifty
+    times its size of memory.
     """
     search = _Search(documents, join)
-    verified = materialize_alone(
-        documents.sparkSession, lambda: search.verify(plan_tiles(search.members, join.block_weight))
-    )
+
+    def all_links() -> DataFrame:
+        visits, clans = plan_tiles_around_clans(search.members, search.near_consensus, join.block_weight)
+        return search.verify(visits).union(search.links_within(clans))
+
+    verified = materialize_alone(documents.sparkSession, all_links)
     links = verified.groupBy("node").agg(F.sum("links").alias("links"), F.sum("text_links").alias("text_links"))
     classes = search.with_leaders(connected_components(verified.select("node", "root"))).join(links, "node", "left")
     return search.by_row(classes).select(
@@ -186,10 +195,44 @@ class _Search:
             return [column[to_texts > 0] for column in (nodes, least_linked(nodes, links), to_rows, to_texts)]
 
         signed = visits.join(self._nodes, "node")
-        promising = materialize(map_tiles(signed, prune, signed.schema))
-        texts = Sieve(promising, F.col("first_id")).passed(self._texts, F.col("doc_id"))
-        with_texts = promising.join(texts.drop("doc_id").dropDuplicates(["digest"]), "digest")
-        return map_tiles(with_texts, compare_texts, "node bigint, root bigint, links bigint, text_links bigint")
+        promising = self._with_texts(materialize(map_tiles(signed, prune, signed.schema)))
+        return map_tiles(promising, compare_texts, "node bigint, root bigint, links bigint, text_links bigint")
+
+    def near_consensus(self, crowds: DataFrame) -> DataFrame:
+        """Each `node` that is close enough to the consensus of its `home` to be linked with all others that are.
+
+        The consensus is the set of shingles that most texts of the home's first block have. Any other set would
+        give the same links in the end, at the price of more comparisons.
+        """
+        size, least = self._join.shingle_words, (1 + self._join.threshold) / 2
+
+        def agree(tiles: pa.RecordBatch, _: np.ndarray) -> Columns:
+            shingles, homes, agreed = Words(tiles["text"]).shingles(size), tiles["tile"].to_numpy(), []
+            for rows in (np.flatnonzero(homes == home) for home in np.unique(homes)):
+                votes = np.concatenate([np.unique(shingles[row]) for row in rows])
+                found, counts = np.unique(votes, return_counts=True)
+                agreed.append(found[2 * counts > len(rows)].tobytes())
+            return np.unique(homes), agreed
+
+        def keep_close(batches: Batches) -> Iterator[Columns]:
+            for batch in text_slices(batches):
+                shingles, agreed = Words(batch["text"]).shingles(size), Ragged.from_binary(batch["consensus"], np.int64)
+                both = Ragged.from_binary(pa.concat_arrays([shingles.to_binary(), agreed.to_binary()]), np.int64)
+                is_close = jaccard(both, np.arange(len(both)).reshape(2, -1)) > least
+                yield batch.filter(is_close).select(["node", "home"]).columns
+
+        named = materialize(crowds.select("node", "home", "part", "weight").join(self._nodes.drop("signature"), "node"))
+        texts = materialize(self._with_texts(named).select("node", "home", "part", "weight", "text"))
+        first_blocks = texts.where(F.col("part") == 0).withColumns({"tile": F.col("home"), "side": F.lit(1)})
+        agreed = materialize(map_tiles(first_blocks, agree, "home bigint, consensus binary"))
+        compared = attach(texts, agreed.where(F.length("consensus") > 0), "home")
+        return map_batches(compared, keep_close, "node bigint, home bigint")
+
+    def links_within(self, clans: DataFrame) -> DataFrame:
+        """What `verify` would find among the members of each clan, who are all linked."""
+        members = clans.join(self._nodes.select("node", "copies"), "node")
+        totals = with_group_totals(members, ["clan"], root=F.min("node"), size=F.sum("copies"), texts=F.count("*"))
+        return totals.select("node", "root", F.col("size") - F.col("copies"), F.col("texts") - 1)
 
     def with_leaders(self, components: DataFrame) -> DataFrame:
         """Each node with its `component`, if any, and the `leader` that stands for its class."""
@@ -204,6 +247,10 @@ class _Search:
         is_leader = F.col("doc_id").eqNullSafe(F.col("leader.first_id")) & (F.col("digest") == F.col("leader.digest"))
         return attach(self._rows.select("doc_id", "digest"), classes, "digest").withColumn("kept", is_leader)
 
+    def _with_texts(self, nodes: DataFrame) -> DataFrame:
+        texts = Sieve(nodes, F.col("first_id")).passed(self._texts, F.col("doc_id"))
+        return nodes.join(texts.drop("doc_id").dropDuplicates(["digest"]), "digest")
+
 
 def _digest() -> Column:
     return text_digest(F.when(F.col("text").rlike(r"\S"), F.col("text")).otherwise(""))

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tillroll.llm.ragged import ranges
 from tillroll.llm.tasks import Batches, Columns, even_ranges, map_batches
 from tillroll.operators.components import connected_components
-from tillroll.operators.skew import AddTotals, per_key, with_group_totals
+from tillroll.operators.skew import AddTotals, attach, per_key, with_group_totals
 from tillroll.scratch import materialize
 
 # A block holds about this many shingles, or 256 nodes if they are small.
@@ -47,17 +47,29 @@ def linked_components(
     `link` turns visits into pairs of nodes that connect all it finds linked within their tiles. The
     result is that of linking all tiles, but a crowd of near copies costs in proportion to its size.
     """
-    settled = materialize(_settle(members))
-    placed = _in_blocks(settled, block_weight)
-    if settled.groupBy("home").agg(_blocks_needed(block_weight)).where(F.col("blocks") > _CROWDED_BLOCKS).isEmpty():
-        return connected_components(link(_meet_mates(placed)))
+    settled, crowds = _settle_crowds(members, block_weight)
+    if crowds is None:
+        return connected_components(link(_meet_mates(_in_blocks(settled, block_weight))))
 
-    scouted = materialize(connected_components(link(_meet_in_tree(placed.where(F.col("blocks") > _CROWDED_BLOCKS)))))
+    scouted = materialize(connected_components(link(_meet_in_tree(crowds))))
     clans = with_group_totals(settled.join(scouted, "node"), ["component"], clan_weight=F.sum("weight"))
     clans = clans.where(F.col("clan_weight") > block_weight).select("node", F.xxhash64("component").alias("clan"))
-    resettled = settled.drop("clan").join(clans, "node", "left").withColumn("home", F.coalesce("clan", "home"))
-    visits = _meet_mates(_in_blocks(resettled.fillna(_NO_CLAN, ["clan"]), block_weight))
-    return connected_components(scouted.union(link(visits)))
+    return connected_components(scouted.union(link(_meet_outside_clans(settled, clans, block_weight))))
+
+
+def plan_tiles_around_clans(
+    members: DataFrame, find_clans: Callable[[DataFrame], DataFrame], block_weight: int = BLOCK_WEIGHT
+) -> tuple[DataFrame, DataFrame]:
+    """Like `plan_tiles`, but the members of a clan never meet. Returns the visits, and each `node` that has a `clan`.
+
+    `find_clans` is given the nodes of crowded homes, each with its `home` and its `part` from 0. It returns those
+    that are certain to be linked with all others that it returns of their home.
+    """
+    settled, crowds = _settle_crowds(members, block_weight)
+    if crowds is None:
+        return _meet_mates(_in_blocks(settled, block_weight)), settled.select("node", "clan").where(F.lit(False))
+    clans = materialize(find_clans(crowds).select("node", F.xxhash64("home").alias("clan")))
+    return _meet_outside_clans(settled, clans, block_weight), clans
 
 
 def map_tiles(
@@ -101,6 +113,30 @@ def _settle(members: DataFrame) -> DataFrame:
     )
 
 
+def _settle_crowds(members: DataFrame, block_weight: int) -> tuple[DataFrame, DataFrame | None]:
+    """All settled nodes, and in blocks those of crowded homes, if there are any.
+
+    A crowd fills one bucket in every band, and those who miss the largest settle in the next. So a crowded home
+    takes in the settlers of any bucket that most of its own are in too.
+    """
+    settled = materialize(_settle(members))
+    homes = settled.groupBy("home").agg(_blocks_needed(block_weight), F.count("*").alias("settlers"))
+    crowded = materialize(homes.where(F.col("blocks") > _CROWDED_BLOCKS))
+    if crowded.isEmpty():
+        return settled, None
+    shared = attach(settled, crowded, "home").select("home", "settlers", F.explode("buckets").alias("bucket"))
+    claims = shared.groupBy("home", "settlers", "bucket").count().where(2 * F.col("count") > F.col("settlers"))
+    moves = claims.groupBy("bucket").agg(F.max_by("home", F.struct("settlers", "home"))).toDF("home", "new_home")
+    moved = attach(settled, materialize(moves), "home", "left").withColumn("home", F.coalesce("new_home", "home"))
+    settled = materialize(moved.drop("new_home"))
+    return settled, _in_blocks(settled, block_weight).where(F.col("blocks") > _CROWDED_BLOCKS)
+
+
+def _meet_outside_clans(settled: DataFrame, clans: DataFrame, block_weight: int) -> DataFrame:
+    resettled = settled.drop("clan").join(clans, "node", "left").withColumn("home", F.coalesce("clan", "home"))
+    return _meet_mates(_in_blocks(resettled.fillna(_NO_CLAN, ["clan"]), block_weight))
+
+
 def _blocks_needed(block_weight: int) -> Column:
     return F.ceil(F.sum("weight") / block_weight).alias("blocks")
 
