@@ -96,6 +96,25 @@ UNTELLING_LAYOUTS = {
     "steps at the end": "<article>{headline}{body}{steps}</article>",
     "terms at the end": "<article>{headline}{body}<ul>{terms}</ul></article>",
     "voices in the middle": "<article>{headline}{body}{voices}{body}</article>",
+    "voices at the end": "<article>{headline}{body}{voices}</article>",
+    "interview at the end": "<article>{headline}{body}<section><h2>Keep talking</h2>{interview}</section></article>",
+    "questions at the end": "<div>{headline}{body}{questions}</div>",
+    "discussion": '<article>{headline}{body}<section id="discussion"><h2>Keep it</h2>{part}</section></article>',
+    "related work": '<article>{headline}<section id="related-work">{part}</section>{body}</article>',
+    "side effects": '<main>{headline}{body}<div id="side-effects"><h2>Keep it</h2>{part}</div></main>',
+    "related links": '<article>{headline}{body}<div class="related"><h3>More, here.</h3>{links}</div></article>',
+    "discussion by readers": '<article>{headline}{body}<section id="discussion">{thread}</section></article>',
+    "utility classes": '<article>{headline}<div class="prose overflow-hidden">{body}</div></article>',
+    "topic class": '<article class="post category-social"><h2>Keep it</h2>{body}</article>',
+    "misnamed body": '<article>{headline}<div class="content sidebar-left">{body}</div></article>',
+    "lead": '<main>{headline}<div class="lead">{part}</div><div class="text">{body}</div></main><div>{other}</div>',
+    "second part": '<div>{headline}<div class="a">{body}</div><div class="b">{part}</div></div><div>{other}</div>',
+    "twin box": '<div class="a">{headline}{body}</div><div class="ad">{other}</div><div class="a">{part}</div>',
+    "main by role": '<div role="main"><h2>Keep it</h2>{body}</div><div class="z">{other}{other}{other}{other}</div>',
+    "one comment": "<div>{headline}{body}<div><b>Ann</b>{other}</div></div>",
+    "one comment beside": "<main><article>{headline}{body}</article><div><b>Ann</b>{other}</div></main>",
+    "one dated comment": "<article>{headline}{body}<div><b>Ann</b>, 2 days ago{other}</div></article>",
+    "one headed comment": "<article>{headline}{body}<h3>1 comment</h3><div>{other}</div></article>",
 }
 
 
@@ -117,6 +136,9 @@ def test_the_article_is_found_where_names_do_not_tell(layout, paragraphs):
         teasers=repeated('<article><h2><a href="/x">Also new</a></h2><p>{}</p></article>', 6),
         steps=repeated("<div><h4>Keep going</h4><p>Keep {}</p></div>", 3),
         terms=repeated("<li><b>Keep a term</b><p>Keep {}</p></li>", 3),
+        part=repeated("<p>Keep {}</p>", 1, sentences=1),
+        interview=repeated("<div><b>Keep Ann</b><p>Keep {0}</p></div><div><b>Keep Bo</b><p>Keep {0}</p></div>", 2),
+        questions=repeated("<div><b>Keep asking?</b><p>Keep {}</p></div>", 3),
         voices=repeated("<div><b>Keep a name</b><p>Keep {}</p></div>", 3),
     )
     assert main_text(page).split("\n") == re.findall("Keep[^<]+", page)
@@ -137,6 +159,7 @@ def test_a_page_that_is_only_a_thread_keeps_it():
         ("<p>kept <span class=ad>not</span><button>no</button><svg/>too", "kept too"),
         ("<article><section><p>One, two.</section><section><h2>Three</h2></section></article>", "One, two.\nThree"),
         ("<article><h2 id=side-effects>Effects</h2><p>Some, or none.</article>", "Effects\nSome, or none."),
+        ('<pre>x = 1 <span class="hljs-comment"># one</span></pre>', "x = 1 # one"),
         ("<nav>Home</nav><footer>All rights reserved.</footer>", ""),
         (LINKS, ""),
         ("plain text", "plain text"),

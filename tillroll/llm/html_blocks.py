@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 
+from tillroll.llm.box_names import Mark, mark_of, words_of
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
     | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
@@ -19,7 +21,6 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NUMBERED_NAME = re.compile(r"\b[A-Za-z]++\d++")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -40,7 +41,8 @@ _ENDS["tr"] = {"tr", "td", "th"}
 class TagPath:
     """The block elements from the root to some place. Elements with equal tags and names share a path.
 
-    `names` are the words of the last element's class, id and role, and `hidden` if it is not displayed.
+    `names` are the words of the last element's class, id and role, and `mark` is what they say about it. A box
+    with the role of `main` or `article` has that as its `tag`.
     `elements` is how many of the page's elements share the path. Those that `hold_headline`, an `h1`, do not
     share it with the others, which tells an article from the boxes beside it where nothing has a name.
     """
@@ -48,6 +50,7 @@ class TagPath:
     parent: TagPath | None
     tag: str
     names: frozenset[str]
+    mark: Mark = Mark.NONE
     hold_headline: bool = False
     elements: int = 0
 
@@ -64,13 +67,12 @@ class Block:
 class Page:
     """The `blocks` of a page in order, and its `paths` with parents before their children.
 
-    The text of an inline element that bears one of the `skipped_names` is left out of its block.
+    The text of an inline element that is hidden or an advert is left out of its block.
     """
 
-    def __init__(self, html: str, skipped_names: frozenset[str]) -> None:
+    def __init__(self, html: str) -> None:
         self.paths = [TagPath(None, "body", frozenset())]
         self.blocks: list[Block] = []
-        self._skipped_names = skipped_names
         # Each open element's tag, the path in force inside it, and whether its text is skipped.
         self._open = [("", self.paths[0], False)]
         self._open_tags: Counter[str] = Counter()
@@ -96,7 +98,7 @@ class Page:
         merged: dict[TagPath | None, TagPath] = {}
         for path in self.paths:
             path.parent = merged.get(path.parent)
-            merged[path] = shared.setdefault((path.parent, path.tag, path.names, path.hold_headline), path)
+            merged[path] = shared.setdefault((path.parent, path.tag, path.names, path.mark, path.hold_headline), path)
             merged[path].elements += 1
         self.paths = list(shared.values())
         for block in self.blocks:
@@ -115,15 +117,20 @@ class Page:
             return
         _, path, is_skipped = self._open[-1]
         if tag in _BLOCKS:
-            path = outer = TagPath(path, tag, _names(attributes))
+            path = outer = TagPath(path, *_described(tag, attributes))
             self.paths.append(path)
             while tag == "h1" and outer and not outer.hold_headline:
                 outer.hold_headline, outer = True, outer.parent
-        elif tag in _WITHOUT_PROSE or (tag != "a" and not self._skipped_names.isdisjoint(_names(attributes))):
+        elif tag in _WITHOUT_PROSE or (tag != "a" and self._intrudes(tag, attributes)):
             is_skipped = True
         self._open.append((tag, path, is_skipped))
         self._open_tags[tag] += 1
 
+    def _intrudes(self, tag: str, attributes: str) -> bool:
+        """In highlighted code, a span named `comment` is part of the text."""
+        is_code = self._open_tags["pre"] or self._open_tags["code"]
+        return not is_code and _described(tag, attributes)[2] is Mark.FOREIGN
+
     def _end(self, tag: str) -> None:
         if tag in ("p", "br"):
             self._end_block()
@@ -156,9 +163,12 @@ class Page:
 
 
 @lru_cache(maxsize=1024)
-def _names(attributes: str) -> frozenset[str]:
+def _described(tag: str, attributes: str) -> tuple[str, frozenset[str], Mark]:
+    """The tag, names and mark of an element's path."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    words = _NAME_PART.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
-    words += _NUMBERED_NAME.findall(values.get("class", ""))
+    classes, own_id, role = (values.get(name, "") for name in ("class", "id", "role"))
+    names = frozenset([*words_of(f"{classes} {own_id} {role}"), *_NUMBERED_NAME.findall(classes.lower())])
+    marks = [*map(mark_of, f"{classes} {role}".split()), mark_of(own_id, tag == "section" or tag in HEADINGS)]
     is_hidden = "hidden" in values or _NOT_DISPLAYED.search(values.get("style", ""))
-    return frozenset(map(str.lower, [*words, "hidden"] if is_hidden else words))
+    has_role = tag in ("div", "section") and role.lower() in ("article", "main")
+    return role.lower() if has_role else tag, names, Mark.FOREIGN if is_hidden else max(marks)

@@ -5,8 +5,9 @@ one path of tags, and that path gathers long, punctuated text; menus spread shor
 
 1. Text length and punctuation are summed per path, in all and per block.
 2. The four ratios are fused into one strength, weighted by what the tags and names on the path say.
-   A thread of like boxes with one byline each shares its weight, so many comments never outweigh the
-   article, and it has none after the article's last paragraph.
+   Prose outvotes a name that only raises a doubt. A thread of like boxes with one byline each shares its
+   weight, so many comments never outweigh the article, and it has none after the article's last paragraph
+   unless it is a dialogue.
 3. Strengths are smoothed over the tree of paths, which lifts the headings, lists and captions that
    stand among strong paragraphs.
 4. The blocks of the paths that reach a share of the greatest strength are the main text.
@@ -19,35 +20,38 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.box_names import Mark
 from tillroll.llm.corpus import Corpus
 from tillroll.llm.html_blocks import HEADINGS, Block, Page, TagPath
 from tillroll.llm.tasks import Columns, map_texts
 
 THRESHOLD = 0.6
 
-# Tags, and words of classes, ids and roles, that mark what surrounds an article.
 _SURROUNDING_TAGS = frozenset("aside dialog footer menu nav".split())
-_INTRUDING_NAMES = frozenset("ad ads adsbygoogle advert advertisement adverts hidden sponsor sponsored".split())
-_SURROUNDING_NAMES = _INTRUDING_NAMES | frozenset(
-    "alert aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
-    "cookies copyright dialog disclaimer discussion disqus foot footer gdpr login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply respond share "
-    "sharing side sidebar signup social subscribe toolbar topbar widget".split()
-)
 _ARTICLE_NAMES = frozenset("article entry main post story".split())
 # Elements that are parts of a text, as opposed to the boxes of a layout.
 _TEXT_PARTS = HEADINGS | frozenset("address blockquote dd dl dt figcaption figure li ol p pre ul".split())
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？।؟،]")
+# The headings above readers' comments, what their bylines say beside a name, and the labels of an interview's turns.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\w+ )?(?:comments?|repl(?:y|ies))\W*\d*\W*|\d+ responses?\b.*|(?:what )?readers?\W.*|(?:leave|add|post) a \w+",
+    re.IGNORECASE,
+)
+_COMMENT_CUE = re.compile(r"(?i)\b(?:ago|commented|posted|replied|reply|said|says|today|wrote|yesterday|20\d\d)\b")
+_TURN_LABEL = re.compile(r".*[?:？：]|(?:q|a|question|answer|interviewer)\W*", re.IGNORECASE)
 
 _ARTICLE_WEIGHT = 6
 _HEADLINE_WEIGHT = 3
 # For boxes without a heading that end before the headline.
 _PREAMBLE_WEIGHT = 0.25
+# For prose under a doubtful name, where nothing else says that it lies in the article.
+_DOUBTFUL_WEIGHT = 0.25
 # Blocks that average fewer characters than this may be bylines.
 _BYLINE_CHARS = 60
 # The share of a path's strength that reaches beyond the box which holds it.
@@ -59,6 +63,8 @@ class _Ratios:
     """What the blocks of one path add up to, and what follows from the paths around it.
 
     A path *has* its children, and *holds* everything below it. Its first and last block may lie below it.
+    `bylines` are the texts of the short paths below it, by their number. `in_text` says that it lies in an
+    article element, or in a main element that takes an article's place.
     """
 
     blocks: int = 0
@@ -66,16 +72,21 @@ class _Ratios:
     link_chars: int = 0
     marks: int = 0
     chars_below: int = 0
+    links_below: int = 0
+    marks_below: int = 0
     paths_below: int = 0
     first_block: float = math.inf
     last_block: int = -1
-    byline_counts: set[int] = field(default_factory=set)
+    short_texts: list[str] = field(default_factory=list)
+    bylines: dict[int, list[str]] = field(default_factory=dict)
     has_headline: bool = False
     has_paragraphs: bool = False
     holds_article: bool = False
+    holds_article_element: bool = False
     holds_heading: bool = False
     holds_thread: bool = False
     in_article: bool = False
+    in_text: bool = False
     in_thread: bool = False
     weight: float = 1.0
     smoothed: float = 0.0
@@ -89,10 +100,10 @@ class _Ratios:
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks of one page whose paths reach `threshold` times the greatest strength, one per line."""
-    page = Page(html, _INTRUDING_NAMES)
+    page = Page(html)
     ratios = _aggregate(page)
     _weigh(ratios)
-    _end_at_threads(ratios)
+    _end_at_comments(ratios, page.blocks)
     _smooth(ratios)
     least = threshold * max(own.smoothed for own in ratios.values())
     is_headed = any(path.tag == "h1" and own.weight and own.smoothed >= least for path, own in ratios.items())
@@ -105,7 +116,10 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
         reach = _LEAK**2 if tag == "h1" and not (is_link or is_headed) else 1
         return own.weight > 0 and not is_menu and own.smoothed >= least * reach > 0
 
-    return "\n".join(block.text for block in page.blocks if is_content(block))
+    content = list(filter(is_content, page.blocks))
+    if len(content) > 1 and content[-1].path.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(content[-1].text):
+        content.pop()
+    return "\n".join(block.text for block in content)
 
 
 def extract_main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
@@ -115,7 +129,7 @@ def extract_main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url
     adverts, forms, scripts, styles, markup and reader comments. Character references are decoded. White
     space within a block becomes one space, and blocks, which `<br>` also ends, are joined by line feeds.
     A null or empty page, or one without an article, gives the empty text. Repeated rows each give their
-    own. Other columns are ignored.
+    own. Other columns are ignored, and an empty table gives no rows. A page of any length is read whole.
     """
 
     def extract(cells: pa.Array) -> Columns:
@@ -138,28 +152,34 @@ def _aggregate(page: Page) -> dict[TagPath, _Ratios]:
         own.link_chars += block.link_chars
         own.marks += len(_PUNCTUATION.findall(block.text))
         own.first_block, own.last_block = min(own.first_block, place), place
+        own.short_texts += [block.text] * (len(block.text) < 2 * _BYLINE_CHARS)
     for path, own in reversed(ratios.items()):
         is_heading = path.tag in HEADINGS and own.chars > 0
         own.chars_below += own.chars
+        own.links_below += own.link_chars
+        own.marks_below += own.marks
         own.paths_below += own.blocks > 0
         is_short = own.chars + own.link_chars < _BYLINE_CHARS * own.blocks
         if is_short and not (is_heading and path.tag in ("h1", "h2", "h3")):
-            own.byline_counts.add(own.blocks)
+            own.bylines[own.blocks] = own.short_texts
         has_prose = own.chars_below > _BYLINE_CHARS * path.elements
         own.holds_thread |= _is_thread(path, own) and has_prose and not own.holds_heading
         own.holds_article |= path.hold_headline or path.tag == "main"
         if path.parent and (own.holds_article or not _is_marked(path)):
             outer = ratios[path.parent]
             outer.chars_below += own.chars_below
+            outer.links_below += own.links_below
+            outer.marks_below += own.marks_below
             outer.paths_below += own.paths_below
             outer.first_block = min(outer.first_block, own.first_block)
             outer.last_block = max(outer.last_block, own.last_block)
-            outer.byline_counts |= own.byline_counts
+            outer.bylines |= own.bylines
             outer.has_headline |= path.tag == "h1"
             outer.has_paragraphs |= path.tag == "p" and own.blocks > 1 and has_prose
             outer.holds_heading |= own.holds_heading or is_heading
             outer.holds_thread |= own.holds_thread
             outer.holds_article |= own.holds_article
+            outer.holds_article_element |= own.holds_article_element or path.tag == "article"
     return ratios
 
 
@@ -172,14 +192,24 @@ def _weigh(ratios: dict[TagPath, _Ratios]) -> None:
             continue
         outer = ratios[path.parent]
         own.in_article = outer.in_article or path.tag == "article"
+        stands_for_article = path.tag == "main" and (own.has_headline or not own.holds_article_element)
+        own.in_text = outer.in_text or own.in_article or stands_for_article
         own.in_thread = outer.in_thread or _is_thread(path, own)
         is_header = path.tag == "header" or "header" in path.names
         heads_text = outer.weight > 1 or (path.hold_headline and outer.has_paragraphs and outer is not page)
         is_site_header = is_header and not heads_text and path.names.isdisjoint(_ARTICLE_NAMES)
         # Some sites wrap everything in a form, or in a box with a name like "with-sidebar".
         is_wrapper = own.holds_article and 2 * own.chars_below > page.chars_below
-        if path.tag in _SURROUNDING_TAGS or is_site_header or (_is_marked(path) and not is_wrapper):
+        # An article that has nothing but a headline beside a box has its text in that box, whatever its name.
+        is_body = outer.in_article and outer.chars_below < 2 * _BYLINE_CHARS < own.chars_below and not outer.marks_below
+        is_excused = is_wrapper or (is_body and path.mark is Mark.FURNITURE)
+        is_doubtful = path.mark is Mark.DOUBTFUL and not (own.holds_article or path.tag in HEADINGS)
+        if path.tag in _SURROUNDING_TAGS or is_site_header or (_is_marked(path) and not is_excused):
             own.weight = 0.0
+        elif is_doubtful and not _is_prose(own):
+            own.weight = 0.0
+        elif is_doubtful and path.tag != "article" and not (outer.in_text or outer.has_headline):
+            own.weight = outer.weight * _DOUBTFUL_WEIGHT
         elif path.tag == "article" and outer.in_article and not is_wrapper:
             # HTML nests one article in another to comment on it.
             own.weight = 0.0
@@ -193,7 +223,7 @@ def _weigh(ratios: dict[TagPath, _Ratios]) -> None:
             own.weight = outer.weight and max(outer.weight, _HEADLINE_WEIGHT * own.has_headline)
 
 
-def _end_at_threads(ratios: dict[TagPath, _Ratios]) -> None:
+def _end_at_comments(ratios: dict[TagPath, _Ratios], blocks: list[Block]) -> None:
     """Give no weight to the boxes of comments or teasers that follow an article's last paragraph."""
     texts = [
         own
@@ -204,21 +234,52 @@ def _end_at_threads(ratios: dict[TagPath, _Ratios]) -> None:
         return
     end = max(texts, key=lambda own: own.strength).last_block
     for path, own in ratios.items():
-        follows = own.holds_thread and own.first_block > end and not (own.holds_article or path.tag in _TEXT_PARTS)
-        if path.parent and (follows or not ratios[path.parent].weight):
+        if not path.parent:
+            continue
+        outer = ratios[path.parent]
+        follows = end < own.first_block < len(blocks) and not own.holds_article
+        if not outer.weight or (follows and _is_by_readers(path, own, outer, blocks)):
             own.weight = 0.0
 
 
+def _is_by_readers(path: TagPath, own: _Ratios, outer: _Ratios, blocks: list[Block]) -> bool:
+    """Whether a box after the last paragraph holds comments. In an article element, a byline is not enough."""
+    before, opening = blocks[own.first_block - 1 : own.first_block + 1]
+    is_short = len(opening.text) < _BYLINE_CHARS
+    if any(block.path.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text) for block in (before, opening)):
+        return path.tag in ("article", "div", "ol", "section", "ul")
+    is_labelled = is_short and opening.path.tag in ("div", "h4", "h5", "h6", "p") and not opening.text.endswith(".")
+    if path.tag in _TEXT_PARTS or not (own.holds_thread or (is_labelled and own.paths_below > 1)):
+        return False
+    bylines = own.bylines[max(own.bylines)] if own.holds_thread else [opening.text]
+    if all(map(_COMMENT_CUE.search, bylines)) and opening.path.tag not in HEADINGS:
+        return True
+    if _is_dialogue(bylines):
+        return False
+    if not own.holds_thread:
+        return not outer.in_article and (opening.path.tag not in HEADINGS or path.tag == "article")
+    return not outer.in_article or len(set(bylines)) > 1 or not _is_thread(path, own)
+
+
+def _is_dialogue(labels: list[str]) -> bool:
+    """Whether the labels of some boxes are questions, or those of a few speakers who take turns."""
+    take_turns = len(set(labels)) < min(len(labels), 4) and all(one != other for one, other in pairwise(labels))
+    return take_turns or 2 * sum(bool(_TURN_LABEL.fullmatch(label)) for label in labels) >= len(labels)
+
+
+def _is_prose(own: _Ratios) -> bool:
+    """Whether a box holds running text, as opposed to links, labels or a thread."""
+    return own.marks_below > 0 and own.chars_below > max(_BYLINE_CHARS, 4 * own.links_below) and not own.holds_thread
+
+
 def _is_marked(path: TagPath) -> bool:
     """Whether the last element's tag or names say that it surrounds the article."""
-    # The id of a heading is made from its own words, and says nothing about its place.
-    telling_names = _INTRUDING_NAMES if path.tag in HEADINGS else _SURROUNDING_NAMES
-    return path.tag in _SURROUNDING_TAGS or path.tag == "form" or not path.names.isdisjoint(telling_names)
+    return path.tag in _SURROUNDING_TAGS or path.tag == "form" or path.mark >= Mark.FURNITURE
 
 
 def _is_thread(path: TagPath, own: _Ratios) -> bool:
     """Whether the path's elements are several boxes that each hold one short line beside their text."""
-    is_signed = path.elements > 1 and path.elements in own.byline_counts and own.paths_below > 1
+    is_signed = path.elements > 1 and path.elements in own.bylines and own.paths_below > 1
     return is_signed and path.tag in ("article", "div", "li") and not own.holds_article
 
 
@@ -228,8 +289,15 @@ def _smooth(ratios: dict[TagPath, _Ratios]) -> None:
         own.smoothed = max(own.smoothed, own.strength)
         if path.parent:
             outer = ratios[path.parent]
-            is_part = path.tag in _TEXT_PARTS or outer.in_article or (path.tag == "section" and outer.has_headline)
+            is_part = path.tag in _TEXT_PARTS or outer.in_text or (path.tag == "section" and outer.has_headline)
             outer.smoothed = max(outer.smoothed, own.smoothed * (1 if is_part else _LEAK))
+    best = max(own.smoothed for own in ratios.values())
+    headed = {(path.parent, path.tag, path.names) for path in ratios if path.hold_headline and path.names}
+    reached = {path: own.smoothed for path, own in ratios.items()}
     for path, own in ratios.items():
         if path.parent:
-            own.smoothed = max(own.smoothed, ratios[path.parent].smoothed)
+            outer = ratios[path.parent]
+            # A lead or a later part stands beside the headline, or in a box named like the one that holds it.
+            is_beside = outer.has_headline and path.parent.parent and _is_prose(own)
+            continues = is_beside or (not path.hold_headline and (path.parent, path.tag, path.names) in headed)
+            own.smoothed = max(own.smoothed, outer.smoothed, min(reached[path.parent] / _LEAK, best) * bool(continues))
