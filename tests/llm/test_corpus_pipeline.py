@@ -1,8 +1,9 @@
-"""Every stage acts on what the stage before it kept. The planted texts and the password are made up."""
+"""Every stage acts on what the stage before it kept. The planted texts and the secrets are made up."""
 
 from __future__ import annotations
 
 import random
+import string
 from collections import defaultdict
 
 import pytest
@@ -10,14 +11,16 @@ import pytest
 import corpus_pipeline
 from tests.llm.made_up import ODD_TEXTS, documents, prose, words
 from tests.llm.test_token_files import ids_of
-from tests.support import records
+from tests.support import assert_same_rows, records
 from tillroll.llm.corpus import DOCUMENTS
 
 
 def test_planted_faults_go_and_everything_else_is_packed(spark, tmp_path):
     dice = random.Random(1)
     vocabulary = words(dice, 200)
-    item, *clean = [" ".join(dice.choices(vocabulary, k=150)) for _ in range(21)]
+    item, *clean = [" ".join(dice.choices(vocabulary, k=150)) for _ in range(22)]
+    key = r"\n".join("".join(dice.choices(string.ascii_letters, k=24)) for _ in range(3))
+    settings = r'"-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----", "pwd": "{}"'
     kept = dict(enumerate(clean[:18]))
     planted = {
         20: "1234 !!! 5678",
@@ -25,6 +28,7 @@ def test_planted_faults_go_and_everything_else_is_packed(spark, tmp_path):
         22: f"{clean[1]} {vocabulary[0]}",
         23: f"{clean[18]} {item[:150]}",
         24: f"{clean[19]} password = hunter2222",
+        26: f"{clean[20]} {settings.format(key, 'P@ss word')}",
     }
     rows = [(doc_id, text, "xx", "site", len(text)) for doc_id, text in (kept | planted).items()]
     documents(spark, [*rows, (25, prose(dice, 80), None, "site", 0)], DOCUMENTS).write.parquet(
@@ -36,14 +40,28 @@ def test_planted_faults_go_and_everything_else_is_packed(spark, tmp_path):
     for piece in records(corpus_pipeline.run(spark, str(tmp_path)).orderBy("start")):
         packed[piece["doc_id"]] += piece["ids"]
     kept[24] = f"{clean[19]} password = [SECRET]"
+    kept[26] = f"{clean[20]} {settings.format('[SECRET]', '[SECRET]')}"
     assert packed == {doc_id: ids_of(text, "byte_bpe_50k.json", 0) for doc_id, text in kept.items()}
 
 
+# What each stage keeps of the odd rows, all of which it is given twice.
+KEPT_ODD_ROWS = {
+    "language_id": lambda rows: [row for row in rows * 2 if any(map(str.isalpha, row[1] or ""))],
+    "near_duplicates": lambda rows: rows[1:2] + rows[3:-1],
+    "decontamination": lambda rows: rows * 2,
+    "secret_scan": lambda rows: [(*row[:-1], None if row[1] is None else len(row[1])) for row in rows * 2],
+}
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS], ids=["empty", "odd"])
 def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, small, name, texts):
-    rows = [(n or None, text, [None, "en"][n % 2], [None, "s", ""][n % 3], None) for n, text in enumerate(texts)]
+    rows = [(n or None, text, None, [None, "s", ""][n % 3], None) for n, text in enumerate(texts)]
     docs = documents(spark, rows * 2, DOCUMENTS)
     found = dict(corpus_pipeline.STAGES)[name](spark, docs, small)
-    assert bool(records(found)) == bool(texts)
-    assert found.dtypes == docs.dtypes or name == "packing"
+    if name == "packing":
+        tokens = found.groupBy("doc_id").sum("length")
+        assert_same_rows(tokens, [(row[0], len(ids_of(row[1] or "", "byte_bpe_50k.json", 0)) // 2) for row in rows])
+    else:
+        assert found.dtypes == docs.dtypes
+        assert_same_rows(found, documents(spark, KEPT_ODD_ROWS[name](rows), DOCUMENTS))

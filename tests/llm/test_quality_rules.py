@@ -57,6 +57,21 @@ def test_odd_and_repetitive_texts_match_sql(spark, tmp_path):
     assert_same_rows(document_quality(spark, str(tmp_path)), stated_quality(f"{tmp_path}/documents.parquet/*.parquet"))
 
 
+def test_random_texts_match_plain_counting(spark):
+    def counted(text: str) -> tuple:
+        found = text.encode().split()
+        lines = [line for line in text.split("\n") if line.encode().split()]
+        windows = [tuple(found[at : at + 8]) for at in range(len(found) - 7)]
+        repeated = {at + step for at, window in enumerate(windows) if windows.count(window) > 1 for step in range(8)}
+        symbols = sum(character in "#*$%&|<>" for character in text)
+        return len(found), len(b"".join(found).decode()), symbols, len(lines) - len(set(lines)), len(repeated)
+
+    dice, pieces = random.Random(2), ["a ", "a ", "b ", "a\n", "😀#", "\u00a0", "<\t", "\r\n", "\v\f"]
+    texts = ["".join(dice.choices(pieces[: 3 + n % 7], k=dice.randrange(120))) for n in range(200)]
+    ledger = rule_ledger(documents(spark, enumerate(texts)))
+    assert tuples(ledger.orderBy("doc_id").select(BASE)) == list(map(counted, texts))
+
+
 def test_the_corpus_matches_sql_and_its_labels(spark, medium):
     found = document_quality(spark, medium)
     assert_same_rows(found, stated_quality(f"{medium}/documents.parquet"))

@@ -118,7 +118,8 @@ def remove_repeated_passages(documents: DataFrame, search: PassageSearch = DEFAU
     What is left on either side of a cut becomes a line of its own.
 
     A text without cuts, null included, is returned as it is. Repeats within one document stay. Rows that
-    share an id are one document, and rows without an id are the last one. Other columns are ignored.
+    share an id are one document, and rows without an id are the last one. Other columns are ignored, and
+    an empty table gives no rows. A text is read whole, in about fifty times its size of memory.
     """
     spark, doc_id = documents.sparkSession, F.col("doc_id").cast("long")
     texts = documents.select(doc_id, F.coalesce(doc_id, F.lit(_LAST_RANK)).alias("rank"), "text")
