@@ -30,7 +30,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies, near copies and repeated rows: the one with the least id."""
+    """Keep one row of each group of copies, near copies and repeated rows: the one with the least id.
+
+    Null and blank texts are all copies of each other, so one of them stays.
+    """
     return drop_near_duplicates(docs)
 
 
