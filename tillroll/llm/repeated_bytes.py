@@ -7,9 +7,10 @@ among its shorter substrings. Neighbouring windows mostly have the same anchor a
 Each shard sorts its suffixes, and a window is repeated if a neighbour in that order shares all of it.
 Hashes thus decide only where bytes go, and the bytes decide what is removed.
 
-A passage that a third of all documents have would crowd its anchors' shards. The pieces of such an anchor
-are collapsed to the distinct ones, and those are searched like a corpus of their own, with longer anchors
-that tell more of them apart. The longest anchor is the window itself, so no crowd outlasts it.
+A passage that a third of all documents have would crowd its anchors' shards, so the pieces of such an anchor
+are dealt into *lanes* that are sorted apart. Most of the crowd's windows find a twin in their own lane. Each
+lane then passes on its distinct windows, once each, and those are searched like a corpus of their own, with
+longer anchors that tell more of them apart. The longest anchor is the window itself, so no crowd lasts.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import Corpus
@@ -45,20 +46,20 @@ class RepeatSearch:
 
     Attributes:
         window: A string of this many bytes is removed if it also starts anywhere else.
-        shard_bytes: An anchor whose pieces are longer than this together is crowded. No suffix array covers
-            more than four times as much. It never changes a result.
+        shard_bytes: About how much text one suffix array covers. An anchor with more is dealt into lanes of this
+            size. It never changes a result.
     """
 
     window: int = 400
     shard_bytes: int = 1 << 18
 
     def __post_init__(self) -> None:
-        if min(self.window, self.shard_bytes) < 1:
-            raise ValueError("A window and a shard hold at least one byte")
+        if not 0 < 4 * self.window <= self.shard_bytes:
+            raise ValueError("A window holds at least one byte, and a shard at least four windows")
 
     @property
     def anchor_lengths(self) -> list[int]:
-        """The length of the anchors for the corpus, and then for what is crowded each time."""
+        """The length of the anchors for the corpus, and then for what the lanes pass on each time."""
         return sorted({self.window - slack for slack in (self.window * 3 // 4, self.window // 16, 0)})
 
 
@@ -111,21 +112,17 @@ def _keyed(rows: DataFrame, name: str = "key") -> DataFrame:
 
 def _repeats(texts: DataFrame, anchor_lengths: Sequence[int], search: RepeatSearch) -> DataFrame:
     """The runs of repeated windows as `key`, `start` and `end`, in texts of `key`, `data` and a number of `copies`."""
-    anchor_length, *longer = anchor_lengths
-    suspects = materialize_alone(texts.sparkSession, partial(_suspects, texts, anchor_length, search))
-    found = _search_shards(_pieces(suspects, crowded=False), search)
-    if suspects.where(F.array_contains("pieces.crowded", True)).isEmpty():
-        return found
-
-    crowd = _keyed(_pieces(suspects, crowded=True), "piece")
-    distinct = crowd.groupBy(F.col("piece").alias("key"), "anchor", "data").agg(F.sum("copies").alias("copies"))
-    if longer:
-        within = materialize_alone(texts.sparkSession, lambda: _repeats(materialize(distinct), longer, search))
-    else:
-        within = materialize(_search_shards(distinct.withColumn("start", F.lit(0).cast("long")), search))
-    places = materialize(crowd.select("key", "piece", F.col("start").alias("offset")))
-    placed = attach(places, within.withColumnRenamed("key", "piece"), "piece")
-    return found.union(placed.select("key", F.col("offset") + F.col("start"), F.col("offset") + F.col("end")))
+    spark, (anchor_length, *longer) = texts.sparkSession, anchor_lengths
+    found = materialize_alone(spark, lambda: _search_shards(_pieces(_suspects(texts, anchor_length, search)), search))
+    repeated, passed_on = found.where(F.isnull("data")).drop("data"), found.where(F.isnotnull("data"))
+    if passed_on.isEmpty():
+        return repeated
+
+    parts = _keyed(passed_on.select(F.col("key").alias("text_key"), F.col("start").alias("offset"), "data"))
+    as_texts = parts.select("key", "data", F.lit(1).cast("long").alias("copies"))
+    within = materialize_alone(spark, partial(_repeats, as_texts, longer or anchor_lengths, search))
+    placed, offset = attach(parts.drop("data"), within, "key"), F.col("offset")
+    return repeated.union(placed.select("text_key", offset + F.col("start"), offset + F.col("end")))
 
 
 def _suspects(texts: DataFrame, anchor_length: int, search: RepeatSearch) -> DataFrame:
@@ -134,8 +131,9 @@ def _suspects(texts: DataFrame, anchor_length: int, search: RepeatSearch) -> Dat
     schema = "key binary, anchor bigint, start int, length int, hits int"
     outlines = materialize(map_batches(texts.select("key", "data", "copies"), outline, schema))
     anchors = outlines.groupBy("anchor").agg(F.sum("hits").alias("hits"), F.sum("length").alias("bytes"))
-    shared = anchors.where(F.col("hits") > 1).select("anchor", (F.col("bytes") > search.shard_bytes).alias("crowded"))
-    listed = F.collect_set(F.struct("anchor", "start", "length", "crowded")).alias("pieces")
+    lanes = F.ceil(F.col("bytes") / search.shard_bytes).alias("lanes")
+    shared = anchors.where(F.col("hits") > 1).select("anchor", lanes)
+    listed = F.collect_set(F.struct("anchor", "start", "length", "lanes")).alias("pieces")
     wanted = materialize(attach(outlines, materialize(shared), "anchor").groupBy("key").agg(listed))
     passed = Sieve(wanted, F.col("key")).passed(texts, F.col("key"))
     return passed.groupBy("key").agg(F.sum("copies").alias("copies"), F.first("data").alias("data")).join(wanted, "key")
@@ -195,38 +193,41 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _pieces(suspects: DataFrame, crowded: bool) -> DataFrame:
-    """One row with its own `data` for each of the suspects' crowded pieces, or for each of their others."""
+def _pieces(suspects: DataFrame) -> DataFrame:
+    """One row for each piece, with its own `data`, its `lane` and whether its anchor is `crowded` into several."""
 
     def cut_out(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches, "data"):
             texts, rows = batch["data"].to_pylist(), pc.list_parent_indices(batch["pieces"])
-            anchors, starts, lengths, _ = batch["pieces"].flatten().flatten()
+            anchors, starts, lengths, lanes = batch["pieces"].flatten().flatten()
             places = zip(*(column.to_numpy().tolist() for column in (rows, starts, lengths)), strict=True)
             data = [texts[row][start : start + length] for row, start, length in places]
-            yield batch["key"].take(rows), batch["copies"].take(rows), anchors, starts, data
+            yield batch["key"].take(rows), batch["copies"].take(rows), starts, data, anchors, lanes
 
-    chosen = suspects.withColumn("pieces", F.filter("pieces", lambda piece: piece["crowded"] == crowded))
-    schema = "key binary, copies bigint, anchor bigint, start bigint, data binary"
-    return map_batches(chosen.where(F.size("pieces") > 0), cut_out, schema)
+    schema = "key binary, copies bigint, start bigint, data binary, anchor bigint, lanes bigint"
+    lane = F.xxhash64("anchor", F.pmod(F.xxhash64("key", "start"), "lanes")).alias("lane")
+    crowded = (F.col("lanes") > 1).alias("crowded")
+    return map_batches(suspects, cut_out, schema).select("key", "copies", "start", "data", lane, crowded)
 
 
 def _search_shards(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
+    """The runs of repeated windows, and those with `data` that the lanes of a crowded anchor pass on."""
+
     def run(batches: Batches) -> Iterator[Columns]:
         for shard in _shards(batches, search.shard_bytes):
-            yield _repeated_windows(shard, search.window)
+            yield from _search_shard(shard, search.window)
 
-    dealt = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    return map_batches(dealt, run, "key binary, start bigint, end bigint")
+    dealt = pieces.repartition("lane").sortWithinPartitions("lane")
+    return map_batches(dealt, run, "key binary, start bigint, end bigint, data binary")
 
 
 def _shards(batches: Batches, shard_bytes: int) -> Batches:
-    """Regroup pieces that are in order of their anchors into shards of whole anchors."""
+    """Regroup pieces that are in order of their lanes into shards of whole lanes."""
     waiting = []
     for batch in batches:
         batch = pa.concat_batches([*waiting, batch])
-        anchors = batch["anchor"].to_numpy()
-        bounds = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, [len(batch)]])
+        lanes = batch["lane"].to_numpy()
+        bounds = np.concatenate([[0], np.flatnonzero(lanes[1:] != lanes[:-1]) + 1, [len(batch)]])
         sizes = np.diff(Ragged.from_binary(batch["data"]).bounds[bounds])
         *complete, last = [batch[bounds[low] : bounds[high]] for low, high in even_ranges(sizes, shard_bytes)]
         yield from complete
@@ -234,30 +235,37 @@ def _shards(batches: Batches, shard_bytes: int) -> Batches:
     yield from waiting
 
 
-def _repeated_windows(shard: pa.RecordBatch, window: int) -> Columns:
-    """Sort a shard's suffixes and mark the windows that a neighbour shares. Two copies of a piece stand for all."""
+def _search_shard(shard: pa.RecordBatch, window: int) -> Iterator[Columns]:
+    """Sort a shard's suffixes, which puts equal windows side by side. Two copies of a piece stand for all."""
     entered = np.concatenate([np.arange(len(shard)), np.flatnonzero(shard["copies"].to_numpy() > 1)])
     pieces = Ragged.from_binary(shard["data"].take(entered))
     suffixes = Suffixes(pieces.values, window)
     order = suffixes.sort(ranges(pieces.bounds[:-1], pieces.lengths - window + 1))
-    is_twin = suffixes.common_prefixes(order) == window
+    is_new = np.concatenate([[True], suffixes.common_prefixes(order) < window, [True]])
+
+    def runs(places: np.ndarray, with_data: bool) -> Columns:
+        places = np.sort(places[places < pieces.bounds[len(shard)]])
+        rows = np.searchsorted(pieces.bounds, places, "right") - 1
+        is_first = np.diff(places + rows, prepend=-2) > 1
+        rows, firsts, ends = rows[is_first], places[is_first], places[np.roll(is_first, -1)] + window
+        data = [pieces.values[at:end].tobytes() if with_data else None for at, end in zip(firsts, ends, strict=True)]
+        shifts = shard["start"].to_numpy()[rows] - pieces.bounds[rows]
+        return shard["key"].take(rows), firsts + shifts, ends + shifts, data
 
-    is_repeated = np.zeros(len(pieces.values), bool)
-    is_repeated[order[:-1][is_twin]] = is_repeated[order[1:][is_twin]] = True
-    places = np.flatnonzero(is_repeated[: pieces.bounds[len(shard)]])
-    rows = np.searchsorted(pieces.bounds, places, "right") - 1
-    is_first = np.diff(places + rows, prepend=-2) > 1
-    places += (shard["start"].to_numpy() - pieces.bounds[: len(shard)])[rows]
-    return shard["key"].take(rows[is_first]), places[is_first], places[np.roll(is_first, -1)] + window
+    yield runs(order[~(is_new[:-1] & is_new[1:])], with_data=False)
+    if shard["crowded"].true_count:
+        distinct = np.minimum.reduceat(order, np.flatnonzero(is_new[:-1]))
+        is_crowded = np.repeat(shard["crowded"].to_numpy(zero_copy_only=False)[entered], pieces.lengths)
+        yield runs(distinct[is_crowded[distinct]], with_data=True)
 
 
 def _merged(runs: DataFrame) -> DataFrame:
-    """The maximal `spans` of each `key`. Runs of different windows end in the order in which they start."""
-    ordered = F.col("runs")
-    opening = F.filter(ordered, lambda run, at: (at == 0) | (F.get(ordered, at - 1)["end"] < run["start"]))
-    closing = F.filter(ordered, lambda run, at: F.coalesce(F.get(ordered, at + 1)["start"] > run["end"], F.lit(True)))
-    listed = runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
-    return listed.select("key", F.arrays_zip(opening["start"], closing["end"]).cast(_SPANS).alias("spans"))
+    """The maximal `spans` of each `key`. Starts and ends are sorted apart; a gap is an end before the next start."""
+    starts, ends = F.col("start"), F.col("end")
+    opening = F.filter(starts, lambda start, at: F.coalesce(F.get(ends, at - 1) < start, F.lit(True)))
+    closing = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
+    listed = runs.groupBy("key").agg(*[F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")])
+    return listed.select("key", F.arrays_zip(opening, closing).cast(_SPANS).alias("spans"))
 
 
 def _without_spans(batches: Batches) -> Iterator[Columns]:
