@@ -103,6 +103,9 @@ UNTELLING_LAYOUTS = {
     "related work": '<article>{headline}<section id="related-work">{part}</section>{body}</article>',
     "side effects": '<main>{headline}{body}<div id="side-effects"><h2>Keep it</h2>{part}</div></main>',
     "related links": '<article>{headline}{body}<div class="related"><h3>More, here.</h3>{links}</div></article>',
+    "related blurb": '<main>{headline}{body}<div class="related"><h3>More</h3>{other}</div></main>',
+    "box of links": "<main>{headline}{body}<div><h2>Most read</h2>{links}</div></main>",
+    "last line of a wrapper": "<div>{headline}<div>{body}</div><center>{rights}</center></div>",
     "discussion by readers": '<article>{headline}{body}<section id="discussion">{thread}</section></article>',
     "utility classes": '<article>{headline}<div class="prose overflow-hidden">{body}</div></article>',
     "topic class": '<article class="post category-social"><h2>Keep it</h2>{body}</article>',
@@ -130,6 +133,7 @@ def test_the_article_is_found_where_names_do_not_tell(layout, paragraphs):
     page = UNTELLING_LAYOUTS[layout].format(
         headline="<h1>Keep the news</h1>",
         links=LINKS,
+        rights="All rights are ours, and nothing here may be copied without asking us first.",
         body=repeated("<p>Keep {}</p>", paragraphs),
         other=repeated("<p>{}</p>", 1, sentences=2),
         thread=repeated("<div><b>Ann</b><p>{}</p></div>", 12),

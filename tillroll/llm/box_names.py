@@ -23,7 +23,8 @@ _FURNITURE = frozenset(
     "share sidebar signup subscribe toolbar topbar widget".split()
 )
 # Words that name furniture as well as sections of a text.
-_AMBIGUOUS = frozenset("alert discussion recommended related sharing side social".split())
+_FURNITURE_IF_ALONE = frozenset("recommended related sharing side social".split())
+_AMBIGUOUS = _FURNITURE_IF_ALONE | {"alert", "discussion"}
 _LAYOUT = frozenset(
     "area article articles bar block body bottom box button buttons col column container content form holder inner "
     "item items left links list main outer panel post posts primary right secondary section slot stories text thread "
@@ -58,7 +59,7 @@ def mark_of(name: str, is_anchor: bool = False) -> Mark:
         return Mark.NONE
     if telling[-1] in _FOREIGN and (len(telling) == 1 or not is_anchor):
         return Mark.FOREIGN
-    if telling[-1] in _FURNITURE and not is_anchor:
+    if (telling[-1] in _FURNITURE or set(telling) <= _FURNITURE_IF_ALONE) and not is_anchor:
         return Mark.FURNITURE
     is_hinted = any(word in names for word in telling for names in (_FOREIGN, _FURNITURE, _AMBIGUOUS))
     return Mark.DOUBTFUL if is_hinted else Mark.NONE

@@ -206,7 +206,7 @@ def _weigh(ratios: dict[TagPath, _Ratios]) -> None:
         is_doubtful = path.mark is Mark.DOUBTFUL and not (own.holds_article or path.tag in HEADINGS)
         if path.tag in _SURROUNDING_TAGS or is_site_header or (_is_marked(path) and not is_excused):
             own.weight = 0.0
-        elif is_doubtful and not _is_prose(own):
+        elif (is_doubtful and not _is_prose(own)) or (not own.in_article and _is_link_box(path, own)):
             own.weight = 0.0
         elif is_doubtful and path.tag != "article" and not (outer.in_text or outer.has_headline):
             own.weight = outer.weight * _DOUBTFUL_WEIGHT
@@ -267,6 +267,12 @@ def _is_dialogue(labels: list[str]) -> bool:
     return take_turns or 2 * sum(bool(_TURN_LABEL.fullmatch(label)) for label in labels) >= len(labels)
 
 
+def _is_link_box(path: TagPath, own: _Ratios) -> bool:
+    """Whether a box holds links and at most a heading for them."""
+    is_box = path.tag in ("div", "section") and not own.holds_article
+    return is_box and own.chars_below < min(_BYLINE_CHARS, own.links_below / 2)
+
+
 def _is_prose(own: _Ratios) -> bool:
     """Whether a box holds running text, as opposed to links, labels or a thread."""
     return own.marks_below > 0 and own.chars_below > max(_BYLINE_CHARS, 4 * own.links_below) and not own.holds_thread
@@ -293,11 +299,12 @@ def _smooth(ratios: dict[TagPath, _Ratios]) -> None:
             outer.smoothed = max(outer.smoothed, own.smoothed * (1 if is_part else _LEAK))
     best = max(own.smoothed for own in ratios.values())
     headed = {(path.parent, path.tag, path.names) for path in ratios if path.hold_headline and path.names}
+    with_paragraph = {path.parent for path in ratios if path.tag == "p"}
     reached = {path: own.smoothed for path, own in ratios.items()}
     for path, own in ratios.items():
         if path.parent:
             outer = ratios[path.parent]
             # A lead or a later part stands beside the headline, or in a box named like the one that holds it.
-            is_beside = outer.has_headline and path.parent.parent and _is_prose(own)
+            is_beside = outer.has_headline and path.parent.parent and path in with_paragraph and _is_prose(own)
             continues = is_beside or (not path.hold_headline and (path.parent, path.tag, path.names) in headed)
             own.smoothed = max(own.smoothed, outer.smoothed, min(reached[path.parent] / _LEAK, best) * bool(continues))
