@@ -59,7 +59,8 @@ _LEADS = (
 _QUOTED = r"""[bru]?(?P<quote>\\?["'`])(?P<secret>(?:(?!(?P=quote))(?:\\.|[^\\\r\n]))++)(?P=quote)"""
 _BARE = r"""(?:[bru\\]?["'`])?(?P<secret>[A-Za-z0-9+/_](?:[A-Za-z0-9+/_.~!#$%^*@-]*[A-Za-z0-9+/_-])?=*+)"""
 _ASSIGNED_PASSWORD = rf"{_PASSWORD_NAME}{_NAME_END}(?:=>|:=|[:=])\s*+{_QUOTED}"
-_TEMPLATE = r"\$?\{.*\}|<.*>|\$[A-Z_]+|%s|[\s*.]+"
+# What stands between quotes and is no password: a variable, a format, a mask, or code between two literals.
+_TEMPLATE = r"\$?\{.*\}|<.*>|\$[A-Z_]+|(?:%s|\W)++|(?: [+%]|[,)]) .*"
 _IN_ADDRESS = r"://[^\s/:@]*+:(?P<secret>[^\s/]+)@"
 # A private key runs to its end marker. One that is cut off runs for as long as encoded lines follow.
 _KEY_LINE = r"[A-Za-z0-9+/]{20,}+=*+"
@@ -73,7 +74,7 @@ _SUSPECT = (
     r"|(?i:bearer|basic|password) |://[^\s/]*@|PRIVATE KEY"
 )
 # Small letters, capitals that begin no word, digits, and signs other than those that join words.
-_CHARACTER_KINDS = (r"[a-z]", r".[A-Z](?![a-z]{2})", r"[0-9]", r"[^A-Za-z0-9_./-]")
+_CHARACTER_KINDS = (r"[a-z]", r".[A-Z](?![a-z]{2})", r"[0-9]", r"[^A-Za-z0-9_./=-]")
 # Words of code and of placeholders, for corpora that hold too little code to learn them from.
 _CODE_WORDS = """
 access account admin api application auth bearer cache change changeme client config connection context credentials
