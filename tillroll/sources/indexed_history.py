@@ -109,7 +109,7 @@ class IndexedHistory:
         added, index = run_together(self.table.spark, steps)
         kept = [segment for segment in self.table.segments(self.version) if segment.partition not in losing]
         notes = {**self._notes, **notes, "index": {"columns": columns, "version": index.version}}
-        self.table.commit(kept + added, written.schema, notes)
+        self.table.commit(self.table.folded(kept, added, written.schema), written.schema, notes)
 
     @property
     def _notes(self) -> Notes:

@@ -84,10 +84,7 @@ class Table:
 
     def piles(self, added: Sequence[Segment] = ()) -> dict[str | None, list[Segment]]:
         """The segments of each partition, oldest first, as they would be with the `added` ones."""
-        piles = defaultdict(list)
-        for segment in [*self.segments(), *added]:
-            piles[segment.partition].append(segment)
-        return piles
+        return _piled([*self.segments(), *added])
 
     def size(self, segment: Segment) -> int:
         """The bytes of a segment's files."""
@@ -117,15 +114,18 @@ class Table:
         self.commit(kept + self.stage(rows, partition_by), rows.schema, notes)
 
     def append(self, rows: DataFrame, partition_by: Column | None = None, notes: Notes | None = None) -> None:
-        """Add `rows` to the content. Many small appends are folded together, so commits grow with the data alone."""
-        added = self.stage(rows, partition_by)
-        piles = self.piles(added)
+        """Add `rows` to the content."""
+        self.commit(self.folded(self.segments(), self.stage(rows, partition_by), rows.schema), rows.schema, notes)
+
+    def folded(self, kept: list[Segment], added: list[Segment], schema: StructType) -> list[Segment]:
+        """All these segments, with many small appends folded together, so that commits grow with the data alone."""
+        piles = _piled([*kept, *added])
         for partition in (segment.partition for segment in added):
             newest = piles[partition][-_SMALL_APPENDS:]
             if len(newest) == _SMALL_APPENDS and sum(map(self.size, newest)) < _SMALL_BYTES:
-                (folded,) = self.stage(self.read_segments(newest, rows.schema).hint("rebalance"))
+                (folded,) = self.stage(self.read_segments(newest, schema).hint("rebalance"))
                 piles[partition][-_SMALL_APPENDS:] = [Segment(folded.path, partition)]
-        self.commit([segment for pile in piles.values() for segment in pile], rows.schema, notes)
+        return [segment for pile in piles.values() for segment in pile]
 
     def stage(self, rows: DataFrame, partition_by: Column | None = None) -> list[Segment]:
         """Write `rows` to new folders that no reader sees before they are committed."""
@@ -159,5 +159,12 @@ class Table:
         return json.loads(self._folder.read_text(_commit_file(version)))
 
 
+def _piled(segments: Iterable[Segment]) -> dict[str | None, list[Segment]]:
+    piles = defaultdict(list)
+    for segment in segments:
+        piles[segment.partition].append(segment)
+    return piles
+
+
 def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"
