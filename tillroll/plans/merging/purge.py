@@ -26,6 +26,7 @@ MINIMUM_AGE = 13
 
 # Lines go first, so that no reader meets a purged account's lines as those of an unknown user.
 _ACCOUNT_COLUMNS = {TRANSACTIONS: "user_id", USERS: "id"}
+_KEPT_COUNTS = {TRANSACTIONS: "lines_kept", USERS: "user_rows_kept"}
 
 
 def purge_verdicts(users: DataFrame, transactions: DataFrame, min_age: int = MINIMUM_AGE) -> DataFrame:
@@ -73,16 +74,25 @@ class Purge:
         self.finish()
         verdicts = materialize(purge_verdicts(self._store.users, self._store.transactions, min_age))
         if not self.audit.exists() or not verdicts.where("purged").isEmpty():
-            self.audit.replace(verdicts, notes={"min_age": min_age})
+            judged = {spec.name: self._store.table(spec).version for spec in _ACCOUNT_COLUMNS}
+            self.audit.replace(verdicts, notes={"min_age": min_age, "judged": judged})
 
     @scratch_scope()
     def delete_from(self, spec: TableSpec) -> None:
-        """Rewrite one table without the accounts of the saved verdicts, unless that is done."""
+        """Rewrite one table without the purged accounts, if it still is as it was judged.
+
+        The new rows are published only if they are as many as the audit says are kept.
+        """
         table, column = self._store.table(spec), _ACCOUNT_COLUMNS[spec]
-        if table.notes().get("purge", 0) < self.audit.version:
-            doomed = materialize(self.audit.read().where("purged").select(F.col("user_id").alias(column)))
-            notes = {**table.notes(), "purge": self.audit.version}
-            table.replace(attach(table.read(), doomed, column, "left_anti").select(table.read().columns), notes=notes)
+        if self.audit.notes().get("judged", {}).get(spec.name) != table.version:
+            return
+        verdicts, rows = self.audit.read(), table.read()
+        doomed = materialize(verdicts.where("purged").select(F.col("user_id").alias(column)))
+        segments = table.stage(attach(rows, doomed, column, "left_anti").select(rows.columns))
+        (expected,) = verdicts.agg(or_zero(F.sum(_KEPT_COUNTS[spec]))).first()
+        if (written := table.read_segments(segments, rows.schema).count()) != expected:
+            raise RuntimeError(f"The purge would leave {written} rows of {spec.name} instead of {expected}")
+        table.commit(segments, rows.schema, table.notes())
 
     def finish(self) -> None:
         """Bring both tables in line with the saved verdicts."""
