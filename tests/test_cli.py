@@ -81,6 +81,23 @@ def test_imperfect_files_become_a_whole_exported_scorecard(spark, tmp_path):
     assert header.endswith("users_in_table,distinct_users") and row == "1,ZESTY,Salsa,2,4.5,2.25,3.0,1.5,2,2,1"
 
 
+def test_a_store_is_purged_and_then_takes_a_regional_delivery(spark, tmp_path):
+    child = f"{'c' * 24},2020-01-01,2015-01-01,NY,en,\n"
+    for name, text in FILES.items():
+        (tmp_path / name).write_text(text + child * (name == "users.csv"))
+    store, july = str(tmp_path / "store"), tmp_path / "july"
+    main(["load", str(tmp_path), store, "--by-records"])
+    assert run_to_csv(tmp_path / "purged", "purge", store) == [["c" * 24, "true", "0", "1", "0", "0", "0.0"]]
+
+    july.mkdir()
+    (july / "transactions.csv").write_text(f'header\n{RECEIPT}2,4 July 2024,25/7/2024,"MY\nMART",{USER},12,1,2\n')
+    options = "--start-from", store, "--by-records", "--regional-dates"
+    assert run_to_csv(tmp_path / "reports", "deliver", str(july), str(tmp_path / "warehouse"), *options) == [
+        ["brand_scorecard", "1", "ZESTY", "6.5"],
+        ["top_brands", "1", "ZESTY", "6.5"],
+    ]
+
+
 def test_jobs_are_listed_and_run_by_name(spark, small, capsys):
     main(["jobs"])
     assert "null_profile" in capsys.readouterr().out

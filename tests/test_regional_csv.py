@@ -6,11 +6,13 @@ import csv
 import gzip
 import io
 import random
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, settings, tuples
@@ -22,6 +24,7 @@ from tillroll.plans.loading.store import Store
 from tillroll.sources import csv_delivery
 from tillroll.sources.csv_delivery import CsvDelivery, read_records
 from tillroll.sources.csv_records import join_records
+from tillroll.sources.data_folder import DataFolder
 from tillroll.sources.table import Table
 from tillroll.specs import TRANSACTIONS
 
@@ -88,6 +91,20 @@ def test_many_tasks_read_one_large_file(spark, tmp_path, line_end):
     assert_same_rows(target.read().select("file_name", "record_no", "receipt_id", "store_name"), expected)
 
 
+@pytest.mark.parametrize("numbered", [True, False])
+def test_a_strict_read_by_records_equals_that_of_one_task(spark, awkward, tmp_path, numbered):
+    whole = CsvDelivery(spark, str(tmp_path), numbered)
+    whole.write(DataFolder(spark, awkward).export(TRANSACTIONS), TRANSACTIONS)
+    split = replace(whole, by_records=True)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        found, expected = (tuples(own.read(TRANSACTIONS).orderBy("line_no")) for own in (split, whole))
+    assert found == expected if numbered else [row[1:] for row in found] == [row[1:] for row in expected]
+
+    (tmp_path / "transactions.csv" / "short.csv").write_text("header\n1,2\n")
+    with pytest.raises(SparkRuntimeException, match="Malformed record in short.csv"):
+        split.read(TRANSACTIONS).collect()
+
+
 def test_a_quote_that_stays_open_too_long_loses_no_line(spark):
     lines = ['a,"stray', *["b,c"] * 50, 'late",d', '"short', 'value"']
     rows = frame(spark, LINES, [(at, "f", at // 10, line) for at, line in enumerate(lines)])
@@ -154,7 +171,7 @@ def delivery(spark, tmp_path):
     (tmp_path / "transactions.csv").write_text(
         'id,bought\nr1,25/7/2024,,"TWO\nLINES"\nr2,"stray\n\nr3,4/7/2024,4 July 2024,"A, B",u,1,2,3\n'
     )
-    return CsvDelivery(spark, str(tmp_path), numbered=False)
+    return CsvDelivery(spark, str(tmp_path), numbered=False, by_records=True)
 
 
 def test_the_load_numbers_records_and_keeps_votes_and_rejects(spark, tmp_path, delivery):
@@ -178,8 +195,8 @@ def test_a_store_takes_such_files_only_when_asked_to(spark, tmp_path, delivery):
         store.load_files(delivery, TRANSACTIONS)
         return tuples(store.transactions.orderBy("receipt_id").select(F.month("purchase_date"), "store_name"))
 
-    assert loaded("both", by_records=True, regional_dates=True) == [(7, "TWO\nLINES"), (7, "A, B")]
-    assert loaded("rescued", by_records=True, rescue_dates=True) == [(None, "TWO\nLINES"), (4, "A, B")]
+    assert loaded("voted", regional_dates=True) == [(7, "TWO\nLINES"), (7, "A, B")]
+    assert loaded("rescued", lenient=True, rescue_dates=True) == [(None, "TWO\nLINES"), (4, "A, B")]
     (tmp_path / "transactions.csv").write_text('header\n,,,"TWO\nLINES"\n,"stray\n')
     with pytest.raises(InvalidDelivery, match="1 lines"):
-        loaded("strict", by_records=True, regional_dates=True, strict=True)
+        loaded("strict", regional_dates=True, strict=True)

@@ -1,4 +1,4 @@
-"""The command line: load or purge a store, publish or export its reports, ask SQL of it, or run any job by name."""
+"""The command line: load or purge a store, merge deliveries, publish or export reports, ask SQL, or run a job."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from tillroll.jobs import all_jobs
 from tillroll.plans.loading.screening import InvalidDelivery
 from tillroll.plans.loading.store import Store
 from tillroll.plans.merging.purge import MINIMUM_AGE, purge_store
+from tillroll.plans.merging.warehouse import Consignment, Warehouse
 from tillroll.plans.reports.publishing import digest, export_all, publish_all
 from tillroll.plans.reports.self_service import run_sql
 from tillroll.session import build_session
@@ -21,7 +22,7 @@ from tillroll.sources.results import ResultFolder
 from tillroll.specs import TABLES
 
 _SHOWN_ROWS = 40
-_LOAD_OPTIONS = ("strict", "keep_items", "rescue_dates", "lenient", "by_records", "regional_dates")
+_LOAD_OPTIONS = ("strict", "keep_items", "rescue_dates", "lenient", "regional_dates")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -61,10 +62,20 @@ def _load(arguments: argparse.Namespace) -> DataFrame:
     if arguments.numbered and arguments.regional_dates:
         raise SystemExit("--regional-dates is for plain files, without line numbers")
     store = Store(build_session(), arguments.store, **options)
-    store.load_missing(CsvDelivery(store.spark, arguments.source, arguments.numbered, not arguments.no_line_breaks))
+    layout = arguments.numbered, not arguments.no_line_breaks, arguments.by_records
+    store.load_missing(CsvDelivery(store.spark, arguments.source, *layout))
     return store.audit()
 
 
+def _deliver(arguments: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(build_session(), arguments.warehouse)
+    if arguments.start_from:
+        warehouse.create(Store(warehouse.spark, arguments.start_from))
+    source = CsvDelivery(warehouse.spark, arguments.source, numbered=False, by_records=arguments.by_records)
+    warehouse.apply(Consignment.of_files(source, arguments.regional_dates))
+    return warehouse.reports().select("report", "place", "label", "total_sales").orderBy("report", "place")
+
+
 def _purge(arguments: argparse.Namespace) -> DataFrame:
     return purge_store(build_session(), arguments.store, arguments.min_age).where("purged")
 
@@ -92,6 +103,10 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
     output.add_argument("--format", choices=("parquet", "csv"), default="parquet")
 
+    files = argparse.ArgumentParser(add_help=False, parents=[output])
+    files.add_argument("--by-records", action="store_true", help="split large files although values hold line breaks")
+    files.add_argument("--regional-dates", action="store_true", help="find each file's day-month order by a vote")
+
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
@@ -102,20 +117,24 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--work-dir", help="where the job keeps its tables, instead of a scratch folder")
     run.set_defaults(command=_run)
 
-    load = commands.add_parser("load", parents=[output], help="load the tables that a store lacks from CSV files")
+    load = commands.add_parser("load", parents=[files], help="load the tables that a store lacks from CSV files")
     load.add_argument("source", help="the folder with products.csv, transactions.csv and users.csv")
     load.add_argument("store")
     layout = load.add_mutually_exclusive_group()
     layout.add_argument("--numbered", action="store_true", help="each row starts with its line number")
     layout.add_argument("--lenient", action="store_true", help="pad short rows and set broken lines aside")
-    layout.add_argument("--by-records", action="store_true", help="like --lenient, but values may hold line breaks")
-    load.add_argument("--regional-dates", action="store_true", help="find each file's day-month order by a vote")
     load.add_argument("--rescue-dates", action="store_true", help="also read times such as 7/4/2024 or Jul 4, 2024")
     load.add_argument("--no-line-breaks", action="store_true", help="values hold none, so large files can be split")
     load.add_argument("--strict", action="store_true", help="refuse a table with any invalid cell")
     load.add_argument("--keep-items", action="store_true", help="keep every item of a duplicated receipt")
     load.set_defaults(command=_load)
 
+    deliver = commands.add_parser("deliver", parents=[files], help="merge CSV files into a warehouse and its reports")
+    deliver.add_argument("source", help="the folder with any of products.csv, transactions.csv and users.csv")
+    deliver.add_argument("warehouse")
+    deliver.add_argument("--start-from", metavar="STORE", help="the store that a new warehouse begins as")
+    deliver.set_defaults(command=_deliver)
+
     purge = commands.add_parser("purge", parents=[output], help="delete the accounts opened or used under age")
     purge.add_argument("store")
     purge.add_argument("--min-age", type=int, default=MINIMUM_AGE)

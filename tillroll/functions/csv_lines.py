@@ -16,9 +16,9 @@ _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
 
 
-def is_well_formed(line: ColumnOrName, max_fields: int | None = None) -> Column:
-    """Whether every quoted field closes properly and there are at most `max_fields` fields."""
-    further = "*+" if max_fields is None else f"{{0,{max_fields - 1}}}"
+def is_well_formed(line: ColumnOrName, max_fields: int | None = None, min_fields: int = 1) -> Column:
+    """Whether every quoted field closes properly and the number of fields lies within the bounds."""
+    further = f"{{{min_fields - 1},{'' if max_fields is None else max_fields - 1}}}+"
     return as_column(line).rlike(rf"\A{_FIELD}(?:,{_FIELD}){further}\z")
 
 

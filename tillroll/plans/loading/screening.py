@@ -15,9 +15,9 @@ from tillroll.functions.time_formats import TIME_FORMATS, recognize_time
 from tillroll.jobs import job
 from tillroll.operators import union_all
 from tillroll.operators.cleaning import as_delivered, failed_columns, inspect_cells, validate, where_cleaned
-from tillroll.operators.sizing import measured
 from tillroll.scratch import scratch_folder
 from tillroll.session import run_together
+from tillroll.sources.csv_delivery import without_headers
 from tillroll.sources.data_folder import DataFolder
 from tillroll.sources.table import Table
 from tillroll.specs import LINE_NO, PRODUCTS, TABLES, TIME, TRANSACTIONS, USERS, TableSpec
@@ -34,10 +34,8 @@ def split_csv_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     lines are dropped. A line with bad quoting or too many fields is `malformed` and has no values.
     Missing tokens become null, but nothing is trimmed or typed.
     """
-    headers = measured(lines.groupBy("file_name").agg(F.min(LINE_NO).alias(LINE_NO)).select(LINE_NO))
     fields = (
-        lines.where(F.trim("line_text") != "")
-        .join(headers, LINE_NO, "left_anti")
+        without_headers(lines)
         .withColumn("malformed", ~is_well_formed("line_text", len(spec.columns)))
         .withColumn("fields", F.when(~F.col("malformed"), split_fields("line_text")))
     )

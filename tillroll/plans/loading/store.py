@@ -37,8 +37,7 @@ class Store:
             to be unique, and a duplicated receipt keeps only one of its items.
         rescue_dates: Whether times such as `7/4/2024` are read too, instead of becoming null.
         lenient: Whether CSV files are read line by line, with short rows padded and broken lines set
-            aside. Such files carry no line numbers, and their values no line breaks.
-        by_records: Like `lenient`, but quoted values may hold line breaks. Large files are still split.
+            aside. Such files carry no line numbers, and values hold line breaks only if read `by_records`.
         regional_dates: Like `lenient`, and times such as `4 July 2024` and `25/7/2024 09:30:15` are read too.
             Each file and column votes on whether the day or the month comes first.
     """
@@ -49,7 +48,6 @@ class Store:
     keep_items: bool = False
     rescue_dates: bool = False
     lenient: bool = False
-    by_records: bool = False
     regional_dates: bool = False
 
     @property
@@ -117,11 +115,10 @@ class Store:
     @scratch_scope()
     def load_files(self, source: CsvDelivery, spec: TableSpec) -> None:
         """Replace the table with what its CSV files hold. A strict load refuses broken lines as well."""
-        if not (self.lenient or self.by_records or self.regional_dates):
+        if not (self.lenient or self.regional_dates):
             self.load(source.read(spec), spec)
             return
-        lines = source.read_records(spec) if self.by_records else source.read_lines(spec)
-        rows = split = materialize(split_csv_lines(lines, spec))
+        rows = split = materialize(split_csv_lines(source.read_lines(spec), spec))
         if self.regional_dates and spec.time_columns:
             rows = with_iso_times(split, spec.time_columns, vote_on_dates(split, spec, self.date_orders(spec)))
         self.load(sound_rows(rows, spec), spec, broken_lines(split))

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tillroll.functions.measures import as_double
 from tillroll.jobs import job
 from tillroll.operators import union_all
+from tillroll.operators.date_order import date_order_votes, with_iso_times
 from tillroll.plans.loading.screening import broken_lines, sound_rows, split_csv_lines
 from tillroll.plans.merging import history
 from tillroll.plans.merging.dimensions import apply_product_delivery, apply_user_delivery
@@ -30,6 +31,7 @@ from tillroll.plans.merging.running_reports import INDEXED_COLUMNS, Revision, Ru
 from tillroll.plans.reports.publishing import HEADLINE_REPORTS, Snapshot, Tables, stacked
 from tillroll.scratch import materialize, scratch_folder, scratch_scope
 from tillroll.session import run_together
+from tillroll.sources.csv_delivery import CsvDelivery
 from tillroll.sources.data_folder import DataFolder
 from tillroll.sources.indexed_history import IndexedHistory
 from tillroll.sources.table import Notes, Table, month_partition
@@ -53,10 +55,22 @@ class Consignment:
     broken: Mapping[TableSpec, DataFrame] = field(default_factory=dict)
 
     @classmethod
-    def of_csv_lines(cls, lines: Mapping[TableSpec, DataFrame]) -> Consignment:
-        """The consignment that some tables' unparsed lines hold."""
+    def of_files(cls, source: CsvDelivery, regional_dates: bool = False) -> Consignment:
+        """The consignment in plain CSV files, of whichever tables the source has."""
+        lines = {spec: source.read_lines(spec) for spec in TABLES if source.has(spec)}
+        if not lines:
+            raise FileNotFoundError(f"{source.location} holds no CSV files of any table")
+        return cls.of_csv_lines(lines, regional_dates)
+
+    @classmethod
+    def of_csv_lines(cls, lines: Mapping[TableSpec, DataFrame], regional_dates: bool = False) -> Consignment:
+        """The consignment that some tables' unparsed lines hold. With `regional_dates`, each file votes on them."""
+
+        def dated(rows: DataFrame, times: list[str]) -> DataFrame:
+            return with_iso_times(rows, times, date_order_votes(rows, times)) if regional_dates and times else rows
+
         split = {spec: materialize(split_csv_lines(own, spec)) for spec, own in lines.items()}
-        rows = {spec: sound_rows(own, spec) for spec, own in split.items()}
+        rows = {spec: sound_rows(dated(own, spec.time_columns), spec) for spec, own in split.items()}
         return cls(rows, {spec: broken_lines(own) for spec, own in split.items()})
 
     @cached_property
@@ -93,6 +107,11 @@ class Warehouse:
         versions = self._state(delivery_no)["versions"]
         return {name: self.table(name).read(version=version) for name, version in versions.items()}
 
+    def reports(self, delivery_no: int | None = None) -> DataFrame:
+        """All rows and columns of the three headline reports of one state."""
+        state = self.read(delivery_no)
+        return stacked((report, state[report.name.lower()]) for report in HEADLINE_REPORTS)
+
     def superseded_folders(self, oldest_delivery_no: int | None = None) -> list[str]:
         """What a retention policy may clear while nobody writes: folders that no state from the given one on needs.
 
@@ -197,12 +216,10 @@ class Warehouse:
 
 def sales_in_state(warehouse: Warehouse, delivery_no: int) -> DataFrame:
     """The sales in every row of the reports and of the summary, as they were after so many consignments."""
-    state = warehouse.read(delivery_no)
-    summary = state[SUMMARY].select(
+    summary = warehouse.read(delivery_no)[SUMMARY].select(
         F.lit(SUMMARY).alias("report"), "purchase_month", F.col("brand").alias("label"), as_double("total_sales")
     )
-    reports = stacked((report, state[report.name.lower()]) for report in HEADLINE_REPORTS)
-    return reports.unionByName(summary, allowMissingColumns=True).select(
+    return warehouse.reports(delivery_no).unionByName(summary, allowMissingColumns=True).select(
         F.lit(delivery_no).alias("delivery_no"), "report", "purchase_month", "label", "place", "total_sales"
     )
 
@@ -231,5 +248,4 @@ def refresh_headline_reports(spark: SparkSession, data_dir: str, work_dir: str |
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, work_dir or scratch_folder(spark))
     warehouse.create(data)
     warehouse.apply(Consignment({spec: data.delivery(spec) for spec in TABLES}))
-    state = warehouse.read()
-    return stacked((report, state[report.name.lower()]) for report in HEADLINE_REPORTS)
+    return warehouse.reports()

@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.csv_lines import is_well_formed, split_fields, unquote
 from tillroll.operators.ranking import with_place, with_running_totals
-from tillroll.operators.sizing import estimated_bytes, split_bytes
+from tillroll.operators.sizing import estimated_bytes, measured, split_bytes
 from tillroll.operators.skew import attach
 from tillroll.scratch import materialize
 from tillroll.sources.csv_records import join_records
@@ -34,14 +35,22 @@ class CsvDelivery:
     Attributes:
         numbered: Whether each row starts with its `line_no`. If not, rows are numbered in the order
             of the file names and of the rows within each file.
-        multiline: Whether quoted values may hold line breaks. `read` then gives a whole file to one task, so
-            a delivery of few large files is better read by `read_records`. Without them, large files are split.
+        multiline: Whether quoted values may hold line breaks. One task then reads a whole file, unless
+            it is read `by_records`. Without them, large files are split.
+        by_records: Whether record boundaries are found first, so that a large file is split although its
+            values hold line breaks. This costs one shuffle of the text. A row that is not `numbered` gets the
+            number of its first line, so the numbers keep their order but have gaps.
     """
 
     spark: SparkSession
     location: str
     numbered: bool = True
     multiline: bool = True
+    by_records: bool = False
+
+    def has(self, spec: TableSpec) -> bool:
+        """Whether the delivery includes this table."""
+        return Folder(self.spark, self.location).has(f"{spec.name}.csv")
 
     def write(self, rows: DataFrame, spec: TableSpec) -> None:
         """Lay delivered rows down as files of bounded size."""
@@ -54,6 +63,8 @@ class CsvDelivery:
         A row with another number of fields fails the read, since its values would land in the wrong
         columns. For files that may be broken, see `read_lines`.
         """
+        if self.by_records:
+            return self._bound_strictly(self.read_lines(spec), spec)
         schema = spec.delivery_schema if self.numbered else spec.text_schema
         rows = self.spark.read.options(**READ_OPTIONS, multiLine=self.multiline).csv(self._path(spec), schema)
         if self.multiline and estimated_bytes(rows) > split_bytes(self.spark) * len(rows.inputFiles()):
@@ -75,19 +86,34 @@ class CsvDelivery:
     def read_lines(self, spec: TableSpec) -> DataFrame:
         """`line_no`, `file_name` and `line_text` of every line, unparsed. Large files are split between tasks.
 
-        Lines are numbered in the order of the files' paths, then of their position in the file.
+        Lines are numbered in the order of the files' paths, then of their position in the file. Read
+        `by_records`, the lines over which a quoted value runs come as one.
         """
+        if self.by_records:
+            return read_records(self.spark, self._path(spec))
         files = self.spark.read.text(self._path(spec), recursiveFileLookup=True)
         return _number_in_file_order(files.select(_file_path().alias("file_name"), F.col("value").alias("line_text")))
 
-    def read_records(self, spec: TableSpec) -> DataFrame:
-        """Like `read_lines`, but a quoted value may run over several lines, which then come as one."""
-        return read_records(self.spark, self._path(spec))
+    def _bound_strictly(self, records: DataFrame, spec: TableSpec) -> DataFrame:
+        columns = [LINE_NO, *spec.columns] if self.numbered else spec.columns
+        fits = is_well_formed("line_text", len(columns), min_fields=len(columns))
+        refusal = F.raise_error(F.format_string("Malformed record in %s: %s", "file_name", "line_text"))
+        fields = F.when(fits, split_fields("line_text")).otherwise(refusal)
+        split = without_headers(records).withColumn("fields", fields)
+        values = split.withColumns({name: unquote(F.get("fields", at)) for at, name in enumerate(columns)})
+        cells = [F.nullif(name, F.lit("")).alias(name) for name in spec.columns]
+        return values.select(F.col(LINE_NO).cast("long"), *cells)
 
     def _path(self, spec: TableSpec) -> str:
         return f"{self.location}/{spec.name}.csv"
 
 
+def without_headers(lines: DataFrame) -> DataFrame:
+    """Numbered lines without the first one of each file, whatever it says, and without blank ones."""
+    headers = measured(lines.groupBy("file_name").agg(F.min(LINE_NO).alias(LINE_NO)).select(LINE_NO))
+    return lines.where(F.trim("line_text") != "").join(headers, LINE_NO, "left_anti")
+
+
 def read_records(spark: SparkSession, location: str) -> DataFrame:
     """`line_no`, `file_name` and `line_text` of every record of a CSV file, or of all files below a folder.
 
