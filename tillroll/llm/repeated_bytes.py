@@ -73,13 +73,13 @@ def remove_repeated_bytes(documents: DataFrame, search: RepeatSearch = DEFAULT_S
     Every occurrence goes, the first included, and all are judged on the input. The spans are maximal, in
     order, and count bytes from `start` up to `end`. A cut may fall inside a character, so `kept` is binary.
 
-    A null text is an empty one, and a text shorter than the window stays whole. Repeated rows are copies
-    of each other and lose everything else. Ids may be null or repeat, other columns are ignored, and an
-    empty table gives no rows. A text may have any length that Spark can hold in a cell.
+    A null text is an empty one, and a text shorter than the window stays whole. Any longer text that two
+    rows hold goes entirely, also where the rows are the same. Ids may be null or repeat, other columns are
+    ignored, and an empty table gives no rows. A text of any length is read whole, in a few times its size of memory.
     """
     data = F.coalesce("text", F.lit("")).cast("binary")
     rows = _keyed(documents.select("doc_id", data.alias("data")))
-    texts = rows.where(F.length("data") >= search.window).select("key", "data", F.lit(1).cast("long").alias("copies"))
+    texts = rows.where(F.length("data") >= search.window)
     cuts = materialize_alone(rows.sparkSession, lambda: _merged(_repeats(texts, search.anchor_lengths, search)))
 
     sieve = Sieve(cuts, F.col("key"))
@@ -105,13 +105,13 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _keyed(rows: DataFrame, name: str = "key") -> DataFrame:
-    """Add a digest of `data`. It comes out of `explode`, which keeps Spark from computing it anew for every use."""
-    return rows.withColumn(name, F.explode(F.array(F.unhex(F.substring(F.sha2("data", 256), 1, 32)))))
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Add a digest of `data` as `key`. It comes out of `explode`, so that Spark computes it once for all its uses."""
+    return rows.withColumn("key", F.explode(F.array(F.unhex(F.substring(F.sha2("data", 256), 1, 32)))))
 
 
 def _repeats(texts: DataFrame, anchor_lengths: Sequence[int], search: RepeatSearch) -> DataFrame:
-    """The runs of repeated windows as `key`, `start` and `end`, in texts of `key`, `data` and a number of `copies`."""
+    """The runs of repeated windows as `key`, `start` and `end`, in rows of `key` and `data` that may repeat."""
     spark, (anchor_length, *longer) = texts.sparkSession, anchor_lengths
     found = materialize_alone(spark, lambda: _search_shards(_pieces(_suspects(texts, anchor_length, search)), search))
     repeated, passed_on = found.where(F.isnull("data")).drop("data"), found.where(F.isnotnull("data"))
@@ -119,8 +119,7 @@ def _repeats(texts: DataFrame, anchor_lengths: Sequence[int], search: RepeatSear
         return repeated
 
     parts = _keyed(passed_on.select(F.col("key").alias("text_key"), F.col("start").alias("offset"), "data"))
-    as_texts = parts.select("key", "data", F.lit(1).cast("long").alias("copies"))
-    within = materialize_alone(spark, partial(_repeats, as_texts, longer or anchor_lengths, search))
+    within = materialize_alone(spark, partial(_repeats, parts, longer or anchor_lengths, search))
     placed, offset = attach(parts.drop("data"), within, "key"), F.col("offset")
     return repeated.union(placed.select("text_key", offset + F.col("start"), offset + F.col("end")))
 
@@ -129,20 +128,20 @@ def _suspects(texts: DataFrame, anchor_length: int, search: RepeatSearch) -> Dat
     """The distinct texts that have an anchor which occurs twice, each with the list of those `pieces`."""
     outline = partial(_outlines, anchor_length=anchor_length, window=search.window)
     schema = "key binary, anchor bigint, start int, length int, hits int"
-    outlines = materialize(map_batches(texts.select("key", "data", "copies"), outline, schema))
+    outlines = materialize(map_batches(texts.select("key", "data"), outline, schema))
     anchors = outlines.groupBy("anchor").agg(F.sum("hits").alias("hits"), F.sum("length").alias("bytes"))
     lanes = F.ceil(F.col("bytes") / search.shard_bytes).alias("lanes")
     shared = anchors.where(F.col("hits") > 1).select("anchor", lanes)
     listed = F.collect_set(F.struct("anchor", "start", "length", "lanes")).alias("pieces")
     wanted = materialize(attach(outlines, materialize(shared), "anchor").groupBy("key").agg(listed))
     passed = Sieve(wanted, F.col("key")).passed(texts, F.col("key"))
-    return passed.groupBy("key").agg(F.sum("copies").alias("copies"), F.first("data").alias("data")).join(wanted, "key")
+    return passed.groupBy("key").agg(F.count("*").alias("copies"), F.first("data").alias("data")).join(wanted, "key")
 
 
 def _outlines(batches: Batches, anchor_length: int, window: int) -> Iterator[Columns]:
-    """The anchor and place of every piece, and in `hits` whether it alone holds that anchor once or more often."""
+    """The anchor and place of every piece, and as `hits` how often it holds that anchor."""
     for batch in batches:
-        texts, copies = Ragged.from_binary(batch["data"]), batch["copies"].to_numpy()
+        texts = Ragged.from_binary(batch["data"])
         counts = (texts.lengths - window) // _STRETCH_WINDOWS + 1
         rows = np.repeat(np.arange(len(texts)), counts)
         offsets = ranges(np.zeros_like(counts), counts) * _STRETCH_WINDOWS
@@ -152,9 +151,7 @@ def _outlines(batches: Batches, anchor_length: int, window: int) -> Iterator[Col
             data = np.concatenate([texts.values[firsts[at] : ends[at]] for at in range(low, high)])
             stretches = Ragged(data, bounds_of(ends[low:high] - firsts[low:high]))
             stretch, anchors, starts, lengths, hits = _anchored(stretches, anchor_length, window)
-            row = rows[low + stretch]
-            starts += offsets[low + stretch]
-            yield batch["key"].take(row), anchors, starts, lengths, np.minimum(hits * copies[row], 2)
+            yield batch["key"].take(rows[low + stretch]), anchors, offsets[low + stretch] + starts, lengths, hits
 
 
 def _anchored(stretches: Ragged, anchor_length: int, window: int) -> tuple[np.ndarray, ...]:
