@@ -100,11 +100,15 @@ def test_a_range_may_be_contracted_anywhere(paths, block):
     with patch.object(prefix_trie, "_ROWS_AT_A_TIME", block):
         rows = list(prefix_trie._forest_rows(0, iter(tips), is_last=True))
     ids = {row["key"]: row["conv_id"] for row in rows if row.get("was_open")}
+    nodes = []
     for row in rows:
-        row["parent_conv_id"] = ids[row["parent_key"]] if "parent_key" in row else row["parent_conv_id"]
-    columns = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens".split()
+        above = ids[row["parent_key"]] if "parent_key" in row else row.get("parent_conv_id")
+        parents = [row["conv_id"]] * (len(row["saved"]) - 1) + [above]
+        for up, (parent, saved) in enumerate(zip(parents, row["saved"], strict=True)):
+            children = 1 if up else row["n_children"]
+            nodes.append((row["conv_id"], row["depth"] - up, parent, row["n_convs"], children, row["n_leaves"], saved))
     expected = brute_force({key: tuple(("", turn) for turn in path) for key, path in chats.items()})
-    assert_same_rows([tuple(row[name] for name in columns) for row in rows], [row[:-1] for row in expected])
+    assert_same_rows(nodes, [row[:-1] for row in expected])
 
 
 def test_odd_rows(spark):
@@ -131,5 +135,17 @@ def test_one_conversation_and_one_opening_may_each_be_a_third_of_all(spark, with
     assert sizes[0] < 3000 and sizes[1] < 60
 
 
+def test_conversations_of_a_hundred_thousand_turns(spark):
+    conv_id, turn = F.col("id") % 3, F.floor(F.col("id") / 3)
+    text = F.when(turn == 60_000, conv_id.cast("string")).otherwise("go on")
+    turns = spark.range(300_000).select(conv_id, turn, F.lit("user"), text).toDF("conv_id", "turn", "role", "text")
+    nodes = build_prefix_trie(turns).nodes.drop("key")
+    assert nodes.count() == 1 + 60_000 + 3 * 40_000
+    assert_same_rows(
+        nodes.where("depth = 0 OR n_children != 1"),
+        [(0, 0, None, 3, 1, 3, 240_000), (0, 60_000, 0, 3, 3, 3, 4), *[(c, 100_000, c, 1, 0, 1, 0) for c in range(3)]],
+    )
+
+
 def test_an_empty_table(spark):
     assert with_ending_digests(build_prefix_trie(documents(spark, [], TURNS))).collect() == []

@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import batched, groupby, pairwise
+from itertools import accumulate, batched, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -35,8 +35,10 @@ _IDS_PER_LIST_BITS = 12
 _TOTALS = ("conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
 _CARRIED = ("path", "words", *_TOTALS, "was_open")
 # A forest holds finished nodes, which have a `depth`, and open ones, which have a `path` and a `place` in their range.
+# A finished node stands for a chain: itself and the nodes with a single child above it, each with an entry in `saved`.
 _FOREST = {
     **dict.fromkeys((*_TOTALS, "depth", "parent_conv_id"), "bigint"),
+    "saved": "array<bigint>",
     "key": "binary",
     "parent_key": "binary",
     "was_open": "boolean",
@@ -106,14 +108,8 @@ def build_prefix_trie(turns: DataFrame, turnless: DataFrame | None = None, fan_i
         joined = still_open.withColumn("range", F.floor(F.col("part") / fan_in)).repartition("range")
         forests.append(_grow(joined.sortWithinPartitions("range", "part", "place"), is_last))
 
-    nodes = union_all(forests).where(F.isnotnull("depth"))
-    parents = nodes.where("was_open").select(F.col("key").alias("parent_key"), F.col("conv_id").alias("parent_conv_id"))
-    columns = ["conv_id", "depth", "parent_conv_id", *_TOTALS[1:], "key"]
-    adopted = attach(nodes.select(*_TOTALS, "depth", "key", "parent_key"), materialize(parents), "parent_key")
-    return PrefixTrie(
-        nodes.where(F.isnull("parent_key")).select(columns).union(adopted.select(columns)),
-        paths.select("conv_id", F.unhex(F.sha2("path", 256)).substr(1, _DIGEST_BYTES).alias("key")),
-    )
+    endings = paths.select("conv_id", F.unhex(F.sha2("path", 256)).substr(1, _DIGEST_BYTES).alias("key"))
+    return PrefixTrie(_unchained(_with_parents(union_all(forests).where(F.isnotnull("depth")))), endings)
 
 
 def with_ending_digests(trie: PrefixTrie) -> DataFrame:
@@ -150,6 +146,28 @@ def _paths(turns: DataFrame) -> DataFrame:
     return steps.select("conv_id", F.unhex(F.array_join("steps.digest", "")).alias("path"), "steps.words")
 
 
+def _with_parents(chains: DataFrame) -> DataFrame:
+    """A chain that was finished below an open node learns its parent's id only now. Such parents are few."""
+    parents = materialize(chains.where("was_open").select("key", "conv_id").toDF("parent_key", "parent_conv_id"))
+    adopted = attach(chains.drop("parent_conv_id"), parents, "parent_key")
+    return chains.where(F.isnull("parent_key")).unionByName(adopted)
+
+
+def _unchained(chains: DataFrame) -> DataFrame:
+    is_foot, is_top = F.col("height") == 0, F.col("height") == F.col("length") - 1
+    steps = chains.select("*", F.size("saved").alias("length"))
+    return steps.select("*", F.posexplode("saved").alias("height", "saved_here")).select(
+        "conv_id",
+        (F.col("depth") - F.col("height")).alias("depth"),
+        F.when(is_top, F.col("parent_conv_id")).otherwise(F.col("conv_id")).alias("parent_conv_id"),
+        "n_convs",
+        F.when(is_foot, F.col("n_children")).otherwise(1).alias("n_children"),
+        "n_leaves",
+        F.col("saved_here").alias("saved_tokens"),
+        F.when(is_foot, F.col("key")).alias("key"),
+    )
+
+
 @dataclass(slots=True)
 class _Node:
     """A node at which a path ends or paths part, with the totals of what it has taken in so far.
@@ -240,20 +258,17 @@ class _Forest:
             self._finish(node, parent)
 
     def _finish(self, node: _Node, parent: _Node | None) -> None:
-        """Give a row to the node and to each node with a single child between it and its parent."""
+        """Give a row to the chain from the node up to below its parent, or up to the root."""
         for child in node.children:
             child["parent_conv_id"] = node.conv_id
-        chain = {"conv_id": node.conv_id, "n_convs": node.n_convs, "n_leaves": node.n_leaves or 1}
-        own = {"n_children": node.n_children, "key": node.key, "was_open": node.was_open}
-        saved = node.saved_tokens
-        for depth in range(len(node.words), len(parent.words) if parent else -1, -1):
-            saved += (node.n_convs - 1) * node.words[depth - 1] if depth else 0
-            place = {"depth": depth, "parent_conv_id": node.conv_id if depth else None, "saved_tokens": saved}
-            self.finished.append(chain | own | place)
-            own = {"n_children": 1}
+        words = node.words[len(parent.words) :] if parent else [0, *node.words]
+        saved = [node.saved_tokens + (node.n_convs - 1) * total for total in accumulate(reversed(words))]
+        row = {name: getattr(node, name) for name in ("conv_id", "n_convs", "n_children", "key", "was_open")}
+        row |= {"depth": len(node.words), "n_leaves": node.n_leaves or 1, "saved": saved}
+        self.finished.append(row)
         if parent:
-            parent.add(node.conv_id, node.n_convs, 1, chain["n_leaves"], saved)
-            parent.children.append(self.finished[-1])
+            parent.add(node.conv_id, node.n_convs, 1, row["n_leaves"], saved[-1])
+            parent.children.append(row)
 
 
 def _grow(nodes: DataFrame, is_last: bool) -> DataFrame:
