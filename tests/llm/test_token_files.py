@@ -21,7 +21,7 @@ from tokenizers import Tokenizer, normalizers
 from tests import support
 from tests.llm.made_up import documents, odd_rows, prose, with_one_row_in_three
 from tests.support import assert_same_rows, read_table, tuples
-from tillroll.llm import rans, tokens
+from tillroll.llm import rans
 from tillroll.llm.token_files import MANIFEST, read_token_files, token_file_round_trip, write_token_files
 from tillroll.llm.tokens import DocumentTokenizer, RememberingEncoder, tokenizer_file
 
@@ -37,8 +37,8 @@ def ids_of(text: str | None, name: str = "word_bpe_49k.json", end_id: int = 1) -
     return np.array([*plain(name).encode(text or "", add_special_tokens=False).ids, end_id], "<u4").tobytes()
 
 
-def assert_encodes_like(tokenizer: Tokenizer, *slices: list[str]) -> RememberingEncoder:
-    encoder = RememberingEncoder(tokenizer, np.dtype("<u2"))
+def assert_encodes_like(tokenizer: Tokenizer, *slices: list[str], **options: int) -> RememberingEncoder:
+    encoder = RememberingEncoder(tokenizer, np.dtype("<u2"), **options)
     for texts in slices:
         found = encoder.encode(pa.array(texts, pa.string())).to_lists().to_pylist()
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -66,9 +66,9 @@ def test_encoding_by_words_changes_no_id(name, texts):
     assert assert_encodes_like(plain(name), texts, texts[::-1]).by_words
 
 
-def test_a_full_memory_of_words_starts_afresh(monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 30)
-    assert_encodes_like(plain("byte_bpe_50k.json"), *[[prose(random.Random(n % 3), 20)] for n in range(6)])
+def test_a_full_memory_of_words_starts_afresh():
+    batches = [[prose(random.Random(n % 3), 20)] for n in range(6)]
+    assert_encodes_like(plain("byte_bpe_50k.json"), *batches, remembered_words=30)
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import Corpus
 from tillroll.llm.ragged import Ragged, bounds_of
 from tillroll.llm.tasks import Batches, Columns, map_batches, text_slices
-from tillroll.llm.tokens import DocumentTokenizer, tokenizer_file
+from tillroll.llm.tokens import REMEMBERED_WORDS, DocumentTokenizer, tokenizer_file
 from tillroll.operators.skew import find_hot_keys
 
 SEQUENCE_TOKENS = 1024
@@ -158,9 +158,12 @@ def padded_length(n_tokens: Column, capacity: int = SEQUENCE_TOKENS) -> Column:
     return F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(capacity)
 
 
-def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def training_pieces(
+    documents: DataFrame, tokenizer_dir: str | None = None, remembered_words: int = REMEMBERED_WORDS
+) -> DataFrame:
     """Pack documents with the byte-level tokenizer. Each piece has a checksum of its `ids`, which come last."""
-    tokenizer = DocumentTokenizer(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=0)
+    path = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    tokenizer = DocumentTokenizer(path, end_id=0, remembered_words=remembered_words)
     return pack_documents(documents, tokenizer).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
     )

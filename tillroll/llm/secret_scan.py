@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tillroll.llm.corpus import Corpus
-from tillroll.llm.tasks import ship_library
+from tillroll.llm.tasks import prepare_workers
 
 BASE_KINDS = ("assign", "access", "hex")
 NOVEL, QUOTED = "novel", "quoted"
@@ -220,7 +220,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _on_suspect_texts(spark: SparkSession, work: Callable[[str], object], result_type: str) -> Column:
     """`work(text)` where any pattern matches, and null elsewhere. One automaton sorts out the many clean texts."""
-    ship_library(spark)
+    prepare_workers(spark)
     patterns = [*(pattern for pattern, _ in _BASE_PATTERNS.values()), _SUSPECT]
     any_pattern = "|".join(patterns).replace("?P<secret>", "?:")
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))

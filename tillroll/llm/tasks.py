@@ -27,13 +27,22 @@ Columns = Sequence
 
 # Working arrays take up to about fifty times the text that they are made from.
 SLICE_BYTES = 1 << 20
+# A batch is held several times over, outside the JVM's heap and in the worker, so Spark's 64 MB are too many for texts.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12_000_000
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 # In a Python worker: the step that it last served, and what that step has asked to keep.
 _kept: dict[uuid.UUID, dict] = {}
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this library, and batches of modest size unless the session has chosen its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, by way of the shared folder. Only the first call does anything."""
     package = Path(__file__).parents[1]
     # A package that is not a folder came as an archive, which Spark has handed out already.
@@ -51,7 +60,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
     """Run `work` on the batches of each partition. The columns that it yields are cast to `schema`."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     wide_offsets = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     target = to_arrow_schema(schema, prefers_large_types=wide_offsets)

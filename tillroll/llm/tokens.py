@@ -27,7 +27,7 @@ from tillroll.llm.tasks import (
 
 # Each batch is checked against all remembered words, so batches are large. Those take about 40 bytes each.
 _BATCH_BYTES = 12 << 20
-_REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 1_200_000
 _WORDS_PER_CALL = 1024
 _PLAIN_WORD = r"^ \pL+$"
 # How vocabularies mark the first and the last token of a word.
@@ -46,26 +46,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class DocumentTokenizer:
     """Encodes whole documents with a file of the `tokenizers` library, and closes each with `end_id`.
 
-    The file is read where the application starts and sent to the executors.
+    The file is read where the application starts and sent to the executors. Each worker keeps the ids of up to
+    `remembered_words` words, which trades memory for time and never changes a result.
 
     Attributes:
         id_type: The narrowest little-endian unsigned type that holds every id.
     """
 
-    def __init__(self, path: str, end_id: int) -> None:
+    def __init__(self, path: str, end_id: int, remembered_words: int = REMEMBERED_WORDS) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
-        self.end_id = end_id
+        self.end_id, self._remembered_words = end_id, remembered_words
         self.n_ids = max(end_id, *_load(self._definition).get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
 
     def tokenize(self, documents: DataFrame) -> DataFrame:
         """For every row, its `doc_id` and its `ids` as binary. A null or empty text gives the end id alone."""
         definition = documents.sparkSession.sparkContext.broadcast(self._definition)
-        end_id, id_type = self.end_id, self.id_type
+        end_id, id_type, memory = self.end_id, self.id_type, self._remembered_words
 
         def encode(batches: Batches) -> Iterator[Columns]:
             kept = kept_between_tasks()
-            encoder = kept["encoder"] = kept.get("encoder") or RememberingEncoder(_load(definition.value), id_type)
+            encoder = kept.get("encoder") or RememberingEncoder(_load(definition.value), id_type, memory)
+            kept["encoder"] = encoder
             for batch in text_slices(batches, slice_bytes=_BATCH_BYTES):
                 ids = encoder.encode(batch["text"].fill_null(""))
                 closed = Ragged(np.insert(ids.values, ids.bounds[1:], end_id), bounds_of(ids.lengths + 1))
@@ -81,7 +83,8 @@ class RememberingEncoder:
     probe of this is given the whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype) -> None:
+    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype, remembered_words: int = REMEMBERED_WORDS) -> None:
+        self._most_words = remembered_words
         self._tokenizer, self._id_type, self.by_words = tokenizer, id_type, True
         self._forget()
         expected = tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -94,7 +97,7 @@ class RememberingEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
-        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 32 * _REMEMBERED_WORDS:
+        if len(self._words) > self._most_words or self._words.nbytes > 32 * self._most_words:
             self._forget()
         sizes = pc.binary_length(texts).to_numpy()
         slices = [self._split(texts[start:end]) for start, end in even_ranges(sizes, 2 * SLICE_BYTES)]
