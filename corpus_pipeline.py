@@ -18,6 +18,7 @@ from tillroll.llm.jaccard_join import drop_near_duplicates
 from tillroll.llm.language_id import LanguageModel, keep_identified
 from tillroll.llm.packing import training_pieces
 from tillroll.llm.secret_scan import redact_secrets
+from tillroll.llm.tokens import REMEMBERED_WORDS
 from tillroll.scratch import materialize_alone
 
 
@@ -49,7 +50,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row and pack it into sequences of 1,024 tokens; one row per piece. A null text is an empty one."""
-    return training_pieces(docs)
+    # The earlier stages have grown the executors' heaps, which leaves the Python workers less room than usual.
+    return training_pieces(docs, remembered_words=REMEMBERED_WORDS // 2)
 
 
 STAGES = [
