@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import patch
@@ -45,12 +46,17 @@ PURCHASES = [
 ]
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path):
-    created = Warehouse(spark, str(tmp_path))
+@pytest.fixture(scope="module")
+def first_state(spark, tmp_path_factory):
+    created = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
     stored = {PRODUCTS: CATALOG, TRANSACTIONS: PURCHASES, USERS: ACCOUNTS}
     created.create(Snapshot(*[frame(spark, spec.schema, rows) for spec, rows in stored.items()]))
-    return created
+    return created.location
+
+
+@pytest.fixture
+def warehouse(spark, first_state, tmp_path):
+    return Warehouse(spark, shutil.copytree(first_state, f"{tmp_path}/warehouse"))
 
 
 def consignment(spark, spec, *rows: tuple) -> Consignment:
