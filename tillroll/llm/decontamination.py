@@ -11,14 +11,16 @@ they are read, so only hits are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import as_column
 from tillroll.functions.identity import text_digest
+from tillroll.functions.measures import record
 from tillroll.llm.corpus import Corpus
 from tillroll.llm.sieve import Sieve, drop_listed
 from tillroll.operators.skew import attach
@@ -115,9 +117,9 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     doc_at, item_at = F.col("doc_at"), F.col("item_at")
     alignments = windows.groupBy("doc_id", "item_id", (doc_at - item_at).alias("diagonal"))
     return alignments.agg(
-        F.min(doc_at + F.col("offset")).alias("start_word"),
-        F.max(doc_at + F.col("offset") + F.col("width")).alias("end_word"),
-        F.min(item_at + F.col("offset")).alias("item_start_word"),
+        F.min(doc_at + F.col("first")).alias("start_word"),
+        F.max(doc_at + F.col("last") + F.col("width")).alias("end_word"),
+        F.min(item_at + F.col("first")).alias("item_start_word"),
         F.min("substitutions").alias("substitutions"),
     ).drop("diagonal")
 
@@ -180,22 +182,35 @@ def _around(seeded: DataFrame, side: str, reach: range) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, reach: range, seeds: SpacedSeeds) -> DataFrame:
-    """The windows, each at an `offset` from its seed, that lie within both texts and differ in few enough words."""
-    shift, width = F.col("shift"), F.col("width")
-    agreeing = sum(
-        F.when(F.col("doc_context")[at] == F.col("item_context")[at], F.lit(1 << at).cast("long")).otherwise(0)
-        for at in range(len(reach))
-    )
-    in_window = F.call_function("shiftright", F.col("agreeing"), shift).bitwiseAND((1 << seeds.window) - 1)
-    windows = (
-        pairs.withColumn("agreeing", agreeing)
-        .withColumn("shift", F.explode(F.lit(list(range(1 - reach.start)))))
-        .withColumn("substitutions", width - F.bit_count(in_window))
-        .where(F.col("substitutions") * seeds.window <= width * seeds.substitutions)
-    )
-    for context in ("doc_context", "item_context"):
-        windows = windows.where(F.get(context, shift).isNotNull() & F.get(context, shift + width - 1).isNotNull())
-    return windows.select("doc_id", "doc_at", "phrase", "width", "substitutions", (shift + reach.start).alias("offset"))
+    """The pairs that have a window within both texts with few enough different words.
+
+    The `first` and `last` such window start that far from the seed, and the best has so many `substitutions`.
+    """
+    width = F.col("width")
+
+    def bits(holds: Callable[[Column], Column]) -> Column:
+        is_same = (F.col("doc_context")[at] == F.col("item_context")[at] for at in range(len(reach)))
+        return sum(F.when(holds(same), F.lit(1 << at).cast("long")).otherwise(0) for at, same in enumerate(is_same))
+
+    def in_window(name: str, offset: int) -> Column:
+        return F.bit_count(F.shiftright(name, offset - reach.start).bitwiseAND(F.col("window_bits")))
+
+    window_bits = F.call_function("shiftleft", F.lit(1).cast("long"), width) - 1
+    marked = pairs.withColumns({"agreeing": bits(as_column), "present": bits(F.isnotnull), "window_bits": window_bits})
+    offsets, substitutions = [], []
+    for offset in range(reach.start, 1):
+        differing = width - in_window("agreeing", offset)
+        overlaps = (in_window("present", offset) == width) & (differing * seeds.window <= width * seeds.substitutions)
+        offsets.append(F.when(overlaps, offset))
+        substitutions.append(F.when(overlaps, differing))
+    found = {
+        "first": F.array_min(F.array(*offsets)),
+        "last": F.array_max(F.array(*offsets)),
+        "substitutions": F.array_min(F.array(*substitutions)),
+    }
+    # The filter stays above `inline`, instead of moving into the join with a copy of every comparison for each use.
+    windows = marked.select("doc_id", "doc_at", "phrase", "width", F.inline(F.array(record(**found))))
+    return windows.where(F.isnotnull("first"))
 
 
 def _word_at(offset: int) -> Column:
