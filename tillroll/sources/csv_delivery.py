@@ -24,6 +24,7 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 READ_OPTIONS = {**CSV_OPTIONS, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 
 ROWS_PER_FILE = 1_000_000
+_LINES_PER_STRETCH = 20_000
 
 log = logging.getLogger(__name__)
 
@@ -102,7 +103,7 @@ class CsvDelivery:
         split = without_headers(records).withColumn("fields", fields)
         values = split.withColumns({name: unquote(F.get("fields", at)) for at, name in enumerate(columns)})
         cells = [F.nullif(name, F.lit("")).alias(name) for name in spec.columns]
-        return values.select(F.col(LINE_NO).cast("long"), *cells)
+        return materialize(values.select(F.col(LINE_NO).cast("long"), *cells))
 
     def _path(self, spec: TableSpec) -> str:
         return f"{self.location}/{spec.name}.csv"
@@ -128,7 +129,9 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line_text"),
     )
-    return join_records(_number_in_file_order(lines))
+    # Many short stretches are dealt to the tasks more evenly than a few whole splits.
+    stretch = F.struct("split", F.floor(F.col(LINE_NO) / _LINES_PER_STRETCH))
+    return join_records(_number_in_file_order(lines).withColumn("split", stretch))
 
 
 def _file_path() -> Column:
