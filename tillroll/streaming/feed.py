@@ -8,8 +8,6 @@ from dataclasses import dataclass
 from functools import partial
 from threading import Lock
 
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -110,14 +108,14 @@ class Feed:
             yield
 
 
-def batch_number() -> Column:
-    """The number of the micro-batch that a row of a stream is in. Spark tells its tasks, but has no function for it."""
+def batch_token(spark: SparkSession) -> Column:
+    """A number that all rows of a micro-batch share, and that no other batch has.
 
-    @F.arrow_udf("bigint")
-    def number(rows: pa.Array) -> pa.Array:
-        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
-
-    return number.asNondeterministic()(F.lit(True))
+    It is drawn in a subquery, which Spark runs once for each batch and hands to all its tasks, repeated ones
+    included. A batch that is offered again after a stop draws anew, but also starts again from the state before it.
+    """
+    drawn = F.xxhash64(F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")))
+    return spark.range(1, numPartitions=1).select(drawn).scalar()
 
 
 def replay(rows: DataFrame, arrivals: int = 3) -> Iterator[Feed]:

@@ -14,7 +14,7 @@ from tillroll.sources.data_folder import DataFolder
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.table import Table
 from tillroll.specs import LINE_NO, TRANSACTIONS
-from tillroll.streaming.feed import Batch, Feed, batch_number, replay
+from tillroll.streaming.feed import Batch, Feed, batch_token, replay
 
 
 def start_distinct_ingest(feed: Feed, records: Table, rejects: Table) -> StreamingQuery:
@@ -28,7 +28,7 @@ def start_distinct_ingest(feed: Feed, records: Table, rejects: Table) -> Streami
     new_rows = (
         inspect_cells(feed.read(TRANSACTIONS.delivery_schema), TRANSACTIONS)
         .select(*TRANSACTIONS.columns, F.when(is_incomplete, F.struct(as_delivered(TRANSACTIONS))).alias("rejected"))
-        .withColumn("batch", batch_number())
+        .withColumn("batch", batch_token(feed.spark))
         .groupBy(*TRANSACTIONS.columns, "rejected")
         .agg((F.min("batch") == F.max("batch")).alias("is_new"))
         .where("is_new")
