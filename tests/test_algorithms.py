@@ -15,8 +15,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, query, settings, tuples
-from tillroll.operators import itemsets
+from tests.support import assert_same_rows, frame, plan_of, query, settings, tuples
+from tillroll.operators import itemsets, random_walk
 from tillroll.operators.components import connected_components
 from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.near_matches import best_neighbours, one_edit_matches, patterns_of
@@ -171,6 +171,26 @@ def test_long_run_shares_are_as_close_as_asked(spark, tolerance):
     assert {(graph, node): score for graph, node, score in found} == pytest.approx(solved_shares(edges), rel=tolerance)
 
 
+def test_a_walk_moves_no_edge_twice_and_splits_a_hub(spark, without_broadcast):
+    spokes, advance, seen = 6000, random_walk._advance, []
+    outward = spark.range(1, spokes + 1).selectExpr("'star' AS graph", "0L AS source", "id AS target", "1 AS weight")
+
+    def watch(edges, visits):
+        seen.append((edges.where("node = 0").select("lane").distinct().count(), edges))
+        plan = plan_of(advance(edges, visits)).splitlines()
+        above_edges = ["".join(plan[at - 2 : at]) for at, line in enumerate(plan) if "InMemoryTableScan" in line]
+        assert above_edges and all("SortMergeJoin" in steps and "Exchange" not in steps for steps in above_edges)
+        return advance(edges, visits)
+
+    with patch.object(random_walk, "_advance", watch):
+        scores = {node: score for _, node, score in tuples(long_run_shares(outward))}
+    all_visits = 1 + spokes + 0.85
+    expected = {0: 1 / all_visits} | dict.fromkeys(range(1, spokes + 1), (1 + 0.85 / spokes) / all_visits)
+    assert scores == pytest.approx(expected, rel=1e-9)
+    lanes, edges = seen[0]
+    assert lanes > 8 and not edges.storageLevel.useDisk
+
+
 @pytest.mark.parametrize("folder", ["medium", "awkward"])
 def test_brand_preference_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -8,17 +8,25 @@ more than `e` in a step, every node is within the fraction `e` of its limit.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import attach, remembering_hot_keys, with_group_totals
+from tillroll.operators.sizing import estimated_bytes, shuffle_partitions
+from tillroll.operators.skew import find_hot_keys, with_group_totals
 from tillroll.scratch import iterate, materialize
 
+_NODE = ["graph", "node"]
+_LANE = [*_NODE, "lane"]
 # Steps between two writes of the state. More of them save writes but lengthen the plan.
 _STEPS_PER_PASS = 5
+_EDGE_BYTES_PER_PARTITION = 8 * 1024**2
 
 
-@remembering_hot_keys()
 def long_run_shares(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The `score` of each `graph` and `node`: its long-run share of a random walk's time.
 
@@ -26,28 +34,50 @@ def long_run_shares(edges: DataFrame, damping: float = 0.85, tolerance: float =
     walk follows an edge chosen by weight; otherwise, and from dead ends, it jumps to any node of its
     graph. Scores are within the fraction `tolerance` of their limits.
 
-    Each step is a join and an aggregate over all graphs, so no task ever holds a graph or a hub's edges.
+    The edges are partitioned once. A step sends each node's visits to them and sums what arrives, over all
+    graphs together, so no task ever holds a graph or a hub's edges.
     """
-    key = ["graph", "node"]
-    edges = with_group_totals(edges.withColumnRenamed("source", "node"), key, leaving=F.sum("weight"))
-    edges = edges.select(*key, "target", (damping * F.col("weight") / F.col("leaving")).alias("chance"))
+    edges = with_group_totals(edges.withColumnRenamed("source", "node"), _NODE, leaving=F.sum("weight"))
+    edges = edges.select(*_NODE, "target", (damping * F.col("weight") / F.col("leaving")).alias("chance"))
     nodes = edges.select("graph", F.explode(F.array("node", "target")).alias("node")).distinct()
     # A loop without a chance carries each node, and its visits so far, through a step.
-    is_loop = F.col("chance").isNull()
     edges = materialize(edges.unionByName(nodes.withColumn("target", F.col("node")), allowMissingColumns=True))
 
-    def advance(visits: DataFrame) -> DataFrame:
-        arrived = F.sum(F.when(is_loop, 1.0).otherwise(F.col("visits") * F.col("chance")))
-        change = F.abs(arrived - F.max(F.when(is_loop, F.col("visits"))))
-        for _ in range(_STEPS_PER_PASS):
-            by_target = attach(edges, visits, key).groupBy("graph", F.col("target").alias("node"))
-            visits = by_target.agg(arrived.alias("visits"), change.alias("change"))
-        return visits
-
     def has_settled(visits: DataFrame) -> bool:
         # Scaling to 1 can double the error, since the sum is as uncertain as each node.
         return visits.where(F.col("change") > tolerance / (2 + tolerance)).isEmpty()
 
-    start = edges.where(is_loop).select(*key, F.lit(1 / (1 - damping)).alias("visits"), F.lit(1.0).alias("change"))
-    visits = with_group_totals(iterate(start, advance, has_settled), ["graph"], all_visits=F.sum("visits"))
-    return visits.select(*key, (F.col("visits") / F.col("all_visits")).alias("score"))
+    with _partitioned(edges) as edges:
+        start = edges.where(F.isnull("chance")).select(*_NODE, "lanes")
+        start = start.withColumns({"visits": F.lit(1 / (1 - damping)), "change": F.lit(1.0)})
+        visits = iterate(start, partial(_advance, edges), has_settled)
+    visits = with_group_totals(visits, ["graph"], all_visits=F.sum("visits"))
+    return visits.select(*_NODE, (F.col("visits") / F.col("all_visits")).alias("score"))
+
+
+@contextmanager
+def _partitioned(edges: DataFrame) -> Iterator[DataFrame]:
+    """Keep written edges sorted on the executors, those of a hub dealt into `lanes`. A lost part is read again."""
+    partitions = min(shuffle_partitions(edges.sparkSession), 2 + estimated_bytes(edges) // _EDGE_BYTES_PER_PARTITION)
+    hubs, lanes, columns = find_hot_keys(edges, _NODE), F.lit(1), edges.columns
+    if hubs is not None:
+        edges, lanes = edges.join(hubs, F.xxhash64(*_NODE) == F.col("_key_hash"), "left"), F.coalesce("_lanes", lanes)
+    dealt = edges.select(*columns, lanes.alias("lanes"), F.pmod(F.hash("target"), lanes).alias("lane"))
+    kept = dealt.repartition(partitions, *_LANE).sortWithinPartitions(_LANE).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Spark relies on the partitioning of a cache only once that is filled.
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def _advance(edges: DataFrame, visits: DataFrame) -> DataFrame:
+    is_loop = F.isnull("chance")
+    arrived = F.sum(F.when(is_loop, 1.0).otherwise(F.col("visits") * F.col("chance")))
+    before, lanes = (F.max(F.when(is_loop, F.col(name))) for name in ("visits", "lanes"))
+    for _ in range(_STEPS_PER_PASS):
+        sent = visits.select(*_NODE, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), "visits")
+        by_target = edges.hint("merge").join(sent, _LANE).groupBy("graph", F.col("target").alias("node"))
+        visits = by_target.agg(lanes.alias("lanes"), arrived.alias("visits"), F.abs(arrived - before).alias("change"))
+    return visits
