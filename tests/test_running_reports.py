@@ -21,7 +21,8 @@ from tests.support import (
 )
 from tests.test_merging import delivery_of, lines
 from tillroll.plans.merging.history import apply_transaction_delivery, monthly_brand_sales
-from tillroll.plans.merging.warehouse import SUMMARY, Consignment, Warehouse
+from tillroll.plans.merging.purge import purge_warehouse
+from tillroll.plans.merging.warehouse import ERASED, SUMMARY, Consignment, Warehouse
 from tillroll.plans.reports.publishing import HEADLINE_REPORTS, Snapshot
 from tillroll.plans.reports.totals import Totals
 from tillroll.sources import tally
@@ -133,6 +134,40 @@ def test_a_stop_at_any_table_counts_nothing_twice_and_spares_the_published_files
     assert not any(folder in file for folder in warehouse.superseded_folders(0) for file in published)
 
 
+def test_an_erasure_opens_its_own_months_and_bars_the_account_from_later_deliveries(spark, warehouse):
+    accounts = frame(spark, "user_id string", [("ann",), ("ann",), (None,), ("nobody",)])
+    with recording_reads() as opened:
+        assert warehouse.erase(accounts)
+    assert {month[:7] for month in opened[f"{warehouse.location}/transactions"]} == {"2024-01", "2024-02"}
+    shown = warehouse.reports().select("report", "label", "total_sales", "users_in_table", "distinct_users")
+    assert_same_rows(shown, [("brand_scorecard", "ROJO", 5.0, 0, 1), ("brand_scorecard", "ZESTY", None, 0, 1)])
+    assert not warehouse.erase(accounts) and not warehouse.erase(accounts.where("user_id IS NULL"))
+
+    scans = [(f"late {user}", "2024-06-05", "2024-06-05", None, user, 1, "1", "4") for user in (" ann ", "bob", None)]
+    signed_up_again = consignment(spark, USERS, ACCOUNTS[0]).rows
+    warehouse.apply(Consignment({**consignment(spark, TRANSACTIONS, *scans).rows, **signed_up_again}))
+    state = warehouse.read()
+    assert_same_rows(state["transactions"].select("user_id"), [("bob",)] * 3 + [("eve",), (None,)])
+    assert state["users"].isEmpty() and state["transactions"].columns[:8] == TRANSACTIONS.columns
+    assert_equal_to_a_rebuild(warehouse)
+
+
+def test_a_stopped_purge_is_unseen_until_it_is_finished(spark, warehouse):
+    for name in (ERASED, "transactions", "users", "totals/figures"):
+        with stopping_at_commit(warehouse.table(name), after=True), pytest.raises(Stopped):
+            purge_warehouse(warehouse, min_age=41)
+        assert warehouse.read()["transactions"].count() == len(PURCHASES)
+    with pytest.raises(RuntimeError, match="half applied"):
+        warehouse.apply(consignment(spark, USERS, ACCOUNTS[0]))
+    for _ in range(2):
+        assert tuples(purge_warehouse(warehouse, min_age=41).where("purged")) == [("ann", True, 0, 1, 0, 2, 7.0)]
+    assert len(warehouse.applied) == warehouse.table(ERASED).read().count() == 1
+    assert_same_rows(warehouse.read()["transactions"].select("receipt_id"), [("r3",), ("r4",), ("r5",)])
+    ann = frame(spark, "user_id string", [("ann",)])
+    assert IndexedHistory.open(warehouse.table("transactions")).parts_with(ann) == []
+    assert_equal_to_a_rebuild(warehouse)
+
+
 def test_deliveries_that_differ_only_in_broken_lines_both_reach_the_rejects(spark, warehouse):
     # Made-up files whose only record has an open quote.
     for text in ('"first', '"second'):

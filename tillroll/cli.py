@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tillroll.jobs import all_jobs
 from tillroll.plans.loading.screening import InvalidDelivery
 from tillroll.plans.loading.store import Store
-from tillroll.plans.merging.purge import MINIMUM_AGE, purge_store
+from tillroll.plans.merging.purge import MINIMUM_AGE, purge_store, purge_warehouse
 from tillroll.plans.merging.warehouse import Consignment, Warehouse
 from tillroll.plans.reports.publishing import digest, export_all, publish_all
 from tillroll.plans.reports.self_service import run_sql
@@ -77,7 +77,10 @@ def _deliver(arguments: argparse.Namespace) -> DataFrame:
 
 
 def _purge(arguments: argparse.Namespace) -> DataFrame:
-    return purge_store(build_session(), arguments.store, arguments.min_age).where("purged")
+    warehouse = Warehouse(build_session(), arguments.store)
+    if warehouse.exists():
+        return purge_warehouse(warehouse, arguments.min_age).where("purged")
+    return purge_store(warehouse.spark, arguments.store, arguments.min_age).where("purged")
 
 
 def _report(arguments: argparse.Namespace) -> DataFrame:
@@ -136,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     deliver.set_defaults(command=_deliver)
 
     purge = commands.add_parser("purge", parents=[output], help="delete the accounts opened or used under age")
-    purge.add_argument("store")
+    purge.add_argument("store", help="a store, or a warehouse whose reports are then corrected too")
     purge.add_argument("--min-age", type=int, default=MINIMUM_AGE)
     purge.set_defaults(command=_purge)
 

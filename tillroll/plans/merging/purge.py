@@ -1,4 +1,4 @@
-"""Deleting the accounts of children from a store, with all that they scanned.
+"""Deleting the accounts of children from a store or a warehouse, with all that they scanned.
 
 The proof that an account was used too young lies in the very lines that are deleted. So the verdicts are saved
 first, and the two tables are rewritten from those. A purge that is stopped is finished from the same verdicts.
@@ -16,6 +16,7 @@ from tillroll.functions.measures import as_double, or_zero
 from tillroll.jobs import job
 from tillroll.operators.skew import attach
 from tillroll.plans.loading.store import Store
+from tillroll.plans.merging.warehouse import Warehouse
 from tillroll.scratch import materialize, scratch_folder, scratch_scope
 from tillroll.session import run_together
 from tillroll.sources.data_folder import DataFolder
@@ -108,6 +109,20 @@ def purge_store(spark: SparkSession, location: str, min_age: int = MINIMUM_AGE)
     return purge.audit.read()
 
 
+@scratch_scope()
+def purge_warehouse(warehouse: Warehouse, min_age: int = MINIMUM_AGE) -> DataFrame:
+    """Purge a warehouse, correct its summary and reports, and return the audit of what went.
+
+    The verdicts come from the published state, which a stop leaves as it was, so purging again finishes the work.
+    """
+    state, audit = warehouse.read(), warehouse.table("purges")
+    verdicts = materialize(purge_verdicts(state[USERS.name], state[TRANSACTIONS.name], min_age))
+    if not audit.exists() or not verdicts.where("purged").isEmpty():
+        audit.replace(verdicts, notes={"min_age": min_age, "delivery_no": len(warehouse.applied)})
+        warehouse.erase(verdicts.where("purged"))
+    return audit.read()
+
+
 @job
 def purge_underage_accounts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Delete the accounts opened or used under the age of 13 from a copy of the store, and audit what was removed.
@@ -127,3 +142,12 @@ def purge_underage_accounts(spark: SparkSession, data_dir: str, work_dir: str |
     if versions != [store.table(spec).version for spec in _ACCOUNT_COLUMNS]:
         raise RuntimeError("A purged store was changed by purging it again")
     return audit
+
+
+@job
+def purged_headline_reports(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Erase the under-age accounts from a warehouse of the stored tables, and return its corrected reports whole."""
+    warehouse = Warehouse(spark, work_dir or scratch_folder(spark))
+    warehouse.create(DataFolder(spark, data_dir))
+    purge_warehouse(warehouse)
+    return warehouse.reports()

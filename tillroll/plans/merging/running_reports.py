@@ -80,6 +80,11 @@ def corrections(history: IndexedHistory, delivered: DataFrame, users: Revision,
     ]
 
 
+def retraction(lines: DataFrame, users: DataFrame, products: DataFrame) -> Snapshot:
+    """The correction for stored lines that go without any others taking their place."""
+    return _beside(lines.select(*TRANSACTIONS.columns, _weight(-1)), users, products)
+
+
 @dataclass(frozen=True)
 class RunningReports:
     """The stored totals behind the reports.

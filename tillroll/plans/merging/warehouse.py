@@ -6,28 +6,31 @@ written only after all of them have taken the delivery. A stop in between leaves
 and the next start finishes what is missing.
 
 After the first state, nothing is computed from the whole history. The summary and the reports are corrected for
-the lines that a delivery affects, which the history's index finds.
+the lines that a delivery affects, which the history's index finds. Erasing accounts leads to a new state in the
+same way, and counts as one more consignment.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.functions.cells import null_if_missing, trim_padding
 from tillroll.functions.measures import as_double
 from tillroll.jobs import job
 from tillroll.operators import union_all
 from tillroll.operators.date_order import date_order_votes, with_iso_times
+from tillroll.operators.skew import attach
 from tillroll.plans.loading.screening import broken_lines, sound_rows, split_csv_lines
 from tillroll.plans.merging import history
 from tillroll.plans.merging.dimensions import apply_product_delivery, apply_user_delivery
 from tillroll.plans.merging.ledger import Delivery, fingerprint
-from tillroll.plans.merging.running_reports import INDEXED_COLUMNS, Revision, RunningReports, corrections
+from tillroll.plans.merging.running_reports import INDEXED_COLUMNS, Revision, RunningReports, corrections, retraction
 from tillroll.plans.reports.publishing import HEADLINE_REPORTS, Snapshot, Tables, stacked
 from tillroll.scratch import materialize, scratch_folder, scratch_scope
 from tillroll.session import run_together
@@ -38,12 +41,14 @@ from tillroll.sources.table import Notes, Table, month_partition
 from tillroll.specs import PRODUCTS, TABLES, TRANSACTIONS, USERS, TableSpec
 
 SUMMARY = "monthly_brand_sales"
+ERASED = "erased_accounts"
 
 _MERGES = {
     PRODUCTS: apply_product_delivery,
     TRANSACTIONS: history.apply_transaction_delivery,
     USERS: apply_user_delivery,
 }
+_ACCOUNT_COLUMNS = {TRANSACTIONS: "user_id", USERS: "id"}
 _MEMBERS = (*(spec.name for spec in TABLES), SUMMARY, *(report.name.lower() for report in HEADLINE_REPORTS))
 
 
@@ -98,6 +103,10 @@ class Warehouse:
         """The ids of the consignments that readers see, oldest first."""
         return self.table("states").notes().get("applied", [])
 
+    def exists(self) -> bool:
+        """Whether a first state has been published."""
+        return self.table("states").exists()
+
     def table(self, name: str) -> Table:
         """One of the warehouse's tables. Unlike `read`, this may show a consignment that is only half applied."""
         return Table(self.spark, f"{self.location}/{name}")
@@ -127,7 +136,7 @@ class Warehouse:
     @scratch_scope()
     def create(self, stored: Tables) -> None:
         """Make a copy of typed tables the first state, unless the warehouse has one already."""
-        if self.table("states").exists():
+        if self.exists():
             return
         summary = history.monthly_brand_sales(stored.transactions, stored.products)
         steps = [
@@ -147,31 +156,72 @@ class Warehouse:
             return False
         self.merge_tables(consignment)
         state = self._state()
-        changes = self._corrections(consignment, state)
-        steps = [
-            lambda: self._save_reports(self._totals(state).corrected(changes)),
-            partial(self._refresh_summary, consignment, changes),
-        ]
-        totals, _ = run_together(self.spark, steps)
-        self._publish([*self.applied, consignment.id], totals)
+        self._advance(consignment.id, state, self._corrections(consignment, state))
+        return True
+
+    @scratch_scope()
+    def erase(self, accounts: DataFrame) -> bool:
+        """Delete each `user_id` of `accounts` with all its lines, and leave its rows out of every later delivery.
+
+        Only the months in which these accounts scanned are read and rewritten, and the reports lose just their
+        lines. After a stop, offer the same accounts again. Returns False if there are none, or if this very erasure
+        is done. Reject tables are not searched, and earlier states stay until their folders are cleared.
+        """
+        accounts = materialize(accounts.select(F.col("user_id").cast("string")).dropna().distinct())
+        erasure = Delivery(accounts, USERS, f"erasure:{fingerprint(accounts)}")
+        if erasure.id in self.applied or accounts.isEmpty():
+            return False
+        self._begin(erasure.id)
+        state = self._state()
+        before = {spec: self.table(spec.name).read(version=state["versions"][spec.name]) for spec in (USERS, PRODUCTS)}
+        stored, users = self._history(state), self.table(USERS.name)
+        leaving = materialize(stored.lines_with(accounts))
+        erasure.reject(accounts, self.table(ERASED))
+        if not erasure.is_in(stored.table):
+            stored.exchange(leaving, leaving.where(F.lit(False)), erasure.entry_for(stored.table), by="user_id")
+        if not erasure.is_in(users):
+            staying = attach(before[USERS], accounts.toDF("id"), "id", "left_anti")
+            users.replace(staying, notes=erasure.entry_for(users))
+        self._advance(erasure.id, state, [retraction(leaving, before[USERS], before[PRODUCTS])])
         return True
 
     def merge_tables(self, consignment: Consignment) -> None:
         """The first half of `apply`, which readers do not see. No other consignment is taken until it is finished."""
-        if not self.table("states").exists():
-            raise FileNotFoundError(f"No warehouse has been created at {self.location}")
-        begun = self.table("begun").notes().get("id")
-        if begun not in (None, consignment.id, *self.applied):
-            raise RuntimeError(f"The consignment {begun} is half applied. Offer it again before any other.")
-        self._note("begun", {"id": consignment.id})
+        self._begin(consignment.id)
         steps = []
         for spec, delivery in consignment.deliveries.items():
-            steps.append(partial(_MERGES[spec], self.table(spec.name), delivery, self.table(f"rejects/{spec.name}")))
+            rejects = self.table(f"rejects/{spec.name}")
+            steps.append(partial(_MERGES[spec], self.table(spec.name), self._without_erased(delivery), rejects))
         for spec, lines in consignment.broken.items():
             rejected_lines = self.table(f"rejects/{spec.name}_lines")
             steps.append(partial(Delivery(lines, spec, consignment.id).reject, lines, rejected_lines))
         run_together(self.spark, steps)
 
+    def _begin(self, change_id: str) -> None:
+        if not self.exists():
+            raise FileNotFoundError(f"No warehouse has been created at {self.location}")
+        begun = self.table("begun").notes().get("id")
+        if begun not in (None, change_id, *self.applied):
+            raise RuntimeError(f"The consignment {begun} is half applied. Offer it again before any other.")
+        self._note("begun", {"id": change_id})
+
+    def _without_erased(self, delivery: Delivery) -> Delivery:
+        erased, column = self.table(ERASED), _ACCOUNT_COLUMNS.get(delivery.spec)
+        if column is None or not erased.exists():
+            return delivery
+        named = delivery.rows.withColumn("_account", null_if_missing(trim_padding(column)))
+        admitted = attach(named, erased.read().select(F.col("user_id").alias("_account")), "_account", "left_anti")
+        return replace(delivery, rows=materialize(admitted.select(delivery.rows.columns)))
+
+    def _advance(self, change_id: str, state: Notes, changes: list[Snapshot]) -> None:
+        """Correct the reports and the summary of a state, and publish them with the tables as they are now."""
+        steps = [
+            lambda: self._save_reports(self._totals(state).corrected(changes)),
+            partial(self._refresh_summary, change_id, changes),
+        ]
+        totals, _ = run_together(self.spark, steps)
+        self._publish([*self.applied, change_id], totals)
+
     def _corrections(self, consignment: Consignment, state: Notes) -> list[Snapshot]:
         """What lies between a published state and the tables into which the consignment has been merged."""
 
@@ -186,11 +236,11 @@ class Warehouse:
             delivered = delivered.where(F.col("delivery_id") == consignment.id)
         return corrections(stored, delivered, revision(USERS), revision(PRODUCTS))
 
-    def _refresh_summary(self, consignment: Consignment, changes: list[Snapshot]) -> None:
+    def _refresh_summary(self, change_id: str, changes: list[Snapshot]) -> None:
         summary = self.table(SUMMARY)
-        if summary.notes().get("consignment") != consignment.id:
+        if summary.notes().get("consignment") != change_id:
             sales = union_all(history.monthly_brand_sales(own.transactions, own.products) for own in changes)
-            history.add_to_summary(summary, sales, {"consignment": consignment.id})
+            history.add_to_summary(summary, sales, {"consignment": change_id})
 
     def _save_reports(self, totals: RunningReports) -> RunningReports:
         steps = [partial(self.table(report.name.lower()).replace, rows) for report, rows in totals.results().items()]

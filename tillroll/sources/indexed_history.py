@@ -95,14 +95,15 @@ class IndexedHistory:
         segments = set(self.table.segments(self.version)) - set(self.table.segments(earlier.version))
         return self.table.read_segments(sorted(segments), self.table.read((), self.version).schema)
 
-    def exchange(self, leaving: DataFrame, entering: DataFrame, notes: Notes) -> None:
-        """Take out all lines of some receipts and put others in, in one commit. Both must be cheap to read.
+    def exchange(self, leaving: DataFrame, entering: DataFrame, notes: Notes, by: str = RECEIPT) -> None:
+        """Take out all lines with some values of `by` and put others in, in one commit. Both must be cheap to read.
 
         Only parts that lose lines are rewritten. Everywhere else, new files are laid beside the old ones.
         """
         part, columns = _part_of_line(self._notes["slices"]), self._notes["index"]["columns"]
-        losing, receipts = set(_listed(leaving, part)), leaving.select(RECEIPT).distinct()
-        staying = attach(self.table.read(losing, self.version), receipts, RECEIPT, "left_anti")
+        losing, keys = set(_listed(leaving, part)), leaving.select(by).distinct()
+        stored = self.table.read(losing, self.version)
+        staying = attach(stored, keys, by, "left_anti").select(stored.columns)
         written = staying.unionByName(entering, allowMissingColumns=True)
         moves = _index_entries(leaving, columns, -1).union(_index_entries(entering, columns, 1))
         steps = [partial(self.table.stage, written, part), partial(self.index.add, moves)]
