@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from unittest.mock import patch
 
 import pytest
@@ -147,5 +147,30 @@ def test_conversations_of_a_hundred_thousand_turns(spark):
     )
 
 
+@pytest.mark.parametrize("section_turns", [1, 3])
+def test_conversations_may_part_and_end_anywhere_in_a_section(spark, without_broadcast, section_turns):
+    dice, chats = random.Random(section_turns), [[]]
+    for _ in range(300):
+        opening = dice.choice(chats)[: dice.randint(0, 20)]
+        chats.append(opening + dice.choices(["a", "b c", ""], k=dice.randint(0, 7)))
+    dice.shuffle(chats)
+    rows = [(at - 100, turn, "user", text) for at, chat in enumerate(chats) for turn, text in enumerate(chat)]
+    trie = build_prefix_trie(documents(spark, rows, TURNS), section_turns=section_turns)
+    assert_same_rows(with_ending_digests(trie), brute_force(in_order(rows)))
+
+
+def test_a_conversation_with_half_of_all_rows_is_numbered_by_many_tasks(spark):
+    conv_id = F.when(F.col("id") % 2 == 0, -1).otherwise(F.floor(F.col("id") / 10))
+    turn = F.when(F.col("id") % 8 < 2, F.floor(F.col("id") / 50))
+    text = F.coalesce((turn + F.col("id") % 3).cast("string"), F.lit("a repeated row"))
+    turns = spark.range(240_000).select(conv_id, turn, F.lit("user"), text).toDF("conv_id", "turn", "role", "text")
+    with support.settings(spark, MANY_RANGES):
+        found = tuples(numbered_turns(turns).select("*", F.spark_partition_id()))
+    chats = in_order(tuples(turns))
+    expected = [(key, depth, *said) for key, own in chats.items() for depth, said in enumerate(own, 1)]
+    assert sorted(row[:-1] for row in found) == sorted(expected)
+    assert max(Counter(row[-1] for row in found if row[0] == -1).values()) < 40_000
+
+
 def test_an_empty_table(spark):
     assert with_ending_digests(build_prefix_trie(documents(spark, [], TURNS))).collect() == []

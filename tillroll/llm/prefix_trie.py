@@ -8,7 +8,8 @@ merge of two components is a branching node.
 The sorted paths are cut into ranges, and each range builds its own forest. Only the nodes above its first
 and its last path can reach into another range. All others are finished on the spot, and are contracted into
 the totals of those few open nodes. The contracted forests of neighbouring ranges are then merged in the same
-way, a bounded number at a time, until one is left. No task ever sees all children of a node.
+way, a bounded number at a time, until one is left. No task ever sees all children of a node, and none
+sees all turns of a long conversation: its path is cut into sections, which `trie_sections` stitches together.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import accumulate, batched, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -24,15 +26,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.tasks import Batches, Columns, map_batches
+from tillroll.llm.trie_sections import BELOW, DIGEST_BYTES, stitch
 from tillroll.operators import union_all
-from tillroll.operators.skew import attach
+from tillroll.operators.ranking import with_running_totals
+from tillroll.operators.sizing import shuffle_partitions
+from tillroll.operators.skew import attach, find_hot_keys
 from tillroll.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_DIGEST_BYTES = 16
 _ROWS_AT_A_TIME = 8192
 _IDS_PER_LIST_BITS = 12
-_TOTALS = ("conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
+_TURN_ORDER = ("turn", "role", "text")
+_TOTALS = ("conv_id", "n_convs", *BELOW)
 _CARRIED = ("path", "words", *_TOTALS, "was_open")
 # A forest holds finished nodes, which have a `depth`, and open ones, which have a `path` and a `place` in their range.
 # A finished node stands for a chain: itself and the nodes with a single child above it, each with an entry in `saved`.
@@ -60,15 +65,22 @@ def numbered_turns(turns: DataFrame) -> DataFrame:
     """`conv_id`, `role` and `text` of every turn, with its `depth` from 1. A node's last turn has its id and depth.
 
     Turns go by `turn`, null first, then by role and text. A null role or text is empty, and a repeated row is
-    one more turn. Rows without a `conv_id` belong to no conversation.
+    one more turn. Rows without a `conv_id` belong to no conversation. A conversation that would overfill a
+    partition is numbered by many tasks.
     """
     filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     turns = turns.where(F.isnotnull("conv_id")).select(F.col("conv_id").cast("long"), "turn", *filled)
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "role", "text")
-    return turns.select("conv_id", F.row_number().over(in_order).cast("long").alias("depth"), "role", "text")
+    hot = find_hot_keys(turns, ["conv_id"])
+    if hot is None:
+        return _numbered_together(turns)
+    is_hot = F.xxhash64("conv_id") == F.col("_key_hash")
+    ordinary, crowded = (turns.join(hot, is_hot, how) for how in ("left_anti", "left_semi"))
+    return _numbered_together(ordinary).union(_numbered_in_ranges(crowded))
 
 
-def build_prefix_trie(turns: DataFrame, turnless: DataFrame | None = None, fan_in: int = 64) -> PrefixTrie:
+def build_prefix_trie(
+    turns: DataFrame, turnless: DataFrame | None = None, fan_in: int = 64, section_turns: int = 1024
+) -> PrefixTrie:
     """One node for each distinct beginning of the conversations in `turns`, read as `numbered_turns` does.
 
     A node's members are the conversations that begin with it. It has
@@ -82,34 +94,24 @@ def build_prefix_trie(turns: DataFrame, turnless: DataFrame | None = None, fan_i
     | `saved_tokens` | The words of each last turn in its subtree, once for every member but the first. |
     | `key` | What `endings` know it by; null only where no conversation ends. |
 
-    Other columns are ignored, and a table without conversations has no nodes, not even a root. Texts may have
-    any length: after the turns are put in order, a conversation travels as one row of 20 bytes a turn.
+    Other columns are ignored, and a table without conversations has no nodes, not even a root. Texts and
+    conversations may have any length: after they are put in order, turns travel in sections, at 20 bytes each.
 
     Args:
         turnless: The `conv_id` of further conversations, which have no turns and end at the root.
         fan_in: How many contracted forests one task merges. It never changes a result.
+        section_turns: The most turns of a conversation that one row holds. It never changes a result either.
     """
     if fan_in < 2:
         raise ValueError("Forests are merged at least two at a time")
-    paths = _paths(turns)
+    if section_turns < 1:
+        raise ValueError("A section holds at least one turn")
+    sections = _sections(turns, section_turns)
     if turnless is not None:
-        paths = paths.union(turnless.select(F.col("conv_id").cast("long"), F.lit(b""), F.array().cast("array<int>")))
-    paths = materialize(paths)
-    distinct = paths.groupBy("path", "words").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
-    tips = distinct.withColumns({name: F.lit(0) for name in _TOTALS[2:]} | {"was_open": F.lit(False)})
-    ranged = tips.repartitionByRange("path").sortWithinPartitions("path").withColumn("range", F.spark_partition_id())
-
-    forests = [_grow(ranged, is_last=False)]
-    last_range, is_last = forests[0].agg(F.max("range")).first()[0] or 0, False
-    while not is_last:
-        last_range //= fan_in
-        is_last = last_range == 0
-        still_open = forests[-1].where(F.isnotnull("path")).withColumnRenamed("range", "part")
-        joined = still_open.withColumn("range", F.floor(F.col("part") / fan_in)).repartition("range")
-        forests.append(_grow(joined.sortWithinPartitions("range", "part", "place"), is_last))
-
-    endings = paths.select("conv_id", F.unhex(F.sha2("path", 256)).substr(1, _DIGEST_BYTES).alias("key"))
-    return PrefixTrie(_unchained(_with_parents(union_all(forests).where(F.isnotnull("depth")))), endings)
+        no_words = F.array().cast("array<int>")
+        sections = sections.union(turnless.select(F.col("conv_id").cast("long"), F.lit(0), F.lit(b""), no_words))
+    nodes, ends = stitch(materialize(sections), section_turns, partial(_nodes_of, fan_in=fan_in))
+    return PrefixTrie(nodes, ends.select("conv_id", F.unhex(F.sha2("path", 256)).substr(1, DIGEST_BYTES).alias("key")))
 
 
 def with_ending_digests(trie: PrefixTrie) -> DataFrame:
@@ -137,13 +139,47 @@ def with_ending_digests(trie: PrefixTrie) -> DataFrame:
     return nodes.withColumn("ends_sha256", F.coalesce("ends", F.sha2(F.lit(""), 256))).drop("key", "ends")
 
 
-def _paths(turns: DataFrame) -> DataFrame:
-    """Each conversation's `path`, and the number of `words` in each of its turns."""
+def _numbered_together(turns: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
+    return turns.select("conv_id", F.row_number().over(in_order).cast("long").alias("depth"), "role", "text")
+
+
+def _numbered_in_ranges(turns: DataFrame) -> DataFrame:
+    """Equal rows would share a range, so they are counted first, and spelt out again a stretch to a task."""
+    distinct = materialize(turns.groupBy("conv_id", *_TURN_ORDER).agg(F.count("*").alias("copies")))
+    placed = with_running_totals(distinct, _TURN_ORDER, ["conv_id"], last=F.col("copies"))
+    starts = F.sequence(F.col("last") - F.col("copies") + 1, "last", F.lit(_ROWS_AT_A_TIME))
+    tasks = shuffle_partitions(turns.sparkSession)
+    stretches = placed.withColumn("start", F.explode(starts)).repartition(tasks, "conv_id", "start")
+    depths = F.sequence("start", F.least("last", F.col("start") + _ROWS_AT_A_TIME - 1))
+    return stretches.select("conv_id", F.explode(depths).alias("depth"), "role", "text")
+
+
+def _sections(turns: DataFrame, section_turns: int) -> DataFrame:
+    """The `path` of each `section` of each conversation, and the number of `words` in each of its turns."""
     spelt = F.concat_ws(":", F.octet_length("role"), "role", "text")
-    digest = F.substring(F.sha2(spelt, 256), 1, 2 * _DIGEST_BYTES).alias("digest")
+    digest = F.substring(F.sha2(spelt, 256), 1, 2 * DIGEST_BYTES).alias("digest")
     step = F.struct("depth", digest, F.regexp_count("text", F.lit(_WORD)).alias("words"))
-    steps = numbered_turns(turns).groupBy("conv_id").agg(F.sort_array(F.collect_list(step)).alias("steps"))
-    return steps.select("conv_id", F.unhex(F.array_join("steps.digest", "")).alias("path"), "steps.words")
+    section = F.expr(f"(depth - 1) div {section_turns}").alias("section")
+    steps = numbered_turns(turns).groupBy("conv_id", section).agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    return steps.select("conv_id", "section", F.unhex(F.array_join("steps.digest", "")).alias("path"), "steps.words")
+
+
+def _nodes_of(paths: DataFrame, fan_in: int) -> DataFrame:
+    """Sort the distinct paths, grow a forest in each range, and merge the forests into one trie."""
+    totals = F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), *(F.sum(own).alias(own) for own in BELOW)
+    tips = paths.groupBy("path", "words").agg(*totals).withColumn("was_open", F.lit(False))
+    ranged = tips.repartitionByRange("path").sortWithinPartitions("path").withColumn("range", F.spark_partition_id())
+
+    forests = [_grow(ranged, is_last=False)]
+    last_range, is_last = forests[0].agg(F.max("range")).first()[0] or 0, False
+    while not is_last:
+        last_range //= fan_in
+        is_last = last_range == 0
+        still_open = forests[-1].where(F.isnotnull("path")).withColumnRenamed("range", "part")
+        joined = still_open.withColumn("range", F.floor(F.col("part") / fan_in)).repartition("range")
+        forests.append(_grow(joined.sortWithinPartitions("range", "part", "place"), is_last))
+    return _unchained(_with_parents(union_all(forests).where(F.isnotnull("depth"))))
 
 
 def _with_parents(chains: DataFrame) -> DataFrame:
@@ -189,7 +225,7 @@ class _Node:
 
     @property
     def key(self) -> bytes:
-        return hashlib.sha256(self.path).digest()[:_DIGEST_BYTES]
+        return hashlib.sha256(self.path).digest()[:DIGEST_BYTES]
 
     def add(self, conv_id: int | None, n_convs: int, n_children: int, n_leaves: int, saved_tokens: int) -> None:
         if n_convs:
@@ -234,7 +270,7 @@ class _Forest:
 
     def _merge(self, left: _Node, right: _Node, depth: int) -> _Node:
         """The branching node of two components. Either top may be that node already."""
-        node = left if len(left.words) == depth else _Node(left.path[: depth * _DIGEST_BYTES], left.words[:depth])
+        node = left if len(left.words) == depth else _Node(left.path[: depth * DIGEST_BYTES], left.words[:depth])
         if node is not left:
             self._leave(left, node)
         if len(right.words) == depth:
@@ -299,9 +335,9 @@ def _forest_rows(number: int, rows: Iterator[dict], is_last: bool) -> Iterator[d
 
 def _common_turns(one: bytes, other: bytes) -> int:
     at, end = 0, min(len(one), len(other))
-    while at < end and one[at : at + _DIGEST_BYTES] == other[at : at + _DIGEST_BYTES]:
-        at += _DIGEST_BYTES
-    return at // _DIGEST_BYTES
+    while at < end and one[at : at + DIGEST_BYTES] == other[at : at + DIGEST_BYTES]:
+        at += DIGEST_BYTES
+    return at // DIGEST_BYTES
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
