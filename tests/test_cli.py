@@ -96,6 +96,8 @@ def test_a_store_is_purged_and_then_takes_a_regional_delivery(spark, tmp_path):
         ["brand_scorecard", "1", "ZESTY", "6.5"],
         ["top_brands", "1", "ZESTY", "6.5"],
     ]
+    ((user, *_, sales),) = run_to_csv(tmp_path / "erased", "purge", str(tmp_path / "warehouse"), "--min-age", "99")
+    assert (user, sales) == (USER, "6.5")
 
 
 def test_jobs_are_listed_and_run_by_name(spark, small, capsys):

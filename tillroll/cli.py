@@ -22,7 +22,7 @@ from tillroll.sources.results import ResultFolder
 from tillroll.specs import TABLES
 
 _SHOWN_ROWS = 40
-_LOAD_OPTIONS = ("strict", "keep_items", "rescue_dates", "lenient", "regional_dates")
+_LOAD_OPTIONS = ("strict", "keep_items", "rescue_dates", "lenient", "regional_dates", "loose_dates")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -59,8 +59,8 @@ def _run(arguments: argparse.Namespace) -> DataFrame:
 
 def _load(arguments: argparse.Namespace) -> DataFrame:
     options = {name: getattr(arguments, name) for name in _LOAD_OPTIONS}
-    if arguments.numbered and arguments.regional_dates:
-        raise SystemExit("--regional-dates is for plain files, without line numbers")
+    if arguments.numbered and (arguments.regional_dates or arguments.loose_dates):
+        raise SystemExit("--regional-dates and --loose-dates are for plain files, without line numbers")
     store = Store(build_session(), arguments.store, **options)
     layout = arguments.numbered, not arguments.no_line_breaks, arguments.by_records
     store.load_missing(CsvDelivery(store.spark, arguments.source, *layout))
@@ -72,7 +72,7 @@ def _deliver(arguments: argparse.Namespace) -> DataFrame:
     if arguments.start_from:
         warehouse.create(Store(warehouse.spark, arguments.start_from))
     source = CsvDelivery(warehouse.spark, arguments.source, numbered=False, by_records=arguments.by_records)
-    warehouse.apply(Consignment.of_files(source, arguments.regional_dates))
+    warehouse.apply(Consignment.of_files(source, arguments.regional_dates, arguments.loose_dates))
     return warehouse.reports().select("report", "place", "label", "total_sales").orderBy("report", "place")
 
 
@@ -109,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     files = argparse.ArgumentParser(add_help=False, parents=[output])
     files.add_argument("--by-records", action="store_true", help="split large files although values hold line breaks")
     files.add_argument("--regional-dates", action="store_true", help="find each file's day-month order by a vote")
+    files.add_argument("--loose-dates", action="store_true", help="the same, and read 25.7.24 or July 4th, 2024 9 PM")
 
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

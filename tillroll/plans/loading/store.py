@@ -14,6 +14,7 @@ from tillroll.functions.measures import record
 from tillroll.jobs import job
 from tillroll.operators.cleaning import check, column_checks
 from tillroll.operators.date_order import with_iso_times
+from tillroll.operators.loose_times import with_tidy_times
 from tillroll.operators.reconcile import reconcile_entities, reconcile_items
 from tillroll.plans.loading.regional import vote_on_dates
 from tillroll.plans.loading.screening import InvalidDelivery, broken_lines, sound_rows, split_csv_lines
@@ -40,6 +41,7 @@ class Store:
             aside. Such files carry no line numbers, and values hold line breaks only if read `by_records`.
         regional_dates: Like `lenient`, and times such as `4 July 2024` and `25/7/2024 09:30:15` are read too.
             Each file and column votes on whether the day or the month comes first.
+        loose_dates: Like `regional_dates`, and also times such as `25.7.24` and `July 4th, 2024 9:30 PM`.
     """
 
     spark: SparkSession
@@ -49,6 +51,7 @@ class Store:
     rescue_dates: bool = False
     lenient: bool = False
     regional_dates: bool = False
+    loose_dates: bool = False
 
     @property
     def transactions(self) -> DataFrame:
@@ -115,11 +118,13 @@ class Store:
     @scratch_scope()
     def load_files(self, source: CsvDelivery, spec: TableSpec) -> None:
         """Replace the table with what its CSV files hold. A strict load refuses broken lines as well."""
-        if not (self.lenient or self.regional_dates):
+        takes_votes = self.regional_dates or self.loose_dates
+        if not (self.lenient or takes_votes):
             self.load(source.read(spec), spec)
             return
-        rows = split = materialize(split_csv_lines(source.read_lines(spec), spec))
-        if self.regional_dates and spec.time_columns:
+        split = split_csv_lines(source.read_lines(spec), spec)
+        rows = split = materialize(with_tidy_times(split, spec.time_columns) if self.loose_dates else split)
+        if takes_votes and spec.time_columns:
             rows = with_iso_times(split, spec.time_columns, vote_on_dates(split, spec, self.date_orders(spec)))
         self.load(sound_rows(rows, spec), spec, broken_lines(split))
 

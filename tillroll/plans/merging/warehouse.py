@@ -25,6 +25,7 @@ from tillroll.functions.measures import as_double
 from tillroll.jobs import job
 from tillroll.operators import union_all
 from tillroll.operators.date_order import date_order_votes, with_iso_times
+from tillroll.operators.loose_times import with_tidy_times
 from tillroll.operators.skew import attach
 from tillroll.plans.loading.screening import broken_lines, sound_rows, split_csv_lines
 from tillroll.plans.merging import history
@@ -60,21 +61,28 @@ class Consignment:
     broken: Mapping[TableSpec, DataFrame] = field(default_factory=dict)
 
     @classmethod
-    def of_files(cls, source: CsvDelivery, regional_dates: bool = False) -> Consignment:
+    def of_files(cls, source: CsvDelivery, regional_dates: bool = False, loose_dates: bool = False) -> Consignment:
         """The consignment in plain CSV files, of whichever tables the source has."""
         lines = {spec: source.read_lines(spec) for spec in TABLES if source.has(spec)}
         if not lines:
             raise FileNotFoundError(f"{source.location} holds no CSV files of any table")
-        return cls.of_csv_lines(lines, regional_dates)
+        return cls.of_csv_lines(lines, regional_dates, loose_dates)
 
     @classmethod
-    def of_csv_lines(cls, lines: Mapping[TableSpec, DataFrame], regional_dates: bool = False) -> Consignment:
-        """The consignment that some tables' unparsed lines hold. With `regional_dates`, each file votes on them."""
+    def of_csv_lines(
+        cls, lines: Mapping[TableSpec, DataFrame], regional_dates: bool = False, loose_dates: bool = False
+    ) -> Consignment:
+        """The consignment that some tables' unparsed lines hold. The options on dates are those of a `Store`."""
+        takes_votes = regional_dates or loose_dates
+
+        def fields(own: DataFrame, spec: TableSpec) -> DataFrame:
+            rows = split_csv_lines(own, spec)
+            return materialize(with_tidy_times(rows, spec.time_columns) if loose_dates else rows)
 
         def dated(rows: DataFrame, times: list[str]) -> DataFrame:
-            return with_iso_times(rows, times, date_order_votes(rows, times)) if regional_dates and times else rows
+            return with_iso_times(rows, times, date_order_votes(rows, times)) if takes_votes and times else rows
 
-        split = {spec: materialize(split_csv_lines(own, spec)) for spec, own in lines.items()}
+        split = {spec: fields(own, spec) for spec, own in lines.items()}
         rows = {spec: sound_rows(dated(own, spec.time_columns), spec) for spec, own in split.items()}
         return cls(rows, {spec: broken_lines(own) for spec, own in split.items()})
 
