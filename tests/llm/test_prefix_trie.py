@@ -172,5 +172,20 @@ def test_a_conversation_with_half_of_all_rows_is_numbered_by_many_tasks(spark):
     assert max(Counter(row[-1] for row in found if row[0] == -1).values()) < 40_000
 
 
+def test_endings_are_hashed_alike_whether_listed_or_streamed(spark, without_broadcast):
+    texts = ["full list"] * 4096 + ["one too many"] * 4097 + ["a crowd"] * 12_000 + ["alone"]
+    random.Random(0).shuffle(texts)
+    rows = [(7 * at - 50_000, 0, "user", text) for at, text in enumerate(texts)]
+    found = with_ending_digests(build_prefix_trie(documents(spark, rows, TURNS)))
+    assert_same_rows(found, brute_force(in_order(rows)))
+
+
+def test_a_conversation_counts_once_however_often_it_is_named(spark):
+    rows = [(1, 0, "user", "hello"), (2, 0, "user", "hello")]
+    named = spark.createDataFrame([(1,), (3,), (3,), (None,)], "conv_id int")
+    found = with_ending_digests(build_prefix_trie(documents(spark, rows, TURNS), named))
+    assert_same_rows(found, brute_force(in_order(rows) | {3: ()}))
+
+
 def test_an_empty_table(spark):
     assert with_ending_digests(build_prefix_trie(documents(spark, [], TURNS))).collect() == []

@@ -22,7 +22,7 @@ from itertools import accumulate, batched, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.tasks import Batches, Columns, map_batches
@@ -98,28 +98,56 @@ def build_prefix_trie(
     conversations may have any length: after they are put in order, turns travel in sections, at 20 bytes each.
 
     Args:
-        turnless: The `conv_id` of further conversations, which have no turns and end at the root.
+        turnless: The `conv_id` of conversations that count even if they have no turns, and then end at the root.
         fan_in: How many contracted forests one task merges. It never changes a result.
         section_turns: The most turns of a conversation that one row holds. It never changes a result either.
     """
+    return trie_of_numbered_turns(numbered_turns(turns), turnless, fan_in, section_turns)
+
+
+def trie_of_numbered_turns(
+    turns: DataFrame, turnless: DataFrame | None = None, fan_in: int = 64, section_turns: int = 1024
+) -> PrefixTrie:
+    """`build_prefix_trie` for turns in the form that `numbered_turns` returns: no nulls, and no gaps in `depth`.
+
+    Their texts are digested where they lie, and are never shuffled.
+    """
     if fan_in < 2:
         raise ValueError("Forests are merged at least two at a time")
     if section_turns < 1:
         raise ValueError("A section holds at least one turn")
-    sections = _sections(turns, section_turns)
-    if turnless is not None:
-        no_words = F.array().cast("array<int>")
-        sections = sections.union(turnless.select(F.col("conv_id").cast("long"), F.lit(0), F.lit(b""), no_words))
-    nodes, ends = stitch(materialize(sections), section_turns, partial(_nodes_of, fan_in=fan_in))
+    sections = materialize(_sections(turns, turnless, section_turns))
+    nodes, ends = stitch(sections, section_turns, partial(_nodes_of, fan_in=fan_in))
     return PrefixTrie(nodes, ends.select("conv_id", F.unhex(F.sha2("path", 256)).substr(1, DIGEST_BYTES).alias("key")))
 
 
 def with_ending_digests(trie: PrefixTrie) -> DataFrame:
     """The nodes with `ends_sha256` in place of `key`: the SHA-256 of the ids that end there, ascending, with commas.
 
-    Such a digest can only be computed from front to back. The ids are spelt out in lists of bounded length by
-    many tasks, and the lists of a node then stream through its hash, so that none is ever held whole.
+    Ids that fit into one list of bounded length are hashed as that list. Those of a more crowded node are streamed.
     """
+    crowded = trie.endings.groupBy("key").count().where(F.col("count") > 1 << _IDS_PER_LIST_BITS).select("key")
+    if crowded.isEmpty():
+        ends = _listed_digests(trie.endings)
+    else:
+        marked = attach(trie.endings, materialize(crowded.withColumn("is_crowded", F.lit(True))), "key", "left")
+        ends = _listed_digests(marked.where(F.isnull("is_crowded")))
+        ends = ends.union(_streamed_digests(marked.where("is_crowded")))
+    keyed = trie.nodes.where(F.isnotnull("key")).join(ends, "key", "left")
+    nodes = trie.nodes.where(F.isnull("key")).unionByName(keyed, allowMissingColumns=True)
+    return nodes.withColumn("ends_sha256", F.coalesce("ends", F.sha2(F.lit(""), 256))).drop("key", "ends")
+
+
+def _spelt_ids() -> Column:
+    return F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
+
+
+def _listed_digests(endings: DataFrame) -> DataFrame:
+    return endings.groupBy("key").agg(F.sha2(_spelt_ids(), 256).alias("ends"))
+
+
+def _streamed_digests(endings: DataFrame) -> DataFrame:
+    """SHA-256 runs only from front to back. Many tasks spell the ids out in lists, which stream through the hash."""
 
     def digests(batches: Batches) -> Iterator[tuple[bytes, str]]:
         for key, lists in groupby(_rows(batches), itemgetter("key")):
@@ -131,12 +159,9 @@ def with_ending_digests(trie: PrefixTrie) -> DataFrame:
     def run(batches: Batches) -> Iterator[Columns]:
         return (list(zip(*rows, strict=True)) for rows in batched(digests(batches), _ROWS_AT_A_TIME))
 
-    spelt = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids")
-    lists = trie.endings.groupBy("key", F.shiftright("conv_id", _IDS_PER_LIST_BITS).alias("stretch")).agg(spelt)
-    ends = map_batches(lists.repartition("key").sortWithinPartitions("key", "stretch"), run, "key binary, ends string")
-    keyed = trie.nodes.where(F.isnotnull("key")).join(ends, "key", "left")
-    nodes = trie.nodes.where(F.isnull("key")).unionByName(keyed, allowMissingColumns=True)
-    return nodes.withColumn("ends_sha256", F.coalesce("ends", F.sha2(F.lit(""), 256))).drop("key", "ends")
+    stretch = F.shiftright("conv_id", _IDS_PER_LIST_BITS).alias("stretch")
+    lists = endings.groupBy("key", stretch).agg(_spelt_ids().alias("ids"))
+    return map_batches(lists.repartition("key").sortWithinPartitions("key", "stretch"), run, "key binary, ends string")
 
 
 def _numbered_together(turns: DataFrame) -> DataFrame:
@@ -155,13 +180,16 @@ def _numbered_in_ranges(turns: DataFrame) -> DataFrame:
     return stretches.select("conv_id", F.explode(depths).alias("depth"), "role", "text")
 
 
-def _sections(turns: DataFrame, section_turns: int) -> DataFrame:
+def _sections(turns: DataFrame, turnless: DataFrame | None, section_turns: int) -> DataFrame:
     """The `path` of each `section` of each conversation, and the number of `words` in each of its turns."""
     spelt = F.concat_ws(":", F.octet_length("role"), "role", "text")
     digest = F.substring(F.sha2(spelt, 256), 1, 2 * DIGEST_BYTES).alias("digest")
-    step = F.struct("depth", digest, F.regexp_count("text", F.lit(_WORD)).alias("words"))
-    section = F.expr(f"(depth - 1) div {section_turns}").alias("section")
-    steps = numbered_turns(turns).groupBy("conv_id", section).agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    step = F.struct("depth", digest, F.regexp_count("text", F.lit(_WORD)).alias("words")).alias("step")
+    steps = turns.select("conv_id", F.expr(f"(depth - 1) div {section_turns}").alias("section"), step)
+    if turnless is not None:
+        named = turnless.where(F.isnotnull("conv_id"))
+        steps = steps.union(named.select(F.col("conv_id").cast("long"), F.lit(0), F.lit(None)))
+    steps = steps.groupBy("conv_id", "section").agg(F.sort_array(F.collect_list("step")).alias("steps"))
     return steps.select("conv_id", "section", F.unhex(F.array_join("steps.digest", "")).alias("path"), "steps.words")
 
 
@@ -177,7 +205,9 @@ def _nodes_of(paths: DataFrame, fan_in: int) -> DataFrame:
         last_range //= fan_in
         is_last = last_range == 0
         still_open = forests[-1].where(F.isnotnull("path")).withColumnRenamed("range", "part")
-        joined = still_open.withColumn("range", F.floor(F.col("part") / fan_in)).repartition("range")
+        joined = still_open.withColumn("range", F.floor(F.col("part") / fan_in))
+        # The last merge, like every other, takes in the open nodes of at most `fan_in` forests.
+        joined = joined.repartition(1) if is_last else joined.repartition(last_range + 1, "range")
         forests.append(_grow(joined.sortWithinPartitions("range", "part", "place"), is_last))
     return _unchained(_with_parents(union_all(forests).where(F.isnotnull("depth"))))
 
