@@ -20,6 +20,7 @@ from tests.support import (
     tuples,
 )
 from tests.test_merging import delivery_of, lines
+from tillroll.plans.merging.erasure import without_mentions
 from tillroll.plans.merging.history import apply_transaction_delivery, monthly_brand_sales
 from tillroll.plans.merging.purge import purge_warehouse
 from tillroll.plans.merging.warehouse import ERASED, SUMMARY, Consignment, Warehouse
@@ -177,6 +178,39 @@ def test_deliveries_that_differ_only_in_broken_lines_both_reach_the_rejects(spar
     assert_same_rows(rejected, [('"first',), ('"second',)])
 
 
+def test_an_erasure_reaches_the_rejects_and_keeps_later_broken_lines_out(spark, warehouse):
+    def deliver(*texts: str) -> None:
+        rows = [(at, "t.csv", text) for at, text in enumerate(["header", *texts])]
+        file = frame(spark, TABLE_SCHEMAS["transaction_csv_lines"], rows)
+        assert warehouse.apply(Consignment.of_csv_lines({TRANSACTIONS: file}))
+
+    # Made-up lines without a receipt id, and with an open quote.
+    deliver(",,,, ann ,1,1,4", ",,,,bob,1,1,4", 'r8,,,"shop,ann,1,1,4', 'r9,,,"shop,bob,1,1,4')
+    rows, broken = warehouse.table("rejects/transactions"), warehouse.table("rejects/transactions_lines")
+    old_files = rows.read().inputFiles() + broken.read().inputFiles()
+    ann = frame(spark, "user_id string", [("ann",)])
+    with stopping_at_commit(rows, after=True), pytest.raises(Stopped):
+        warehouse.erase(ann)
+    assert warehouse.erase(ann)
+    assert_same_rows(rows.read().select("user_id"), [("bob",)])
+    superseded = warehouse.superseded_folders()
+    assert all(any(folder in file for folder in superseded) for file in old_files)
+    assert not any(folder in file for folder in superseded for file in broken.read().inputFiles())
+
+    deliver('"late,ann', '"late,eve')
+    assert_same_rows(broken.read().select("line_text"), [('r9,,,"shop,bob,1,1,4',), ('"late,eve',)])
+
+
+def test_a_broken_line_names_an_account_only_by_its_whole_id(spark, without_broadcast):
+    # Made-up ids and broken lines.
+    long_id = "5f" * 12
+    naming = ['a,"ann', "ann", 'x,\u00a0ann\t,"', '"two\nann\r\nlines', f'"a;{long_id};b', f"id={long_id}", "ann"]
+    others = ["anna,joann", '"ann street', "ANN", f"{long_id}0", ",,", "", None, "anna,joann"]
+    accounts = frame(spark, "user_id string", [("ann",), ("ann",), (long_id,), ("",), (None,)])
+    found = without_mentions(frame(spark, "line_text string", [(text,) for text in naming + others]), accounts)
+    assert_same_rows(found, [(text,) for text in others])
+
+
 def test_a_corrected_receipt_rewrites_one_slice_and_a_new_one_nothing(spark, tmp_path):
     table, rejects = Table(spark, str(tmp_path / "table")), Table(spark, str(tmp_path / "rejects"))
     stored = lines(*[(f"r{number}", 1 + number % 3, 1) for number in range(120)])

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.cells import null_if_missing, trim_padding
 from tillroll.functions.measures import as_double
 from tillroll.jobs import job
 from tillroll.operators import union_all
@@ -30,6 +29,7 @@ from tillroll.operators.skew import attach
 from tillroll.plans.loading.screening import broken_lines, sound_rows, split_csv_lines
 from tillroll.plans.merging import history
 from tillroll.plans.merging.dimensions import apply_product_delivery, apply_user_delivery
+from tillroll.plans.merging.erasure import without_accounts, without_mentions
 from tillroll.plans.merging.ledger import Delivery, fingerprint
 from tillroll.plans.merging.running_reports import INDEXED_COLUMNS, Revision, RunningReports, corrections, retraction
 from tillroll.plans.reports.publishing import HEADLINE_REPORTS, Snapshot, Tables, stacked
@@ -50,6 +50,11 @@ _MERGES = {
     USERS: apply_user_delivery,
 }
 _ACCOUNT_COLUMNS = {TRANSACTIONS: "user_id", USERS: "id"}
+# The reject tables that can name an account, and how each is rid of it. Users are rejected only for lack of an id.
+_SCRUBS = {
+    f"rejects/{TRANSACTIONS.name}": partial(without_accounts, column=_ACCOUNT_COLUMNS[TRANSACTIONS]),
+    **{f"rejects/{spec.name}_lines": without_mentions for spec in _ACCOUNT_COLUMNS},
+}
 _MEMBERS = (*(spec.name for spec in TABLES), SUMMARY, *(report.name.lower() for report in HEADLINE_REPORTS))
 
 
@@ -139,6 +144,7 @@ class Warehouse:
         tallies = [self._history(state).index, totals.figures, totals.products, totals.buyers]
         read = [(self.table(name), version) for name, version in state["versions"].items()]
         read += [(tally.table, tally.version) for tally in tallies]
+        read += [(rejects, rejects.version) for rejects in map(self.table, _SCRUBS) if rejects.exists()]
         return [folder for table, version in read for folder in table.superseded_folders(version)]
 
     @scratch_scope()
@@ -172,8 +178,9 @@ class Warehouse:
         """Delete each `user_id` of `accounts` with all its lines, and leave its rows out of every later delivery.
 
         Only the months in which these accounts scanned are read and rewritten, and the reports lose just their
-        lines. After a stop, offer the same accounts again. Returns False if there are none, or if this very erasure
-        is done. Reject tables are not searched, and earlier states stay until their folders are cleared.
+        lines. Rejected rows and broken lines that name them go too. After a stop, offer the same accounts again.
+        Returns False if there are none, or if this very erasure is done. Earlier states and rejects stay until
+        their `superseded_folders` are cleared.
         """
         accounts = materialize(accounts.select(F.col("user_id").cast("string")).dropna().distinct())
         erasure = Delivery(accounts, USERS, f"erasure:{fingerprint(accounts)}")
@@ -190,6 +197,10 @@ class Warehouse:
         if not erasure.is_in(users):
             staying = attach(before[USERS], accounts.toDF("id"), "id", "left_anti")
             users.replace(staying, notes=erasure.entry_for(users))
+        for name, scrub in _SCRUBS.items():
+            rejects = self.table(name)
+            if rejects.exists() and not erasure.is_in(rejects):
+                rejects.replace(scrub(rejects.read(), accounts), notes=erasure.entry_for(rejects))
         self._advance(erasure.id, state, [retraction(leaving, before[USERS], before[PRODUCTS])])
         return True
 
@@ -201,6 +212,8 @@ class Warehouse:
             rejects = self.table(f"rejects/{spec.name}")
             steps.append(partial(_MERGES[spec], self.table(spec.name), self._without_erased(delivery), rejects))
         for spec, lines in consignment.broken.items():
+            if spec in _ACCOUNT_COLUMNS and self.table(ERASED).exists():
+                lines = without_mentions(lines, self.table(ERASED).read())
             rejected_lines = self.table(f"rejects/{spec.name}_lines")
             steps.append(partial(Delivery(lines, spec, consignment.id).reject, lines, rejected_lines))
         run_together(self.spark, steps)
@@ -217,9 +230,7 @@ class Warehouse:
         erased, column = self.table(ERASED), _ACCOUNT_COLUMNS.get(delivery.spec)
         if column is None or not erased.exists():
             return delivery
-        named = delivery.rows.withColumn("_account", null_if_missing(trim_padding(column)))
-        admitted = attach(named, erased.read().select(F.col("user_id").alias("_account")), "_account", "left_anti")
-        return replace(delivery, rows=materialize(admitted.select(delivery.rows.columns)))
+        return replace(delivery, rows=materialize(without_accounts(delivery.rows, erased.read(), column)))
 
     def _advance(self, change_id: str, state: Notes, changes: list[Snapshot]) -> None:
         """Correct the reports and the summary of a state, and publish them with the tables as they are now."""
