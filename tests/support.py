@@ -14,7 +14,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillroll.sources.table import Table
 from tillroll.specs import PRODUCTS, TRANSACTIONS, USERS
@@ -146,6 +146,19 @@ def recording_reads() -> Iterator[dict[str, set]]:
         yield opened
 
 
+@contextmanager
+def recording_plans() -> Iterator[list[str]]:
+    """Note the plan of every frame that is written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans
+
+
 def files_below(folder: Path) -> dict[Path, int]:
     """Every file and when it was last changed."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}

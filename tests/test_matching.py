@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import string
 from collections import Counter, defaultdict
 from statistics import mean
@@ -10,13 +11,14 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, query, read_table, records, tuples
+from tests.support import assert_same_rows, frame, query, read_table, recording_plans, records, settings, tuples
 from tillroll.plans.matching.catalog import (
     hold_out_shares,
     likely_barcodes,
     match_products_without_barcode,
     matches_with_hold_out,
 )
+from tillroll.plans.matching.descriptions import described_products
 from tillroll.plans.matching.stores import resolve_store_names, retailers_of
 from tillroll.plans.reports.repaired import repair_transactions, retailer_sales
 from tillroll.sources.data_folder import DataFolder, ProductTexts
@@ -198,3 +200,14 @@ def test_held_out_barcodes_are_found_without_being_looked_at(spark, large):
     delivered = data.cleaned(PRODUCTS).withColumn("barcode", scrambled)
     again = matches_with_hold_out(delivered, data.products, data.product_texts)
     assert_same_rows(again.drop("known_barcode"), found.drop("known_barcode"))
+
+
+def test_words_and_clues_are_not_broadcast_for_the_small_size_of_their_files(spark):
+    dice = random.Random(1)
+    words = ["".join(dice.choices(string.ascii_uppercase, k=7)) for _ in range(300)]
+    products = [(number, " ".join(dice.sample(words, 6)), "brand", "category") for number in range(2000)]
+    rows = frame(spark, "line_no bigint, text string, brand string, category_3 string", products)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}), recording_plans() as plans:
+        matches = described_products(rows, rows.withColumnRenamed("line_no", "barcode"))
+    assert not re.search(r"BroadcastHashJoin \[(clue|line_no|(form|written).*BuildLeft)", "".join(plans))
+    assert_same_rows(matches.select("line_no", "barcode"), [(number, number) for number in range(2000)])

@@ -38,7 +38,7 @@ def best_answers(
     answers = materialize(answers)
     answer = F.struct(*answers.drop("context").columns)
     order = F.col("level") if preference is None else F.struct(preference, "level")
-    offers = attach(with_contexts(questions, levels).select(key, *CONTEXT), answers, CONTEXT)
+    offers = attach(with_contexts(questions, levels).select(key, *CONTEXT), answers, CONTEXT, bulky=True)
     best = offers.groupBy(key).agg(F.min_by(answer, order).alias("_answer"))
     return questions.join(best, key, "left").select(*questions.columns, "_answer.*")
 

@@ -160,8 +160,8 @@ def _by_columns(questions: DataFrame, entries: DataFrame) -> DataFrame:
 def _by_texts(questions: DataFrame, entries: DataFrame, texts: ProductTexts) -> DataFrame:
     descriptions = texts.descriptions.select(LINE_NO, null_if_missing(trim_padding("description")).alias("text"))
     names = texts.names.withColumnRenamed("product_name", "text").distinct()
-    named = attach(names, entries.select("barcode", "brand", "category_3").distinct(), "barcode")
-    matches = described_products(questions.join(descriptions, LINE_NO), named)
+    named = attach(names, entries.select("barcode", "brand", "category_3").distinct(), "barcode", bulky=True)
+    matches = described_products(questions.join(descriptions.hint("merge"), LINE_NO), named)
     matches = matches.join(questions.select(LINE_NO, "own_barcode"), LINE_NO)
     return matches.withColumns({"matched_on": F.lit("product_name"), "candidate_count": F.lit(1)})
 

@@ -4,6 +4,9 @@ The words of a description are first traced to the catalog's own, however they w
 misspelt. Names and descriptions are then cut into clues: a word or two near each other, with or without
 the brand and the size. A clue that only one product has proposes that product. Clues are counted before
 they are looked up, so a common one never multiplies rows. Each proposal is then scored in full.
+
+Spark judges words and clues by the size of their compressed files, of which they take many times as much
+in memory. So the joins here do not leave it to Spark which side to broadcast.
 """
 
 from __future__ import annotations
@@ -38,11 +41,12 @@ def described_products(rows: DataFrame, entries: DataFrame) -> DataFrame:
     rows = materialize(_in_catalog_words(rows, entries))
     owners = _clues(entries, "barcode").groupBy("clue")
     owners = owners.agg(F.min("barcode").alias("barcode"), F.max("barcode").alias("last"))
-    telling = owners.where(F.col("barcode") == F.col("last")).drop("last")
-    proposals = materialize(attach(_clues(rows, LINE_NO), telling, "clue").select(LINE_NO, "barcode").distinct())
+    telling = materialize(owners.where(F.col("barcode") == F.col("last")).drop("last"))
+    proposals = attach(_clues(rows, LINE_NO), telling, "clue", bulky=True)
+    proposals = materialize(proposals.select(LINE_NO, "barcode").distinct())
 
     whole_entries = entries.select("barcode", F.struct("words", *_FACTS).alias("entry")).distinct()
-    pairs = attach(proposals, whole_entries, "barcode").join(rows, LINE_NO)
+    pairs = attach(proposals, whole_entries, "barcode", bulky=True).join(rows.hint("merge"), LINE_NO)
     is_same = [(F.col(fact) == F.col("entry")[fact]).cast("int") for fact in _FACTS]
     agreements = F.size(F.array_intersect("words", "entry.words")) + sum(map(or_zero, is_same))
     conflicts = F.size(F.array_except("words", "entry.words")) + sum(or_zero(1 - same) for same in is_same)
@@ -80,16 +84,18 @@ def _in_catalog_words(rows: DataFrame, entries: DataFrame) -> DataFrame:
     cuts = numbered.withColumn("cut", F.explode(F.sequence(F.lit(_MIN_SHORTENED_LENGTH), F.length(word))))
     without_vowels = numbered.select("word_no", text_digest(F.regexp_replace(word, r"(?<=.)[AEIOU]", "")))
     short_forms = cuts.select("word_no", text_digest(F.left(word, "cut")).alias("form")).union(without_vowels)
-    spellings = uses.select("written").distinct().withColumn("form", text_digest("written"))
-    shortened = materialize(attach(short_forms, spellings, "form").join(numbered, "word_no").drop("form", "word_no"))
+    spellings = materialize(uses.select("written").distinct().withColumn("form", text_digest("written")))
+    shortened = attach(short_forms, spellings, "form", bulky=True).join(numbered, "word_no")
+    shortened = materialize(shortened.drop("form", "word_no"))
     long_words = spellings.select("written").where(F.length("written") >= _MIN_MISSPELT_LENGTH)
     unknown = materialize(long_words.join(shortened, "written", "left").where(word.isNull()).select("written"))
     misspelt = one_edit_matches(unknown, numbered.select("word")).join(numbered.drop("word_no"), "word")
     commonest = F.max_by(word, F.struct(word == F.col("written"), "count", word)).alias("word")
-    meanings = shortened.unionByName(misspelt).groupBy("written").agg(commonest)
+    meanings = materialize(shortened.unionByName(misspelt).groupBy("written").agg(commonest))
 
     in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("words")
-    return attach(uses, meanings, "written").groupBy(LINE_NO).agg(in_order).join(rows.drop("words"), LINE_NO)
+    respelt = attach(uses, meanings, "written", bulky=True).groupBy(LINE_NO).agg(in_order)
+    return respelt.join(rows.drop("words").hint("merge"), LINE_NO)
 
 
 def _clues(products: DataFrame, key: str) -> DataFrame:
