@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
-from tests.support import assert_same_rows, frame, records
+from tests.support import assert_same_rows, frame, recording_plans, records
+from tillroll.operators import sizing
 from tillroll.plans.quality.dependencies import dependencies
 
 
@@ -25,6 +28,19 @@ def test_values_of_every_type_with_a_hot_one_and_an_empty_column(spark, without_
         "unused boolean": [None],
     }
     rows = frame(spark, ", ".join(choices), [tuple(map(dice.choice, choices.values())) for _ in range(4000)])
+    assert_same_rows(dependencies(rows), counted_by_hand(rows))
+
+
+def test_hot_values_in_any_columns_are_counted_once_by_tasks_of_bounded_size(spark):
+    dice = random.Random(2)
+    values = [0] * 70 + [None] * 5 + list(range(-20, 20))
+    rows = frame(spark, "a bigint, b bigint, c bigint, d bigint", [dice.choices(values, k=4) for _ in range(10_000)])
+    with patch.object(sizing, "_ROWS_PER_TASK", 400), recording_plans() as plans:
+        assert_same_rows(dependencies(rows), counted_by_hand(rows))
+    assert re.search(r"hashpartitioning\(column#\d+, value#\d+L, 20\)", "".join(plans))
+
+
+def counted_by_hand(rows) -> list[tuple]:
     table, expected = records(rows), []
     for determinant in (*combinations(rows.columns, 1), *combinations(rows.columns, 2)):
         for dependent in set(rows.columns) - set(determinant):
@@ -36,4 +52,4 @@ def test_values_of_every_type_with_a_hot_one_and_an_empty_column(spark, without_
             violating = size - sum(max(group.values()) for group in groups.values())
             counts = size, len(groups), sum(len(group) > 1 for group in groups.values()), violating
             expected.append((",".join(determinant), dependent, *counts, 1 - violating / size if size else None))
-    assert_same_rows(dependencies(rows), expected)
+    return expected

@@ -1,15 +1,27 @@
 """Which columns identify rows or determine other columns, and how nearly. This is the evidence for a duplicate key.
 
-A table of eight columns poses 224 questions. Rows are not shuffled for each. Every question is given to one
-column of its determinant, its *lead*, and a row is shuffled once per lead, as a few whole numbers. All groups of
-that lead's questions then lie within one task, except for a hot value's, which are combined first and spread.
+A table of eight columns poses 224 questions. Rows are neither shuffled nor copied for each. A row is sent, as a few
+whole numbers, to the task of each of its values, and that task answers many questions by sorting arrays.
+
+Only a *hot* value gets no task, since it has too many rows for one. A determinant's columns are its *lead* and its
+*partner*, which may be the same. For each question, a row is counted in exactly one place:
+
+| Hot values of the row | Counted by | What lies together there |
+| --- | --- | --- |
+| Not the lead | The task of its lead value | The whole group |
+| The lead, not the partner | The task of its partner value | The whole group |
+| Both, not the dependent | The task of its dependent value | The group's rows with that value |
+| All three | An aggregate over the hot values alone | The group's rows with that value |
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +31,8 @@ from tillroll.functions.dates import elapsed_seconds
 from tillroll.functions.measures import or_zero, ratio
 from tillroll.jobs import job
 from tillroll.operators import union_all
-from tillroll.operators.skew import AddTotals, attach, per_key
+from tillroll.operators.sizing import dealt_by, tasks_for
+from tillroll.operators.skew import attach, find_hot_keys
 from tillroll.plans.star import having
 from tillroll.scratch import materialize
 from tillroll.session import run_together
@@ -27,6 +40,15 @@ from tillroll.sources.data_folder import DataFolder
 from tillroll.specs import TABLES
 
 _COUNTS = ("row_count", "group_count", "conflicting_groups", "violating_rows")
+_CELL = ("column", "value")
+_GROUP = ("question", "lead_value", "partner_value")
+# What is known of a part of a group. The parts of one group share no dependent value.
+_PART = ("rows", "commonest", "values")
+# The memory that a row of whole numbers takes in a task, as the `weight` of `tasks_for`.
+_CODED_WEIGHT = 0.2
+
+# For each lead and partner, the number of the question about each dependent.
+_Questions = Mapping[tuple[int, int], Mapping[int, int]]
 
 
 def dependencies(rows: DataFrame) -> DataFrame:
@@ -38,38 +60,29 @@ def dependencies(rows: DataFrame) -> DataFrame:
     determinant identifies rows if it has as many groups as rows.
     """
     names, width = rows.columns, len(rows.columns)
-    questions = [
-        {"question": _question(first, second, dependent, width), "dependent": names[dependent]}
-        | {"determinant": ",".join(dict.fromkeys([names[first], names[second]]))}
-        for first, second in combinations_with_replacement(range(width), 2)
-        for dependent in range(width)
-        if dependent not in (first, second)
+    questions, places = _questions(width), [f"column_{at}" for at in range(width)]
+    coded = materialize(_as_numbers(rows.toDF(*places)).select(places))
+    cells = having(coded.select("*", F.posexplode(F.array(*places)).alias(*_CELL)), "value")
+    tasks = tasks_for(coded, width * _CODED_WEIGHT)
+    hot = find_hot_keys(cells, _CELL, tasks)
+    hashes = [] if hot is None else [key["_key_hash"] for key in hot.collect()]
+    is_hot = [F.xxhash64(F.lit(at), name).isin(hashes) for at, name in enumerate(places)]
+
+    dealt = dealt_by(cells.where(~F.xxhash64(*_CELL).isin(hashes)), _CELL, tasks)
+    flagged = dealt.drop("value").withColumns({f"hot_{at}": flag for at, flag in enumerate(is_hot)})
+    counted = _count_within_tasks(flagged, questions, width)
+    if hashes:
+        counted = materialize(counted)
+        parts = having(counted, "rows").select(*_GROUP, *_PART).unionByName(_hot_parts(coded, is_hot, questions))
+        counted = counted.unionByName(_whole_groups(parts), allowMissingColumns=True)
+    answers = counted.groupBy("question").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+
+    asked = [
+        {"question": number, "determinant": ",".join(names[at] for at in sorted({*pair})), "dependent": names[other]}
+        for pair, numbers in questions.items()
+        for other, number in numbers.items()
     ]
-    numbers = [question["question"] for question in questions]
-    by_lead = F.lit([[number for number in numbers if number // width**2 == lead] for lead in range(width)])
-
-    def count_groups(part: DataFrame, _: AddTotals) -> DataFrame:
-        question, group = F.col("question"), ["lead", "lead_value", "question", "partner_value"]
-        partner, dependent = (question / width).cast("int") % width, question % width
-        asked = part.withColumn("question", F.explode(F.get(by_lead, "lead")))
-        asked = asked.withColumns({"partner_value": F.get("codes", partner), "value": F.get("codes", dependent)})
-        values = having(asked, "partner_value", "value").groupBy(*group, "value").agg(F.sum("count").alias("count"))
-        return values.groupBy(group).agg(
-            F.sum("count").alias("rows"), F.max("count").alias("commonest"), F.count("*").alias("values")
-        )
-
-    places = [f"column_{at}" for at in range(width)]
-    distinct = _as_numbers(rows.toDF(*places)).groupBy(places).count()
-    distinct = materialize(distinct.select(F.array(*places).alias("codes"), "count"))
-    led = having(distinct.select("*", F.posexplode("codes").alias("lead", "lead_value")), "lead_value")
-    answers = per_key(led, ["lead", "lead_value"], count_groups).groupBy("question").agg(
-        F.sum("rows").alias("row_count"),
-        F.count("*").alias("group_count"),
-        F.count_if(F.col("values") > 1).alias("conflicting_groups"),
-        F.sum(F.col("rows") - F.col("commonest")).alias("violating_rows"),
-    )
-    asked = rows.sparkSession.createDataFrame(pa.Table.from_pylist(questions))
-    return asked.join(answers, "question", "left").select(
+    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(asked)).join(answers, "question", "left").select(
         "determinant",
         "dependent",
         *[or_zero(name).alias(name) for name in _COUNTS],
@@ -77,10 +90,87 @@ def dependencies(rows: DataFrame) -> DataFrame:
     )
 
 
-def _question(first: int, second: int, dependent: int, width: int) -> int:
-    """The digits lead, partner and dependent in base `width`. Leads alternate, so that each gets about as many."""
-    lead, partner = (first, second) if (first + second) % 2 else (second, first)
-    return (lead * width + partner) * width + dependent
+def _questions(width: int) -> _Questions:
+    """All questions about so many columns. Leads alternate, so that each column gets about as many."""
+    pairs = [pair if sum(pair) % 2 else pair[::-1] for pair in combinations_with_replacement(range(width), 2)]
+    return {
+        pair: {dependent: number * width + dependent for dependent in range(width) if dependent not in pair}
+        for number, pair in enumerate(pairs)
+    }
+
+
+def _count_within_tasks(cells: DataFrame, questions: _Questions, width: int) -> DataFrame:
+    """A task's `_COUNTS` for each question over the groups that it holds whole, and its `_PART` of each hot group."""
+    schema = pa.schema([(name, pa.int64()) for name in (*_GROUP, *_PART, *_COUNTS)])
+
+    def measure(groups: np.ndarray, dependents: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The groups that occur, with their rows, the rows of their commonest value and their number of values."""
+        pairs = np.sort((groups << 32 | dependents)[dependents >= 0])
+        starts = np.flatnonzero(np.diff(pairs, prepend=-1) != 0)
+        owners, sizes = pairs[starts] >> 32, np.diff(starts, append=len(pairs))
+        firsts = np.flatnonzero(np.diff(owners, prepend=-1) != 0)
+        rows, values = np.diff(starts[firsts], append=len(pairs)), np.diff(firsts, append=len(sizes))
+        return owners[firsts], rows, np.maximum.reduceat(sizes, firsts), values
+
+    def answer(table: pa.Table, column: int) -> Iterator[pa.Table]:
+        """All that is counted over the rows which came for their value of `column`."""
+        encoded = [table[f"column_{at}"].combine_chunks().dictionary_encode() for at in range(width)]
+        codes = [own.indices.fill_null(-1).to_numpy().astype(np.int64) for own in encoded]
+        is_hot = [table[f"hot_{at}"].to_numpy() & (codes[at] >= 0) for at in range(width)]
+        totals = []
+        for (lead, partner), numbers in questions.items():
+            is_whole = column in (lead, partner)
+            if is_whole:
+                chosen = np.flatnonzero(codes[partner] >= 0 if column == lead else is_hot[lead])
+            else:
+                chosen = np.flatnonzero(is_hot[lead] & is_hot[partner])
+            if not len(chosen):
+                continue
+            groups, determinants = pd.factorize(codes[lead][chosen] * len(table) + codes[partner][chosen])
+            for dependent in numbers if is_whole else [column]:
+                found, rows, commonest, values = measure(groups, codes[dependent][chosen])
+                if is_whole:
+                    counts = rows.sum(), len(found), (values > 1).sum(), (rows - commonest).sum()
+                    totals.append({"question": numbers[dependent], **dict(zip(_COUNTS, counts, strict=True))})
+                else:
+                    leads, partners = np.divmod(determinants[found], len(table))
+                    group = encoded[lead].dictionary.take(leads), encoded[partner].dictionary.take(partners)
+                    question = np.full(len(found), numbers[dependent])
+                    yield pa.table([question, *group, rows, commonest, values], [*_GROUP, *_PART])
+        yield pa.Table.from_pylist(totals, schema)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            table = pa.Table.from_batches(held)
+            columns = table["column"].to_numpy()
+            for column in np.unique(columns).tolist():
+                found = pa.concat_tables(answer(table.filter(columns == column), column), promote_options="default")
+                yield from found.select(schema.names).combine_chunks().to_batches()
+
+    return cells.mapInArrow(count, ", ".join(f"`{name}` bigint" for name in schema.names))
+
+
+def _hot_parts(coded: DataFrame, is_hot: list[Column], questions: _Questions) -> DataFrame:
+    """A `_PART` for each hot dependent value of a hot group. Rows that agree in their hot values are combined first."""
+    hot_values = F.array(*[F.when(flag, F.col(name)) for flag, name in zip(is_hot, coded.columns, strict=True)])
+    combined = coded.groupBy(hot_values.alias("codes")).count()
+    listed = [[number, *pair, other] for pair, numbers in questions.items() for other, number in numbers.items()]
+    asked = combined.withColumn("asked", F.explode(F.from_json(F.lit(str(listed)), "array<array<int>>")))
+    question, *places = (F.col("asked")[at] for at in range(4))
+    values = {name: F.get("codes", at) for name, at in zip((*_GROUP[1:], "value"), places, strict=True)}
+    counted = having(asked.withColumns({"question": question, **values}), *values).groupBy(*_GROUP, "value")
+    parts = counted.agg(F.sum("count").alias("rows"))
+    return parts.select(*_GROUP, "rows", F.col("rows").alias("commonest"), F.lit(1).alias("values"))
+
+
+def _whole_groups(parts: DataFrame) -> DataFrame:
+    """The `_COUNTS` of each group, from its parts."""
+    return parts.groupBy(*_GROUP).agg(
+        F.sum("rows").alias("row_count"),
+        F.lit(1).alias("group_count"),
+        (F.sum("values") > 1).cast("long").alias("conflicting_groups"),
+        (F.sum("rows") - F.max("commonest")).alias("violating_rows"),
+    )
 
 
 def _as_numbers(rows: DataFrame) -> DataFrame:
