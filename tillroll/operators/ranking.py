@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName
 from tillroll.functions.measures import or_zero
+from tillroll.operators.sizing import dealt_by, in_ranges
 from tillroll.scratch import materialize
 
 
@@ -25,20 +26,27 @@ def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int, within: Sequen
     return placed.where(F.col("place") <= k).withColumn("place", F.col("place").cast("int"))
 
 
-def with_place(rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = ()) -> DataFrame:
-    """Add every row's `place` from 1, overall or within its group."""
-    return with_running_totals(rows, order, within, place=F.lit(1)).drop("place_overall")
+def with_place(
+    rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
+    """Add every row's `place` from 1, overall or within its group. See `with_running_totals` for `tasks`."""
+    return with_running_totals(rows, order, within, tasks, place=F.lit(1)).drop("place_overall")
 
 
 def with_running_totals(
-    rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = (), **measures: Column
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    within: Sequence[str] = (),
+    tasks: int | None = None,
+    **measures: Column,
 ) -> DataFrame:
     """Add each measure's sum up to and including the row, and as `<name>_overall` its group's sum.
 
     The order is cut into ranges of similar size. Each range is summed by itself and then raised by
     the sum of the earlier ones, so only one row per range ever meets the others of its group.
+    Spark chooses the number of ranges, unless that of the `tasks` is given.
     """
-    ranged = rows.repartitionByRange(*within, *order)
+    ranged = in_ranges(rows, [*within, *order], tasks)
     ranged = materialize(ranged.withColumn("_range", F.struct(*within, F.spark_partition_id().alias("_number"))))
 
     group = Window.partitionBy(*[F.col("_range")[key] for key in within])
@@ -52,6 +60,7 @@ def with_running_totals(
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {name: F.col("_earlier")[name] + or_zero(F.sum(value).over(so_far)) for name, value in measures.items()}
+    ranged = dealt_by(ranged, ["_range"], tasks) if tasks else ranged
     return ranged.join(offsets, "_range").withColumns(running).drop("_range", "_earlier")
 
 

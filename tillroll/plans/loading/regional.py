@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.cleaning import clean
 from tillroll.operators.date_order import date_order_votes, with_iso_times
 from tillroll.operators.ranking import with_place
+from tillroll.operators.sizing import tasks_for
 from tillroll.plans.loading.screening import broken_lines, split_csv_lines
 from tillroll.scratch import materialize, scratch_scope
 from tillroll.session import run_together
@@ -33,7 +34,8 @@ def load_regional_files(source: str, target: Table, spec: TableSpec = TRANSACTIO
     """
     orders, rejects = (Table(target.spark, f"{target.location}/{name}") for name in ("date_orders", "rejects"))
     split = materialize(split_csv_lines(read_records(target.spark, source), spec))
-    numbered = with_place(split.drop("line_text"), [LINE_NO], ["file_name"]).where(~F.col("malformed"))
+    numbered = with_place(split.drop("line_text"), [LINE_NO], ["file_name"], tasks_for(split))
+    numbered = numbered.where(~F.col("malformed"))
     respelt = with_iso_times(numbered, spec.time_columns, vote_on_dates(split, spec, orders))
     # Cleaning passes on whatever tells rows apart.
     position = F.struct("file_name", F.col("place").alias("record_no"))
