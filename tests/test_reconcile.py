@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, tuples
+from tillroll.operators import sizing
 from tillroll.operators.reconcile import (
     keep_conflicting_versions,
     reconcile_entities,
@@ -90,3 +94,17 @@ def test_laws_of_reconciliation(spark, awkward, spec):
     assert untouched.count() == loaded.where("NOT reconciled").count()
     for gentler in (reconcile_items, keep_conflicting_versions):
         assert tuples(gentler(rows, spec).agg(F.sum("copies"))) == [(rows.count(),)]
+
+
+def receipts_of_busiest_task(spark, operator, receipts: int) -> int:
+    """Run an operator on receipts that were each delivered twice, with room for 100 of them in a task."""
+    rows = cleaned(spark, TRANSACTIONS, [{"receipt_id": f"r{line // 2}"} for line in range(2 * receipts)])
+    with patch.object(sizing, "_ROWS_PER_TASK", 200):
+        placed = set(tuples(operator(rows, TRANSACTIONS).select(F.spark_partition_id(), "receipt_id")))
+    assert len(placed) == receipts
+    return max(Counter(task for task, _ in placed).values())
+
+
+@pytest.mark.parametrize("receipts", [1000, 4000])
+def test_tracing_more_rows_takes_more_tasks_instead_of_larger_ones(spark, receipts):
+    assert receipts_of_busiest_task(spark, trace_reconciliation, receipts) < 150

@@ -11,7 +11,7 @@ All functions take rows with a unique `line_no` and the columns of their specifi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, partial, reduce
 from operator import or_
 from typing import NamedTuple
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.labels import names_where
 from tillroll.functions.measures import named, record
 from tillroll.operators.cleaning import with_entity
+from tillroll.operators.sizing import tasks_for
 from tillroll.operators.skew import AddTotals, per_key, with_group_totals
 from tillroll.specs import LINE_NO, TableSpec
 
@@ -52,7 +53,7 @@ def mark_duplicates(rows: DataFrame, spec: TableSpec) -> DataFrame:
     def mark(part: DataFrame, add_totals: AddTotals) -> DataFrame:
         return add_totals(part, [_ALONE, *spec.duplicate_key], group_size=F.count("*"), first_line_no=F.min(LINE_NO))
 
-    marked = per_key(_single_copies(rows, spec), [spec.entity, _ALONE], mark)
+    marked = _per_entity(rows, spec, mark)
     return marked.select(*rows.columns, "group_size", "first_line_no", (F.col("group_size") > 1).alias("is_duplicate"))
 
 
@@ -103,7 +104,7 @@ def reconcile_entities(rows: DataFrame, spec: TableSpec) -> DataFrame:
         return _reduce(kept, entity_key, spec).select(*spec.columns, (F.col("copies") > 1).alias("reconciled"))
 
     collapse_copies = partial(_distinct_versions, spec=spec)
-    return per_key(_single_copies(rows, spec), [spec.entity, _ALONE], replace_duplicates, collapse_copies)
+    return _per_entity(rows, spec, replace_duplicates, collapse_copies)
 
 
 def keep_conflicting_versions(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -143,10 +144,20 @@ def trace_reconciliation(rows: DataFrame, spec: TableSpec) -> DataFrame:
             part = part.withColumn("_survivor", rule.survivor).drop(*rule.aggregates)
         return part.select(LINE_NO, spec.entity, "_flagged", "_reconciled", names_where(is_lost).alias("lost_columns"))
 
-    traced = per_key(_single_copies(rows, spec), [spec.entity, _ALONE], trace)
+    traced = _per_entity(rows, spec, trace)
     return traced.select(LINE_NO, spec.entity, fate.alias("fate"), "lost_columns")
 
 
+def _per_entity(
+    rows: DataFrame,
+    spec: TableSpec,
+    step: Callable[[DataFrame, AddTotals], DataFrame],
+    shrink: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """`per_key` over single copies. The steps sort their rows several times, so more rows get more tasks."""
+    return per_key(_single_copies(rows, spec), [spec.entity, _ALONE], step, shrink, tasks_for(rows))
+
+
 def _single_copies(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Count every row as one copy, and keep the rows without an entity apart from each other."""
     return rows.withColumns({"copies": F.lit(1), _ALONE: F.when(F.isnull(spec.entity), F.col(LINE_NO))})
