@@ -108,3 +108,8 @@ def receipts_of_busiest_task(spark, operator, receipts: int) -> int:
 @pytest.mark.parametrize("receipts", [1000, 4000])
 def test_tracing_more_rows_takes_more_tasks_instead_of_larger_ones(spark, receipts):
     assert receipts_of_busiest_task(spark, trace_reconciliation, receipts) < 150
+
+
+@pytest.mark.parametrize("receipts", [1000, 4000])
+def test_loading_more_rows_takes_more_tasks_instead_of_larger_ones(spark, receipts):
+    assert receipts_of_busiest_task(spark, reconcile_entities, receipts) < 150
