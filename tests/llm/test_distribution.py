@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 import tillroll
 from tests.support import assert_same_rows, settings
-from tillroll.llm.sieve import Sieve
 from tillroll.llm.tiles import least_linked, linked_components, map_tiles, plan_tiles
 from tillroll.scratch import materialize
 
@@ -74,6 +73,7 @@ def test_executors_need_no_installed_copy_of_the_library(tmp_path):
 import sys
 sys.path.insert(0, {str(Path(tillroll.__file__).parents[1])!r})
 from tillroll.llm.main_text import extract_main_text
+from tillroll.operators.sieve import Sieve
 from tillroll.session import build_session
 pages = build_session("local[1]", {{"spark.checkpoint.dir": "shared"}}).sql("SELECT '<p>It works.' AS html")
 print(extract_main_text(pages, keep=()).first().text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import shutil
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +16,7 @@ from tests.support import (
     Stopped,
     assert_same_rows,
     frame,
+    plan_of,
     recording_reads,
     stopping_at_commit,
     tuples,
@@ -246,3 +248,17 @@ def test_a_tally_equals_a_counter_and_keeps_its_buckets_short(spark, tmp_path):
     assert_same_rows(sums.read(), rows)
     assert_same_rows(sums.lookup(frame(spark, "key bigint", [(None,), (2,)])), [r for r in rows if r[0] in (None, 2)])
     assert max(map(len, sums.table.piles().values())) <= 2
+
+
+def test_keys_too_many_to_broadcast_sieve_the_history_before_it_is_shuffled(spark, without_broadcast, warehouse):
+    history = IndexedHistory.open(warehouse.table("transactions"))
+    users, barcodes = frame(spark, "user_id string", [("ann",), (None,)]), frame(spark, "barcode int", [(2,), (2,)])
+    assert re.search(r"BroadcastHashJoin .*_slot.*LeftSemi", plan_of(history.lines_with(users)))
+    by_user, by_barcode = history.lines_by_key(users, barcodes)
+    assert_same_rows(by_user.select("receipt_id"), [("r1",), ("r2",)])
+    assert_same_rows(by_barcode.select("receipt_id"), [("r3",)])
+
+
+def test_a_delivery_is_shuffled_as_rows_and_not_as_their_wider_aggregates(spark):
+    items = delivery_of(spark, ("r1", 1, 5), ("r1", 1, 5)).items()
+    assert "Aggregate" not in plan_of(items).partition("Exchange")[2] and items.count() == 1

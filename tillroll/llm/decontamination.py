@@ -22,7 +22,7 @@ from tillroll.functions import as_column
 from tillroll.functions.identity import text_digest
 from tillroll.functions.measures import record
 from tillroll.llm.corpus import Corpus
-from tillroll.llm.sieve import Sieve, drop_listed
+from tillroll.operators.sieve import Sieve, drop_listed
 from tillroll.operators.skew import attach
 from tillroll.scratch import materialize
 

@@ -31,11 +31,11 @@ from tillroll.functions.measures import or_zero, record
 from tillroll.llm.corpus import Corpus
 from tillroll.llm.minhash import SHINGLE_WORDS, SIMILARITY, Banding, jaccard
 from tillroll.llm.ragged import Ragged
-from tillroll.llm.sieve import Sieve
 from tillroll.llm.tasks import Batches, Columns, map_batches, map_texts, text_slices
 from tillroll.llm.tiles import BLOCK_WEIGHT, least_linked, linked_components, map_tiles, plan_tiles_around_clans
 from tillroll.llm.words import Words
 from tillroll.operators.components import connected_components
+from tillroll.operators.sieve import Sieve
 from tillroll.operators.skew import attach, with_group_totals
 from tillroll.scratch import materialize, materialize_alone
 

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import Corpus
 from tillroll.llm.main_text import extract_main_text
 from tillroll.llm.ragged import Ragged
-from tillroll.llm.sieve import drop_listed
 from tillroll.llm.tasks import Batches, Columns, map_batches, map_texts, text_slices
 from tillroll.llm.words import Spellings, Words
+from tillroll.operators.sieve import drop_listed
 from tillroll.operators.skew import attach
 from tillroll.scratch import materialize
 

@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import Corpus
 from tillroll.llm.minhash import SHINGLE_WORDS, SIMILARITY, Banding, jaccard
 from tillroll.llm.ragged import ranges, struct_lists
-from tillroll.llm.sieve import Sieve
 from tillroll.llm.tasks import Batches, Columns, map_batches, map_texts, text_slices
 from tillroll.llm.tiles import BLOCK_WEIGHT, least_linked, linked_components, map_tiles
 from tillroll.llm.words import Words, mix
+from tillroll.operators.sieve import Sieve
 from tillroll.operators.skew import AddTotals, attach, per_key, with_group_totals
 from tillroll.scratch import materialize, materialize_alone
 

@@ -3,8 +3,8 @@
 One rule reduces a group of rows to its survivor. If no column holds two different values, the rows
 complete each other and each column takes its only value. Otherwise they conflict, and the row that
 arrived last wins as it is. The rule needs only each column's least and greatest value and the last
-row, so it runs as an ordinary aggregate: tasks combine copies before the shuffle, a group of any
-size takes constant space, and the physical order of rows does not matter.
+row, so it runs as an ordinary aggregate: tasks combine a hot entity's copies before the shuffle, a
+group of any size takes constant space, and the physical order of rows does not matter.
 
 All functions take rows with a unique `line_no` and the columns of their specification.
 """
@@ -79,9 +79,14 @@ def list_conflicts(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def reconcile_items(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One survivor per item, with its last `line_no`, its number of `copies` and whether they `conflicted`.
 
-    This is a single aggregation, so it also works on a stream.
+    This is a single aggregation, so it also works on a stream. A batch is shuffled before it, apart from hot
+    entities: an item's partial aggregates take three times the space of one of its rows.
     """
-    items = _reduce(_single_copies(rows, spec), [*spec.item_key, _ALONE], spec)
+
+    def merge_copies(part: DataFrame, _: AddTotals | None = None) -> DataFrame:
+        return _reduce(part, [*spec.item_key, _ALONE], spec)
+
+    items = merge_copies(_single_copies(rows, spec)) if rows.isStreaming else _per_entity(rows, spec, merge_copies)
     return items.select(LINE_NO, *spec.columns, "copies", "conflicted")
 
 

@@ -19,7 +19,7 @@ from tillroll.scratch import materialize, scratch_folder, scratch_scope
 from tillroll.session import run_together
 from tillroll.sources.data_folder import DataFolder
 from tillroll.sources.indexed_history import IndexedHistory
-from tillroll.sources.table import Notes, Table, month_partition, months_of
+from tillroll.sources.table import COMPRESSION, Notes, Table, month_partition, months_of
 from tillroll.specs import TRANSACTIONS
 
 _SUMMARY_KEY = ["purchase_month", "brand"]
@@ -36,11 +36,10 @@ def apply_transaction_delivery(history: Table, delivery: Delivery, rejects: Tabl
     """
     if delivery.is_in(history):
         return
-    _, items = run_together(
-        history.spark, [partial(delivery.reject, delivery.unkeyed(), rejects), partial(materialize, delivery.items())]
-    )
+    steps = [partial(delivery.reject, delivery.unkeyed(), rejects), lambda: materialize(delivery.items(), COMPRESSION)]
+    _, items = run_together(history.spark, steps)
     stored = IndexedHistory.open(history)
-    leaving = materialize(_resent_lines(stored, items))
+    leaving = materialize(_resent_lines(stored, items), COMPRESSION)
     replaced = leaving.select("receipt_id", F.lit("replaced").alias("outcome")).distinct()
     entering = attach(items, measured(replaced), "receipt_id", "left").fillna("inserted", ["outcome"])
     stored.exchange(leaving, entering.withColumn("delivery_id", F.lit(delivery.id)), delivery.entry_for(history))
@@ -111,7 +110,7 @@ def add_to_summary(summary: Table, changes: DataFrame, notes: Notes) -> None:
 
 
 def _resent_lines(history: IndexedHistory, delivered: DataFrame) -> DataFrame:
-    return history.lines_with(materialize(delivered.select("receipt_id").distinct()))
+    return history.lines_with(materialize(delivered.select("receipt_id").distinct(), COMPRESSION))
 
 
 @job

@@ -25,7 +25,7 @@ from tillroll.plans.reports.totals import Totals
 from tillroll.scratch import materialize
 from tillroll.session import run_together
 from tillroll.sources.indexed_history import RECEIPT, IndexedHistory
-from tillroll.sources.table import Table
+from tillroll.sources.table import COMPRESSION, Table
 from tillroll.sources.tally import Tally, buckets_for, summed
 from tillroll.specs import TRANSACTIONS
 
@@ -63,20 +63,21 @@ def corrections(history: IndexedHistory, delivered: DataFrame, users: Revision,
         history: The lines before the delivery, indexed by `INDEXED_COLUMNS`.
         delivered: The lines that the delivery adds, which replace all others of their receipts.
     """
-    delivered = materialize(delivered.select(TRANSACTIONS.columns))
+    delivered = materialize(delivered.select(TRANSACTIONS.columns), COMPRESSION)
     keys = [measured(delivered.select(RECEIPT).distinct())]
     if users.after is not None:
         keys.append(users.changed_keys(*_USER_COLUMNS).toDF("user_id"))
     if products.after is not None:
         keys.append(products.changed_keys(*_PRODUCT_COLUMNS))
-    affected = materialize(history.lines_with(*keys).select(TRANSACTIONS.columns))
-    leaving, entering = affected.select("*", _weight(-1)), delivered.select("*", _weight(1))
+    found = [lines.withColumn("resent", F.lit(at == 0)) for at, lines in enumerate(history.lines_by_key(*keys))]
+    affected = materialize(union_all(found).select(*TRANSACTIONS.columns, "resent"), COMPRESSION)
+    leaving, entering = affected.select(*TRANSACTIONS.columns, _weight(-1)), delivered.select("*", _weight(1))
     if len(keys) == 1:
         return [_beside(leaving.union(entering), users.before, products.before)]
-    returning = attach(affected, keys[0], RECEIPT, "left_anti").select("*", _weight(1))
+    returning = affected.where(~F.col("resent")).select(*TRANSACTIONS.columns, _weight(1))
     return [
         _beside(leaving, users.before, products.before),
-        _beside(materialize(entering.unionByName(returning)), users.current, products.current),
+        _beside(entering.unionByName(returning), users.current, products.current),
     ]
 
 

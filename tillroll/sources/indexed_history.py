@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import union_all
+from tillroll.operators.sieve import keep_listed
 from tillroll.operators.sizing import estimated_bytes
 from tillroll.operators.skew import attach
 from tillroll.session import run_together
@@ -81,14 +82,18 @@ class IndexedHistory:
 
     def lines_with(self, *keys: DataFrame) -> DataFrame:
         """The lines that have a value of any of `keys`, each once. Every frame is one indexed column, cheap to read."""
+        return union_all(self.lines_by_key(*keys))
+
+    def lines_by_key(self, *keys: DataFrame) -> list[DataFrame]:
+        """`lines_with`, as one frame for each of `keys`: the lines that it finds and no earlier one does."""
         found = []
         for number, wanted in enumerate(keys):
             near = self.table.read(self.parts_with(wanted), self.version)
-            lines = attach(near, wanted, wanted.columns, "left_semi")
+            lines = keep_listed(near, wanted)
             for taken in keys[:number]:
                 lines = attach(lines, taken, taken.columns, "left_anti", probe=near)
             found.append(lines)
-        return union_all(found)
+        return found
 
     def written_since(self, earlier: IndexedHistory) -> DataFrame:
         """The lines in files that an earlier version does not have: all new ones, and any rewritten beside them."""

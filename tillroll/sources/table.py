@@ -27,6 +27,9 @@ from tillroll.sources.folders import Folder
 
 Notes = Mapping[str, Any]
 
+# Ids are most of a line, and Spark's default codec leaves random digits at their full length.
+COMPRESSION = "zstd"
+
 _PARTITION = "part"
 _NO_MONTH = "undated"
 # This many appends to a partition are folded into one if together they are smaller than this.
@@ -132,11 +135,11 @@ class Table:
         path = f"data/{uuid.uuid4().hex}"
         target = f"{self.location}/{path}"
         if partition_by is None:
-            rows.write.parquet(target)
+            rows.write.option("compression", COMPRESSION).parquet(target)
             return [Segment(path, None)]
         # Rebalancing spreads a large partition over many tasks and keeps a small one in one file.
         divided = rows.withColumn(_PARTITION, partition_by).hint("rebalance", _PARTITION)
-        divided.write.partitionBy(_PARTITION).parquet(target)
+        divided.write.option("compression", COMPRESSION).partitionBy(_PARTITION).parquet(target)
         return [Segment(f"{path}/{name}", name.partition("=")[2]) for name in self._folder.names(path)]
 
     def commit(self, segments: list[Segment], schema: StructType, notes: Notes | None = None) -> None:

@@ -9,8 +9,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.sieve import keep_listed
 from tillroll.operators.sizing import estimated_bytes
-from tillroll.operators.skew import attach
 from tillroll.sources.table import Table
 
 _BUCKET_RANGE = 16, 4096
@@ -57,7 +57,7 @@ class Tally:
         """The sums that agree with a row of `keys`, from their buckets alone. `keys` includes the first column."""
         buckets = [str(bucket) for (bucket,) in keys.select(self._bucket).distinct().collect()]
         rows = self.table.read(buckets, self.version)
-        return summed(attach(rows, keys, keys.columns, "left_semi", nulls_match=True), self.key)
+        return summed(keep_listed(rows, keys, nulls_match=True), self.key)
 
     def add(self, changes: DataFrame) -> Tally:
         """The tally with signed changes added. They are appended; only a bucket of many writes is summed anew."""
