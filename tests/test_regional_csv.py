@@ -6,6 +6,7 @@ import csv
 import gzip
 import io
 import random
+import re
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
@@ -15,9 +16,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, settings, tuples
+from tests.support import assert_same_rows, frame, recording_plans, settings, tuples
 from tillroll.functions.cells import parse_time
 from tillroll.operators.date_order import date_order_votes, with_iso_times
+from tillroll.plans.loading import regional
 from tillroll.plans.loading.regional import load_regional_files
 from tillroll.plans.loading.screening import InvalidDelivery
 from tillroll.plans.loading.store import Store
@@ -200,3 +202,18 @@ def test_a_store_takes_such_files_only_when_asked_to(spark, tmp_path, delivery):
     (tmp_path / "transactions.csv").write_text('header\n,,,"TWO\nLINES"\n,"stray\n')
     with pytest.raises(InvalidDelivery, match="1 lines"):
         loaded("strict", regional_dates=True, strict=True)
+
+
+def test_records_are_numbered_in_short_ranges_without_being_sorted_first(spark, tmp_path):
+    records = ['r{},,,"A\nB"', "r{}\n", 'r{},"bad"quote', "r{}", "r{}"] * 12
+    (tmp_path / "in").mkdir()
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / "in" / name).write_text("\n".join(["header", *(text.format(n) for n, text in enumerate(records))]))
+    target = Table(spark, str(tmp_path / "out"))
+    with patch.object(regional, "_LINES_PER_RANGE", 4), recording_plans() as plans:
+        load_regional_files(str(tmp_path / "in"), target)
+    assert not re.search(r"rangepartitioning\(file_name", "".join(plans))
+    expected = [(name, n + 1, f"r{n}") for name in ("a.csv", "b.csv") for n in range(60) if n % 5 != 2]
+    assert_same_rows(target.read().select("file_name", "record_no", "receipt_id"), expected)
+    rejected = Table(spark, f"{target.location}/rejects").read().select("line_text")
+    assert_same_rows(rejected, [(f'r{n},"bad"quote',) for n in range(2, 60, 5)] * 2)

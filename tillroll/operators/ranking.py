@@ -27,10 +27,14 @@ def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int, within: Sequen
 
 
 def with_place(
-    rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = (), tasks: int | None = None
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    within: Sequence[str] = (),
+    tasks: int | None = None,
+    range_no: Column | None = None,
 ) -> DataFrame:
-    """Add every row's `place` from 1, overall or within its group. See `with_running_totals` for `tasks`."""
-    return with_running_totals(rows, order, within, tasks, place=F.lit(1)).drop("place_overall")
+    """Add every row's `place` from 1, overall or within its group. The options are those of `with_running_totals`."""
+    return with_running_totals(rows, order, within, tasks, range_no, place=F.lit(1)).drop("place_overall")
 
 
 def with_running_totals(
@@ -38,6 +42,7 @@ def with_running_totals(
     order: Sequence[ColumnOrName],
     within: Sequence[str] = (),
     tasks: int | None = None,
+    range_no: Column | None = None,
     **measures: Column,
 ) -> DataFrame:
     """Add each measure's sum up to and including the row, and as `<name>_overall` its group's sum.
@@ -45,9 +50,15 @@ def with_running_totals(
     The order is cut into ranges of similar size. Each range is summed by itself and then raised by
     the sum of the earlier ones, so only one row per range ever meets the others of its group.
     Spark chooses the number of ranges, unless that of the `tasks` is given.
+
+    A `range_no` that never falls along the order cuts it without a shuffle and a copy of the rows, which
+    must then be cheap to read. Many short ranges load the tasks more evenly than one long range for each.
     """
-    ranged = in_ranges(rows, [*within, *order], tasks)
-    ranged = materialize(ranged.withColumn("_range", F.struct(*within, F.spark_partition_id().alias("_number"))))
+    if range_no is None:
+        ranged = in_ranges(rows, [*within, *order], tasks)
+        ranged = materialize(ranged.withColumn("_range", F.struct(*within, F.spark_partition_id().alias("_number"))))
+    else:
+        ranged = rows.withColumn("_range", F.struct(*within, range_no.alias("_number")))
 
     group = Window.partitionBy(*[F.col("_range")[key] for key in within])
     earlier = group.orderBy("_range._number").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,12 +16,13 @@ from tillroll.plans.loading.screening import broken_lines, split_csv_lines
 from tillroll.scratch import materialize, scratch_scope
 from tillroll.session import run_together
 from tillroll.sources.csv_delivery import read_records
-from tillroll.sources.table import Table
+from tillroll.sources.table import COMPRESSION, Table
 from tillroll.specs import LINE_NO, TRANSACTIONS, TableSpec
 
 log = logging.getLogger(__name__)
 
 _LOGGED_VOTES = 20
+_LINES_PER_RANGE = 5_000
 
 
 @scratch_scope()
@@ -33,8 +34,10 @@ def load_regional_files(source: str, target: Table, spec: TableSpec = TRANSACTIO
     `date_orders` keeps the votes, and `rejects` the records with bad quoting or too many fields.
     """
     orders, rejects = (Table(target.spark, f"{target.location}/{name}") for name in ("date_orders", "rejects"))
-    split = materialize(split_csv_lines(read_records(target.spark, source), spec))
-    numbered = with_place(split.drop("line_text"), [LINE_NO], ["file_name"], tasks_for(split))
+    split = split_csv_lines(read_records(target.spark, source), spec)
+    split = materialize(split.withColumn("line_text", F.when(F.col("malformed"), F.col("line_text"))), COMPRESSION)
+    range_no = F.floor(F.col(LINE_NO) / _LINES_PER_RANGE)
+    numbered = with_place(split.drop("line_text"), [LINE_NO], ["file_name"], tasks_for(split), range_no)
     numbered = numbered.where(~F.col("malformed"))
     respelt = with_iso_times(numbered, spec.time_columns, vote_on_dates(split, spec, orders))
     # Cleaning passes on whatever tells rows apart.

@@ -16,6 +16,7 @@ from tillroll.operators.skew import attach
 from tillroll.scratch import materialize
 from tillroll.sources.csv_records import join_records
 from tillroll.sources.folders import Folder
+from tillroll.sources.table import COMPRESSION
 from tillroll.specs import LINE_NO, TableSpec
 
 # RFC 4180: quotes are escaped by doubling, and backslashes and padding belong to the value.
@@ -142,7 +143,8 @@ def _file_path() -> Column:
 def _number_in_file_order(rows: DataFrame) -> DataFrame:
     """Number rows from 1 without sorting them: only the blocks of the files are put in order."""
     block = F.struct(_file_path().alias("file_path"), "_metadata.file_block_start")
-    placed = materialize(rows.select("*", block.alias("_block"), F.monotonically_increasing_id().alias("_row")))
+    placed = rows.select("*", block.alias("_block"), F.monotonically_increasing_id().alias("_row"))
+    placed = materialize(placed, COMPRESSION)
     blocks = placed.groupBy("_block").agg(F.count("*").alias("_size"), F.max("_row").alias("_last_row"))
     blocks = with_running_totals(blocks, ["_block"], _last_line=F.col("_size"))
     line_no = F.col("_last_line") - (F.col("_last_row") - F.col("_row"))

@@ -19,6 +19,7 @@ from tillroll.functions.measures import or_zero
 from tillroll.operators.sizing import dealt_by, tasks_for
 from tillroll.operators.skew import attach, with_group_totals
 from tillroll.scratch import materialize
+from tillroll.sources.table import COMPRESSION
 from tillroll.specs import LINE_NO
 
 MAX_RECORD_BYTES = 64 * 1024**2
@@ -36,7 +37,7 @@ def join_records(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) ->
         max_record_bytes: A quote that stays open for longer is taken for a stray one. Its lines all remain, as
             records of their own, so the first of them is found malformed.
     """
-    scanned = materialize(_scan_splits(dealt_by(lines, _SPLIT, tasks_for(lines))))
+    scanned = materialize(_scan_splits(dealt_by(lines, _SPLIT, tasks_for(lines))), COMPRESSION)
     placed = attach(scanned, materialize(_chain_splits(scanned)), _SPLIT).select(
         LINE_NO,
         "file_name",
