@@ -17,11 +17,13 @@ from tests.support import (
     assert_same_rows,
     frame,
     plan_of,
+    recording_plans,
     recording_reads,
     stopping_at_commit,
     tuples,
 )
 from tests.test_merging import delivery_of, lines
+from tillroll.operators import sieve
 from tillroll.plans.merging.erasure import without_mentions
 from tillroll.plans.merging.history import apply_transaction_delivery, monthly_brand_sales
 from tillroll.plans.merging.purge import purge_warehouse
@@ -262,3 +264,41 @@ def test_keys_too_many_to_broadcast_sieve_the_history_before_it_is_shuffled(spar
 def test_a_delivery_is_shuffled_as_rows_and_not_as_their_wider_aggregates(spark):
     items = delivery_of(spark, ("r1", 1, 5), ("r1", 1, 5)).items()
     assert "Aggregate" not in plan_of(items).partition("Exchange")[2] and items.count() == 1
+
+
+def test_a_merge_shuffles_neither_the_months_nor_the_index_to_write_them(spark, without_broadcast, tmp_path):
+    table, rejects = Table(spark, f"{tmp_path}/history"), Table(spark, f"{tmp_path}/rejects")
+    with recording_plans() as plans:
+        stored = IndexedHistory.create(table, frame(spark, TRANSACTIONS.schema, PURCHASES[:2]))
+        apply_transaction_delivery(table, delivery_of(spark, ("r1", 2, 5), ("new", 2, 5)), rejects)
+    assert "REBALANCE" not in "".join(plans)
+    outcomes = [("r1", "replaced"), ("r2", None), ("new", "inserted")]
+    assert_same_rows(table.read().select("receipt_id", "outcome"), outcomes)
+    receipts = frame(spark, "receipt_id string", [("r1",), ("r1",), ("new",), (None,)])
+    assert tuples(stored.candidates(receipts)) == [("r1",)]
+
+
+def test_a_full_sieve_still_parts_listed_rows_from_the_others(spark, without_broadcast):
+    keys = [(key,) for key in [*range(200), None] * 2]
+    rows, listed = frame(spark, "key bigint", keys), frame(spark, "key bigint", [*keys[:30], (0,), (None,)])
+    with patch.object(sieve, "_LOOKUP_SLOTS", 1):
+        assert 60 < sieve.maybe_listed(rows, listed).count() < len(keys)
+        assert_same_rows(sieve.keep_listed(rows, listed), keys[:30] * 2)
+        assert_same_rows(sieve.keep_unlisted(rows, listed), keys[30:201] * 2)
+
+
+def test_a_category_too_large_to_broadcast_still_narrows_the_lines(without_broadcast, warehouse):
+    state = warehouse.read()
+    buyers = Totals.of(state["transactions"], state["users"], state["products"]).buyers
+    assert re.search(r"BroadcastHashJoin .*_slot.*LeftSemi", plan_of(buyers))
+
+
+def test_a_resent_line_whose_user_and_product_change_too_counts_once(spark, warehouse):
+    changes = {
+        TRANSACTIONS: ("r4", "2024-04-05", "2024-06-05", None, "bob", 3, "2", "7"),
+        USERS: ("bob", "2020-01-01", "1990-01-01", None, None, None),
+        PRODUCTS: (*CATALOG[0][:-1], 3),
+    }
+    warehouse.apply(Consignment({spec: consignment(spark, spec, row).rows[spec] for spec, row in changes.items()}))
+    assert tuples(warehouse.read()["top_brands"].select("brand", "total_sales")) == [("ZESTY", 14.0)]
+    assert_equal_to_a_rebuild(warehouse)

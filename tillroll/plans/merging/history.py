@@ -11,8 +11,8 @@ from tillroll.functions.dates import month_of
 from tillroll.functions.measures import as_double, or_zero
 from tillroll.jobs import job
 from tillroll.operators import union_all
+from tillroll.operators.sieve import keep_listed, keep_unlisted
 from tillroll.operators.sizing import measured
-from tillroll.operators.skew import attach
 from tillroll.plans import star
 from tillroll.plans.merging.ledger import Delivery, deliveries_of, working_copy
 from tillroll.scratch import materialize, scratch_folder, scratch_scope
@@ -40,8 +40,9 @@ def apply_transaction_delivery(history: Table, delivery: Delivery, rejects: Tabl
     _, items = run_together(history.spark, steps)
     stored = IndexedHistory.open(history)
     leaving = materialize(_resent_lines(stored, items), COMPRESSION)
-    replaced = leaving.select("receipt_id", F.lit("replaced").alias("outcome")).distinct()
-    entering = attach(items, measured(replaced), "receipt_id", "left").fillna("inserted", ["outcome"])
+    resent = measured(leaving.select("receipt_id").distinct())
+    outcomes = {"replaced": keep_listed(items, resent), "inserted": keep_unlisted(items, resent)}
+    entering = union_all(lines.withColumn("outcome", F.lit(outcome)) for outcome, lines in outcomes.items())
     stored.exchange(leaving, entering.withColumn("delivery_id", F.lit(delivery.id)), delivery.entry_for(history))
 
 
@@ -110,7 +111,7 @@ def add_to_summary(summary: Table, changes: DataFrame, notes: Notes) -> None:
 
 
 def _resent_lines(history: IndexedHistory, delivered: DataFrame) -> DataFrame:
-    return history.lines_with(materialize(delivered.select("receipt_id").distinct(), COMPRESSION))
+    return history.lines_with(history.candidates(delivered.select("receipt_id")))
 
 
 @job

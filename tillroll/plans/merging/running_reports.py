@@ -2,7 +2,8 @@
 
 A delivery affects a stored line if it sends the line's receipt again, or changes what the reports know about its
 user or its product. The history's index finds those lines. They are taken out of the totals as they joined the
-old users and products, and put back as they join the new ones; a resent receipt is put back as it was delivered.
+old users and products, and put back as they join the new ones. Beside those, the stored lines of a resent receipt
+are then exchanged for the delivered ones. The two steps add up, so neither needs to know the lines of the other.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import union_all
+from tillroll.operators.sieve import keep_listed
 from tillroll.operators.sizing import fits_broadcast, measured
-from tillroll.operators.skew import attach
 from tillroll.plans import star
 from tillroll.plans.reports import totals
 from tillroll.plans.reports.publishing import Report, Snapshot, Tables
@@ -34,6 +35,7 @@ INDEXED_COLUMNS = (RECEIPT, "user_id", "barcode")
 # All that the reports and the monthly summary read of a user and of a product. Other changes affect no line.
 _USER_COLUMNS = ("id", "created_date", "birth_date")
 _PRODUCT_COLUMNS = ("barcode", "brand", "category_1", "category_2", "category_3")
+_LINE_COLUMNS = [name for name in TRANSACTIONS.columns if name != "store_name"]
 _KEYS = {"figures": totals.FIGURE_KEY, "products": totals.PRODUCT_KEY, "buyers": totals.BUYER_KEY}
 
 
@@ -54,36 +56,38 @@ class Revision(NamedTuple):
         return materialize(summed(star.having(versions, key), [key, *columns]).select(key).distinct())
 
 
-def corrections(history: IndexedHistory, delivered: DataFrame, users: Revision, products: Revision) -> list[Snapshot]:
+def corrections(
+    history: IndexedHistory, delivered: DataFrame | None, users: Revision, products: Revision
+) -> list[Snapshot]:
     """What a delivery changes, as lines of `weight` 1 or -1 beside the users and products that they are to join.
 
     Any sum over the old tables, plus the same sum over these snapshots, is that sum over the new tables.
 
     Args:
         history: The lines before the delivery, indexed by `INDEXED_COLUMNS`.
-        delivered: The lines that the delivery adds, which replace all others of their receipts.
+        delivered: The lines that the delivery adds, if it has transactions, with the `outcome` of their merge.
     """
-    delivered = materialize(delivered.select(TRANSACTIONS.columns), COMPRESSION)
-    keys = [measured(delivered.select(RECEIPT).distinct())]
+    exchanged, keys = [], []
+    if delivered is not None:
+        resent = materialize(delivered.where(F.col("outcome") == "replaced").select(RECEIPT).distinct(), COMPRESSION)
+        exchanged = [_weighted(_stored_lines(history, resent), -1), _weighted(delivered, 1)]
     if users.after is not None:
         keys.append(users.changed_keys(*_USER_COLUMNS).toDF("user_id"))
     if products.after is not None:
         keys.append(products.changed_keys(*_PRODUCT_COLUMNS))
-    found = [lines.withColumn("resent", F.lit(at == 0)) for at, lines in enumerate(history.lines_by_key(*keys))]
-    affected = materialize(union_all(found).select(*TRANSACTIONS.columns, "resent"), COMPRESSION)
-    leaving, entering = affected.select(*TRANSACTIONS.columns, _weight(-1)), delivered.select("*", _weight(1))
-    if len(keys) == 1:
-        return [_beside(leaving.union(entering), users.before, products.before)]
-    returning = affected.where(~F.col("resent")).select(*TRANSACTIONS.columns, _weight(1))
+    if not keys:
+        lines = union_all(exchanged or [_weighted(history.table.read((), history.version), 1)])
+        return [_beside(lines, users.before, products.before)]
+    affected = _stored_lines(history, *keys)
     return [
-        _beside(leaving, users.before, products.before),
-        _beside(entering.unionByName(returning), users.current, products.current),
+        retraction(affected, users.before, products.before),
+        _beside(union_all([_weighted(affected, 1), *exchanged]), users.current, products.current),
     ]
 
 
 def retraction(lines: DataFrame, users: DataFrame, products: DataFrame) -> Snapshot:
     """The correction for stored lines that go without any others taking their place."""
-    return _beside(lines.select(*TRANSACTIONS.columns, _weight(-1)), users, products)
+    return _beside(_weighted(lines, -1), users, products)
 
 
 @dataclass(frozen=True)
@@ -151,14 +155,22 @@ def _beside(lines: DataFrame, users: DataFrame, products: DataFrame) -> Snapshot
     """The lines with their own users and products, so that a few lines cause no shuffle of a large table."""
 
     def own(rows: DataFrame, key: str, line_key: str) -> DataFrame:
-        if fits_broadcast(rows):
+        if fits_broadcast(rows) or lines.count() > rows.count():
             return rows
         used = measured(lines.select(F.col(line_key).alias(key)).distinct())
-        return materialize(attach(rows, used, key, "left_semi"))
+        return materialize(keep_listed(rows, used), COMPRESSION)
 
     users, products = users.select(*_USER_COLUMNS), products.select(*_PRODUCT_COLUMNS)
     return Snapshot(own(products, "barcode", "barcode"), lines, own(users, "id", "user_id"))
 
 
+def _stored_lines(history: IndexedHistory, *keys: DataFrame) -> DataFrame:
+    return materialize(history.lines_with(*keys).select(_LINE_COLUMNS), COMPRESSION)
+
+
+def _weighted(lines: DataFrame, sign: int) -> DataFrame:
+    return lines.select(*_LINE_COLUMNS, _weight(sign))
+
+
 def _weight(sign: int) -> Column:
     return F.lit(sign).cast("long").alias(star.WEIGHT)

@@ -249,10 +249,10 @@ class Warehouse:
             before = table.read(version=state["versions"][spec.name])
             return Revision(before, table.read() if spec in consignment.rows else None)
 
-        stored = self._history(state)
-        delivered = IndexedHistory.open(stored.table).written_since(stored)
+        stored, delivered = self._history(state), None
         if TRANSACTIONS in consignment.rows:
-            delivered = delivered.where(F.col("delivery_id") == consignment.id)
+            written = IndexedHistory.open(stored.table).written_since(stored)
+            delivered = written.where(F.col("delivery_id") == consignment.id)
         return corrections(stored, delivered, revision(USERS), revision(PRODUCTS))
 
     def _refresh_summary(self, change_id: str, changes: list[Snapshot]) -> None:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import named, or_zero, sum_where
 from tillroll.operators import union_all
+from tillroll.operators.sieve import maybe_listed
 from tillroll.operators.sizing import fits_broadcast, measured
 from tillroll.operators.skew import attach
 from tillroll.plans import star
@@ -155,9 +156,9 @@ def _category_purchases(lines: DataFrame, users: DataFrame, products: DataFrame)
 
 
 def _narrowed(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Drop the lines of other products early, where that needs no shuffle. Otherwise a later join drops their sums."""
+    """Drop the lines of other products early, without a shuffle. A later join drops the sums of any that remain."""
     barcodes = measured(products.select("barcode"))
-    return lines.join(barcodes, "barcode", "left_semi") if fits_broadcast(barcodes) else lines
+    return lines.join(barcodes, "barcode", "left_semi") if fits_broadcast(barcodes) else maybe_listed(lines, barcodes)
 
 
 def _sales_sums(counted: Column) -> dict[str, Column]:

@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import union_all
-from tillroll.operators.sieve import keep_listed
-from tillroll.operators.sizing import estimated_bytes
+from tillroll.operators.sieve import Sieve, keep_listed, keep_unlisted
+from tillroll.operators.sizing import estimated_bytes, fits_broadcast, measured
 from tillroll.operators.skew import attach
+from tillroll.scratch import materialize
 from tillroll.session import run_together
-from tillroll.sources.table import Notes, Table, month_partition
+from tillroll.sources.table import COMPRESSION, Notes, Segment, Table, month_partition
 from tillroll.sources.tally import Tally, buckets_for
 
 RECEIPT = "receipt_id"
@@ -48,7 +49,7 @@ class IndexedHistory:
     ) -> IndexedHistory:
         """Make `lines` the history, indexed by `columns`. By default the number of slices follows from its size."""
         slices = slices or min(1 + estimated_bytes(lines) // _BYTES_PER_SLICE, _MOST_SLICES)
-        steps = [partial(table.stage, lines, _part_of_line(slices)), partial(_build_index, table, lines, columns)]
+        steps = [partial(_staged, table, lines, slices), partial(_build_index, table, lines, columns)]
         segments, index = run_together(table.spark, steps)
         table.commit(segments, lines.schema, {"slices": slices, "index": index})
         return cls(table, table.version)
@@ -69,11 +70,17 @@ class IndexedHistory:
         """The number of `lines` for each hashed `key` and `month`."""
         return Tally(_index_table(self.table), _INDEX_KEY, self._notes["index"]["version"])
 
+    def candidates(self, keys: DataFrame) -> DataFrame:
+        """Each value of `keys`, one indexed column, that may have lines. Most others are shuffled only as hashes."""
+        hashed = _hashed(self._indexed_column(keys))
+        if not fits_broadcast(keys):
+            entries = self.index.lookup(materialize(keys.select(hashed.alias("key")).distinct()))
+            keys = Sieve(materialize(entries.select("key")), F.col("key")).passed(keys, hashed)
+        return materialize(keys.distinct(), COMPRESSION)
+
     def parts_with(self, keys: DataFrame) -> list[str]:
         """The parts that hold lines with a value of `keys`, which is one indexed column."""
-        (column,) = keys.columns
-        if column not in self._notes["index"]["columns"]:
-            raise ValueError(f"The history at {self.table.location} is not indexed by {column}")
+        column = self._indexed_column(keys)
         entries = self.index.lookup(keys.select(_hashed(column).alias("key")))
         if column == RECEIPT:
             return _listed(entries, _part(F.col("month"), F.col("key"), self._notes["slices"]))
@@ -105,13 +112,13 @@ class IndexedHistory:
 
         Only parts that lose lines are rewritten. Everywhere else, new files are laid beside the old ones.
         """
-        part, columns = _part_of_line(self._notes["slices"]), self._notes["index"]["columns"]
-        losing, keys = set(_listed(leaving, part)), leaving.select(by).distinct()
+        slices, columns = self._notes["slices"], self._notes["index"]["columns"]
+        losing, keys = set(_listed(leaving, _part_of_line(slices))), measured(leaving.select(by).distinct())
         stored = self.table.read(losing, self.version)
-        staying = attach(stored, keys, by, "left_anti").select(stored.columns)
+        staying = keep_unlisted(stored, keys).select(stored.columns)
         written = staying.unionByName(entering, allowMissingColumns=True)
         moves = _index_entries(leaving, columns, -1).union(_index_entries(entering, columns, 1))
-        steps = [partial(self.table.stage, written, part), partial(self.index.add, moves)]
+        steps = [partial(_staged, self.table, written, slices), partial(self.index.add, moves)]
         added, index = run_together(self.table.spark, steps)
         kept = [segment for segment in self.table.segments(self.version) if segment.partition not in losing]
         notes = {**self._notes, **notes, "index": {"columns": columns, "version": index.version}}
@@ -121,6 +128,17 @@ class IndexedHistory:
     def _notes(self) -> Notes:
         return self.table.notes(self.version)
 
+    def _indexed_column(self, keys: DataFrame) -> str:
+        (column,) = keys.columns
+        if column not in self._notes["index"]["columns"]:
+            raise ValueError(f"The history at {self.table.location} is not indexed by {column}")
+        return column
+
+
+def _staged(table: Table, lines: DataFrame, slices: int) -> list[Segment]:
+    """Months are few, so lines are written where they lie. Slices would cut a task's lines into too many files."""
+    return table.stage(lines, _part_of_line(slices), gather=slices > 1)
+
 
 def _build_index(table: Table, lines: DataFrame, columns: Sequence[str]) -> Notes:
     index = Tally.create(_index_table(table), _INDEX_KEY, _index_entries(lines, columns, 1), buckets_for(lines))

@@ -130,15 +130,20 @@ class Table:
                 piles[partition][-_SMALL_APPENDS:] = [Segment(folded.path, partition)]
         return [segment for pile in piles.values() for segment in pile]
 
-    def stage(self, rows: DataFrame, partition_by: Column | None = None) -> list[Segment]:
-        """Write `rows` to new folders that no reader sees before they are committed."""
+    def stage(self, rows: DataFrame, partition_by: Column | None = None, gather: bool = True) -> list[Segment]:
+        """Write `rows` to new folders that no reader sees before they are committed.
+
+        To `gather` the rows of each partition costs a shuffle. Without it, every task writes a file to each
+        partition that it has rows of, which suits a table of few partitions.
+        """
         path = f"data/{uuid.uuid4().hex}"
         target = f"{self.location}/{path}"
         if partition_by is None:
             rows.write.option("compression", COMPRESSION).parquet(target)
             return [Segment(path, None)]
+        divided = rows.withColumn(_PARTITION, partition_by)
         # Rebalancing spreads a large partition over many tasks and keeps a small one in one file.
-        divided = rows.withColumn(_PARTITION, partition_by).hint("rebalance", _PARTITION)
+        divided = divided.hint("rebalance", _PARTITION) if gather else divided
         divided.write.option("compression", COMPRESSION).partitionBy(_PARTITION).parquet(target)
         return [Segment(f"{path}/{name}", name.partition("=")[2]) for name in self._folder.names(path)]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.sieve import keep_listed
 from tillroll.operators.sizing import estimated_bytes
-from tillroll.sources.table import Table
+from tillroll.sources.table import Segment, Table
 
 _BUCKET_RANGE = 16, 4096
 _SOURCE_BYTES_PER_BUCKET = 4 * 1024**3
@@ -46,7 +46,8 @@ class Tally:
     @classmethod
     def create(cls, table: Table, key: Sequence[str], rows: DataFrame, buckets: int) -> Tally:
         """Make the sums of `rows` the table's content."""
-        table.replace(summed(rows, key), _bucket(key, buckets), {"buckets": buckets})
+        sums = summed(rows, key)
+        table.commit(_staged(table, sums, key, buckets), sums.schema, {"buckets": buckets})
         return cls(table, key, table.version)
 
     def read(self) -> DataFrame:
@@ -63,7 +64,7 @@ class Tally:
         """The tally with signed changes added. They are appended; only a bucket of many writes is summed anew."""
         schema = self.table.read((), self.version).schema
         changes = summed(changes.select([F.col(field.name).cast(field.dataType) for field in schema]), self.key)
-        segments = self.table.segments(self.version) + self.table.stage(changes, self._bucket)
+        segments = self.table.segments(self.version) + _staged(self.table, changes, self.key, self._buckets)
         writes = Counter(segment.partition for segment in segments)
         if piled := [segment for segment in segments if writes[segment.partition] > _WRITES_PER_BUCKET]:
             folded = self.table.stage(summed(self.table.read_segments(piled, schema), self.key), self._bucket)
@@ -71,9 +72,18 @@ class Tally:
         self.table.commit(segments, schema, self.table.notes(self.version))
         return replace(self, version=self.table.version)
 
+    @property
+    def _buckets(self) -> int:
+        return self.table.notes(self.version)["buckets"]
+
     @property
     def _bucket(self) -> Column:
-        return _bucket(self.key, self.table.notes(self.version)["buckets"])
+        return _bucket(self.key, self._buckets)
+
+
+def _staged(table: Table, sums: DataFrame, key: Sequence[str], buckets: int) -> list[Segment]:
+    """Sums come out of a shuffle in tasks of even size. A second one pays only if each would write many files."""
+    return table.stage(sums, _bucket(key, buckets), gather=buckets > min(_BUCKET_RANGE))
 
 
 def _bucket(key: Sequence[str], buckets: int) -> Column:
