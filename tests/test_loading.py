@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from unittest.mock import patch
+
 import pytest
 
 from tests.support import (
@@ -10,10 +13,13 @@ from tests.support import (
     files_below,
     frame,
     query,
+    recording_plans,
     stopping_at_commit,
     tuples,
     write_data_folder,
 )
+from tillroll.jobs import all_jobs
+from tillroll.operators import sizing
 from tillroll.plans.loading.screening import InvalidDelivery, parse_csv_lines, split_off_invalid_rows
 from tillroll.plans.loading.store import Store, deliver_as_csv, ensure_store, ingest_csv_folder
 from tillroll.plans.reports.publishing import brand_scorecard, sales_share_by_generation, top_brands_by_sales
@@ -126,3 +132,17 @@ def test_a_parameter_is_only_ever_data(spark, awkward):
     assert sql_text_report(spark, awkward, parameters={"category": "x' OR '1' = '1"}).isEmpty()
     text = "SELECT DISTINCT brand FROM stored_products WHERE brand = :brand"
     assert tuples(sql_text_report(spark, awkward, text, {"brand": "O'MALLEY"})) == [("O'MALLEY",)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ingest_transactions",
+    ],
+)
+def test_twice_the_delivery_is_reconciled_by_twice_the_tasks(spark, tmp_path, name):
+    for tasks in (12, 24):
+        export = [{"line_no": line, "receipt_id": f"r{line // 2}"} for line in range(10 * tasks)]
+        with patch.object(sizing, "_ROWS_PER_TASK", 10), recording_plans() as plans:
+            all_jobs()[name](spark, write_data_folder(tmp_path / str(tasks), transaction_export=export))
+        assert re.search(rf"hashpartitioning\(receipt_id\S+, _alone\S+, {tasks}\)", "".join(plans))
