@@ -138,6 +138,7 @@ def test_a_parameter_is_only_ever_data(spark, awkward):
     "name",
     [
         "ingest_transactions",
+        "build_store",
     ],
 )
 def test_twice_the_delivery_is_reconciled_by_twice_the_tasks(spark, tmp_path, name):
